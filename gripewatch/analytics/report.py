@@ -1,0 +1,79 @@
+"""The four standard analyses and the dashboard report, all drawn from one pass over the warehouse."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gripewatch.analytics import pain, volume
+from gripewatch.analytics.periods import Periods, recent_window
+from gripewatch.detection import explain, spikes
+from gripewatch.runtime import files
+from gripewatch.warehouse.enriched import enrich
+from gripewatch.warehouse.tables import total_count
+
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def standard_analyses(counts: DataFrame, periods: Periods) -> dict[str, DataFrame]:
+    """The four analyses by name, from enriched rows or, more cheaply, from their condensed `counts`."""
+    return {
+        "daily_volume": volume.daily_volume(counts),
+        "root_cause_mix": volume.root_cause_mix(counts),
+        "anomaly_zscore": spikes.anomaly_zscore(counts, periods),
+        "pain_score": pain.pain_score(counts, periods),
+    }
+
+
+def scorecard(analyses: dict[str, DataFrame]) -> DataFrame:
+    """The four analyses side by side, one row per root cause, with nulls where one has no row for it."""
+    activity = (
+        analyses["daily_volume"].groupBy("root_cause").agg(F.count("*").alias("active_days"), F.max("n").alias("peak_day_n"))
+    )
+    return (
+        activity.join(analyses["root_cause_mix"], "root_cause")
+        .join(analyses["anomaly_zscore"].select("root_cause", "n_last_48h", "z_score", "flag"), "root_cause", "left")
+        .join(analyses["pain_score"].withColumnRenamed("n", "n_last_7d"), "root_cause", "left")
+    )
+
+
+def report_snapshot(
+    feedback: DataFrame, tags: DataFrame, counts: DataFrame, periods: Periods, focus: str = volume.FOCUS_CAUSE
+) -> DataFrame:
+    """Everything the dashboard shows, as one row. No section has more entries than there are days or causes.
+
+    `counts` is the condensed form of the enriched rows. The dashboard knows the focus cause's daily series as
+    `daily_billing`, whichever cause that is.
+    """
+    analyses = standard_analyses(counts, periods)
+    anomalies = analyses["anomaly_zscore"].withColumn("flag", (F.col("flag") == spikes.ANOMALY).cast("int"))
+    of_focus = recent_window(enrich(feedback, tags), periods).filter(F.col("root_cause") == focus)
+    samples = of_focus.select(*explain.SAMPLE_COLUMNS).orderBy(*explain.newest_first()).limit(explain.SAMPLE_SIZE)
+    sections = {
+        "daily_total": _as_array(volume.daily_total(counts), ascending=["day"]),
+        "daily_billing": _as_array(volume.daily_focus(counts, focus), ascending=["day"]),
+        "root_cause_mix": _as_array(analyses["root_cause_mix"], ["total"], ["root_cause"]),
+        "pain_score": _as_array(analyses["pain_score"], ["pain_score", "root_cause"]),
+        "anomaly": _as_array(anomalies, ["z_score"], ["root_cause"]),
+        "sample_tickets": _as_array(samples, ["created_at"], ["review_id"]),
+        "total_rows": total_count(feedback),
+    }
+    return feedback.sparkSession.range(1, numPartitions=1).select(*(rows.scalar().alias(name) for name, rows in sections.items()))
+
+
+def publish_report(report: DataFrame, path: str) -> DataFrame:
+    """Write the report as the JSON file `path`, replacing an earlier one in a single step, and read it back."""
+    spark = report.sparkSession
+    (document,) = report.select(F.to_json(F.struct("*"), _JSON_OPTIONS)).first()
+    files.publish(spark, path, f"{document}\n".encode(), replace=True)
+    return spark.read.schema(report.schema).options(**_JSON_OPTIONS).json(path)
+
+
+def _as_array(rows: DataFrame, descending: list[str] | None = None, ascending: list[str] | None = None) -> DataFrame:
+    """All rows as one array of structs, ordered by the `descending` fields, nulls last, and then the `ascending`."""
+
+    def compare(left: Column, right: Column) -> Column:
+        def key(this: Column, other: Column) -> Column:
+            return F.struct(*(other[name] for name in descending or []), *(this[name] for name in ascending or []))
+
+        return F.when(key(left, right) < key(right, left), -1).when(key(left, right) > key(right, left), 1).otherwise(0)
+
+    return rows.agg(F.array_sort(F.collect_list(F.struct(*rows.columns)), compare))

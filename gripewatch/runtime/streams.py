@@ -1,0 +1,61 @@
+"""Running a function on each micro-batch of a stream, and a table that such a function can write exactly once."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from gripewatch.operators.small_tables import empty_table
+from gripewatch.runtime import files
+from gripewatch.runtime.session import task_count, temporary_settings
+
+# No row may be dropped for being late, so state has no watermark and must be free to outgrow memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    location: str,
+    *,
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start calling `handle` with each micro-batch and its id, resuming from the checkpoint under `location`.
+
+    The query runs at the interval `every`, such as "1 minute"; without one it ends when it has caught up. After
+    a stop the last micro-batch may come again under the same id, so `handle` must be safe to repeat.
+    """
+    spark = stream.sparkSession
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    # Spark would otherwise start one task per file just to look up the files of a micro-batch.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    with temporary_settings(spark, {**_STATE_ON_DISK, **listing}):
+        return writer.option("checkpointLocation", f"{location}/_checkpoint").start()
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A Parquet table that grows by one partition per micro-batch. A repeated micro-batch replaces its own rows."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one micro-batch."""
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The rows of all micro-batches so far."""
+        if not files.exists(self.spark, self.path):
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

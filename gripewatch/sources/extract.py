@@ -1,0 +1,70 @@
+"""An extract: a folder that holds the feed, the warehouse tables and their settings as Parquet."""
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gripewatch import schemas
+from gripewatch.runtime import files
+from gripewatch.taxonomy import Taxonomy
+from gripewatch.warehouse.enriched import enrich
+
+# The moment that the ready-made queries treat as the present.
+EXTRACTED_AT = datetime(2025, 5, 20, 17)
+
+TABLE_SCHEMAS = {
+    "feedback": schemas.FEEDBACK,
+    "feedback_tags": schemas.FEEDBACK_TAGS,
+    "raw_feedback": schemas.RAW_FEEDBACK,
+    "tagged_feedback": schemas.TAGGED_FEEDBACK,
+    "model_calls": schemas.MODEL_CALLS,
+    "feed_files": schemas.FEED_FILES,
+    "taxonomy": schemas.TAXONOMY,
+    "cause_summaries": schemas.CAUSE_SUMMARIES,
+    "keyword_rules": schemas.KEYWORD_RULES,
+    "burst_templates": schemas.BURST_TEMPLATES,
+}
+
+# Spark does not cut files into pieces smaller than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
+
+@dataclass(frozen=True)
+class Extract:
+    """Reads each table from `<folder>/<name>.parquet` with its declared schema."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{name}.parquet"
+
+    def table(self, name: str, *, all_cores: bool = False) -> DataFrame:
+        """Read a table.
+
+        Jobs that work hard on every row ask for `all_cores`: a table too small to give each core a piece of
+        the scan is then dealt out by its first column. Larger tables are never shuffled for this.
+        """
+        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        if all_cores and files.size_in_bytes(self.spark, self.path(name)) < cores * _MIN_SPLIT_BYTES:
+            return rows.repartition(cores, rows.columns[0])
+        return rows
+
+    def stored(self, *, all_cores: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The stored feedback and the stored tags."""
+        return self.table("feedback", all_cores=all_cores), self.table("feedback_tags")
+
+    def enriched(self, *, all_cores: bool = False) -> DataFrame:
+        """Stored feedback joined to its tags."""
+        return enrich(*self.stored(all_cores=all_cores))
+
+    def model_calls(self) -> DataFrame:
+        """The log of model calls, ready for the heavy work of decoding it."""
+        return self.table("model_calls", all_cores=True)
+
+    def taxonomy(self) -> Taxonomy:
+        """The allowed labels."""
+        return Taxonomy.from_table(self.table("taxonomy"))
