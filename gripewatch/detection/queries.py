@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gripewatch.analytics.queries import PERIODS
 from gripewatch.detection import baselines, explain, hindsight, shifts, spikes
 from gripewatch.sources.extract import Extract
-from gripewatch.warehouse.enriched import enrich
+from gripewatch.warehouse.enriched import join_tags
 
 # The first midnight at which a 90-day extract has a whole baseline behind it.
 EPISODES_SINCE = datetime.combine(PERIODS.as_of.date() - timedelta(days=57), time.min)
@@ -65,9 +65,7 @@ def slow_rise_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The detector replayed for each of the last 45 days with the tags loaded by then."""
-    extract = Extract(spark, folder)
-    stamped = enrich(*extract.stored(), with_tagged_at=True)
-    return hindsight.anomaly_backtest(stamped, PERIODS)
+    return hindsight.anomaly_backtest(join_tags(*Extract(spark, folder).stored()), PERIODS)
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,19 +62,19 @@ class TextClassifier:
         return self.model.stages[-1].getLabels()
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, its `confidence`, and `chances`, which maps every label to its probability.
+        """Add `prediction`, its `confidence` and a `ranking` of every `label`, best first, with its `log_odds`.
 
         Naive Bayes treats the words of a text as independent witnesses and so is far too sure of long texts.
-        Its scores are divided by the square root of the number of words before they become probabilities.
+        Its scores are therefore divided by the square root of the number of words.
         """
         scored = self.model.transform(rows.withColumn("_words", distinct_words("raw_text")))
         scored = compute_once(scored, "_scores", vector_to_array(F.col("_scores")))
-        temperature = F.sqrt(F.size("_words") + 1)
-        odds = F.transform("_scores", lambda score: F.exp((score - F.array_max("_scores")) / temperature))
-        total = F.aggregate("_odds", F.lit(0.0), lambda so_far, value: so_far + value)
-        chances = F.map_from_arrays(F.lit(self.labels), F.transform("_odds", lambda value: value / F.col("_total")))
-        return (
-            scored.withColumn("_odds", odds)
-            .withColumn("_total", total)
-            .select(*rows.columns, "prediction", (1 / F.col("_total")).alias("confidence"), chances.alias("chances"))
+        scale = {"_best": F.array_max("_scores"), "_damping": F.sqrt(F.size("_words") + 1)}
+        log_odds = [(F.col("_scores")[i] - F.col("_best")) / F.col("_damping") for i in range(len(self.labels))]
+        entries = F.arrays_zip(F.array(*log_odds).alias("log_odds"), F.lit(self.labels).alias("label"))
+        return scored.withColumns(scale).select(
+            *rows.columns,
+            "prediction",
+            (1 / sum(map(F.exp, log_odds))).alias("confidence"),
+            F.sort_array(entries, asc=False).alias("ranking"),
         )

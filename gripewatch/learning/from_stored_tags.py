@@ -9,6 +9,7 @@ from gripewatch.learning.classifier import TextClassifier
 from gripewatch.operators.numbering import number_rows
 from gripewatch.runtime.scratch import materialize
 from gripewatch.taxonomy import Taxonomy, is_fallback
+from gripewatch.warehouse.enriched import join_tags
 
 
 def distill_stored_tags(feedback: DataFrame, tags: DataFrame, taxonomy: Taxonomy, model_path: str) -> DataFrame:
@@ -16,7 +17,7 @@ def distill_stored_tags(feedback: DataFrame, tags: DataFrame, taxonomy: Taxonomy
 
     The holdout is the properly tagged ids that end in 0. The classifier is saved under `model_path`.
     """
-    items = feedback.join(tags.withColumn("teaches", _teaches(taxonomy)), "review_id", "left")
+    items = join_tags(feedback, tags.withColumn("teaches", _teaches(taxonomy)), "left")
     is_holdout = F.col("review_id").endswith("0")
     examples = items.filter(F.col("teaches") & ~is_holdout)
     classifier = TextClassifier.train(examples, "root_cause", taxonomy.values("root_cause")).save(model_path)
@@ -30,13 +31,16 @@ def suspect_tags(enriched: DataFrame, taxonomy: Taxonomy, share: Fraction = Frac
 
     `suspicion` is the chance of the suggested cause when it and the stored cause are the only two on offer.
     """
-    candidates = enriched.filter(_teaches(taxonomy)).select("review_id", "raw_text", F.col("root_cause").alias("stored_cause"))
-    classifier = TextClassifier.train(candidates, "stored_cause", taxonomy.values("root_cause"))
-    rivals = F.filter(F.map_entries("chances"), lambda entry: entry["key"] != F.col("stored_cause"))
-    rival = F.array_max(F.transform(rivals, lambda entry: F.struct(entry["value"].alias("chance"), entry["key"].alias("cause"))))
-    suspicion = F.col("rival.chance") / (F.col("rival.chance") + F.col("chances")[F.col("stored_cause")])
-    judged = classifier.predict(candidates).withColumn("rival", rival)
-    judged = judged.select("review_id", "stored_cause", F.col("rival.cause").alias("suggested_cause"), suspicion.alias("suspicion"))
+    candidates = enriched.filter(_teaches(taxonomy)).select("review_id", "raw_text", "root_cause")
+    classifier = TextClassifier.train(candidates, "root_cause", taxonomy.values("root_cause"))
+    place = F.array_position("ranking.label", F.col("root_cause")) - 1
+    stored, rival = F.col("ranking")[place], F.get("ranking", F.when(place == 0, 1).otherwise(0))
+    judged = classifier.predict(candidates).select(
+        "review_id",
+        F.col("root_cause").alias("stored_cause"),
+        rival["label"].alias("suggested_cause"),
+        (1 / (1 + F.exp(stored["log_odds"] - rival["log_odds"]))).alias("suspicion"),
+    )
     by_suspicion, total = number_rows(materialize(judged), [F.desc("suspicion"), F.asc("review_id")])
     return by_suspicion.filter(F.col("row_no") < int(total * share)).drop("row_no")
 

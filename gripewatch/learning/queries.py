@@ -29,7 +29,7 @@ def route_by_confidence(spark: SparkSession, folder: str) -> DataFrame:
 def distill_stored_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Root causes learned from the stored tags for the untagged and held-out items, written apart from those tags."""
     extract, output = Extract(spark, folder), output_folder(spark, "distilled-tags")
-    feedback, tags = extract.stored(all_cores=True)
+    feedback, tags = extract.stored()
     predictions = from_stored_tags.distill_stored_tags(feedback, tags, extract.taxonomy(), f"{output}/model")
     return save_table(predictions, f"{output}/predictions")
 
@@ -37,7 +37,7 @@ def distill_stored_tags(spark: SparkSession, folder: str) -> DataFrame:
 def suspect_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The 5% of stored root causes that are most likely wrong."""
     extract = Extract(spark, folder)
-    return from_stored_tags.suspect_tags(extract.enriched(all_cores=True), extract.taxonomy())
+    return from_stored_tags.suspect_tags(extract.enriched(), extract.taxonomy())
 
 
 def discover_other_topics(spark: SparkSession, folder: str) -> DataFrame:

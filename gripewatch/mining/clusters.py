@@ -1,27 +1,30 @@
-"""Clusters of similarly worded texts: all that are joined by a chain of links, found without comparing every pair.
+"""Clusters of similarly worded texts: all that are joined by a chain of links, found without listing the links.
 
-Copies of a wording collapse into one node. Two nodes can only be linked if they share one of their rarest words
-(prefix filtering; Bayardo, Ma and Srikant, 2007), which sorts them into blocks. A first pass links neighbours
-within each block, and usually finds most of every cluster. A second pass makes the result exact: it compares
-what is still apart, but never two members of a block's largest cluster.
+Each of the `Shards` is clustered on its own, which settles every scope that fits one shard. For a split scope the
+shards' clusters are merged where they overlap, and a last pass makes the result exact by looking for links between
+what is still apart. Two texts can only be linked if they share one of their rarest words (Bayardo, Ma and Srikant,
+2007), and two members of the largest cluster that has such a word need no comparing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gripewatch.analytics.periods import Periods, created_from
 from gripewatch.functions.text import distinct_words, fingerprint
 from gripewatch.functions.word_sets import SKETCH_COLUMNS, similarity, similarity_bound, sketch
+from gripewatch.mining.shards import Shards, WordIndex
 from gripewatch.operators.components import connected_components, merge_components
 from gripewatch.operators.joins import salted_join
 from gripewatch.runtime.scratch import materialize
 
 MIN_SIMILARITY = 0.5
-NODES_PER_SHARD = 2000
+ROWS_PER_SHARD = 5000
 
-_SHARD = ["block", "shard"]
+_BLOCK_PART = ["block", "part"]
 
 
 def complaint_clusters(enriched: DataFrame, periods: Periods) -> DataFrame:
@@ -30,96 +33,109 @@ def complaint_clusters(enriched: DataFrame, periods: Periods) -> DataFrame:
     return cluster_by_wording(complaints, ["product", "root_cause"])
 
 
-def cluster_by_wording(items: DataFrame, within: Sequence[str], nodes_per_shard: int = NODES_PER_SHARD) -> DataFrame:
+def cluster_by_wording(items: DataFrame, within: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
     """Give each item its `cluster_id` (the lowest id in the cluster), `cluster_size` and `first_seen`.
 
     Two items are linked if they agree on `within` and their texts' word sets have a similarity of at least
     `MIN_SIMILARITY`. An item without words stays alone.
     """
-    own_id = F.when(F.size("words") == 0, F.col("review_id"))
-    members = materialize(
-        items.withColumn("words", F.sort_array(distinct_words("raw_text"))).select(
-            "review_id", *within, "created_at", "words", fingerprint(*within, "words", own_id).alias("wording")
-        )
-    )
-    nodes = materialize(
-        members.groupBy("wording", fingerprint(*within).alias("scope"), "words").agg(
-            F.min("review_id").alias("node"), F.count("*").alias("n"), F.min("created_at").alias("first_seen")
-        )
-    )
-    postings = materialize(_rare_word_postings(nodes, nodes_per_shard))
-
-    unlinked = nodes.select("node", "wording", "n", "first_seen", F.col("node").alias("component"))
-    rough = merge_components(unlinked, connected_components(_links(_neighbours(postings), nodes)))
-    still_apart = _pairs_across(postings.join(rough.select("node", "component"), "node"))
-    exact = materialize(merge_components(rough, connected_components(_links(still_apart, nodes))))
-
+    worded = {"scope": fingerprint(*within), "words": distinct_words("raw_text")}
+    members = materialize(items.withColumns(worded).select("review_id", *within, "created_at", *worded))
+    components = _components(members.select("review_id", *worded), rows_per_shard)
+    labelled = members.join(components.withColumnRenamed("node", "review_id"), "review_id")
     clusters = materialize(
-        exact.groupBy("component").agg(
-            F.min("node").alias("cluster_id"),
-            F.sum("n").alias("cluster_size"),
-            F.min("first_seen").alias("first_seen"),
-            F.count("*").alias("n"),
+        labelled.groupBy("component").agg(
+            F.min("review_id").alias("cluster_id"), F.count("*").alias("n"), F.min("created_at").alias("first_seen")
         )
     )
-    per_wording = salted_join(exact.select("wording", "component"), clusters, "component", sizes=clusters, spread_by="wording")
-    clustered = salted_join(members, per_wording, "wording", sizes=nodes, spread_by="review_id")
-    return clustered.select("review_id", *within, "cluster_id", "cluster_size", "first_seen")
+    described = salted_join(labelled, clusters, "component", sizes=clusters, spread_by="review_id")
+    return described.select("review_id", *within, "cluster_id", F.col("n").alias("cluster_size"), "first_seen")
+
 
+def _components(items: DataFrame, rows_per_shard: int) -> DataFrame:
+    """Each item's id as `node`, with its `component`."""
+    shards = Shards.of(items, rows_per_shard)
+    stars = materialize(shards.apply(_cluster_shard, "scope binary, a string, b string"))
+    if shards.split is None:
+        return stars.drop("scope").toDF("node", "component")
 
-def _rare_word_postings(nodes: DataFrame, nodes_per_shard: int) -> DataFrame:
-    """One row per node and word of its prefix. A `block` is a word in a scope, cut into shards of bounded size."""
+    settled = stars.join(shards.split, "scope", "left_anti").drop("scope").toDF("node", "component")
+    rough = connected_components(stars.join(shards.split, "scope", "left_semi"))
+    nodes = materialize(
+        items.join(rough, F.col("review_id") == F.col("node"))
+        .groupBy("scope", "component", F.sort_array("words").alias("words"))
+        .agg(F.min("node").alias("node"))
+    )
+    links = _confirmed(_pairs_across(_rare_word_postings(nodes, rows_per_shard)), nodes)
+    return settled.union(merge_components(rough, connected_components(links)))
+
+
+def _cluster_shard(shard: pa.Table) -> pa.Table:
+    """An edge from every item `a` to the first item `b` of its cluster within the shard."""
+    index, first = WordIndex(shard["words"], shard.num_rows), np.full(shard.num_rows, -1)
+    for start in range(shard.num_rows):
+        if first[start] >= 0:
+            continue
+        first[start], frontier = start, [start]
+        while frontier:
+            reached = np.flatnonzero((index.similarities(frontier.pop()) >= MIN_SIMILARITY) & (first < 0))
+            first[reached] = start
+            frontier.extend(reached)
+    return pa.table({"scope": shard["scope"], "a": shard["review_id"], "b": shard["review_id"].take(first)})
+
+
+def _rare_word_postings(nodes: DataFrame, rows_per_part: int) -> DataFrame:
+    """One row per node and word among its rarest. A `block` is a word in a scope, cut into parts of bounded size."""
     postings = (
         nodes.withColumns(sketch(F.col("words")))
         .withColumn("word", F.explode("words"))
-        .select("node", F.xxhash64("scope", "word").alias("block"), *SKETCH_COLUMNS)
+        .select("node", "component", F.xxhash64("scope", "word").alias("block"), *SKETCH_COLUMNS)
     )
     frequencies = materialize(postings.groupBy("block").agg(F.count("*").alias("n")))
-    rarity = F.row_number().over(Window.partitionBy("node").orderBy("n", "block"))
-    prefix_length = F.col("n_words") - F.ceil(F.col("n_words") * MIN_SIMILARITY) + 1
-    return (
+    enough = F.col("n_words") - F.ceil(F.col("n_words") * MIN_SIMILARITY) + 1
+    return materialize(
         salted_join(postings, frequencies, "block", sizes=frequencies, spread_by="node")
-        .withColumn("rarity", rarity)
-        .filter((F.col("rarity") <= prefix_length) & (F.col("n") > 1))
-        .withColumn("shards", F.ceil(F.col("n") / nodes_per_shard))
-        .select("node", "block", "shards", F.pmod(F.xxhash64("node", "block"), "shards").alias("shard"), *SKETCH_COLUMNS)
-    )
-
-
-def _neighbours(postings: DataFrame) -> DataFrame:
-    """Pair each node with its predecessor in its shard, once by sketch, which puts near copies together, and once at random."""
-    shard = Window.partitionBy(*_SHARD)
-    orders = (shard.orderBy(*reversed(SKETCH_COLUMNS), "node"), shard.orderBy(F.xxhash64("block", "node")))
-    entry = F.struct("node", *SKETCH_COLUMNS)
-    return (
-        postings.select(entry.alias("x"), F.array(*(F.lag(entry).over(order) for order in orders)).alias("before"))
-        .withColumn("y", F.explode("before"))
-        .filter(similarity_bound("x", "y") >= MIN_SIMILARITY)
-        .select(F.least("x.node", "y.node").alias("node_a"), F.greatest("x.node", "y.node").alias("node_b"))
-        .withColumns({"a": F.col("node_a"), "b": F.col("node_b")})
+        .withColumn("rarity", F.row_number().over(Window.partitionBy("node").orderBy("n", "block")))
+        .filter((F.col("rarity") <= enough) & (F.col("n") > 1))
+        .withColumn("parts", F.ceil(F.col("n") / rows_per_part))
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        .drop("rarity", "n")
     )
 
 
 def _pairs_across(postings: DataFrame) -> DataFrame:
-    """The pairs that share a block, lie in different components `a` and `b`, and pass the sketch test."""
-    mixed_shards = (
-        postings.groupBy("block", "shards", "component")
+    """The nodes `a` and `b` that share a block, lie in different components and pass the sketch test."""
+    mixed_blocks = (
+        postings.groupBy("block", "parts", "component")
         .count()
-        .groupBy("block", "shards")
+        .groupBy("block", "parts")
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
         .filter(F.col("components") > 1)
-        .select("block", "largest", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+        .select("block", "largest", _every_part().alias("part"))
     )
-    mixed = materialize(postings.join(mixed_shards, _SHARD).withColumn("largest", F.col("component") == F.col("largest")))
-    outsiders = mixed.filter(~F.col("largest")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    seen_once = F.col("y.largest") | (F.col("x.component") < F.col("y.component"))
-    pairs = outsiders.alias("x").join(mixed.alias("y"), _SHARD).filter((similarity_bound("x", "y") >= MIN_SIMILARITY) & seen_once)
-    return pairs.select("x.node", "y.node", "x.component", "y.component").toDF("node_a", "node_b", "a", "b")
-
-
-def _links(candidates: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges from `a` to `b` of those candidates whose `node_a` and `node_b` really are similar enough."""
-    sides = (nodes.select(F.col("node").alias(f"node_{end}"), F.struct("scope", "words").alias(f"side_{end}")) for end in "ab")
-    pairs = candidates.distinct().join(next(sides), "node_a").join(next(sides), "node_b")
-    alike = similarity(F.col("side_a.words"), F.col("side_b.words")) >= MIN_SIMILARITY
-    return pairs.filter((F.col("side_a.scope") == F.col("side_b.scope")) & alike).select("side_a.scope", "a", "b").distinct()
+    in_largest = F.col("component") == F.col("largest")
+    mixed = materialize(postings.join(mixed_blocks, _BLOCK_PART).withColumn("largest", in_largest))
+    outsiders = mixed.filter(~F.col("largest")).withColumn("part", _every_part())
+    in_one_direction = F.col("y.largest") | (F.col("x.component") < F.col("y.component"))
+    return (
+        outsiders.alias("x")
+        .join(mixed.alias("y").hint("merge"), _BLOCK_PART)
+        .filter((similarity_bound("x", "y") >= MIN_SIMILARITY) & in_one_direction)
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        .distinct()
+    )
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Edges between the components of those pairs that really are similar enough."""
+    alike = similarity(F.col("x.words"), F.col("y.words")) >= MIN_SIMILARITY
+    return (
+        pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node"))
+        .join(nodes.alias("y"), (F.col("b") == F.col("y.node")) & (F.col("x.scope") == F.col("y.scope")) & alike)
+        .select("x.scope", F.col("x.component").alias("a"), F.col("y.component").alias("b"))
+        .distinct()
+    )
+
+
+def _every_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1))

@@ -9,12 +9,12 @@ from gripewatch.sources.extract import Extract
 
 def cause_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 words that best set each root cause apart."""
-    return terms.cause_keywords(Extract(spark, folder).enriched(all_cores=True))
+    return terms.cause_keywords(Extract(spark, folder).enriched())
 
 
 def emerging_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 words that have most suddenly become common within each root cause."""
-    return terms.emerging_terms(Extract(spark, folder).enriched(all_cores=True), PERIODS)
+    return terms.emerging_terms(Extract(spark, folder).enriched(), PERIODS)
 
 
 def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +25,7 @@ def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The three-word phrases that recur most in each cause's negative feedback."""
     extract = Extract(spark, folder)
-    return repetition.frequent_phrases(extract.enriched(all_cores=True), extract.taxonomy())
+    return repetition.frequent_phrases(extract.enriched(), extract.taxonomy())
 
 
 def complaint_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def complaint_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_past_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """For each new high-urgency item, the three most similar earlier items of its product."""
-    return similar.similar_past_tickets(Extract(spark, folder).enriched(all_cores=True), PERIODS)
+    return similar.similar_past_tickets(Extract(spark, folder).enriched(), PERIODS)
 
 
 def incident_digest(spark: SparkSession, folder: str) -> DataFrame:

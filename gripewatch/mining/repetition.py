@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gripewatch.functions.text import phrases, words
 from gripewatch.functions.times import day_of, week_of
 from gripewatch.taxonomy import Taxonomy
+from gripewatch.warehouse.enriched import join_tags
 
 # Sketches of 2 to this power buckets, for a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -16,7 +17,7 @@ def approx_distinct_texts(feedback: DataFrame, tags: DataFrame) -> DataFrame:
 
     Texts are hashed before the join, and weeks are merged from the daily sketches.
     """
-    items = feedback.select("review_id", day_of().alias("day"), F.xxhash64("raw_text").alias("text")).join(tags, "review_id")
+    items = join_tags(feedback.select("review_id", day_of().alias("day"), F.xxhash64("raw_text").alias("text")), tags)
     days = items.groupBy("day", "root_cause").agg(F.count("*").alias("n"), F.hll_sketch_agg("text", SKETCH_BITS).alias("texts"))
     grains = F.stack(F.lit(2), F.lit("day"), "day", F.lit("week"), week_of(F.col("day"))).alias("grain", "period_start")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("texts"))

@@ -1,105 +1,53 @@
-"""The earlier items most like each new one, with a guarantee on how good the answer is.
+"""The earlier items most like each new one, so that agents can reuse what is already known."""
 
-Min-hashing first finds a few good matches per new wording at a cost linear in the history. They set a bar, and
-an exhaustive search then looks only for items that beat it clearly. Those must share one of the wording's few
-rarest words, so the better the first matches are, the less is left to search.
-"""
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gripewatch.analytics.periods import Periods
-from gripewatch.functions.text import distinct_words, fingerprint
-from gripewatch.functions.word_sets import SKETCH_COLUMNS, similarity, similarity_bound, sketch
-from gripewatch.operators.columns import compute_once
-from gripewatch.operators.joins import salted_join
+from gripewatch.functions.text import distinct_words
+from gripewatch.mining.shards import Shards, WordIndex
 from gripewatch.operators.ranking import top_per_group
 from gripewatch.runtime.scratch import materialize
+from gripewatch.schemas import DOUBLE, STRING, schema_of
 
-QUALITY = 0.9
+ROWS_PER_SHARD = 20_000
 
-# A word set is filed under its lowest hashes, at each of these depths, for each of these hash functions.
-_HASH_DEPTHS = (1, 2, 3, 5)
-_HASH_SEEDS = range(3)
+_MATCHES = schema_of(review_id=STRING, similar_id=STRING, similarity=DOUBLE)
 
 
-def similar_past_tickets(enriched: DataFrame, periods: Periods, k: int = 3, quality: float = QUALITY) -> DataFrame:
-    """For each recent high-urgency item, the `k` most similar items of its product from before the recent window."""
-    urgent = enriched.filter(periods.is_recent() & (F.col("urgency") == "high"))
-    return most_similar(urgent, enriched.filter(~periods.is_recent()), k, quality)
+def similar_past_tickets(
+    enriched: DataFrame, periods: Periods, k: int = 3, rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
+    """For each recent high-urgency item, up to `k` items of its product from before the recent window, by `place`.
 
-
-def most_similar(new: DataFrame, past: DataFrame, k: int, quality: float = QUALITY) -> DataFrame:
-    """Up to `k` `past` items per `new` one that share its product and a word, as `similar_id` by `place`.
-
-    Each `similarity` is exact and at least `quality` times the best possible for its place. A quality of 1 gives
-    the best similarities.
+    `similarity` is always the exact share of words in common. For a product that fits one shard these are the best
+    matches. In a larger product a match is missed when the two items meet in none of their `Shards`.
     """
-    if not 0 < quality <= 1:
-        raise ValueError(f"The quality must be above 0 and at most 1, got {quality}.")
-    asking = materialize(_worded(new))
-    wordings = asking.groupBy("wording", "product", "words").agg(F.count("*").alias("n"))
-    wordings = materialize(wordings.withColumns(sketch(F.col("words"))))
-    # Further copies of a wording could never rank above its first k.
-    history = top_per_group(_worded(past), ["wording"], ["review_id"], k).select(F.col("review_id").alias("similar_id"), "product", "words")
-    history = materialize(history.withColumns(sketch(F.col("words"))))
-
-    first_matches = materialize(_best(_measure(_hash_partners(wordings, history, k), wordings, history), k))
-    bars = first_matches.filter(F.col("place") == k).select("wording", (F.col("similarity") / quality).alias("bar"))
-    open_wordings = wordings.join(bars, "wording", "left").fillna({"bar": 0.0}).filter(F.col("bar") < 1)
-    better = _measure(_contenders(open_wordings, history), wordings, history)
-    matches = _best(first_matches.drop("place").union(better).distinct(), k)
-    answered = salted_join(asking, matches, "wording", sizes=wordings, spread_by="review_id")
-    return answered.select("review_id", "place", "similar_id", "similarity")
-
-
-def _worded(items: DataFrame) -> DataFrame:
-    worded = compute_once(items, "words", F.sort_array(distinct_words("raw_text"))).filter(F.size("words") > 0)
-    return worded.select("review_id", "product", "words", fingerprint("product", "words").alias("wording"))
-
-
-def _hash_partners(wordings: DataFrame, history: DataFrame, k: int) -> DataFrame:
-    """Pairs with the same lowest hashes. `k` from each bucket are enough here; `_contenders` sees to the rest."""
-
-    def buckets(rows: DataFrame, name: str) -> DataFrame:
-        seeded = rows.withColumn("seed", F.explode(F.lit(list(_HASH_SEEDS))))
-        hashed = compute_once(seeded, "hashes", F.sort_array(F.transform("words", lambda word: F.hash("seed", word))))
-        keys = (F.xxhash64("product", F.lit(depth), F.slice("hashes", 1, depth)) for depth in _HASH_DEPTHS)
-        return hashed.select(name, F.explode(F.array(*keys)).alias("bucket"))
-
-    wanted = buckets(wordings, "wording")
-    offered = buckets(history, "similar_id").join(materialize(wanted.select("bucket").distinct()), "bucket", "left_semi")
-    return wanted.join(top_per_group(offered, ["bucket"], [F.xxhash64("bucket", "similar_id")], k), "bucket")
-
-
-def _contenders(wordings: DataFrame, history: DataFrame) -> DataFrame:
-    """Every pair whose similarity may be above the wording's `bar`."""
-
-    def postings(rows: DataFrame, *keep: str) -> DataFrame:
-        exploded = rows.withColumn("word", F.explode("words"))
-        return exploded.select(*keep, F.xxhash64("product", "word").alias("block"), *SKETCH_COLUMNS)
-
-    offered = postings(history, "similar_id")
-    frequencies = materialize(offered.groupBy("block").agg(F.count("*").alias("n")))
-    # To beat the bar an item must share more than this many words, so it cannot share only the commonest ones.
-    skipped = F.floor(F.col("bar") * F.col("n_words") - 1e-9)
-    commonness = F.row_number().over(Window.partitionBy("wording").orderBy(F.desc("n"), "block"))
-    probes = materialize(
-        salted_join(postings(wordings, "wording", "bar"), frequencies, "block", sizes=frequencies, spread_by="wording")
-        .withColumn("commonness", commonness)
-        .filter(F.col("commonness") > skipped)
-        .select("block", "wording", "bar", F.struct(*SKETCH_COLUMNS).alias("x"))
+    wanted = enriched.filter(~periods.is_recent() | (F.col("urgency") == "high"))
+    items = wanted.select(
+        "review_id",
+        F.col("product").alias("scope"),
+        periods.is_recent().alias("is_new"),
+        distinct_words("raw_text").alias("words"),
     )
-    offered = offered.select("block", "similar_id", F.struct(*SKETCH_COLUMNS).alias("y"))
-    met = salted_join(offered, probes, "block", sizes=frequencies, spread_by="similar_id")
-    return met.filter(similarity_bound("x", "y") > F.col("bar"))
-
-
-def _measure(pairs: DataFrame, wordings: DataFrame, history: DataFrame) -> DataFrame:
-    asked = wordings.select("wording", "product", F.col("words").alias("asked_words"))
-    with_words = pairs.select("wording", "similar_id").distinct().join(history, "similar_id").join(asked, ["wording", "product"])
-    return with_words.select("wording", "similar_id", similarity(F.col("asked_words"), F.col("words")).alias("similarity"))
-
-
-def _best(measured: DataFrame, k: int) -> DataFrame:
-    return top_per_group(measured, ["wording"], [F.desc("similarity"), "similar_id"], k).filter(F.col("similarity") > 0)
+    matches = Shards.of(materialize(items), rows_per_shard).apply(partial(_best_in_shard, k), _MATCHES)
+    best = top_per_group(matches.distinct(), ["review_id"], [F.desc("similarity"), "similar_id"], k)
+    return best.select("review_id", "place", "similar_id", "similarity")
+
+
+def _best_in_shard(k: int, shard: pa.Table) -> pa.Table:
+    shard = shard.sort_by([("is_new", "ascending"), ("review_id", "ascending")])
+    ids, n_past = shard["review_id"].to_pylist(), shard["is_new"].combine_chunks().false_count
+    index, matches = WordIndex(shard["words"], n_past), []
+    for row in range(n_past, len(ids)):
+        similarities = index.similarities(row)
+        for _ in range(min(k, np.count_nonzero(similarities))):
+            best = similarities.argmax()
+            matches.append({"review_id": ids[row], "similar_id": ids[best], "similarity": similarities[best]})
+            similarities[best] = 0
+    return pa.Table.from_pylist(matches, to_arrow_schema(_MATCHES))

@@ -10,7 +10,7 @@ from gripewatch.operators.ranking import top_per_group
 from gripewatch.runtime.scratch import materialize
 from gripewatch.tagging.prompts import SUMMARY_WORD_LIMIT
 from gripewatch.taxonomy import Taxonomy, is_fallback
-from gripewatch.warehouse.enriched import enrich
+from gripewatch.warehouse.enriched import join_tags
 
 LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -18,7 +18,7 @@ LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 def tagging_coverage(feedback: DataFrame, tags: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Per day and source, how many items are untagged, carry the fallback, have an unknown label or are usable."""
     state = F.when(is_fallback(), "defaulted").when(~taxonomy.allows_all(), "off_taxonomy").otherwise("usable")
-    items = feedback.join(tags.select("review_id", state.alias("state")), "review_id", "left").fillna({"state": "untagged"})
+    items = join_tags(feedback, tags.select("review_id", state.alias("state")), "left").fillna({"state": "untagged"})
     counts = items.groupBy(day_of().alias("day"), "source").agg(
         F.count("*").alias("n_feedback"),
         *(F.count_if(F.col("state") == name).alias(f"n_{name}") for name in ("untagged", "defaulted", "off_taxonomy", "usable")),
@@ -28,7 +28,7 @@ def tagging_coverage(feedback: DataFrame, tags: DataFrame, taxonomy: Taxonomy) -
 
 def approx_tagging_lag(feedback: DataFrame, tags: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per product, how many seconds items wait for their tag. Quantiles come from mergeable sketches."""
-    stamped = enrich(feedback, tags, with_tagged_at=True).filter(F.col("tagged_at") >= F.col("created_at"))
+    stamped = join_tags(feedback, tags).filter(F.col("tagged_at") >= F.col("created_at"))
     lag = seconds_between(F.col("created_at"), F.col("tagged_at"))
     quantiles = F.percentile_approx(lag, list(LAG_QUANTILES.values()), round(1 / rank_error))
     return stamped.groupBy("product").agg(
@@ -56,7 +56,7 @@ def summary_audit(feedback: DataFrame, tags: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        texts.join(summaries, "review_id")
+        join_tags(texts, summaries)
         .groupBy("root_cause", verdict.alias("verdict"))
         .agg(F.count("*").alias("n"), F.max("n_words").alias("max_words"), F.min("review_id").alias("example_id"))
     )
@@ -82,7 +82,7 @@ def audit_sample(feedback: DataFrame, tags: DataFrame, per_stratum: int = 20, se
     fetched only for the ids drawn.
     """
     stratum = ["root_cause", "urgency"]
-    items = enrich(feedback, tags).select("review_id", *stratum)
+    items = join_tags(feedback, tags).select("review_id", *stratum)
     sizes = items.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     lot = F.xxhash64(F.lit(str(seed)), "review_id")
     drawn = materialize(top_per_group(items, stratum, [lot, "review_id"], per_stratum).join(sizes, stratum))

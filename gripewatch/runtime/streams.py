@@ -1,6 +1,7 @@
 """Running a function on each micro-batch of a stream, and a table that such a function can write exactly once."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,12 @@ _STATE_ON_DISK = {
 }
 
 
+def bounded_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which file streams look up their files with a few tasks, rather than one task per file."""
+    width = str(task_count(spark))
+    return temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": width})
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -34,11 +41,14 @@ def for_each_batch(
     a stop the last micro-batch may come again under the same id, so `handle` must be safe to repeat.
     """
     spark = stream.sparkSession
+
+    def in_callers_session(batch: DataFrame, batch_id: int) -> None:
+        # The stream's private copy of the session must not become the active one, as it would by making a table.
+        handle(DataFrame(batch._jdf, spark), batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    # Spark would otherwise start one task per file just to look up the files of a micro-batch.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
-    with temporary_settings(spark, {**_STATE_ON_DISK, **listing}):
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(in_callers_session).trigger(**trigger)
+    with temporary_settings(spark, _STATE_ON_DISK), bounded_listing(spark):
         return writer.option("checkpointLocation", f"{location}/_checkpoint").start()
 
 

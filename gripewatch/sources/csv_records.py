@@ -8,6 +8,7 @@ These effects are chained inside each split of a file, and then across the split
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gripewatch.operators.numbering import number_blocks
 from gripewatch.runtime.scratch import materialize
 
 LINE_OPTIONS = {"lineSep": "\n"}
@@ -31,25 +32,26 @@ def as_lines(text_files: DataFrame) -> DataFrame:
 
 
 def assemble_records(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """One row per non-empty record: `file_name`, its `place` in the file, its text `record` and whether it is `whole`.
+    """One row per non-empty record: `file_name`, `line_no`, its text `record` and whether it is `whole`.
 
-    A quote that is never closed swallows the lines after it. They come back as records that are not whole, cut
-    at split borders once past `max_record_bytes`, so that no task has to hold the rest of a huge file.
+    `line_no` is that of the record's first line, counted through all files in the order of their names. A quote that
+    is never closed swallows the lines after it. They come back as records that are not whole, cut at split borders
+    once past `max_record_bytes`, so that no task has to hold the rest of a huge file.
     """
     placed = _place_lines(lines, max_record_bytes)
     is_alone = F.col("opens_record") & F.col("closes_record")
-    single = placed.filter(is_alone).select("file_name", "place", "text", F.lit(True).alias("whole"))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    single = placed.filter(is_alone).select("file_name", "line_no", "text", F.lit(True).alias("whole"))
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "text")))
     joined = (
         placed.filter(~is_alone)
-        .groupBy("file_name", "place")
+        .groupBy("file_name", "line_no")
         .agg(
             F.array_join(in_order["text"], "\n").alias("text"),
             (F.bool_or("opens_record") & F.bool_or("closes_record")).alias("whole"),
         )
     )
     records = single.unionByName(joined).filter(~F.col("text").isin("", "\r"))
-    return records.select("file_name", "place", F.regexp_replace("text", r"\r\z", "").alias("record"), "whole")
+    return records.select("file_name", "line_no", F.regexp_replace("text", r"\r\z", "").alias("record"), "whole")
 
 
 def split_fields(record: Column) -> Column:
@@ -69,51 +71,55 @@ def percent_decode(text: Column) -> Column:
 
 
 def _place_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Give each line the `place` where its record starts, and say whether it opens and whether it closes that record."""
-    chained = materialize(_chain_lines(lines))
-    entered = chained.join(materialize(_splits_entered_open(chained, max_record_bytes)), _SPLIT, "left")
-    start = _for_entry("start")
+    """Give each line its own `row_no`, the `line_no` of its record, and whether it opens and closes that record."""
+    numbered, _ = number_blocks(_chain_lines(lines), F.struct(*_SPLIT))
+    entered = numbered.join(materialize(_splits_entered_open(numbered, max_record_bytes)), _SPLIT, "left")
     return entered.select(
-        *_SPLIT,
-        "line",
+        "file_name",
+        "row_no",
         "text",
-        F.coalesce(start, "carried").alias("place"),
-        start.eqNullSafe(F.struct("split", "line")).alias("opens_record"),
+        F.coalesce(F.col("row_no") - _for_entry("lines_before"), "carried").alias("line_no"),
+        _for_entry("lines_before").eqNullSafe(0).alias("opens_record"),
         (~_for_entry("ends_open")).alias("closes_record"),
     )
 
 
 def _chain_lines(lines: DataFrame) -> DataFrame:
-    """For both states in which a split may be entered: whether each line `ends_open`, and its record's `start`."""
-    text = F.col("text")
+    """For both states in which a split may be entered: whether each line `ends_open`, and its `lines_before`.
+
+    Those are the earlier lines of its record, null if the record began in an earlier split.
+    """
+    text, line = F.col("text"), F.col("line")
     effects = {
         "line": F.monotonically_increasing_id(),
         "ends_open_if_closed": text.contains('"') & text.rlike(_LEAVES_QUOTE_OPEN),
         "ends_open_if_open": ~text.contains('"') | F.concat(F.lit('"'), text).rlike(_LEAVES_QUOTE_OPEN),
     }
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
-    starts = {}
-    for entry, is_open in (("closed", False), ("open", True)):
-        continues = F.lag(f"ends_open_if_{entry}", default=is_open).over(in_split)
-        starts[f"start_if_{entry}"] = F.when(~continues, F.struct("split", "line"))
-    marked = _chain(lines.withColumns(effects), in_split).withColumns(starts)
-    return marked.withColumns({name: _last_known(F.col(name), in_split) for name in starts})
-
-
-def _splits_entered_open(chained: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The splits that begin inside quotes, with the place of the record that is `carried` into them."""
-    outcomes = (f"{name}_if_{entry}" for name in ("ends_open", "start") for entry in ("closed", "open"))
-    last_lines = chained.groupBy(*_SPLIT).agg(*(F.max_by(name, "line").alias(name) for name in outcomes))
+    in_split = Window.partitionBy(*_SPLIT).orderBy(line)
+    starts = {
+        f"lines_before_if_{entry}": F.when(~F.lag(f"ends_open_if_{entry}", default=is_open).over(in_split), line)
+        for entry, is_open in (("closed", False), ("open", True))
+    }
+    return (
+        _chain(lines.withColumns(effects), in_split)
+        .withColumns({**starts, "ends_split": F.lead(line).over(in_split).isNull()})
+        .withColumns({name: line - _last_known(F.col(name), in_split) for name in starts})
+        .drop("line")
+    )
+
+
+def _splits_entered_open(numbered: DataFrame, max_record_bytes: int) -> DataFrame:
+    """The splits that begin inside quotes, with the line number of the record that is `carried` into them."""
     in_file = Window.partitionBy("file_name").orderBy("split")
     swallowed = F.col("split") - F.min("split").over(Window.partitionBy("file_name", "carried"))
-    cut_here = F.struct("split", F.lit(-1).cast("long").alias("line"))
+    own_first_line = F.lag("row_no").over(in_file) + 1
     return (
-        _chain(last_lines, in_file)
+        _chain(numbered.filter("ends_split"), in_file)
         .withColumn("entered_open", F.lag("ends_open_if_closed").over(in_file))
-        .withColumn("start", _last_known(_for_entry("start"), in_file))
-        .withColumn("carried", F.lag("start").over(in_file))
+        .withColumn("last_start", _last_known(F.col("row_no") - _for_entry("lines_before"), in_file))
+        .withColumn("carried", F.lag("last_start").over(in_file))
+        .withColumn("carried", F.when(swallowed > max_record_bytes, own_first_line).otherwise(F.col("carried")))
         .filter("entered_open")
-        .withColumn("carried", F.when(swallowed > max_record_bytes, cut_here).otherwise(F.col("carried")))
         .select(*_SPLIT, "entered_open", "carried")
     )
 

@@ -53,13 +53,13 @@ class Extract:
             return rows.repartition(cores, rows.columns[0])
         return rows
 
-    def stored(self, *, all_cores: bool = False) -> tuple[DataFrame, DataFrame]:
+    def stored(self) -> tuple[DataFrame, DataFrame]:
         """The stored feedback and the stored tags."""
-        return self.table("feedback", all_cores=all_cores), self.table("feedback_tags")
+        return self.table("feedback"), self.table("feedback_tags")
 
-    def enriched(self, *, all_cores: bool = False) -> DataFrame:
+    def enriched(self) -> DataFrame:
         """Stored feedback joined to its tags."""
-        return enrich(*self.stored(all_cores=all_cores))
+        return enrich(*self.stored())
 
     def model_calls(self) -> DataFrame:
         """The log of model calls, ready for the heavy work of decoding it."""

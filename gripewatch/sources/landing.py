@@ -19,17 +19,23 @@ from gripewatch.operators.columns import compute_once
 from gripewatch.runtime import files
 from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import run_together, ship_package
-from gripewatch.runtime.streams import BatchTable, for_each_batch
-from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, STRING, schema_of
+from gripewatch.runtime.streams import BatchTable, bounded_listing, for_each_batch
+from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, LONG, STRING, schema_of
 from gripewatch.sources.csv_records import LINE_OPTIONS, as_lines, assemble_records, split_fields, unquote
 from gripewatch.sources.feed import rejection_reason
 
-ACCEPTED = StructType([*schema_of(file_name=STRING), *FEEDBACK])
+ACCEPTED = StructType([*schema_of(feed_seq=LONG, file_name=STRING), *FEEDBACK])
 QUARANTINE = schema_of(file_name=STRING, record=STRING, reason=STRING)
 
+# Each run numbers its records from a multiple of this, so `feed_seq` rises from run to run.
+_LINES_PER_RUN = 10**13
+
 
 class LandingIngest:
-    """Keeps the typed table `accepted` and the `quarantine` under `location`, and remembers which files it has read."""
+    """Keeps the `accepted` records, a feed ready for tagging, and the `quarantine` under `location`.
+
+    Files are tracked by a streaming checkpoint, so each is read once however often the job runs.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark, self._location = spark, location
@@ -38,13 +44,15 @@ class LandingIngest:
 
     def run(self, landing_folder: str) -> None:
         """Ingest the files that have arrived since the last run, and return when they are done."""
-        lines = as_lines(self._spark.readStream.options(**LINE_OPTIONS).text(landing_folder))
+        with bounded_listing(self._spark):
+            lines = as_lines(self._spark.readStream.options(**LINE_OPTIONS).text(landing_folder))
         for_each_batch(lines, self._ingest, self._location).awaitTermination()
 
     def _ingest(self, lines: DataFrame, batch_id: int) -> None:
         records = bind_records(assemble_records(lines))
         is_sound = F.col("reason").isNull()
-        typed = records.filter(is_sound).withColumn("created_at", parse_time("created_at"))
+        feed_seq = F.col("line_no") + batch_id * _LINES_PER_RUN
+        typed = records.filter(is_sound).withColumns({"feed_seq": feed_seq, "created_at": parse_time("created_at")})
         writes = {
             "accepted": partial(self.accepted.write, typed, batch_id),
             "quarantine": partial(self.quarantine.write, records.filter(~is_sound), batch_id),
@@ -58,15 +66,15 @@ def bind_records(records: DataFrame) -> DataFrame:
     `reason` is null for a sound record, and otherwise `broken_quoting`, `missing_column`, `field_count` or
     `bad_created_at`.
     """
-    positions = {name: F.array_position("names", name).cast("int") - 1 for name in FEEDBACK_COLUMNS}
+    positions = (F.array_position("names", name).cast("int") - 1 for name in FEEDBACK_COLUMNS)
     headers = (
         records.groupBy("file_name")
-        .agg(F.min("place").alias("header_place"), F.min_by("record", "place").alias("header"))
+        .agg(F.min("line_no").alias("header_line"), F.min_by("record", "line_no").alias("header"))
         .withColumn("names", F.transform(split_fields(F.col("header")), unquote))
-        .select("file_name", "header_place", F.size("names").alias("width"), F.array(*positions.values()).alias("positions"))
+        .select("file_name", "header_line", F.size("names").alias("width"), F.array(*positions).alias("positions"))
     )
-    body = records.join(materialize(headers), "file_name").filter(F.col("place") != F.col("header_place"))
-    values = {name: unquote(F.get("fields", F.col("positions")[index])) for index, name in enumerate(positions)}
+    body = records.join(materialize(headers), "file_name").filter(F.col("line_no") > F.col("header_line"))
+    values = {name: unquote(F.get("fields", F.col("positions")[i])) for i, name in enumerate(FEEDBACK_COLUMNS)}
     reason = (
         F.when(~F.col("whole"), "broken_quoting")
         .when(F.array_min("positions") < 0, "missing_column")
@@ -74,7 +82,7 @@ def bind_records(records: DataFrame) -> DataFrame:
         .otherwise(rejection_reason(required=()))
     )
     bound = compute_once(body, "fields", split_fields(F.col("record"))).withColumns(values)
-    return bound.select("file_name", "record", *FEEDBACK_COLUMNS, reason.alias("reason"))
+    return bound.select("file_name", "line_no", "record", *FEEDBACK_COLUMNS, reason.alias("reason"))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:

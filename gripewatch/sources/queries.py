@@ -20,7 +20,7 @@ def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     unpack_archive(Extract(spark, folder).table("feed_files"), f"{output}/landing")
     ingest = LandingIngest(spark, output)
     ingest.run(f"{output}/landing")
-    return ingest.accepted.read().withColumn("file_name", percent_decode(F.col("file_name")))
+    return ingest.accepted.read().drop("feed_seq").withColumn("file_name", percent_decode(F.col("file_name")))
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,8 +118,8 @@ class _Caller:
             yield pa.RecordBatch.from_pylist(attempts, schema)
 
     def _attempts(self, client: Client, row: dict[str, Any]) -> Iterator[dict[str, Any]]:
-        ids = [review_id or "" for review_id in row["review_ids"]]
-        request = Request(row["batch_no"], ids, row["texts"], row["request"])
+        ids, texts = ([value or "" for value in row[name]] for name in ("review_ids", "texts"))
+        request = Request(row["batch_no"], ids, texts, row["request"])
         for attempt in range(1, self.policy.max_attempts + 1):
             stamp = {"attempt": attempt, "call_id": self._next_id(), "called_at": datetime.now(UTC)}
             started = time.monotonic()

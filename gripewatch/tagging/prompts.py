@@ -12,9 +12,8 @@ MODEL = "tagger-base-1"
 MAX_TOKENS = 2000
 SUMMARY_WORD_LIMIT = 15
 
-# The line that opens every prompt, and the form of each item's line below it.
+# The line that opens every prompt.
 PROMPT_LEAD = "Classify these feedback items:"
-ITEM_FORMAT = "%d. [%s] %s"
 
 
 def instructions(taxonomy: Taxonomy) -> str:
@@ -38,15 +37,14 @@ def instructions(taxonomy: Taxonomy) -> str:
 def build_prompts(batched: DataFrame, batch: Sequence[str] = ("batch_no",), carry: Sequence[str] = ()) -> DataFrame:
     """One row per `batch`, with its `items` in order of `pos`, their number `n_items` and the `prompt`.
 
-    Only ids and texts go into a prompt, whole. Their line breaks become spaces, so no text can pose as another
-    item. Columns named in `carry` travel along inside `items`.
+    Each item is one line, `N. [id] text`, with the text whole. Line breaks become spaces, so no text can pose as
+    another item. Columns named in `carry` travel along inside `items`.
     """
-    item = F.struct("pos", "review_id", or_empty("raw_text").alias("raw_text"), *carry)
-    lines = F.transform(
-        "items", lambda it, index: F.format_string(ITEM_FORMAT, index + 1, or_empty(it["review_id"]), it["raw_text"])
-    )
-    prompt = F.concat(F.lit(f"{PROMPT_LEAD}\n\n"), F.array_join(F.transform(lines, on_one_line), "\n"))
-    batches = batched.groupBy(*batch).agg(F.sort_array(F.collect_list(item)).alias("items"))
+    number = (F.col("pos") + 1).cast("string")
+    line = on_one_line(F.concat(number, F.lit(". ["), or_empty("review_id"), F.lit("] "), or_empty("raw_text")))
+    items = F.sort_array(F.collect_list(F.struct("pos", "line", *carry)))
+    prompt = F.concat(F.lit(f"{PROMPT_LEAD}\n\n"), F.array_join("items.line", "\n"))
+    batches = batched.withColumn("line", line).groupBy(*batch).agg(items.alias("items"))
     return batches.withColumns({"n_items": F.size("items"), "prompt": prompt})
 
 

@@ -14,6 +14,7 @@ from gripewatch.sources.feed import latest_versions
 from gripewatch.tagging.replies import align_tags, answer_order, is_usable, last_usable_answers
 from gripewatch.tagging.tagger import Tagger
 from gripewatch.taxonomy import Taxonomy, is_fallback
+from gripewatch.warehouse.enriched import join_tags
 
 
 def resume_tagging(feed: DataFrame, earlier_calls: DataFrame, tagger: Tagger) -> DataFrame:
@@ -33,7 +34,7 @@ def tag_backlog(feedback: DataFrame, tags: DataFrame, tagger: Tagger, tagged_at:
     `action` says whether a row is to be `inserted` or is to have `replaced` a fallback.
     """
     stored = tags.select("review_id", is_fallback().alias("defaulted"))
-    backlog = feedback.join(stored, "review_id", "left").filter(F.coalesce("defaulted", F.lit(True)))
+    backlog = join_tags(feedback, stored, "left").filter(F.coalesce("defaulted", F.lit(True)))
     action = F.when(F.col("defaulted"), "replaced").otherwise("inserted").alias("action")
     tagged = tagger.tag(materialize(backlog.select("review_id", "raw_text", action)), ["review_id"])
     return tagged.select("review_id", *TAG_COLUMNS, instant(tagged_at).alias("tagged_at"), "action")

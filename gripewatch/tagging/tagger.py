@@ -50,7 +50,8 @@ class Tagger:
         self._send(self._requests(batched, ["slice_no", "batch_no"]), math.ceil(n_pending / self.batch_size))
 
         outcome = [*TAG_COLUMNS, "tag_status", "count_mismatch"]
-        logged = self._logged_answers().select("item_key", "call_id", *outcome)
+        # Items are rarely logged twice, so reducing them before the shuffle would only add a sort.
+        logged = self._logged_answers().select("item_key", "call_id", *outcome).repartition("item_key")
         best = latest_per_key(logged, ["item_key"], F.struct(is_usable(), F.col("tag_status") == "ok", "call_id"))
         return keyed.drop(*outcome).join(best.drop("call_id"), "item_key", "left").drop("item_key")
 
@@ -76,7 +77,7 @@ class Tagger:
         return fingerprint(F.lit(question), *identity, or_empty("raw_text"))
 
     def _requests(self, batched: DataFrame, batch: Sequence[str]) -> DataFrame:
-        prompted = prompts.build_prompts(batched, batch, carry=["item_key"])
+        prompted = prompts.build_prompts(batched, batch, carry=["item_key", "review_id", "raw_text"])
         return prompts.build_requests(prompted, self.taxonomy, self.model).withColumn("model_name", F.lit(self.model))
 
     def _send(self, requests: DataFrame, n_requests: int) -> None:

@@ -7,13 +7,18 @@ from gripewatch.schemas import FEEDBACK_COLUMNS, TAG_COLUMNS
 ENRICHED_VIEW = "v_feedback_enriched"
 
 
-def enrich(feedback: DataFrame, tags: DataFrame, *, with_tagged_at: bool = False) -> DataFrame:
-    """One row per item that has a tag. Untagged items and tags without an item drop out.
+def join_tags(feedback: DataFrame, tags: DataFrame, how: str = "inner") -> DataFrame:
+    """Join any columns of the feedback table to any columns of the tag table.
 
-    Both sides grow with the data and are unique on `review_id`, so the join needs neither hint nor salt.
+    Both sides are unique on `review_id`, so there is no skew. Both grow with the data, so neither is broadcast:
+    tags compress so well that Spark would otherwise take millions of them for a small table.
     """
-    stamp = ["tagged_at"] if with_tagged_at else []
-    return feedback.join(tags, "review_id").select(*FEEDBACK_COLUMNS, *TAG_COLUMNS, *stamp)
+    return feedback.join(tags.hint("merge"), "review_id", how)
+
+
+def enrich(feedback: DataFrame, tags: DataFrame) -> DataFrame:
+    """One row per item that has a tag. Untagged items and tags without an item drop out."""
+    return join_tags(feedback, tags).select(*FEEDBACK_COLUMNS, *TAG_COLUMNS)
 
 
 def register_enriched_view(feedback: DataFrame, tags: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Learned models: held-out quality on realistic data, and sound output on any data."""
 
+import math
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from itertools import combinations
@@ -41,7 +42,8 @@ def test_a_label_without_examples_does_not_shift_the_others(spark, tmp_path):
     classifier = TextClassifier.train(examples, "root_cause", CAUSES).save(str(tmp_path / "model"))
     for row in classifier.predict(examples).collect():
         assert row.prediction == row.root_cause
-        assert row.chances[row.prediction] == row.confidence and sum(row.chances.values()) == pytest.approx(1)
+        assert row.ranking[0].label == row.prediction and sorted(entry.label for entry in row.ranking) == CAUSES
+        assert sum(math.exp(entry.log_odds) * row.confidence for entry in row.ranking) == pytest.approx(1)
 
 
 def test_the_local_tagger_reports_its_true_held_out_accuracy(spark, sample, tmp_path):

@@ -26,24 +26,25 @@ def random_items(seed, count):
     ]
 
 
-def assert_good_matches(found, items, quality):
-    """Every match is a real candidate with its exact similarity, and each place is within `quality` of the best."""
+def share_of_best(found, items):
+    """Check that all matches are real candidates, exactly scored and in order. How much of the best sum do they reach?"""
     words = {item["review_id"]: frozenset(words_of(item["raw_text"])) for item in items}
-    past, matches = defaultdict(list), defaultdict(list)
+    past, matches, reached, best = defaultdict(list), defaultdict(list), 0, 0
     for item in items:
         if item["created_at"] < PERIODS.recent_start:
             past[item["product"]].append(item["review_id"])
     for review_id, place, similar_id, similarity in sorted(as_tuples(found)):
-        assert place == len(matches[review_id]) + 1
+        assert place == len(matches[review_id]) + 1 <= 3
         matches[review_id].append((-similarity, similar_id))
     for item in items:
         if item["created_at"] >= PERIODS.recent_start and item["urgency"] == "high":
             ranked = sorted((-jaccard(words[item["review_id"]], words[other]), other) for other in past[item["product"]])
             candidates, given = [match for match in ranked if match[0] < 0], matches.pop(item["review_id"], [])
             assert given == sorted(set(given) & set(candidates))
-            for (score, _), (best, _) in zip(given, candidates[:3], strict=True):
-                assert -score >= -best * quality - 1e-12
+            reached += sum(score for score, _ in given)
+            best += sum(score for score, _ in candidates[:3])
     assert not matches
+    return reached / best if best else 1
 
 
 def test_complaint_clusters_are_exact(spark, extract):
@@ -54,18 +55,19 @@ def test_complaint_clusters_are_exact(spark, extract):
 def test_clusters_follow_long_chains_and_do_not_depend_on_sharding(spark):
     chain = [{"raw_text": " ".join(VOCABULARY[i : i + 3])} for i in range(24, 60)]
     items = random_items(1, 300) + chain
-    found = clusters.cluster_by_wording(enriched(spark, items), ["product", "root_cause"], nodes_per_shard=4)
+    found = clusters.cluster_by_wording(enriched(spark, items), ["product", "root_cause"], rows_per_shard=8)
     assert_same_rows(as_dicts(found), wording_clusters(stored_records(items)))
 
 
-def test_similar_tickets_are_within_a_tenth_of_the_best(spark, extract):
-    assert_good_matches(queries.similar_past_tickets(spark, extract), run_sql(ENRICHED_FEEDBACK, extract), 0.9)
+def test_similar_tickets_are_the_best_when_products_fit_a_shard(spark, extract):
+    assert share_of_best(queries.similar_past_tickets(spark, extract), run_sql(ENRICHED_FEEDBACK, extract)) == 1
 
 
-def test_full_quality_finds_the_best_similarities(spark):
-    items = random_items(2, 500)
-    found = similar.similar_past_tickets(enriched(spark, items), PERIODS, quality=1)
-    assert_good_matches(found, stored_records(items), 1)
+def test_similar_tickets_stay_close_to_the_best_when_products_are_split(spark, sample):
+    largest = "SELECT product FROM feedback GROUP BY ALL ORDER BY count(*) DESC LIMIT 4"
+    items = run_sql(f"FROM ({ENRICHED_FEEDBACK}) WHERE product IN ({largest})", sample)
+    found = similar.similar_past_tickets(enriched(spark, items), PERIODS, rows_per_shard=100)
+    assert share_of_best(found, items) > 0.9
 
 
 @pytest.mark.parametrize("name", ["large_sample", "awkward", "empty"])

@@ -68,7 +68,7 @@ def test_a_runaway_quote_is_cut_into_pieces_and_nothing_is_lost(spark, tmp_path)
     (tmp_path / "file.csv").write_text("\n".join(lines))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.maxPartitionNum": "8"}):
         records = assemble_records(as_lines(spark.read.options(**LINE_OPTIONS).text(str(tmp_path))), max_record_bytes=100)
-    found = as_tuples(records.orderBy("place"), "record", "whole")
+    found = as_tuples(records.orderBy("line_no"), "record", "whole")
     assert "\n".join(record for record, _ in found) == "\n".join(lines)
     assert [record for record, whole in found if whole] == ["first", '"fine\nagain"']
     assert max(len(record) for record, _ in found) < 4 * 64
