@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gripewatch.analytics.condensed import items_per_row
-from gripewatch.analytics.periods import Periods, created_between, created_from
+from gripewatch.analytics.periods import Periods, created_between
 from gripewatch.functions.stats import ratio
 from gripewatch.functions.times import day_of, each_day
 from gripewatch.operators.ranking import top_per_group
@@ -75,5 +75,5 @@ def pain_rolling(enriched: DataFrame, periods: Periods, days: int = 45) -> DataF
 
 def _pain(enriched: DataFrame, periods: Periods, *by: str) -> DataFrame:
     items = items_per_row(enriched)
-    in_window = enriched.filter(created_from(periods.pain_start))
+    in_window = periods.pain_window(enriched)
     return in_window.groupBy(*by).agg(F.sum(items).alias("n"), F.sum(items * pain_weight()).alias("pain_score"))

@@ -61,6 +61,18 @@ class Periods:
         """Whether a row was created in the baseline or in the recent window."""
         return created_from(self.baseline_start) & (~created_from(self.baseline_end) | self.is_recent())
 
+    def recent_window(self, rows: DataFrame) -> DataFrame:
+        """The rows created in the recent window."""
+        return rows.filter(self.is_recent())
+
+    def baseline_window(self, rows: DataFrame) -> DataFrame:
+        """The rows created on the days of the baseline."""
+        return rows.filter(created_between(self.baseline_start, self.baseline_end))
+
+    def pain_window(self, rows: DataFrame) -> DataFrame:
+        """The rows created in the pain window."""
+        return rows.filter(created_from(self.pain_start))
+
 
 def created_from(start: datetime | date) -> Column:
     """Whether a row was created at or after `start`. The bare column is compared, so scans can skip data."""
@@ -70,13 +82,3 @@ def created_from(start: datetime | date) -> Column:
 def created_between(start: datetime | date, end: datetime | date) -> Column:
     """Whether a row was created at or after `start` and before `end`."""
     return created_from(start) & ~created_from(end)
-
-
-def recent_window(rows: DataFrame, periods: Periods) -> DataFrame:
-    """The rows created in the recent window."""
-    return rows.filter(periods.is_recent())
-
-
-def baseline_window(rows: DataFrame, periods: Periods) -> DataFrame:
-    """The rows created on the days of the baseline."""
-    return rows.filter(created_between(periods.baseline_start, periods.baseline_end))

@@ -1,10 +1,12 @@
 """The four standard analyses and the dashboard report, all drawn from one pass over the warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gripewatch.analytics import pain, volume
-from gripewatch.analytics.periods import Periods, recent_window
+from gripewatch.analytics.periods import Periods
 from gripewatch.detection import explain, spikes
 from gripewatch.runtime import files
 from gripewatch.warehouse.enriched import enrich
@@ -25,11 +27,11 @@ def standard_analyses(counts: DataFrame, periods: Periods) -> dict[str, DataFram
 
 def scorecard(analyses: dict[str, DataFrame]) -> DataFrame:
     """The four analyses side by side, one row per root cause, with nulls where one has no row for it."""
-    activity = (
-        analyses["daily_volume"].groupBy("root_cause").agg(F.count("*").alias("active_days"), F.max("n").alias("peak_day_n"))
-    )
     return (
-        activity.join(analyses["root_cause_mix"], "root_cause")
+        analyses["daily_volume"]
+        .groupBy("root_cause")
+        .agg(F.count("*").alias("active_days"), F.max("n").alias("peak_day_n"))
+        .join(analyses["root_cause_mix"], "root_cause")
         .join(analyses["anomaly_zscore"].select("root_cause", "n_last_48h", "z_score", "flag"), "root_cause", "left")
         .join(analyses["pain_score"].withColumnRenamed("n", "n_last_7d"), "root_cause", "left")
     )
@@ -45,7 +47,7 @@ def report_snapshot(
     """
     analyses = standard_analyses(counts, periods)
     anomalies = analyses["anomaly_zscore"].withColumn("flag", (F.col("flag") == spikes.ANOMALY).cast("int"))
-    of_focus = recent_window(enrich(feedback, tags), periods).filter(F.col("root_cause") == focus)
+    of_focus = periods.recent_window(enrich(feedback, tags)).filter(F.col("root_cause") == focus)
     samples = of_focus.select(*explain.SAMPLE_COLUMNS).orderBy(*explain.newest_first()).limit(explain.SAMPLE_SIZE)
     sections = {
         "daily_total": _as_array(volume.daily_total(counts), ascending=["day"]),
@@ -56,7 +58,8 @@ def report_snapshot(
         "sample_tickets": _as_array(samples, ["created_at"], ["review_id"]),
         "total_rows": total_count(feedback),
     }
-    return feedback.sparkSession.range(1, numPartitions=1).select(*(rows.scalar().alias(name) for name, rows in sections.items()))
+    one_row = feedback.sparkSession.range(1, numPartitions=1)
+    return one_row.select(*(rows.scalar().alias(name) for name, rows in sections.items()))
 
 
 def publish_report(report: DataFrame, path: str) -> DataFrame:
@@ -67,13 +70,14 @@ def publish_report(report: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(report.schema).options(**_JSON_OPTIONS).json(path)
 
 
-def _as_array(rows: DataFrame, descending: list[str] | None = None, ascending: list[str] | None = None) -> DataFrame:
+def _as_array(rows: DataFrame, descending: Sequence[str] = (), ascending: Sequence[str] = ()) -> DataFrame:
     """All rows as one array of structs, ordered by the `descending` fields, nulls last, and then the `ascending`."""
 
     def compare(left: Column, right: Column) -> Column:
         def key(this: Column, other: Column) -> Column:
-            return F.struct(*(other[name] for name in descending or []), *(this[name] for name in ascending or []))
+            return F.struct(*(other[name] for name in descending), *(this[name] for name in ascending))
 
-        return F.when(key(left, right) < key(right, left), -1).when(key(left, right) > key(right, left), 1).otherwise(0)
+        left_key, right_key = key(left, right), key(right, left)
+        return F.when(left_key < right_key, -1).when(left_key > right_key, 1).otherwise(0)
 
     return rows.agg(F.array_sort(F.collect_list(F.struct(*rows.columns)), compare))

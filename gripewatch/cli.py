@@ -143,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         "run": (_run, ["input", "warehouse", "output"], [clock, model]),
         "run-offline": (_run_offline, ["input", "warehouse", "output"], [clock]),
     }
-    parser = argparse.ArgumentParser(prog="gripewatch", description="Tag, store and analyse customer feedback on Spark.")
+    parser = argparse.ArgumentParser(prog="gripewatch", description="Tag, store and analyse customer feedback.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, paths, parents) in commands.items():
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)

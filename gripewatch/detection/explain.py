@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gripewatch.analytics.condensed import condense, items_per_row
-from gripewatch.analytics.periods import Periods, recent_window
+from gripewatch.analytics.periods import Periods
 from gripewatch.analytics.volume import FOCUS_CAUSE
 from gripewatch.detection.spikes import THRESHOLD, flagged_causes, strongest_first
 from gripewatch.functions.stats import sum_where
@@ -29,7 +29,7 @@ def flagged_samples(
     enriched: DataFrame, periods: Periods, threshold: float = THRESHOLD, k: int = SAMPLE_SIZE
 ) -> DataFrame:
     """The `k` newest recent items of every flagged cause, whatever their urgency."""
-    recent = recent_window(enriched, periods).select("root_cause", *SAMPLE_COLUMNS)
+    recent = periods.recent_window(enriched).select("root_cause", *SAMPLE_COLUMNS)
     newest = top_per_group(recent, ["root_cause"], newest_first(), k)
     flagged = flagged_causes(enriched, periods, threshold)
     return newest.join(flagged, "root_cause", "left_semi").select("root_cause", "place", *SAMPLE_COLUMNS)

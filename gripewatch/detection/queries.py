@@ -4,78 +4,80 @@ from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gripewatch.analytics.queries import PERIODS
+from gripewatch.analytics.periods import Periods
 from gripewatch.detection import baselines, explain, hindsight, shifts, spikes
-from gripewatch.sources.extract import Extract
+from gripewatch.sources.extract import EXTRACT_TIME, Extract
 from gripewatch.warehouse.enriched import join_tags
 
-# The first midnight at which a 90-day extract has a whole baseline behind it.
-EPISODES_SINCE = datetime.combine(PERIODS.as_of.date() - timedelta(days=57), time.min)
+# The whole days of history in an extract.
+_HISTORY = timedelta(days=89)
 
 
-def anomaly_zscore(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_zscore(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """Each cause's last 48 hours against its own 30-day baseline, flagged above two deviations."""
-    return spikes.anomaly_zscore(Extract(spark, folder).enriched(), PERIODS)
+    return spikes.anomaly_zscore(Extract(spark, folder).enriched(), periods)
 
 
-def baseline_stats(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_stats(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """Each cause's usual daily volume and its spread, also for causes that have gone quiet."""
-    return spikes.baseline_stats(Extract(spark, folder).enriched(), PERIODS)
+    return spikes.baseline_stats(Extract(spark, folder).enriched(), periods)
 
 
-def recent_counts(spark: SparkSession, folder: str) -> DataFrame:
+def recent_counts(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """Each cause's number of items in the last 48 hours, also for causes without a baseline."""
-    return spikes.recent_counts(Extract(spark, folder).enriched(), PERIODS)
+    return spikes.recent_counts(Extract(spark, folder).enriched(), periods)
 
 
-def recent_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def recent_vs_baseline(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The recent count beside the unrounded baseline, for the causes that have both."""
-    return spikes.recent_vs_baseline(Extract(spark, folder).enriched(), PERIODS)
+    return spikes.recent_vs_baseline(Extract(spark, folder).enriched(), periods)
 
 
-def anomaly_by_product(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_by_product(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The spike detector per product and root cause."""
-    return spikes.anomaly_by_product(Extract(spark, folder).enriched(), PERIODS)
+    return spikes.anomaly_by_product(Extract(spark, folder).enriched(), periods)
 
 
-def anomaly_zero_filled(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_zero_filled(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The detector with quiet days counted as zero; it also reports new causes."""
-    return baselines.anomaly_zero_filled(Extract(spark, folder).enriched(), PERIODS)
+    return baselines.anomaly_zero_filled(Extract(spark, folder).enriched(), periods)
 
 
-def anomaly_weekday_adjusted(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_weekday_adjusted(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The last 48 hours against the same hours of the eight weeks before."""
-    return baselines.anomaly_weekday_adjusted(Extract(spark, folder).enriched(), PERIODS)
+    return baselines.anomaly_weekday_adjusted(Extract(spark, folder).enriched(), periods)
 
 
-def anomaly_clipped_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_clipped_baseline(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The detector per product and cause, with earlier spikes removed from each baseline."""
-    return baselines.anomaly_clipped_baseline(Extract(spark, folder).enriched(), PERIODS)
+    return baselines.anomaly_clipped_baseline(Extract(spark, folder).enriched(), periods)
 
 
-def negative_share_shift(spark: SparkSession, folder: str) -> DataFrame:
+def negative_share_shift(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """Products whose feedback has turned more negative in the last 48 hours."""
-    return shifts.negative_share_shift(Extract(spark, folder).enriched(), PERIODS)
+    return shifts.negative_share_shift(Extract(spark, folder).enriched(), periods)
 
 
-def slow_rise_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def slow_rise_alerts(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """Each cause's accumulated excess over a fixed baseline, day by day."""
-    return shifts.slow_rise_alerts(Extract(spark, folder).enriched(), PERIODS)
+    return shifts.slow_rise_alerts(Extract(spark, folder).enriched(), periods)
 
 
-def anomaly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_backtest(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The detector replayed for each of the last 45 days with the tags loaded by then."""
-    return hindsight.anomaly_backtest(join_tags(*Extract(spark, folder).stored()), PERIODS)
+    return hindsight.anomaly_backtest(join_tags(*Extract(spark, folder).stored()), periods)
 
 
-def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of flagged hourly checks per cause, with onset, length and peak."""
-    return hindsight.alert_episodes(Extract(spark, folder).enriched(), PERIODS, EPISODES_SINCE)
+def alert_episodes(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+    """Runs of flagged hourly checks per cause, from the first midnight that has a whole baseline behind it."""
+    run_up = periods.as_of.date() - periods.baseline_start
+    since = datetime.combine(periods.as_of.date() - _HISTORY + run_up, time.min)
+    return hindsight.alert_episodes(Extract(spark, folder).enriched(), periods, since)
 
 
-def detector_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def detector_sweep(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The number of product-level alerts for three window lengths and four thresholds."""
-    return hindsight.detector_sweep(Extract(spark, folder).enriched(), PERIODS)
+    return hindsight.detector_sweep(Extract(spark, folder).enriched(), periods)
 
 
 def headline_alert(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,11 +85,11 @@ def headline_alert(spark: SparkSession, folder: str) -> DataFrame:
     return explain.headline_alert(anomaly_zscore(spark, folder))
 
 
-def flagged_samples(spark: SparkSession, folder: str) -> DataFrame:
+def flagged_samples(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The six newest items behind every flagged cause."""
-    return explain.flagged_samples(Extract(spark, folder).enriched(), PERIODS)
+    return explain.flagged_samples(Extract(spark, folder).enriched(), periods)
 
 
-def spike_drivers(spark: SparkSession, folder: str) -> DataFrame:
+def spike_drivers(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The ten products and sources that add most to each flagged cause's spike."""
-    return explain.spike_drivers(Extract(spark, folder).enriched(), PERIODS)
+    return explain.spike_drivers(Extract(spark, folder).enriched(), periods)

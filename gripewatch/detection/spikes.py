@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gripewatch.analytics.condensed import items_per_row
-from gripewatch.analytics.periods import Periods, baseline_window, recent_window
+from gripewatch.analytics.periods import Periods
 from gripewatch.analytics.volume import daily_counts
 from gripewatch.functions.stats import Moments, sum_where
 from gripewatch.functions.times import day_of
@@ -25,7 +25,7 @@ BY_PRODUCT = ("product", "root_cause")
 
 def baseline_stats(enriched: DataFrame, periods: Periods) -> DataFrame:
     """Each cause's usual daily volume and its spread. Days without items are left out, not counted as zero."""
-    days = daily_counts(baseline_window(enriched, periods), "root_cause")
+    days = daily_counts(periods.baseline_window(enriched), "root_cause")
     baseline = Moments.of_rows(F.col("n"))
     return days.groupBy("root_cause").agg(
         baseline.periods.alias("active_days"),
@@ -37,7 +37,7 @@ def baseline_stats(enriched: DataFrame, periods: Periods) -> DataFrame:
 
 def recent_counts(enriched: DataFrame, periods: Periods) -> DataFrame:
     """Each cause's number of items in the recent window."""
-    recent = recent_window(enriched, periods)
+    recent = periods.recent_window(enriched)
     return recent.groupBy("root_cause").agg(F.sum(items_per_row(enriched)).alias("n_last_48h"))
 
 

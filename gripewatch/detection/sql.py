@@ -38,7 +38,9 @@ SELECT root_cause, count(*) AS active_days, sum(n)::BIGINT AS n_rows, avg(n) AS
 FROM (SELECT root_cause, day, count(*) AS n FROM enriched WHERE {IN_BASELINE} GROUP BY ALL) GROUP BY ALL
 """
 
-RECENT_COUNTS = f"WITH {ENRICHED} SELECT root_cause, count(*) AS n_last_48h FROM enriched WHERE {IS_RECENT} GROUP BY ALL"
+RECENT_COUNTS = f"""
+WITH {ENRICHED} SELECT root_cause, count(*) AS n_last_48h FROM enriched WHERE {IS_RECENT} GROUP BY ALL
+"""
 
 RECENT_VS_BASELINE = f"""
 SELECT root_cause, n_last_48h, mean_n, stddev_n FROM ({RECENT_COUNTS}) JOIN ({BASELINE_STATS}) USING (root_cause)
@@ -88,7 +90,8 @@ series AS (
 )
 SELECT root_cause, r AS n_last_48h, s / k AS baseline_daily_mean, sqrt(v) / k AS baseline_daily_stddev,
        {Z_SCORE} AS z_score,
-       CASE WHEN s = 0 THEN 'new cause' WHEN {ABOVE_TWO_DEVIATIONS} THEN 'ANOMALY - investigate' ELSE 'normal' END AS flag
+       CASE WHEN s = 0 THEN 'new cause'
+            WHEN {ABOVE_TWO_DEVIATIONS} THEN 'ANOMALY - investigate' ELSE 'normal' END AS flag
 FROM series WHERE r + s > 0
 """
 
@@ -153,10 +156,12 @@ seen AS (
     WHERE coalesce(tagged_at, created_at) <= checked_at
 ),
 recent AS (
-    SELECT checked_at, root_cause, count(*) AS r FROM seen WHERE created_at >= checked_at - INTERVAL 48 HOUR GROUP BY ALL
+    SELECT checked_at, root_cause, count(*) AS r
+    FROM seen WHERE created_at >= checked_at - INTERVAL 48 HOUR GROUP BY ALL
 ),
 days AS (
-    SELECT checked_at, root_cause, day, count(*) AS n FROM seen WHERE checked_at::DATE - day BETWEEN 3 AND 32 GROUP BY ALL
+    SELECT checked_at, root_cause, day, count(*) AS n
+    FROM seen WHERE checked_at::DATE - day BETWEEN 3 AND 32 GROUP BY ALL
 )
 SELECT checked_at, root_cause, {SCORES}
 FROM recent JOIN (SELECT checked_at, root_cause, {MOMENTS} FROM days GROUP BY ALL) USING (checked_at, root_cause)
@@ -166,7 +171,7 @@ ALERT_EPISODES = f"""
 WITH {ENRICHED},
 recent AS (
     SELECT root_cause, checked_at, checked_at::DATE AS checked_on, count(*) AS r
-    FROM (SELECT root_cause, date_trunc('hour', created_at) + to_hours(unnest(range(1, 49))) AS checked_at FROM enriched)
+    FROM (SELECT *, date_trunc('hour', created_at) + to_hours(unnest(range(1, 49))) AS checked_at FROM enriched)
     WHERE checked_at BETWEEN TIMESTAMP '2025-03-24 00:00:00' AND TIMESTAMP '2025-05-20 17:00:00' GROUP BY ALL
 ),
 days AS (SELECT root_cause, day, count(*) AS n FROM enriched GROUP BY ALL),

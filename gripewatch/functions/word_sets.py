@@ -1,8 +1,5 @@
 """Comparing texts as sets of words, exactly and through a fixed-size sketch that rules most pairs out."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +33,7 @@ def similarity_bound(left: str, right: str) -> Column:
     Shared words cancel out, so two sets differ in at least as many words as their bitmaps differ in bits
     (Sandes, Teodoro and Melo, 2020).
     """
-    size, other_size = F.col(f"{left}.n_words"), F.col(f"{right}.n_words")
-    bits = reduce(add, (F.bit_count(F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}"))) for name in _BIT_COLUMNS))
-    unshared = F.greatest(bits, F.abs(size - other_size))
+    (size, other_size), *bitmaps = ((F.col(f"{left}.{name}"), F.col(f"{right}.{name}")) for name in SKETCH_COLUMNS)
+    differing_bits = sum(F.bit_count(bits.bitwiseXOR(other_bits)) for bits, other_bits in bitmaps)
+    unshared = F.greatest(differing_bits, F.abs(size - other_size))
     return (size + other_size - unshared) / (size + other_size + unshared)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gripewatch.functions.text import distinct_words
 from gripewatch.operators.columns import compute_once
 from gripewatch.operators.small_tables import small_table
-from gripewatch.schemas import STRING, schema_of
 
 N_FEATURES = 1 << 15
 SMOOTHING = 0.1
@@ -27,11 +26,11 @@ class TextClassifier:
     @classmethod
     def train(cls, examples: DataFrame, label_column: str, labels: list[str]) -> "TextClassifier":
         """Learn from the examples whose `label_column` is one of `labels`."""
+        known = examples.select(distinct_words("raw_text").alias("_words"), F.col(label_column).alias("name"))
         # One empty text per label keeps a label without examples in the model, at the lowest prior.
-        blanks = small_table(examples.sparkSession, [{"name": label} for label in labels], schema_of(raw_text=STRING, name=STRING))
-        known = examples.select("raw_text", F.col(label_column).alias("name")).filter(F.col("name").isin(labels))
+        blanks = small_table(examples.sparkSession, [{"_words": [], "name": label} for label in labels], known.schema)
         index = F.array_position(F.lit(labels), F.col("name")) - 1
-        training = known.union(blanks).select(distinct_words("raw_text").alias("_words"), index.cast("double").alias("_label"))
+        training = known.union(blanks).withColumn("_label", index).filter(F.col("_label") >= 0)
         stages = [
             HashingTF(inputCol="_words", outputCol="_features", numFeatures=N_FEATURES),
             NaiveBayes(

@@ -37,10 +37,12 @@ def train_local_tagger(feed: DataFrame, taxonomy: Taxonomy, model_path: str) ->
     examples = items.filter(~_is_held_out() & fully_labelled)
 
     def train(label: str) -> TextClassifier:
-        return TextClassifier.train(examples, HAND_LABEL_COLUMNS[label], taxonomy.values(label)).save(f"{model_path}/{label}")
+        trained = TextClassifier.train(examples, HAND_LABEL_COLUMNS[label], taxonomy.values(label))
+        return trained.save(f"{model_path}/{label}")
 
+    classifiers = run_together(feed.sparkSession, {label: partial(train, label) for label in LABEL_COLUMNS})
     tagged = items.filter(_is_held_out())
-    for label, classifier in run_together(feed.sparkSession, {label: partial(train, label) for label in LABEL_COLUMNS}).items():
+    for label, classifier in classifiers.items():
         tagged = classifier.predict(tagged).select(*tagged.columns, F.col("prediction").alias(label))
     tagged = materialize(tagged.drop("raw_text"))
 
@@ -51,7 +53,7 @@ def train_local_tagger(feed: DataFrame, taxonomy: Taxonomy, model_path: str) ->
 
 
 def route_by_confidence(feed: DataFrame, taxonomy: Taxonomy, model_share: Fraction = Fraction(3, 10)) -> Routing:
-    """Keep a local classifier's surest root causes as `local`, and route the least sure `model_share` to the `model`."""
+    """Keep a classifier's surest root causes `local`, and route the least sure `model_share` to the `model`."""
     items = _items(feed)
     held_out = items.filter(_is_held_out()).select("review_id", "raw_text")
     classifier = TextClassifier.train(items.filter(~_is_held_out()), "true_root_cause", taxonomy.values("root_cause"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gripewatch.functions.text import distinct_words
 from gripewatch.mining.terms import leading_words, word_shares
+from gripewatch.operators.small_tables import broadcast_if_small
 from gripewatch.runtime.scratch import materialize
 from gripewatch.taxonomy import FALLBACK_TAG, is_fallback
 
@@ -33,5 +34,6 @@ def discover_other_topics(enriched: DataFrame, n_topics: int = 8, n_words: int =
         assigned = Pipeline(stages=stages).fit(items).transform(items)
 
     leaders = leading_words(word_shares(assigned, "topic"), "topic", n_words)
-    names = leaders.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("topic_words"))
-    return assigned.join(F.broadcast(names), "topic").select("review_id", "topic", "topic_words")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+    names = leaders.groupBy("topic").agg(in_order["word"].alias("topic_words"))
+    return assigned.join(broadcast_if_small(names, n_topics), "topic").select("review_id", "topic", "topic_words")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gripewatch.analytics.periods import Periods, created_from
+from gripewatch.analytics.periods import Periods
 from gripewatch.functions.text import distinct_words, fingerprint
 from gripewatch.functions.word_sets import SKETCH_COLUMNS, similarity, similarity_bound, sketch
 from gripewatch.mining.shards import Shards, WordIndex
@@ -29,7 +29,7 @@ _BLOCK_PART = ["block", "part"]
 
 def complaint_clusters(enriched: DataFrame, periods: Periods) -> DataFrame:
     """The negative items of the pain window, clustered by wording within each product and root cause."""
-    complaints = enriched.filter((F.col("sentiment") == "negative") & created_from(periods.pain_start))
+    complaints = periods.pain_window(enriched).filter(F.col("sentiment") == "negative")
     return cluster_by_wording(complaints, ["product", "root_cause"])
 
 

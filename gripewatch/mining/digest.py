@@ -1,12 +1,12 @@
 """A short account, for the analyst on call, of the distinct problems behind each alert."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gripewatch.analytics.periods import Periods, recent_window
+from gripewatch.analytics.periods import Periods
 from gripewatch.detection.spikes import THRESHOLD, flagged_causes
 from gripewatch.functions.stats import ratio
-from gripewatch.functions.text import distinct_words, strip
+from gripewatch.functions.text import distinct_words, strip, words
 from gripewatch.mining.clusters import cluster_by_wording
 from gripewatch.mining.terms import leading_words, word_shares
 from gripewatch.operators.ranking import top_per_group
@@ -27,20 +27,22 @@ def incident_digest(enriched: DataFrame, periods: Periods, threshold: float = TH
     commonest one. The `n_items` of a cause add up to its recent count.
     """
     flagged = materialize(flagged_causes(enriched, periods, threshold).select("root_cause", "z_score"))
-    items = materialize(_key_sentences(materialize(recent_window(enriched, periods)), flagged))
+    items = materialize(_key_sentences(materialize(periods.recent_window(enriched)), flagged))
     clustered = materialize(cluster_by_wording(items, ["root_cause"]).join(items.drop("root_cause"), "review_id"))
 
     founders = clustered.filter(F.col("review_id") == F.col("cluster_id"))
-    largest = top_per_group(founders, ["root_cause"], [F.desc("cluster_size"), "cluster_id"], k).select("cluster_id", "place")
-    placed = clustered.join(materialize(largest), "cluster_id", "left").fillna({"place": k + 1})
+    largest = top_per_group(founders, ["root_cause"], [F.desc("cluster_size"), "cluster_id"], k)
+    places = materialize(largest.select("cluster_id", "place"))
+    placed = clustered.join(places, "cluster_id", "left").fillna({"place": k + 1})
     totals = placed.groupBy(*_ENTRY).agg(
         F.count("*").alias("n_items"),
         F.count_if(F.col("urgency") == "high").alias("n_high_urgency"),
         F.min("created_at").alias("first_seen"),
         F.max("created_at").alias("last_seen"),
     )
-    described = totals.join(_commonest(placed, "raw_text"), _ENTRY).join(_commonest(placed, "product"), _ENTRY)
-    digest = described.join(flagged, "root_cause").select(
+    sentences = _commonest(placed, "raw_text", alike=words("raw_text"))
+    products = _commonest(placed, "product", alike=F.col("product"))
+    digest = totals.join(sentences, _ENTRY).join(products, _ENTRY).join(flagged, "root_cause").select(
         "root_cause",
         "z_score",
         "place",
@@ -48,11 +50,11 @@ def incident_digest(enriched: DataFrame, periods: Periods, threshold: float = TH
         "n_items",
         ratio(F.col("n_items"), F.sum("n_items").over(Window.partitionBy("root_cause"))).alias("share_of_cause"),
         "n_high_urgency",
-        F.col("product.n_values").alias("n_products"),
+        F.col("product.n_groups").alias("n_products"),
         F.col("product.value").alias("top_product"),
         "first_seen",
         "last_seen",
-        F.col("raw_text.example_id").alias("example_id"),
+        F.col("raw_text.review_id").alias("example_id"),
     )
     return digest.orderBy(F.desc("z_score"), *_ENTRY)
 
@@ -60,6 +62,7 @@ def incident_digest(enriched: DataFrame, periods: Periods, threshold: float = TH
 def _key_sentences(recent: DataFrame, flagged: DataFrame) -> DataFrame:
     """The items of flagged causes, each with `raw_text` cut to the sentence whose words best mark that cause."""
     shares = word_shares(recent, "root_cause").join(flagged, "root_cause", "left_semi").filter(F.col("lead") > 0)
+    # The high power lets one word that is peculiar to the cause outweigh many that only lean towards it.
     exclusiveness = (1 - F.col("other_share") / F.col("share")) ** 4
     weights = leading_words(shares, "root_cause", TELLING_WORDS).select(
         "root_cause", "word", F.round(1000 * exclusiveness).cast("long").alias("weight")
@@ -77,8 +80,9 @@ def _key_sentences(recent: DataFrame, flagged: DataFrame) -> DataFrame:
     )
 
 
-def _commonest(placed: DataFrame, column: str) -> DataFrame:
-    """Per entry, a struct named `column`: its commonest `value`, an `example_id` that has it and `n_values`."""
-    counts = placed.groupBy(*_ENTRY, F.col(column).alias("value")).agg(F.count("*").alias("n"), F.min("review_id").alias("example_id"))
-    leader = F.min(F.struct(-F.col("n"), "value", "example_id"))
-    return counts.groupBy(*_ENTRY).agg(leader.withField("n_values", F.count("*")).alias(column))
+def _commonest(placed: DataFrame, column: str, alike: Column) -> DataFrame:
+    """Per entry, the number of groups of `alike` items and an example from the largest, as a struct named `column`."""
+    example = F.max(F.struct(F.col(column).alias("value"), "review_id"))
+    groups = placed.groupBy(*_ENTRY, alike.alias("alike")).agg(F.count("*").alias("n"), example.alias("example"))
+    of_largest = F.max(F.struct("n", "example"))["example"]
+    return groups.groupBy(*_ENTRY).agg(of_largest.withField("n_groups", F.count("*")).alias(column))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gripewatch.functions.text import phrases, words
 from gripewatch.functions.times import day_of, week_of
+from gripewatch.operators.small_tables import broadcast_if_small
 from gripewatch.taxonomy import Taxonomy
 from gripewatch.warehouse.enriched import join_tags
 
@@ -17,8 +18,9 @@ def approx_distinct_texts(feedback: DataFrame, tags: DataFrame) -> DataFrame:
 
     Texts are hashed before the join, and weeks are merged from the daily sketches.
     """
-    items = join_tags(feedback.select("review_id", day_of().alias("day"), F.xxhash64("raw_text").alias("text")), tags)
-    days = items.groupBy("day", "root_cause").agg(F.count("*").alias("n"), F.hll_sketch_agg("text", SKETCH_BITS).alias("texts"))
+    hashed = feedback.select("review_id", day_of().alias("day"), F.xxhash64("raw_text").alias("text"))
+    sketch = F.hll_sketch_agg("text", SKETCH_BITS)
+    days = join_tags(hashed, tags).groupBy("day", "root_cause").agg(F.count("*").alias("n"), sketch.alias("texts"))
     grains = F.stack(F.lit(2), F.lit("day"), "day", F.lit("week"), week_of(F.col("day"))).alias("grain", "period_start")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("texts"))
     return (
@@ -29,12 +31,16 @@ def approx_distinct_texts(feedback: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def frequent_phrases(enriched: DataFrame, taxonomy: Taxonomy, length: int = 3, min_share: float = 0.015) -> DataFrame:
-    """The phrases of `length` words found in at least `min_share` of a known cause's negative items."""
+    """The phrases of `length` words found in at least `min_share` of a known cause's negative items.
+
+    The counts are exact. They spread evenly over the cluster, whereas sketches would all meet in one task per cause.
+    """
     complaints = enriched.filter((F.col("sentiment") == "negative") & taxonomy.allows("root_cause"))
     sizes = complaints.groupBy("root_cause").agg(F.count("*").alias("n_cause"))
-    counts = (
+    return (
         complaints.select("root_cause", F.explode(F.array_distinct(phrases(words("raw_text"), length))).alias("phrase"))
         .groupBy("root_cause", "phrase")
         .agg(F.count("*").alias("n_estimate"))
+        .join(broadcast_if_small(sizes, len(taxonomy.root_cause)), "root_cause")
+        .filter(F.col("n_estimate") >= min_share * F.col("n_cause"))
     )
-    return counts.join(F.broadcast(sizes), "root_cause").filter(F.col("n_estimate") >= min_share * F.col("n_cause"))

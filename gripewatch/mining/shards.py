@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gripewatch.operators.numbering import number_rows
+from gripewatch.operators.small_tables import broadcast_if_small
 from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import ship_package, task_count
 
@@ -34,10 +35,11 @@ class Shards:
         """
         counts = items.groupBy("scope").agg(F.ceil(F.count("*") / rows_per_shard).alias("shards"))
         split = counts.filter(F.col("shards") > 1)
-        if split.isEmpty():
+        n_split = split.count()
+        if n_split == 0:
             return cls(items.withColumn("shard", F.lit(0)), None)
 
-        split = materialize(split)
+        split = broadcast_if_small(materialize(split), n_split)
         at_random = F.pmod(F.xxhash64("review_id"), F.coalesce("shards", F.lit(1)))
         dealt = items.join(split, "scope", "left").select(*items.columns, at_random.alias("shard"))
         by_wording = _shards_by_wording(items.join(split, "scope", "left_semi"), rows_per_shard)

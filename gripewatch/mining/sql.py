@@ -12,7 +12,7 @@ uses AS (
 
 CAUSE_KEYWORDS = f"""
 WITH {WORD_USES},
-sizes AS (SELECT root_cause, count(*) AS size, sum(count(*)) OVER () - count(*) AS other_size FROM enriched GROUP BY root_cause),
+sizes AS (SELECT root_cause, count(*) AS size, sum(count(*)) OVER () - count(*) AS other_size FROM enriched GROUP BY 1),
 counts AS (
     SELECT root_cause, word, count(*) AS n_rows, sum(count(*)) OVER (PARTITION BY word) - count(*) AS other_rows
     FROM uses GROUP BY root_cause, word
@@ -27,7 +27,10 @@ FROM counts JOIN sizes USING (root_cause) WHERE n_rows >= 3 AND share > other_sh
 
 EMERGING_TERMS = f"""
 WITH {WORD_USES},
-sizes AS (SELECT root_cause, count(*) FILTER ({IS_RECENT}) AS r, count(*) FILTER ({IN_BASELINE}) AS b FROM enriched GROUP BY ALL),
+sizes AS (
+    SELECT root_cause, count(*) FILTER ({IS_RECENT}) AS r, count(*) FILTER ({IN_BASELINE}) AS b
+    FROM enriched GROUP BY ALL
+),
 counts AS (
     SELECT root_cause, word, count(*) FILTER ({IS_RECENT}) AS n_recent, count(*) FILTER ({IN_BASELINE}) AS n_baseline
     FROM uses GROUP BY ALL

@@ -7,6 +7,7 @@ from gripewatch.analytics.periods import Periods
 from gripewatch.functions.proportions import Proportions
 from gripewatch.functions.text import words
 from gripewatch.operators.ranking import top_per_group
+from gripewatch.operators.small_tables import broadcast_if_small
 from gripewatch.runtime.scratch import materialize
 
 MIN_ITEMS = 3
@@ -23,13 +24,13 @@ def word_shares(items: DataFrame, group: str) -> DataFrame:
     counts = materialize(_each_word(items).groupBy(group, "word").agg(F.count("*").alias("n_rows")))
     is_total = F.col("word") == _EVERY_ITEM
     sizes = counts.filter(is_total).select(group, F.col("n_rows").alias("group_size"))
-    all_items = sizes.agg(F.sum("group_size")).first()[0] or 0
+    n_groups, all_items = sizes.agg(F.count("*"), F.coalesce(F.sum("group_size"), F.lit(0))).first()
     shares = Proportions(
         F.col("n_rows"), F.col("group_size"), F.col("n_anywhere") - F.col("n_rows"), all_items - F.col("group_size")
     )
     return (
         counts.filter(~is_total)
-        .join(sizes, group)
+        .join(broadcast_if_small(sizes, n_groups), group)
         .withColumn("n_anywhere", F.sum("n_rows").over(Window.partitionBy("word")))
         .select(
             group,
@@ -50,7 +51,8 @@ def leading_words(shares: DataFrame, group: str, k: int) -> DataFrame:
 def cause_keywords(enriched: DataFrame, k: int = 25) -> DataFrame:
     """For each root cause, the `k` words whose share there most exceeds their share under all other causes."""
     telling = word_shares(enriched, "root_cause").filter((F.col("n_rows") >= MIN_ITEMS) & (F.col("lead") > 0))
-    return leading_words(telling, "root_cause", k).select("root_cause", "place", "word", "n_rows", "share", "other_share")
+    leaders = leading_words(telling, "root_cause", k)
+    return leaders.select("root_cause", "place", "word", "n_rows", "share", "other_share")
 
 
 def emerging_terms(enriched: DataFrame, periods: Periods, k: int = 20) -> DataFrame:

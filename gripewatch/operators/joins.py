@@ -33,7 +33,13 @@ def add_to_totals(totals: DataFrame, increments: DataFrame, key: Sequence[str])
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, *, sizes: DataFrame, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    *,
+    sizes: DataFrame,
+    spread_by: str,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Inner join on `key` that spreads the `rows` of a hot key over many tasks.
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gripewatch.operators.small_tables import small_table
+from gripewatch.operators.small_tables import broadcast_if_small, small_table
 from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import LONG, schema_of
 
@@ -38,6 +38,6 @@ def number_blocks(rows: DataFrame, block: Column) -> Numbered:
         shifts.append({"_block": name, "_shift": total - first_position})
         total += size
     schema = schema_of(_block=placed.schema["_block"].dataType, _shift=LONG)
-    shifted = placed.join(small_table(rows.sparkSession, shifts, schema), "_block")
-    numbered = shifted.withColumn("row_no", F.col("_position") + F.col("_shift"))
+    lookup = broadcast_if_small(small_table(rows.sparkSession, shifts, schema), len(shifts))
+    numbered = placed.join(lookup, "_block").withColumn("row_no", F.col("_position") + F.col("_shift"))
     return Numbered(numbered.drop("_block", "_position", "_shift"), total)

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SMALL_TABLE_ROWS = 10_000
+BROADCAST_ROWS = 1_000_000
 
 
 def collect_small(table: DataFrame, name: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
@@ -20,6 +21,11 @@ def collect_small(table: DataFrame, name: str, limit: int = SMALL_TABLE_ROWS) ->
     return rows
 
 
+def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow table of `n_rows` rows for broadcast, or leave a longer one to a shuffle join."""
+    return F.broadcast(lookup) if n_rows <= BROADCAST_ROWS else lookup
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A table of the given rows that lives in the query plan, so reading it starts no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.functions.times import instant
 from gripewatch.runtime.scratch import materialize
-from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, TIME_ORDER
-from gripewatch.sources.csv_files import read_csv, write_csv
+from gripewatch.schemas import FEEDBACK_COLUMNS, TIME_ORDER
+from gripewatch.sources.csv_files import write_csv
 from gripewatch.sources.feed import read_tagged
 from gripewatch.warehouse import tables
 from gripewatch.warehouse.loading import load_changes, loadable_versions
@@ -37,8 +37,3 @@ def export_feedback(feedback: DataFrame, output: str) -> int:
     n_written = write_csv(feedback, output, TIME_ORDER, FEEDBACK_COLUMNS)
     logger.info("Exported %d items to %s", n_written, output)
     return n_written
-
-
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The items of an export, each with its `record_no`."""
-    return read_csv(spark, path, FEEDBACK, FEEDBACK_COLUMNS, own_export=True)

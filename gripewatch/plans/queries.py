@@ -1,14 +1,14 @@
 """The runnable jobs, set up to run on an extract folder. Each writes under a fresh folder and returns its outcome."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gripewatch.analytics.queries import PERIODS
+from gripewatch.analytics.periods import Periods
 from gripewatch.plans import end_to_end, load, tag
 from gripewatch.plans.analyse import Analysis
 from gripewatch.runtime.scratch import output_folder
-from gripewatch.schemas import FEEDBACK_COLUMNS, TAG_COLUMNS
-from gripewatch.sources.extract import EXTRACTED_AT, Extract
+from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, TAG_COLUMNS
+from gripewatch.sources.csv_files import read_export
+from gripewatch.sources.extract import EXTRACT_TIME, Extract
 from gripewatch.tagging.hand_labels import summaries_from_table
 from gripewatch.tagging.queries import keyword_tagger
 from gripewatch.warehouse.queries import restore_warehouse
@@ -28,20 +28,20 @@ def tag_from_labels(spark: SparkSession, folder: str) -> DataFrame:
     return tag.tag_from_labels(spark, extract.table("raw_feedback"), output, summaries).rows
 
 
-def tag_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def tag_backlog(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The tag table after tagging the untagged and defaulted items, with what happened to each row."""
     extract, output = Extract(spark, folder), output_folder(spark, "tag-backlog")
     warehouse = restore_warehouse(extract, output)
-    actions = tag.tag_backlog(warehouse, keyword_tagger(extract, output), EXTRACTED_AT).select("review_id", "action")
+    actions = tag.tag_backlog(warehouse, keyword_tagger(extract, output), periods.as_of).select("review_id", "action")
     _, tags = warehouse.read()
     return tags.join(actions, "review_id", "left").fillna({"action": "kept"})
 
 
-def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """Both warehouse tables, side by side, after loading the waiting tagged rows."""
     extract = Extract(spark, folder)
     warehouse = restore_warehouse(extract, output_folder(spark, "load-warehouse"))
-    load.load_warehouse(spark, extract.table("tagged_feedback"), warehouse.location, EXTRACTED_AT)
+    load.load_warehouse(spark, extract.table("tagged_feedback"), warehouse.location, periods.as_of)
     return warehouse.contents()
 
 
@@ -49,32 +49,32 @@ def export_feedback_csv(spark: SparkSession, folder: str) -> DataFrame:
     """All feedback exported as time-ordered CSV and read back, with each record's place in the export."""
     output = output_folder(spark, "export")
     load.export_feedback(Extract(spark, folder).table("feedback"), output)
-    return load.read_export(spark, output)
+    return read_export(spark, output, FEEDBACK)
 
 
-def run_analyses(spark: SparkSession, folder: str) -> DataFrame:
+def run_analyses(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The scorecard per root cause, read from the four published analyses."""
-    analysis = Analysis(*Extract(spark, folder).stored(), PERIODS)
+    analysis = Analysis(*Extract(spark, folder).stored(), periods)
     return analysis.publish_tables(output_folder(spark, "analyses"))
 
 
-def report_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def report_snapshot(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The dashboard report, read from its published JSON document."""
-    analysis = Analysis(*Extract(spark, folder).stored(), PERIODS)
+    analysis = Analysis(*Extract(spark, folder).stored(), periods)
     return analysis.publish_report(f"{output_folder(spark, 'report')}/report.json")
 
 
-def feed_to_alerts_offline(spark: SparkSession, folder: str) -> DataFrame:
+def feed_to_alerts_offline(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The detector's published result after a whole run from hand labels into a new warehouse."""
     extract, output = Extract(spark, folder), output_folder(spark, "offline-run")
     summaries = summaries_from_table(extract.table("cause_summaries"))
-    end_to_end.run_offline(spark, extract.table("raw_feedback"), f"{output}/warehouse", output, PERIODS, summaries)
+    end_to_end.run_offline(spark, extract.table("raw_feedback"), f"{output}/warehouse", output, periods, summaries)
     return spark.read.parquet(f"{output}/anomaly_zscore")
 
 
-def feed_to_report_with_model(spark: SparkSession, folder: str) -> DataFrame:
+def feed_to_report_with_model(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """Volume and pain per root cause after a whole run through the model into the existing warehouse."""
     extract, output = Extract(spark, folder), output_folder(spark, "model-run")
     location, tagger = restore_warehouse(extract, output).location, keyword_tagger(extract, output)
-    scorecard = end_to_end.run_with_model(spark, extract.table("raw_feedback"), location, output, PERIODS, tagger)
+    scorecard = end_to_end.run_with_model(spark, extract.table("raw_feedback"), location, output, periods, tagger)
     return scorecard.select("root_cause", "total", "high_urgency_count", "pain_score").fillna({"pain_score": 0})

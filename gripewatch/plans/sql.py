@@ -88,7 +88,8 @@ WITH {KEYWORD_TAGS}, {ENRICHED},
 loaded AS (FROM raw_feedback WHERE {IS_SOUND} {_LAST_VERSION}),
 merged AS (
     SELECT created_at, root_cause, urgency FROM enriched ANTI JOIN loaded USING (review_id)
-    UNION ALL SELECT try_cast(created_at AS TIMESTAMP), root_cause, urgency FROM loaded JOIN keyword_tags ON asked = raw_text
+    UNION ALL
+    SELECT try_cast(created_at AS TIMESTAMP), root_cause, urgency FROM loaded JOIN keyword_tags ON asked = raw_text
 )
 SELECT root_cause, count(*) AS total, count(*) FILTER (urgency = 'high') AS high_urgency_count,
        sum(if({IN_PAIN_WINDOW}, {PAIN_WEIGHT}, 0))::BIGINT AS pain_score

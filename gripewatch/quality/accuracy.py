@@ -64,10 +64,10 @@ def tagger_label_scores(calls: DataFrame, feed: DataFrame, taxonomy: Taxonomy) -
 
 def keyword_baseline_weekly(feed: DataFrame, rules: KeywordRules, taxonomy: Taxonomy) -> DataFrame:
     """Per week of arrival and true cause, how many items plain keyword rules match and how many they get right."""
-    guessed = feed.withColumns({"guess": rules.root_cause(F.col("raw_text")), "week_start": week_of(day_of("received_at"))})
+    derived = {"guess": rules.root_cause(F.col("raw_text")), "week_start": week_of(day_of("received_at"))}
     n_correct = F.count_if(F.col("guess") == F.col("true_root_cause"))
     return (
-        latest_versions(guessed, "week_start", "true_root_cause", "guess")
+        latest_versions(feed.withColumns(derived), "true_root_cause", *derived)
         .filter(taxonomy.allows("root_cause", "true_root_cause"))
         .groupBy("week_start", "true_root_cause")
         .agg(

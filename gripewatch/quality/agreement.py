@@ -36,15 +36,17 @@ class Consensus(NamedTuple):
 def model_agreement(calls: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """For each two models and tag field: their agreement on the items both tagged, and Cohen's kappa."""
     ballots = _ballots(calls, taxonomy, *LABEL_COLUMNS).groupBy("votes").count()
-    fields = (
-        F.struct(F.lit(label).alias("tag_field"), F.col(f"a.{label}").alias("label_a"), F.col(f"b.{label}").alias("label_b"))
-        for label in LABEL_COLUMNS
-    )
     pair = ["model_a", "model_b", "tag_field"]
+    answers = (part for label in LABEL_COLUMNS for part in (F.lit(label), f"a.{label}", f"b.{label}"))
     cells = (
         ballots.select("*", F.posexplode("votes").alias("index", "a"))
         .withColumn("b", F.explode(F.slice("votes", F.col("index") + 2, F.size("votes"))))
-        .select("count", F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b"), F.inline(F.array(*fields)))
+        .select(
+            "count",
+            F.col("a.model_name").alias("model_a"),
+            F.col("b.model_name").alias("model_b"),
+            F.stack(F.lit(len(LABEL_COLUMNS)), *answers).alias("tag_field", "label_a", "label_b"),
+        )
     )
     per_label = (
         cells.withColumn("label", F.explode(F.array_distinct(F.array("label_a", "label_b"))))
@@ -89,8 +91,8 @@ def consensus_labels(calls: DataFrame, taxonomy: Taxonomy, max_passes: int = MAX
 
 
 def _ballots(calls: DataFrame, taxonomy: Taxonomy, *labels: str) -> DataFrame:
-    answers = last_usable_answers(calls, taxonomy, "model_name")
-    return answers.groupBy("review_id").agg(F.sort_array(F.collect_list(F.struct("model_name", *labels))).alias("votes"))
+    votes = F.sort_array(F.collect_list(F.struct("model_name", *labels)))
+    return last_usable_answers(calls, taxonomy, "model_name").groupBy("review_id").agg(votes.alias("votes"))
 
 
 def _reweigh(tallies: DataFrame, weights: dict[str, Fraction]) -> dict[str, Fraction]:
@@ -121,10 +123,11 @@ def _backing(cause: Column, weights: dict[str, Fraction]) -> Column:
 
 def _total_weight(votes: Column, weights: dict[str, Fraction]) -> Column:
     """A model that has no weight yet counts as 1."""
-    decimals = {model: Context(prec=34).divide(*weight.as_integer_ratio()) for model, weight in weights.items()}
+    decimals = [str(Context(prec=34).divide(*weight.as_integer_ratio())) for weight in weights.values()]
+    by_model = F.map_from_arrays(F.lit(list(weights)), F.lit(decimals)).cast(f"map<string,{_WEIGHT_TYPE}>")
 
     def add(total: Column, vote: Column) -> Column:
-        known = (F.when(vote["model_name"] == model, F.lit(str(value)).cast(_WEIGHT_TYPE)) for model, value in decimals.items())
-        return (total + F.coalesce(*known, F.lit(1).cast(_WEIGHT_TYPE))).cast(_WEIGHT_TYPE)
+        weight = F.coalesce(F.try_element_at(by_model, vote["model_name"]), F.lit(1).cast(_WEIGHT_TYPE))
+        return (total + weight).cast(_WEIGHT_TYPE)
 
     return F.aggregate(votes, F.lit(0).cast(_WEIGHT_TYPE), add)

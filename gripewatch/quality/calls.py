@@ -16,7 +16,7 @@ _TOKEN_COUNTS = ("input_tokens", "output_tokens")
 
 
 def reply_health_daily(calls: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Per day and model: calls that failed, did not parse or miscounted, and the share of items left with the fallback."""
+    """Per day and model: calls that failed, did not parse or miscounted, and the share of items defaulted."""
     # The first item of a call stands for the call.
     is_call, status = F.col("pos") == 0, F.col("tag_status")
     return (

@@ -82,7 +82,7 @@ def summary_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Identical wordings that were given different root causes."""
-    return stored_tags.label_consistency(Extract(spark, folder).enriched())
+    return stored_tags.label_consistency(*Extract(spark, folder).stored())
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ FEED_QUALITY_DAILY = f"""
 WITH compared AS (
     SELECT *, CASE WHEN {HAS_GOOD_TIME} THEN try_cast(created_at AS TIMESTAMP) END AS written_at,
            to_json([review_id, created_at, source, product, raw_text])::VARCHAR AS content,
-           CASE WHEN review_id IS NOT NULL THEN lag(content) OVER (PARTITION BY review_id ORDER BY feed_seq) END AS earlier
+           if(review_id IS NULL, NULL, lag(content) OVER (PARTITION BY review_id ORDER BY feed_seq)) AS earlier
     FROM raw_feedback
 )
 SELECT received_at::DATE AS day, count(*) AS n_rows,
@@ -31,7 +31,7 @@ FROM aligned GROUP BY ALL
 """
 
 _TOKEN_SHARES = ", ".join(
-    f"sum(CASE WHEN json_type(body, '$.usage.{name}') LIKE '%BIGINT' THEN (body ->> '$.usage.{name}')::DOUBLE ELSE 0 END"
+    f"sum(if(json_type(body, '$.usage.{name}') LIKE '%BIGINT', (body ->> '$.usage.{name}')::DOUBLE, 0)"
     f" / len(review_ids)) AS {name}"
     for name in ("input_tokens", "output_tokens")
 )
@@ -45,11 +45,12 @@ FROM (SELECT *, unnest(review_ids) AS review_id FROM bodies) LEFT JOIN latest US
 TAGGER_ACCURACY = f"""
 WITH {ALIGNED}, {LATEST_FEED},
 truth AS (
-    FROM (SELECT review_id, true_sentiment AS sentiment, true_root_cause AS root_cause, true_urgency AS urgency FROM latest)
-    WHERE {HAS_VALID_LABELS}
+    SELECT review_id, true_sentiment AS sentiment, true_root_cause AS root_cause, true_urgency AS urgency
+    FROM latest WHERE {HAS_VALID_LABELS}
 )
 SELECT model_name, count_mismatch, count(*) AS n, avg((a.sentiment = t.sentiment)::INT) AS sentiment_accuracy,
-       avg((a.root_cause = t.root_cause)::INT) AS root_cause_accuracy, avg((a.urgency = t.urgency)::INT) AS urgency_accuracy,
+       avg((a.root_cause = t.root_cause)::INT) AS root_cause_accuracy,
+       avg((a.urgency = t.urgency)::INT) AS urgency_accuracy,
        avg(((a.sentiment, a.root_cause, a.urgency) = (t.sentiment, t.root_cause, t.urgency))::INT) AS all_accuracy
 FROM aligned a JOIN truth t USING (review_id) WHERE tag_status = 'ok' GROUP BY ALL
 """
@@ -89,7 +90,10 @@ KEYWORD_BASELINE_WEEKLY = f"""
 WITH {LATEST_FEED}
 SELECT date_trunc('week', received_at)::DATE AS week_start, true_root_cause, count(*) AS n, count(guess) AS n_matched,
        count(*) FILTER (guess = true_root_cause) AS n_correct, n_correct / n AS recall
-FROM (SELECT *, (SELECT arg_min(root_cause, rule_no) FROM keyword_rules WHERE contains(raw_text, phrase)) AS guess FROM latest)
+FROM (
+    SELECT *, (SELECT arg_min(root_cause, rule_no) FROM keyword_rules WHERE contains(raw_text, phrase)) AS guess
+    FROM latest
+)
 WHERE true_root_cause IN (SELECT tag_value FROM taxonomy WHERE tag_field = 'root_cause') GROUP BY 1, 2
 """
 
@@ -115,7 +119,10 @@ coincidences AS (
 )
 SELECT model_a, model_b, tag_field, n, agreement,
        (agreement - coalesce(expected, 0) / (n * n)) / nullif(1 - coalesce(expected, 0) / (n * n), 0) AS kappa
-FROM (SELECT model_a, model_b, tag_field, count(*) AS n, avg((label_a = label_b)::INT) AS agreement FROM pairs GROUP BY ALL)
+FROM (
+    SELECT model_a, model_b, tag_field, count(*) AS n, avg((label_a = label_b)::INT) AS agreement
+    FROM pairs GROUP BY ALL
+)
 LEFT JOIN coincidences USING (model_a, model_b, tag_field)
 """
 

@@ -13,16 +13,15 @@ from gripewatch.taxonomy import Taxonomy, is_fallback
 from gripewatch.warehouse.enriched import join_tags
 
 LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+_TAG_STATES = ("untagged", "defaulted", "off_taxonomy", "usable")
 
 
 def tagging_coverage(feedback: DataFrame, tags: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Per day and source, how many items are untagged, carry the fallback, have an unknown label or are usable."""
     state = F.when(is_fallback(), "defaulted").when(~taxonomy.allows_all(), "off_taxonomy").otherwise("usable")
     items = join_tags(feedback, tags.select("review_id", state.alias("state")), "left").fillna({"state": "untagged"})
-    counts = items.groupBy(day_of().alias("day"), "source").agg(
-        F.count("*").alias("n_feedback"),
-        *(F.count_if(F.col("state") == name).alias(f"n_{name}") for name in ("untagged", "defaulted", "off_taxonomy", "usable")),
-    )
+    tallies = (F.count_if(F.col("state") == name).alias(f"n_{name}") for name in _TAG_STATES)
+    counts = items.groupBy(day_of().alias("day"), "source").agg(F.count("*").alias("n_feedback"), *tallies)
     return counts.withColumn("pct_usable", percent(F.col("n_usable"), F.col("n_feedback")))
 
 
@@ -62,17 +61,27 @@ def summary_audit(feedback: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def label_consistency(enriched: DataFrame) -> DataFrame:
-    """The wordings that were filed under more than one root cause, with the commonest cause and the dissent from it."""
-    worded = enriched.filter(~is_fallback()).select(wording("raw_text").alias("wording"), "root_cause")
-    votes = worded.groupBy("wording", "root_cause").count()
+def label_consistency(feedback: DataFrame, tags: DataFrame) -> DataFrame:
+    """The wordings that were filed under more than one root cause, with the commonest cause and the dissent from it.
+
+    Wordings are grouped by fingerprint, and their text is fetched only for those in conflict.
+    """
+    worded = feedback.select("review_id", fingerprint(wording("raw_text")).alias("wording"))
+    votes = (
+        join_tags(worded, tags.filter(~is_fallback()))
+        .groupBy("wording", "root_cause")
+        .agg(F.count("*").alias("votes"), F.min("review_id").alias("review_id"))
+    )
     verdicts = votes.groupBy("wording").agg(
-        F.sum("count").alias("n"),
-        F.count_if(F.col("wording") != "").alias("n_causes"),
-        F.min(F.struct(-F.col("count"), "root_cause"))["root_cause"].alias("majority_cause"),
-        (F.sum("count") - F.max("count")).alias("n_dissent"),
+        F.min("review_id").alias("review_id"),
+        F.sum("votes").alias("n"),
+        F.count("*").alias("n_causes"),
+        F.min(F.struct(-F.col("votes"), "root_cause"))["root_cause"].alias("majority_cause"),
+        (F.sum("votes") - F.max("votes")).alias("n_dissent"),
     )
-    return verdicts.filter(F.col("n_causes") > 1)
+    conflicts = materialize(verdicts.filter((F.col("n_causes") > 1) & (F.col("wording") != fingerprint(F.lit("")))))
+    named = conflicts.join(feedback, "review_id").withColumn("wording", wording("raw_text"))
+    return named.select("wording", "n", "n_causes", "majority_cause", "n_dissent")
 
 
 def audit_sample(feedback: DataFrame, tags: DataFrame, per_stratum: int = 20, seed: int = 42) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Headed CSV files that share one layout, read and written so that any text survives the round trip."""
+"""Exporting tables as headed CSV in a way that any text survives, and reading such exports back."""
 
 from collections.abc import Sequence
 
@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gripewatch.functions.text import or_empty
-from gripewatch.functions.times import TIME_FORMAT, parse_time
+from gripewatch.functions.times import TIME_FORMAT
 from gripewatch.operators.numbering import number_blocks
 from gripewatch.runtime.session import task_count
-from gripewatch.schemas import STRING, TIME
 
-RECORD_NO = "record_no"
-
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "lineSep": "\n",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": TIME_FORMAT,
+}
 # Spark reads every field that equals its null text as null. This one is made of Unicode noncharacters.
 _NO_NULL_TEXT = "\ufdd0null\ufdd0"
 # Part files are numbered with five digits, so only this many sort by name in the order they were written.
@@ -26,40 +30,19 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str], columns: Sequenc
 
     Null is written as nothing and the empty string as `""`. Times lose any fraction of a second.
     """
-    written = Observation()
-    parts = rows.repartitionByRange(min(task_count(rows.sparkSession), _MAX_FILES), *order).sortWithinPartitions(*order)
-    chosen = parts.select(*columns) if columns else parts
-    counted = chosen.observe(written, F.count("*").alias("rows"))
-    counted.write.mode("overwrite").options(**_DIALECT, lineSep="\n", timestampNTZFormat=TIME_FORMAT).csv(path)
+    too_wide = task_count(rows.sparkSession) > _MAX_FILES
+    ranges = rows.repartitionByRange(_MAX_FILES, *order) if too_wide else rows.repartitionByRange(*order)
+    records, written = ranges.sortWithinPartitions(*order).select(*(columns or ["*"])), Observation()
+    records.observe(written, F.count("*").alias("rows")).write.mode("overwrite").options(**_DIALECT).csv(path)
     return written.get["rows"]
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, required: Sequence[str], *, own_export: bool = False
-) -> DataFrame:
-    """Read a file, or a folder of files with the same header, numbering the records in `RECORD_NO` from 1.
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that `write_csv` wrote, nulls included, each with its `record_no` in the whole export, from 1.
 
-    Columns are bound by name. Those in `schema` get its types, with null for a value that does not parse;
-    others stay text. A header without a `required` column is an error. An empty field is the empty string and
-    line ends are detected per file. Files from `write_csv` are read as `own_export`, which brings back nulls.
+    A header that does not name the columns of `schema` is an error, and so is a damaged record.
     """
-    line_end = {"lineSep": "\n"} if own_export else {}
-    options = {**_DIALECT, **line_end, "multiLine": True, "enforceSchema": False, "nullValue": _NO_NULL_TEXT}
-    records = spark.read.options(**options).csv(path)
-    missing = [name for name in required if name not in records.columns]
-    if missing:
-        raise ValueError(f"The header of {path} lacks {', '.join(missing)}.")
-
-    types = {field.name: field.dataType for field in schema}
-    typed = []
-    for name in records.columns:
-        kind, value = types.get(name, STRING), F.col(f"`{name}`")
-        if kind == TIME:
-            value = parse_time(name)
-        elif kind != STRING:
-            value = value.try_cast(kind)
-        elif not own_export:
-            value = or_empty(value)
-        typed.append(value.alias(name))
-    numbered = number_blocks(records, F.col("_metadata.file_path")).rows
-    return numbered.select((F.col("row_no") + 1).alias(RECORD_NO), *typed)
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True, "nullValue": _NO_NULL_TEXT}
+    records = spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
+    numbered, _ = number_blocks(records, F.col("_metadata.file_name"))
+    return numbered.select((F.col("row_no") + 1).alias("record_no"), *schema.names)

@@ -1,13 +1,18 @@
-"""CSV records from files that are read as lines, so that a file of any size is shared by many tasks.
+"""Reading CSV files that come from elsewhere, each by its own header.
 
-A quoted field may hold line breaks, so where a record starts depends on every line before it. But what one
-line does to the state "inside quotes" can be told from the line alone: it keeps, flips or fixes that state.
-These effects are chained inside each split of a file, and then across the splits from one row per split.
+Spark's CSV reader applies one header to all files, cannot tell a missing field from an empty one, and gives a
+whole file to one task if fields may hold line breaks. So these files are read as lines, which any number of
+tasks can share, and the lines are put back together into records.
+
+Where a record starts depends on every line before it. But what one line does to the state "inside quotes" can
+be told from the line alone: it keeps, flips or fixes that state. These effects are chained inside each split of
+a file, and then across the splits from one row per split.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gripewatch.operators.columns import compute_once
 from gripewatch.operators.numbering import number_blocks
 from gripewatch.runtime.scratch import materialize
 
@@ -54,15 +59,23 @@ def assemble_records(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES)
     return records.select("file_name", "line_no", F.regexp_replace("text", r"\r\z", "").alias("record"), "whole")
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+def file_headers(records: DataFrame) -> DataFrame:
+    """A written table of each file's `header`, the names in its first record, and of that record's `header_line`."""
+    first = records.groupBy("file_name").agg(
+        F.min("line_no").alias("header_line"), F.min_by("record", "line_no").alias("record")
+    )
+    return materialize(first.withColumn("header", F.transform(_fields(), _unquote)).drop("record"))
+
+
+def split_records(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """The records below each file's header, with that `header` and their own `fields`, for `field` to read."""
+    below = records.join(headers, "file_name").filter(F.col("line_no") > F.col("header_line"))
+    return compute_once(below, "fields", _fields())
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field from `split_fields`."""
-    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def field(name: str) -> Column:
+    """The value that a row of `split_records` has under a name; null if its header or the record lacks it."""
+    return _unquote(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
 
 def percent_decode(text: Column) -> Column:
@@ -70,6 +83,15 @@ def percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _fields() -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
+
+
+def _unquote(raw: Column) -> Column:
+    inner = F.regexp_replace(raw, rf'\A"({_INSIDE_QUOTES})"', "$1")
+    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+
+
 def _place_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """Give each line its own `row_no`, the `line_no` of its record, and whether it opens and closes that record."""
     numbered, _ = number_blocks(_chain_lines(lines), F.struct(*_SPLIT))

@@ -6,12 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch import schemas
+from gripewatch.analytics.periods import Periods
 from gripewatch.runtime import files
 from gripewatch.taxonomy import Taxonomy
 from gripewatch.warehouse.enriched import enrich
 
-# The moment that the ready-made queries treat as the present.
-EXTRACTED_AT = datetime(2025, 5, 20, 17)
+# The present, for ready-made queries that are given no periods of their own.
+EXTRACT_TIME = Periods(as_of=datetime(2025, 5, 20, 17))
 
 TABLE_SCHEMAS = {
     "feedback": schemas.FEEDBACK,

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from gripewatch.functions.times import parse_time
 from gripewatch.operators.ranking import latest_per_key
+from gripewatch.operators.small_tables import collect_small
 from gripewatch.runtime import files
 from gripewatch.schemas import (
     FEEDBACK_COLUMNS,
@@ -17,7 +18,7 @@ from gripewatch.schemas import (
     TAG_COLUMNS,
     TAGGED_FEEDBACK,
 )
-from gripewatch.sources.csv_files import RECORD_NO, read_csv
+from gripewatch.sources.csv_records import LINE_OPTIONS, as_lines, assemble_records, field, file_headers, split_records
 
 # CSV files mark hand labels with a leading underscore.
 CSV_NAMES = {name: f"_{name}" for name in HAND_LABEL_COLUMNS.values()}
@@ -62,14 +63,25 @@ def latest_versions(rows: DataFrame, *columns: str, sequence: str = "feed_seq")
 def _read(
     spark: SparkSession, source: str | DataFrame, schema: StructType, required: Sequence[str], sequence: str
 ) -> DataFrame:
+    """Bind columns by name. Those in `schema` get its types and any others are kept as they are."""
     if isinstance(source, DataFrame):
         rows = source
     elif ".csv" in (files.first_data_file(spark, source) or "").lower():
-        records = read_csv(spark, source, schema, required)
-        rows = records.drop(RECORD_NO) if sequence in records.columns else records.withColumnRenamed(RECORD_NO, sequence)
+        rows = _read_csv(spark, source, sequence)
     else:
         rows = spark.read.parquet(source)
     missing = [name for name in (sequence, *required) if name not in rows.columns]
     if missing:
         raise ValueError(f"The input lacks {', '.join(missing)}.")
-    return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in schema if field.name in rows.columns})
+    declared = (column for column in schema if column.name in rows.columns)
+    return rows.withColumns({column.name: F.col(column.name).try_cast(column.dataType) for column in declared})
+
+
+def _read_csv(spark: SparkSession, path: str, sequence: str) -> DataFrame:
+    """An empty field is the empty string; a field that is missing from its record or file is null."""
+    records = assemble_records(as_lines(spark.read.options(**LINE_OPTIONS).text(path)))
+    headers = file_headers(records)
+    places = headers.select(F.posexplode("header").alias("place", "name")).groupBy("name").agg(F.min("place"))
+    names = [name for name, _ in sorted(collect_small(places, "CSV columns"), key=lambda row: row[::-1])]
+    numbering = [] if sequence in names else [F.col("line_no").alias(sequence)]
+    return split_records(records, headers).select(*numbering, *(field(name).alias(name) for name in names))

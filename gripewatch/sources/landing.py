@@ -1,8 +1,4 @@
-"""Ingesting a landing folder of CSV exports in which every file has a header of its own.
-
-Spark's CSV reader applies one header to all files and cannot tell a missing field from an empty one, so the
-records come from `csv_records` and are bound to their own file's header here.
-"""
+"""Ingesting a landing folder of CSV exports into one typed table, with bad records set aside."""
 
 import re
 from collections.abc import Iterator
@@ -15,13 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gripewatch.functions.times import parse_time
-from gripewatch.operators.columns import compute_once
 from gripewatch.runtime import files
-from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import run_together, ship_package
 from gripewatch.runtime.streams import BatchTable, bounded_listing, for_each_batch
 from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, LONG, STRING, schema_of
-from gripewatch.sources.csv_records import LINE_OPTIONS, as_lines, assemble_records, split_fields, unquote
+from gripewatch.sources.csv_records import LINE_OPTIONS, as_lines, assemble_records, field, file_headers, split_records
 from gripewatch.sources.feed import rejection_reason
 
 ACCEPTED = StructType([*schema_of(feed_seq=LONG, file_name=STRING), *FEEDBACK])
@@ -49,7 +43,7 @@ class LandingIngest:
         for_each_batch(lines, self._ingest, self._location).awaitTermination()
 
     def _ingest(self, lines: DataFrame, batch_id: int) -> None:
-        records = bind_records(assemble_records(lines))
+        records = _judge(assemble_records(lines))
         is_sound = F.col("reason").isNull()
         feed_seq = F.col("line_no") + batch_id * _LINES_PER_RUN
         typed = records.filter(is_sound).withColumns({"feed_seq": feed_seq, "created_at": parse_time("created_at")})
@@ -60,31 +54,6 @@ class LandingIngest:
         run_together(self._spark, writes)
 
 
-def bind_records(records: DataFrame) -> DataFrame:
-    """Read the feedback columns of every record by the names in its file's first record, and judge it.
-
-    `reason` is null for a sound record, and otherwise `broken_quoting`, `missing_column`, `field_count` or
-    `bad_created_at`.
-    """
-    positions = (F.array_position("names", name).cast("int") - 1 for name in FEEDBACK_COLUMNS)
-    headers = (
-        records.groupBy("file_name")
-        .agg(F.min("line_no").alias("header_line"), F.min_by("record", "line_no").alias("header"))
-        .withColumn("names", F.transform(split_fields(F.col("header")), unquote))
-        .select("file_name", "header_line", F.size("names").alias("width"), F.array(*positions).alias("positions"))
-    )
-    body = records.join(materialize(headers), "file_name").filter(F.col("line_no") > F.col("header_line"))
-    values = {name: unquote(F.get("fields", F.col("positions")[i])) for i, name in enumerate(FEEDBACK_COLUMNS)}
-    reason = (
-        F.when(~F.col("whole"), "broken_quoting")
-        .when(F.array_min("positions") < 0, "missing_column")
-        .when(F.size("fields") != F.col("width"), "field_count")
-        .otherwise(rejection_reason(required=()))
-    )
-    bound = compute_once(body, "fields", split_fields(F.col("record"))).withColumns(values)
-    return bound.select("file_name", "line_no", "record", *FEEDBACK_COLUMNS, reason.alias("reason"))
-
-
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Write each row of a table of `file_name` and `csv_text` as a file in `folder`, from the executors.
 
@@ -98,6 +67,18 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _judge(records: DataFrame) -> DataFrame:
+    """Add the feedback columns, and the `reason` to reject a record, which is null for a sound one."""
+    reason = (
+        F.when(~F.col("whole"), "broken_quoting")
+        .when(F.size(F.array_except(F.lit(list(FEEDBACK_COLUMNS)), "header")) > 0, "missing_column")
+        .when(F.size("fields") != F.size("header"), "field_count")
+        .otherwise(rejection_reason(required=()))
+    )
+    bound = split_records(records, file_headers(records)).withColumns({name: field(name) for name in FEEDBACK_COLUMNS})
+    return bound.withColumn("reason", reason)
+
+
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, folder = FileSystem.from_uri(uri)
     for batch in batches:

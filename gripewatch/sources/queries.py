@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gripewatch.analytics.periods import Periods
 from gripewatch.runtime.scratch import output_folder
-from gripewatch.schemas import FEEDBACK_COLUMNS, RAW_FEEDBACK, TIME_ORDER
+from gripewatch.schemas import RAW_FEEDBACK, TIME_ORDER
 from gripewatch.sources import synthetic
-from gripewatch.sources.csv_files import read_csv, write_csv
+from gripewatch.sources.csv_files import read_export, write_csv
 from gripewatch.sources.csv_records import percent_decode
-from gripewatch.sources.extract import EXTRACTED_AT, Extract
+from gripewatch.sources.extract import EXTRACT_TIME, Extract
 from gripewatch.sources.landing import LandingIngest, unpack_archive
 
 LOAD_TEST_PRODUCT = "Load test"
@@ -27,7 +28,7 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The raw feed written as CSV in feed order and read back, nulls and empty text kept apart."""
     output = output_folder(spark, "feed-csv")
     write_csv(Extract(spark, folder).table("raw_feedback"), output, ["feed_seq"])
-    return read_csv(spark, output, RAW_FEEDBACK, FEEDBACK_COLUMNS, own_export=True)
+    return read_export(spark, output, RAW_FEEDBACK)
 
 
 def chronological(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,14 +36,14 @@ def chronological(spark: SparkSession, folder: str) -> DataFrame:
     return Extract(spark, folder).table("feedback").orderBy(*TIME_ORDER)
 
 
-def synth_feedback(spark: SparkSession, folder: str) -> DataFrame:
+def synth_feedback(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """A load-test table as large as the warehouse, drawn from the feed's hand-labelled texts."""
     extract = Extract(spark, folder)
     templates = synthetic.templates_from_feed(extract.table("raw_feedback"))
-    return synthetic.synth_feedback(templates, extract.table("feedback").count(), EXTRACTED_AT, LOAD_TEST_PRODUCT)
+    return synthetic.synth_feedback(templates, extract.table("feedback").count(), periods.as_of, LOAD_TEST_PRODUCT)
 
 
-def inject_spike(spark: SparkSession, folder: str) -> DataFrame:
+def inject_spike(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The tagged feedback plus a made-up burst of billing complaints, for a detector drill."""
     extract = Extract(spark, folder)
-    return synthetic.inject_spike(*extract.stored(), extract.table("burst_templates"), EXTRACTED_AT)
+    return synthetic.inject_spike(*extract.stored(), extract.table("burst_templates"), periods.as_of)

@@ -99,6 +99,8 @@ def inject_spike(
     return real.withColumn("injected", F.lit(False)).unionByName(burst.withColumn("injected", F.lit(True)))
 
 
-def _burst(templates: DataFrame, cause: str, n: int, as_of: datetime, product: str, first_id: int, seed: int) -> DataFrame:
+def _burst(
+    templates: DataFrame, cause: str, n: int, as_of: datetime, product: str, first_id: int, seed: int
+) -> DataFrame:
     of_cause = templates.filter(F.col("root_cause") == cause)
     return synth_feedback(of_cause, n, as_of, product, days=3, first_id=first_id, seed=seed)

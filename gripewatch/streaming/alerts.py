@@ -16,7 +16,12 @@ from gripewatch.streaming.job import StreamJob, TableSupplier
 from gripewatch.warehouse.snapshots import Snapshot, Table
 
 _DETECTOR = schema_of(
-    root_cause=STRING, n_last_48h=LONG, baseline_daily_mean=DOUBLE, baseline_daily_stddev=DOUBLE, z_score=DOUBLE, flag=STRING
+    root_cause=STRING,
+    n_last_48h=LONG,
+    baseline_daily_mean=DOUBLE,
+    baseline_daily_stddev=DOUBLE,
+    z_score=DOUBLE,
+    flag=STRING,
 )
 _ALERT_LOG = schema_of(batch_id=LONG, as_of=TIME, root_cause=STRING, previous_flag=STRING, flag=STRING, z_score=DOUBLE)
 _TABLES = {

@@ -31,7 +31,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It runs at the interval `every`, or without one until it has caught up."""
-        return for_each_batch(self.prepare(stream), self.process, self.location, every=every, output_mode=self.output_mode)
+        prepared = self.prepare(stream)
+        return for_each_batch(prepared, self.process, self.location, every=every, output_mode=self.output_mode)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""

@@ -9,7 +9,7 @@ from gripewatch.operators.joins import look_up
 from gripewatch.runtime.scratch import materialize
 from gripewatch.streaming.job import StreamJob
 from gripewatch.warehouse.daily_counts import DailyCounts
-from gripewatch.warehouse.loading import load_changes, loadable_versions
+from gripewatch.warehouse.loading import load_changes, loadable_versions, supersedes
 from gripewatch.warehouse.tables import STREAM_PROGRESS, Warehouse
 
 
@@ -24,9 +24,9 @@ class WarehouseLoad(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         current = self.warehouse.create()
-        versions = look_up(materialize(loadable_versions(batch)), current.read(STREAM_PROGRESS), ["review_id"], "applied")
-        newer = versions.filter(F.coalesce(F.col("load_seq") > F.col("applied.load_seq"), F.lit(True)))
-        newer = materialize(newer.drop("applied"))
+        versions = materialize(loadable_versions(batch))
+        compared = look_up(versions, current.read(STREAM_PROGRESS), ["review_id"], "applied")
+        newer = materialize(compared.filter(supersedes("applied")).drop("applied"))
         current.commit(upserts={**load_changes(batch, newer, F.col("delivered_at")), STREAM_PROGRESS: newer})
 
     def result(self) -> DataFrame:

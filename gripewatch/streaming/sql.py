@@ -30,7 +30,7 @@ FROM incoming GROUP BY ALL
 SLIDING_COUNTS = f"""
 WITH {ENRICHED}
 SELECT window_end, root_cause, count(*) AS n, count(*) FILTER (urgency = 'high') AS n_high
-FROM (SELECT root_cause, urgency, date_trunc('hour', created_at) + to_hours(unnest(range(1, 49))) AS window_end FROM enriched)
+FROM (SELECT *, date_trunc('hour', created_at) + to_hours(unnest(range(1, 49))) AS window_end FROM enriched)
 GROUP BY ALL
 """
 

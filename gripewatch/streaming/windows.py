@@ -44,7 +44,8 @@ class SlidingCounts(StreamJob):
         )
         spread = hourly.withColumn("end", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + self.hours)))
         increments = spread.withColumn("window_end", hour_start(F.col("end")))
-        before.commit(upserts={"windows": add_to_totals(before.read("windows"), increments, _WINDOW)}, batch_id=batch_id)
+        touched = add_to_totals(before.read("windows"), increments, _WINDOW)
+        before.commit(upserts={"windows": touched}, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return Snapshot.latest(self.spark, self.location, _WINDOWS).read("windows")
@@ -70,10 +71,13 @@ class UrgentBursts(StreamJob):
         slots = materialize(
             batch.join(self.tags().filter(F.col("urgency") == "high"), "review_id")
             .groupBy(*_SERIES, F.floor(hour_number(F.col("created_at")) / self.gap_hours).alias("slot"))
-            .agg(F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), F.count("*").alias("n"))
+            .agg(F.min("created_at"), F.max("created_at"), F.count("*"))
             .drop("slot")
+            .toDF(*_BURST_SCHEMA.names)
+        )
+        reach = slots.groupBy(*_SERIES).agg(
+            (F.min("started_at") - gap).alias("first"), (F.max("ended_at") + gap).alias("last")
         )
-        reach = slots.groupBy(*_SERIES).agg((F.min("started_at") - gap).alias("first"), (F.max("ended_at") + gap).alias("last"))
         nearby = (
             before.read("bursts")
             .join(reach, _SERIES)

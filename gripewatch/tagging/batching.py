@@ -16,7 +16,7 @@ BATCH_SIZE = 10
 TEXT_BUDGET = 1500
 
 # Batches are formed inside slices of the input, and each slice ends with one short batch.
-_BATCHES_PER_SLICE = 500
+_BATCHES_PER_SLICE = 100
 
 
 def assign_batches(rows: DataFrame, batch_size: int = BATCH_SIZE, order: str = "feed_seq") -> DataFrame:

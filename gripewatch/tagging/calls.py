@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 from gripewatch.operators.small_tables import empty_table
 from gripewatch.runtime import files
 from gripewatch.runtime.scratch import materialize
-from gripewatch.runtime.session import ship_package, task_count
+from gripewatch.runtime.session import ship_package
 from gripewatch.schemas import BINARY, INT, LONG, MODEL_CALLS, STRING, schema_of
 from gripewatch.tagging.clients import Client, ClientFactory, CredentialsError, Request, ServiceError
 
@@ -56,7 +56,7 @@ class CallPolicy:
     @classmethod
     def unthrottled(cls, spark: SparkSession) -> "CallPolicy":
         """For clients that answer inside the task: every core calls, without pauses."""
-        return cls(concurrency=task_count(spark), pause_seconds=0, calls_per_save=100_000)
+        return cls(concurrency=spark.sparkContext.defaultParallelism, pause_seconds=0, calls_per_save=100_000)
 
 
 @dataclass(frozen=True)

@@ -21,9 +21,8 @@ def extract_reply(calls: DataFrame) -> DataFrame:
     body = strict_json.parse(F.when(F.col("http_status") == OK_STATUS, F.col("response_body")))
     content = strict_json.elements(strict_json.members(body, "content")["content"])
     blocks = F.transform(content, lambda block: strict_json.members(block, "type", "text"))
-    texts = F.transform(
-        blocks, lambda block: F.when(strict_json.as_string(block["type"]) == "text", strict_json.as_string(block["text"]))
-    )
+    text_blocks = F.filter(blocks, lambda block: strict_json.as_string(block["type"]) == "text")
+    texts = F.transform(text_blocks, lambda block: strict_json.as_string(block["text"]))
     return compute_once(calls, "reply", strip(F.regexp_replace(strip(F.array_join(texts, "")), _FENCES, "")))
 
 
@@ -69,7 +68,7 @@ def last_usable_answers(calls: DataFrame, taxonomy: Taxonomy, *per: str) -> Data
     """The last usable tag of each known `review_id`, or of each id and `per`."""
     usable = align_tags(calls, taxonomy).filter(is_usable() & F.col("review_id").isNotNull())
     key = ["review_id", *per]
-    return latest_per_key(usable.select(*key, "call_id", "pos", *TAG_COLUMNS), key, answer_order()).drop("call_id", "pos")
+    return latest_per_key(usable.select(*key, *TAG_COLUMNS, answer_order().alias("order")), key, "order").drop("order")
 
 
 def _answers() -> Column:

@@ -22,7 +22,8 @@ def resume_tagging(feed: DataFrame, earlier_calls: DataFrame, tagger: Tagger) ->
     items = latest_versions(feed, "raw_text")
     saved = last_usable_answers(earlier_calls, tagger.taxonomy).withColumn("origin", F.lit("saved"))
     is_open = F.col("origin").isNull()
-    progress = materialize(items.join(saved, "review_id", "left").withColumn("raw_text", F.when(is_open, F.col("raw_text"))))
+    text_to_send = F.when(is_open, F.col("raw_text"))
+    progress = materialize(items.join(saved, "review_id", "left").withColumn("raw_text", text_to_send))
     new = tagger.tag(progress.filter(is_open), ["review_id"]).withColumn("origin", F.lit("new"))
     columns = ["review_id", *TAG_COLUMNS, "origin"]
     return progress.filter(~is_open).select(*columns).unionByName(new.select(*columns))
@@ -67,7 +68,9 @@ def retry_queue(calls: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """The ids that were sent but never got a usable answer, with how often they were sent and what last went wrong."""
     problem = F.when(F.col("count_mismatch"), "count_mismatch").otherwise(F.col("tag_status"))
     last = F.struct(
-        F.col("call_id").alias("last_call_id"), F.col("called_at").alias("last_called_at"), problem.alias("last_problem")
+        F.col("call_id").alias("last_call_id"),
+        F.col("called_at").alias("last_called_at"),
+        problem.alias("last_problem"),
     )
     return (
         align_tags(calls, taxonomy)

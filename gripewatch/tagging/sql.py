@@ -110,7 +110,8 @@ WITH {ALIGNED}, {KEYWORD_TAGS}, {LATEST_FEED},
 saved AS (
     FROM aligned WHERE usable QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY call_id DESC, pos DESC) = 1
 )
-SELECT review_id, sentiment, root_cause, urgency, summary, 'saved' AS origin FROM saved SEMI JOIN latest USING (review_id)
+SELECT review_id, sentiment, root_cause, urgency, summary, 'saved' AS origin
+FROM saved SEMI JOIN latest USING (review_id)
 UNION ALL
 SELECT review_id, sentiment, root_cause, urgency, summary, 'new'
 FROM latest ANTI JOIN saved USING (review_id) JOIN keyword_tags ON asked = coalesce(raw_text, '')

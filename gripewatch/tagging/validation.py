@@ -14,5 +14,5 @@ def fall_back_unless(rows: DataFrame, acceptable: Column) -> DataFrame:
 
 
 def validate_tags(tagged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Add `is_valid`, and give the fallback to every row with a label outside the taxonomy. Summaries are not judged."""
+    """Add `is_valid`, and give the fallback to every row with a label outside the taxonomy."""
     return fall_back_unless(tagged.withColumn("is_valid", taxonomy.allows_all()), F.col("is_valid"))

@@ -39,8 +39,8 @@ def violations(
         known = parent.select("review_id").distinct().withColumn("known", F.lit(True))
         per_id = per_id.join(known, "review_id", "left")
         totals["orphan_tag"] = F.sum(F.when(F.col("known").isNull(), F.col("n")))
-    entries = (F.struct(F.lit(rule).alias("rule"), F.coalesce(n, F.lit(0)).alias("n_violations")) for rule, n in totals.items())
-    return per_id.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    counts = per_id.agg(*(total.alias(rule) for rule, total in totals.items())).fillna(0)
+    return counts.unpivot([], list(totals), "rule", "n_violations")
 
 
 def enforce(rows: DataFrame) -> None:

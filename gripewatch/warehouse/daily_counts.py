@@ -12,6 +12,7 @@ from gripewatch.operators.joins import add_to_totals, look_up
 from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import DATE, INT, LONG, STRING, schema_of
 from gripewatch.sources.feed import REQUIRED_TO_LOAD, latest_versions, sound_rows
+from gripewatch.warehouse.loading import supersedes
 from gripewatch.warehouse.snapshots import Snapshot, Table
 
 _CELL = ("day", "root_cause")
@@ -39,9 +40,9 @@ class DailyCounts:
 
     def rebuild(self, enriched: DataFrame) -> None:
         """Count a whole warehouse from scratch."""
-        items = materialize(_counted_as(enriched).select("review_id", F.lit(None).cast("long").alias("load_seq"), *_COUNTED_AS))
+        items = materialize(_counted_as(enriched).select("review_id", *_COUNTED_AS))
         counts = items.groupBy(*_CELL).agg(F.count("*").alias("n"), F.sum("pain").alias("pain_score"))
-        self._snapshot().commit(replacements={"items": items, "counts": counts})
+        self._snapshot().commit(replacements={"items": items.withColumn("load_seq", F.lit(None)), "counts": counts})
 
     def apply(self, tagged: DataFrame, *, newer_only: bool = False) -> DataFrame:
         """Merge a load of tagged rows, and report each cell's `n_before`, `n_added`, `n_removed` and `n_after`.
@@ -53,9 +54,7 @@ class DailyCounts:
         sound = _counted_as(sound_rows(tagged, REQUIRED_TO_LOAD))
         incoming = materialize(latest_versions(sound, *_COUNTED_AS, sequence="load_seq"))
         moves = look_up(incoming, before.read("items"), ["review_id"], "old")
-        if newer_only:
-            moves = moves.filter(F.coalesce(F.col("load_seq") > F.col("old.load_seq"), F.lit(True)))
-        moves = materialize(moves)
+        moves = materialize(moves.filter(supersedes("old")) if newer_only else moves)
         changes = _cell_changes(moves)
         counts = add_to_totals(before.read("counts"), changes, _CELL)
         after = before.commit(upserts={"items": moves, "counts": counts})

@@ -21,7 +21,8 @@ def tag_history(tagged: DataFrame) -> DataFrame:
         .agg(F.min_by("delivered_at", "load_seq").alias("valid_from"), F.count("*").alias("n_rows"))
     )
     # A join finds the next version, since a window would put all versions of a hot id in one task.
-    ends = versions.select("review_id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
+    previous_no = (F.col("version_no") - 1).alias("version_no")
+    ends = versions.select("review_id", previous_no, F.col("valid_from").alias("valid_to"))
     return versions.join(ends, ["review_id", "version_no"], "left").select(
         "review_id", "version_no", "labels.*", "valid_from", "valid_to", "n_rows"
     )

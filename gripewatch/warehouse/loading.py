@@ -16,6 +16,11 @@ def loadable_versions(tagged: DataFrame) -> DataFrame:
     return latest_versions(sound_rows(tagged, REQUIRED_TO_LOAD), *others, sequence="load_seq")
 
 
+def supersedes(stored: str) -> Column:
+    """Whether a row is a later version than the one in the struct column `stored`, or there is none to compare with."""
+    return F.coalesce(F.col("load_seq") > F.col(stored)["load_seq"], F.lit(True))
+
+
 def split_tagged(versions: DataFrame, tagged_at: Column) -> tuple[DataFrame, DataFrame]:
     """Split wide rows into rows of the feedback table and of the tag table. Further columns are dropped."""
     return versions.select(*FEEDBACK_COLUMNS), versions.select("review_id", *TAG_COLUMNS, tagged_at.alias("tagged_at"))

@@ -65,7 +65,9 @@ _CAUSES = ["billing"] * 5 + ["other", "ui_ux", "performance"] * 2 + ["Billing",
 _MIDNIGHTS = [datetime(2025, 2, 20), datetime(2025, 3, 22), datetime(2025, 4, 18), datetime(2025, 5, 18)]
 _BORDERS = [AS_OF, PERIODS.recent_start, PERIODS.pain_start, AS_OF - timedelta(days=9), *_MIDNIGHTS]
 # The first is an hour that New York's clocks skipped.
-_STRAY_TIMES = [datetime(2025, 3, 9, 2, 30), datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 30), datetime(2031, 5, 20)]
+_STRAY_TIMES = [
+    datetime(2025, 3, 9, 2, 30), datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 30), datetime(2031, 5, 20)
+]
 
 
 def awkward_tables() -> dict[str, list[Record]]:
@@ -78,7 +80,9 @@ def awkward_tables() -> dict[str, list[Record]]:
         {
             "review_id": item["review_id"],
             **_tag(draw),
-            "tagged_at": _maybe(draw, item["created_at"] + draw.choice([*waits, timedelta(seconds=draw.uniform(0, 9000))])),
+            "tagged_at": _maybe(
+                draw, item["created_at"] + draw.choice([*waits, timedelta(seconds=draw.uniform(0, 9000))])
+            ),
         }
         for item in feedback[:750]
     ]
@@ -132,14 +136,21 @@ def _feed_id(draw: Random, ids: list[str]) -> str:
 def _incoming(draw: Random, ids: list[str]) -> list[Record]:
     rows: list[Record] = []
     for _ in range(400):
-        fresh = {name: _maybe(draw, value) for name, value in {**_item(draw, _feed_id(draw, ids)), **_tag(draw)}.items()}
+        fresh = {
+            name: _maybe(draw, value) for name, value in {**_item(draw, _feed_id(draw, ids)), **_tag(draw)}.items()
+        }
         rows.append(rows[-1] if rows and draw.random() < 0.2 else fresh)
     return rows
 
 
 def _raw_feed(draw: Random, ids: list[str]) -> list[Record]:
     rows = [
-        {"feed_seq": (n - 5) ** 7, "received_at": _time(draw), **row, **{name: row[label] for label, name in HAND_LABEL_COLUMNS.items()}}
+        {
+            "feed_seq": (n - 5) ** 7,
+            "received_at": _time(draw),
+            **row,
+            **{name: row[label] for label, name in HAND_LABEL_COLUMNS.items()},
+        }
         for n, row in enumerate(_incoming(draw, ids)[:397])
     ]
     return draw.sample(rows, len(rows))
@@ -151,23 +162,32 @@ def _tagged_feed(draw: Random, ids: list[str]) -> list[Record]:
     return draw.sample(rows, len(rows))
 
 
-def _call(draw: Random, call_id: int, ids: list[str]) -> Record:
-    sent = [_maybe(draw, _feed_id(draw, ids)) for _ in range(draw.choice([0, 1, 4, 4, 4, 10]))]
-    odd = [7, None, json.dumps(TAG), [TAG], {}, {**TAG, "summary": 3}, {**TAG, "urgency": ["high"]}, {"Sentiment": "negative"}]
-    answers = [draw.choice([TAG, OTHER_TAG, _tag(draw), _tag(draw), draw.choice(odd)]) for _ in sent]
+def _reply(draw: Random, n_items: int) -> str:
+    no_objects = [7, None, json.dumps(TAG), [TAG]]
+    odd_objects = [{}, {**TAG, "summary": 3}, {**TAG, "urgency": ["high"]}, {"Sentiment": "negative"}]
+    answers = [
+        draw.choice([TAG, OTHER_TAG, _tag(draw), _tag(draw), draw.choice(no_objects + odd_objects)])
+        for _ in range(n_items)
+    ]
     array = json.dumps(draw.choice([answers] * 8 + [answers[1:], [*answers, TAG]]), ensure_ascii=draw.random() < 0.5)
-    reply = draw.choice(
-        [array] * 12
-        + [f"\u2003```json\n{array}\n```\xa0", f"```{array}```", f"```json```{array}", f"```JSON\n{array}```", "```", "````"]
-        + [f"Here: {array}", f"{array} Done.", f"{array}{array}", f"{array},1", array[:-2], json.dumps(TAG), json.dumps(array)]
-    )
-    usage = draw.choice([{"input_tokens": 400, "output_tokens": 70}] * 4 + [{"input_tokens": "9", "output_tokens": 2.0}, None, [1]])
+    fenced = [f"\x85```json\n{array}\n```\xa0", f"```{array}```", f"```json```{array}", f"```JSON\n{array}```"]
+    with_more = [f"Here: {array}", f"{array} Done.", f"{array}{array}", f"{array},1"]
+    no_arrays = ["```", "````", array[:-2], json.dumps(TAG), json.dumps(array)]
+    return draw.choice([array] * 12 + fenced + with_more + no_arrays)
+
+
+def _body(draw: Random, reply: str) -> str | None:
+    odd_usages = [{"input_tokens": "9", "output_tokens": 2.0}, None, [1]]
+    usage = draw.choice([{"input_tokens": 400, "output_tokens": 70}] * 4 + odd_usages)
     good = response(reply[:5], reply[5:], usage=usage)
     blocks = [{"type": "note", "text": "x"}, 5, None, {"type": "text", "text": 5}, {"type": "text", "text": reply}]
-    body = draw.choice(
-        [good] * 20
-        + [json.dumps({"content": blocks}), response(), good[:-9], f"{good} x", f"[{good}]", '{"content": "[]"}', "<html>", "", None]
-    )
+    broken = [good[:-9], f"{good} x", f"[{good}]", '{"content": "[]"}', "<html>", "", None]
+    return draw.choice([good] * 20 + [json.dumps({"content": blocks}), response()] + broken)
+
+
+def _call(draw: Random, call_id: int, ids: list[str]) -> Record:
+    sent = [_maybe(draw, _feed_id(draw, ids)) for _ in range(draw.choice([0, 1, 4, 4, 4, 10]))]
+    body = _body(draw, _reply(draw, len(sent)))
     return {
         "call_id": call_id,
         "called_at": AS_OF - timedelta(hours=call_id % 100),
@@ -180,10 +200,14 @@ def _call(draw: Random, call_id: int, ids: list[str]) -> Record:
 
 
 def _feed_files(draw: Random, ids: list[str]) -> list[Record]:
-    names = ["plain.csv", "with space+plus.csv", "_hidden.csv", "100%20.csv", "a:b[1].csv", "../up.csv", "é.csv.gz", "x"]
+    names = [
+        "plain.csv", "with space+plus.csv", "_hidden.csv", "100%20.csv", "a:b[1].csv", "../up.csv", "é.csv.gz", "x"
+    ]
     files = [{"file_name": name, "csv_text": _csv_text(draw, ids)} for name in names]
     header = ",".join(FEEDBACK_COLUMNS)
-    short = {"empty.csv": "", "mark.csv": "\ufeff", "header.csv": header, "narrow.csv": f"review_id,created_at\na,{AS_OF}\n"}
+    short = {
+        "empty.csv": "", "mark.csv": "\ufeff", "header.csv": header, "narrow.csv": f"review_id,created_at\na,{AS_OF}\n"
+    }
     return files + [{"file_name": name, "csv_text": text} for name, text in short.items()]
 
 

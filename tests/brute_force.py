@@ -51,9 +51,14 @@ def weighted_vote(ballots: dict[str, dict[str, str]], max_passes: int) -> tuple[
     causes: dict[str, str] = {}
     for _ in range(max_passes):
         earlier = causes
-        causes = {item: min((-backing(votes, cause), cause) for cause in votes.values())[1] for item, votes in ballots.items()}
+        causes = {
+            item: min((-backing(votes, cause), cause) for cause in votes.values())[1] for item, votes in ballots.items()
+        }
         outcomes = Counter(
-            (model, votes[model] == causes[item]) for item, votes in ballots.items() if len(votes) > 1 for model in votes
+            (model, votes[model] == causes[item])
+            for item, votes in ballots.items()
+            if len(votes) > 1
+            for model in votes
         )
         for model in weights:
             weights[model] = Fraction(outcomes[model, True] + 1, outcomes[model, True] + outcomes[model, False] + 2)

@@ -42,7 +42,9 @@ class Recorder:
     @property
     def calls(self) -> list[Record]:
         """Every call so far."""
-        return [json.loads(line) for file in self.folder.glob("calls-*.jsonl") for line in file.read_text().splitlines()]
+        return [
+            json.loads(line) for file in self.folder.glob("calls-*.jsonl") for line in file.read_text().splitlines()
+        ]
 
     @property
     def sent_ids(self) -> list[str]:

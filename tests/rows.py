@@ -14,16 +14,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gripewatch import schemas
-from gripewatch.analytics.periods import Periods
 from gripewatch.operators.small_tables import small_table
-from gripewatch.sources.extract import EXTRACTED_AT, TABLE_SCHEMAS
+from gripewatch.sources.extract import EXTRACT_TIME, TABLE_SCHEMAS
 from gripewatch.tagging.hand_labels import STANDARD_SUMMARIES
 from gripewatch.taxonomy import STANDARD_TAXONOMY
 
 Record = dict[str, Any]
 
-AS_OF = EXTRACTED_AT
-PERIODS = Periods(AS_OF)
+PERIODS = EXTRACT_TIME
+AS_OF = PERIODS.as_of
 
 ITEM = {"created_at": AS_OF, "source": "ticket", "product": "Ledger", "raw_text": "Please refund me."}
 TAG = {"sentiment": "negative", "root_cause": "billing", "urgency": "high", "summary": "Wants money back."}
@@ -69,14 +68,18 @@ def write_parquet(path: Path, records: Sequence[Record], schema: StructType) ->
 
 def stored_records(changes: Iterable[Record]) -> list[Record]:
     """Tagged items with distinct ids that differ from an ordinary one only as given."""
-    return [{"review_id": f"FB-{i:05d}", **ITEM, **TAG, "tagged_at": None, **change} for i, change in enumerate(changes)]
+    return [
+        {"review_id": f"FB-{i:05d}", **ITEM, **TAG, "tagged_at": None, **change} for i, change in enumerate(changes)
+    ]
 
 
 def incoming_records(changes: Iterable[Record]) -> list[Record]:
     """Like `stored_records`, for rows of the raw or the tagged feed, numbered in the order given."""
     hand_labels = {name: TAG[label] for label, name in schemas.HAND_LABEL_COLUMNS.items()}
     arrival = {"received_at": AS_OF, "delivered_at": AS_OF, "created_at": str(AS_OF), **hand_labels}
-    return stored_records({"feed_seq": 10 * i, "load_seq": 10 * i, **arrival, **change} for i, change in enumerate(changes))
+    return stored_records(
+        {"feed_seq": 10 * i, "load_seq": 10 * i, **arrival, **change} for i, change in enumerate(changes)
+    )
 
 
 def enriched(spark: SparkSession, changes: Iterable[Record]) -> DataFrame:
@@ -103,7 +106,9 @@ def tagged(spark: SparkSession, changes: Iterable[Record]) -> DataFrame:
 def series(baseline: Sequence[int], recent: int, **columns: Any) -> list[Record]:
     """Items that make these counts on the first days of the baseline, and `recent` items in the recent window."""
     first_noon = datetime.combine(PERIODS.baseline_start, datetime.min.time()) + timedelta(hours=12)
-    earlier = [{"created_at": first_noon + timedelta(days=day), **columns} for day, n in enumerate(baseline) for _ in range(n)]
+    earlier = [
+        {"created_at": first_noon + timedelta(days=day), **columns} for day, n in enumerate(baseline) for _ in range(n)
+    ]
     return earlier + [{"created_at": AS_OF, **columns}] * recent
 
 
@@ -115,7 +120,10 @@ def response(*texts: str, **fields: Any) -> str:
 def call_records(changes: Iterable[Record]) -> list[Record]:
     """Logged calls about three items that differ from a successful one only as given."""
     usual = {"called_at": AS_OF, "model_name": "m", "review_ids": ["a", "b", "c"], "http_status": 200, "latency_ms": 5}
-    return [{"call_id": i, **usual, "response_body": response(json.dumps([TAG] * 3)), **change} for i, change in enumerate(changes)]
+    return [
+        {"call_id": i, **usual, "response_body": response(json.dumps([TAG] * 3)), **change}
+        for i, change in enumerate(changes)
+    ]
 
 
 def calls(spark: SparkSession, changes: Iterable[Record]) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from gripewatch.analytics import pain, report
 from gripewatch.analytics.condensed import condense
-from gripewatch.analytics.periods import Periods, baseline_window, recent_window
+from gripewatch.analytics.periods import Periods
 from gripewatch.plans.analyse import Analysis
 from gripewatch.sources.extract import Extract
 from tests.compare import as_tuples
@@ -28,8 +28,9 @@ def test_each_border_belongs_to_the_right_windows(spark):
     }
     periods = Periods(datetime(2024, 3, 10, 12))
     rows = enriched(spark, [{"created_at": datetime.fromisoformat(time), "root_cause": time} for time in windows])
-    for name, select in {"baseline": baseline_window, "recent": recent_window, "pain": pain.pain_score}.items():
-        assert sorted(as_tuples(select(rows, periods), "root_cause")) == [(time,) for time in windows if name in windows[time]]
+    filters = {"baseline": periods.baseline_window, "recent": periods.recent_window, "pain": periods.pain_window}
+    for name, keep in filters.items():
+        assert as_tuples(keep(rows), "root_cause") == [(time,) for time in windows if name in windows[time]]
 
 
 def test_periods_must_have_a_length():
@@ -60,7 +61,9 @@ def test_the_report_is_one_json_document_that_keeps_nulls_and_is_replaced(spark,
 
     analysis.publish_report(str(path), focus="ui_ux")
     document = json.loads(path.read_text())
-    sections = ["daily_total", "daily_billing", "root_cause_mix", "pain_score", "anomaly", "sample_tickets", "total_rows"]
+    sections = [
+        "daily_total", "daily_billing", "root_cause_mix", "pain_score", "anomaly", "sample_tickets", "total_rows"
+    ]
     assert list(document) == sections
     assert document["daily_total"][0] == {"day": "2025-04-18", "n": 2}
     assert [(row["z_score"], row["flag"]) for row in document["anomaly"]] == [(None, 0)]

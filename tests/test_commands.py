@@ -18,7 +18,7 @@ from tests.rows import AS_OF, PERIODS, feed, stored
 @pytest.fixture
 def run(spark):
     def run_command(command, **options):
-        main([command, *(part for name, value in options.items() for part in (f"--{name.replace('_', '-')}", str(value)))])
+        main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
     return run_command
 
@@ -42,7 +42,9 @@ def test_step_by_step_and_in_one_run_the_planted_burst_is_found(run, sample, tmp
     run("export", warehouse=warehouse, output=tmp_path / "export")
 
     assert list(records_in(tagged)[0]) == [*FEEDBACK_COLUMNS, *TAG_COLUMNS]
-    assert records_in(tmp_path / "export") == [{name: row[name] for name in FEEDBACK_COLUMNS} for row in records_in(raw)]
+    assert records_in(tmp_path / "export") == [
+        {name: row[name] for name in FEEDBACK_COLUMNS} for row in records_in(raw)
+    ]
     analyses = {path.name for path in (tmp_path / "analyses").iterdir()}
     assert analyses == {"daily_volume", "root_cause_mix", "anomaly_zscore", "pain_score"}
     document = json.loads(report.read_text())
@@ -73,7 +75,13 @@ def test_ingested_exports_can_be_run_through_a_client_of_ones_own(spark, run, tm
         (tmp_path / "landing" / name).write_text("\n".join(records))
         run("ingest", landing=tmp_path / "landing", location=tmp_path / "ingested")
     model = {"client": "tests.recording:KEYWORDS.client", "call_log": tmp_path / "log", "pause": 0}
-    run("run", input=tmp_path / "ingested" / "accepted", warehouse=tmp_path / "warehouse", output=tmp_path / "results", **model)
+    run(
+        "run",
+        input=tmp_path / "ingested" / "accepted",
+        warehouse=tmp_path / "warehouse",
+        output=tmp_path / "results",
+        **model,
+    )
     assert as_tuples(spark.table("v_feedback_enriched"), "review_id", "root_cause") == [("A", "performance")]
 
 
@@ -88,7 +96,9 @@ def test_a_scheduled_run_pays_once_and_only_for_sound_last_versions(spark, tmp_p
 
 
 def test_tagging_the_backlog_sends_nothing_else_and_leaves_the_feedback_alone(spark, tmp_path):
-    feedback, tags = stored(spark, [{"review_id": "fine"}, {"review_id": "defaulted", **FALLBACK_TAG}, {"review_id": "new"}])
+    feedback, tags = stored(
+        spark, [{"review_id": "fine"}, {"review_id": "defaulted", **FALLBACK_TAG}, {"review_id": "new"}]
+    )
     warehouse, recorder = Warehouse(spark, str(tmp_path / "warehouse")), Recorder(tmp_path)
     before = warehouse.create(feedback, tags.filter("review_id <> 'new'"))
     tag.tag_backlog(warehouse, recorder.tagger(spark), AS_OF)

@@ -29,7 +29,9 @@ def causes(spark, shapes):
 def test_a_billing_spike_over_a_sparse_baseline(spark):
     between_the_windows = [{"created_at": PERIODS.recent_start - timedelta(hours=1)}] * 9
     items = series([0, 2, 1, 2, 1, 1, 0, 0, 1, 1, 2, 3, 1, 1, 4, 2, 1, 1, 5], 26) + between_the_windows
-    assert as_tuples(spikes.anomaly_zscore(enriched(spark, items), PERIODS)) == [("billing", 26, 1.81, 1.18, 9.45, ANOMALY)]
+    assert as_tuples(spikes.anomaly_zscore(enriched(spark, items), PERIODS)) == [
+        ("billing", 26, 1.81, 1.18, 9.45, ANOMALY)
+    ]
 
 
 def test_flags_are_strict_one_sided_and_decided_before_rounding(spark):
@@ -64,7 +66,9 @@ def test_zero_filling_sees_new_causes_and_rises_over_a_flat_baseline(spark):
 def test_clipping_uncovers_a_spike_that_older_ones_hide(spark):
     rows = causes(spark, {"masked": ([1, 2] * 6 + [10, 40, 200], 12), "on the line": ([1, 1, 1, 1, 6], 1)})
     assert set(as_tuples(spikes.anomaly_by_product(rows, PERIODS), "flag")) == {(NORMAL,)}
-    clipped = as_tuples(baselines.anomaly_clipped_baseline(rows, PERIODS), "root_cause", "days_removed", "z_score", "flag")
+    clipped = as_tuples(
+        baselines.anomaly_clipped_baseline(rows, PERIODS), "root_cause", "days_removed", "z_score", "flag"
+    )
     assert sorted(clipped) == [("masked", 3, 9.0, ANOMALY), ("on the line", 0, -0.75, NORMAL)]
 
 
@@ -85,7 +89,9 @@ def test_a_burst_is_one_episode_as_long_as_the_window(spark):
 
 def test_a_slow_rise_builds_up_although_no_day_is_a_spike(spark):
     counts = [2, 4] * 15 + [1, 4, 5, 5, 5, 5]
-    rows = enriched(spark, [{"created_at": AS_OF - timedelta(days=36 - day)} for day, n in enumerate(counts) for _ in range(n)])
+    rows = enriched(
+        spark, [{"created_at": AS_OF - timedelta(days=36 - day)} for day, n in enumerate(counts) for _ in range(n)]
+    )
     scores = as_tuples(shifts.slow_rise_alerts(rows, PERIODS, days=6).orderBy("day"), "score", "alert")
     assert scores == [(0, False), (0.5, False), (2, False), (3.5, False), (5, False), (6.5, True)]
 

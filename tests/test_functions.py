@@ -64,7 +64,9 @@ def test_fingerprints_keep_columns_nulls_and_empty_text_apart(spark):
 
 def test_anything_but_one_strict_json_value_is_refused(spark):
     # Broken JSON, made up for the test.
-    broken = ["", "[1] x", "[1][2]", "[1],", "[1],2", "[1]]", '[1],"end"]', "[1,]", "['a']", "[NaN]", "[01]", '["a\tb"]', '"a']
+    broken = [
+        "", "[1] x", "[1][2]", "[1],", "[1],2", "[1]]", '[1],"end"]', "[1,]", "['a']", "[NaN]", "[01]", '["a\tb"]', '"a'
+    ]
     assert evaluate(spark, strict_json.parse(F.col("value")), [*broken, None]) == [None] * (len(broken) + 1)
 
 
@@ -93,7 +95,8 @@ def test_json_nodes_keep_their_kind_and_content(spark, values, ascii_only):
 def test_equal_counts_have_no_deviation_however_they_are_split(spark):
     counts = spark.range(22, numPartitions=2).select(F.lit(15).cast("long").alias("n"))
     flat = Moments.of_rows(F.col("n"))
-    assert tuple(counts.agg(flat.mean, flat.stddev, flat.z_score(F.lit(32)), flat.varies).first()) == (15, 0, None, False)
+    figures = counts.agg(flat.mean, flat.stddev, flat.z_score(F.lit(32)), flat.varies)
+    assert tuple(figures.first()) == (15, 0, None, False)
 
 
 def test_a_threshold_is_exact_even_for_counts_of_a_hundred_billion(spark):

@@ -38,7 +38,9 @@ def is_taught(item):
 
 
 def test_a_label_without_examples_does_not_shift_the_others(spark, tmp_path):
-    examples = enriched(spark, [{"raw_text": "slow", "root_cause": "performance"}, {"raw_text": "ugly", "root_cause": "ui_ux"}] * 9)
+    examples = enriched(
+        spark, [{"raw_text": "slow", "root_cause": "performance"}, {"raw_text": "ugly", "root_cause": "ui_ux"}] * 9
+    )
     classifier = TextClassifier.train(examples, "root_cause", CAUSES).save(str(tmp_path / "model"))
     for row in classifier.predict(examples).collect():
         assert row.prediction == row.root_cause
@@ -47,12 +49,17 @@ def test_a_label_without_examples_does_not_shift_the_others(spark, tmp_path):
 
 
 def test_the_local_tagger_reports_its_true_held_out_accuracy(spark, sample, tmp_path):
-    result = from_hand_labels.train_local_tagger(Extract(spark, sample).table("raw_feedback"), STANDARD_TAXONOMY, str(tmp_path))
+    result = from_hand_labels.train_local_tagger(
+        Extract(spark, sample).table("raw_feedback"), STANDARD_TAXONOMY, str(tmp_path)
+    )
     items = feed_items(sample)
     scored = [
         row
         for row in result.predictions.collect()
-        if all(items[row.review_id][truth] in STANDARD_TAXONOMY.values(label) for label, truth in HAND_LABEL_COLUMNS.items())
+        if all(
+            items[row.review_id][truth] in STANDARD_TAXONOMY.values(label)
+            for label, truth in HAND_LABEL_COLUMNS.items()
+        )
     ]
     reported = {label: (n, accuracy) for label, n, accuracy in result.accuracy.collect()}
     for label, truth in HAND_LABEL_COLUMNS.items():
@@ -67,7 +74,9 @@ def test_the_local_tagger_gives_every_held_out_id_known_labels(spark, extract):
 
 
 def test_the_least_confident_three_tenths_go_to_the_model(spark, extract):
-    rows = sorted(queries.route_by_confidence(spark, extract).collect(), key=lambda row: (row.confidence, row.review_id))
+    rows = sorted(
+        queries.route_by_confidence(spark, extract).collect(), key=lambda row: (row.confidence, row.review_id)
+    )
     assert sorted(row.review_id for row in rows) == held_out_ids(extract)
     doubtful = 3 * len(rows) // 10
     assert [row.route for row in rows] == ["model"] * doubtful + ["local"] * (len(rows) - doubtful)
@@ -82,7 +91,9 @@ def test_what_stays_local_is_mostly_right_and_held_out_labels_play_no_part(spark
         if (truth := items[row.review_id]["true_root_cause"]) in CAUSES:
             right[row.route].append(row.root_cause == truth)
     assert mean(right["local"]) > max(0.92, mean(right["model"]) + 0.1)
-    assert sorted(as_tuples(routing.queue, "review_id")) == sorted((row.review_id,) for row in rows if row.route == "model")
+    assert sorted(as_tuples(routing.queue, "review_id")) == sorted(
+        (row.review_id,) for row in rows if row.route == "model"
+    )
 
     misleading = F.when(F.col("review_id").rlike("[05]$"), "other").otherwise(F.col("true_root_cause"))
     again = from_hand_labels.route_by_confidence(feed.withColumn("true_root_cause", misleading), STANDARD_TAXONOMY)
@@ -98,7 +109,8 @@ def test_distilling_covers_the_untagged_and_the_holdout_with_one_answer_per_text
     answers = {(items[row.review_id]["raw_text"], row.root_cause, row.confidence) for row in rows}
     assert len(answers) == len({text for text, _, _ in answers})
     if extract == sample:
-        assert mean(row.root_cause == items[row.review_id]["root_cause"] for row in rows if row.role == "holdout") > 0.78
+        holdout = [row for row in rows if row.role == "holdout"]
+        assert mean(row.root_cause == items[row.review_id]["root_cause"] for row in holdout) > 0.78
 
 
 def test_a_twentieth_of_the_proper_tags_are_suspects(spark, extract):
@@ -106,7 +118,8 @@ def test_a_twentieth_of_the_proper_tags_are_suspects(spark, extract):
     assert len({row.review_id for row in rows}) == len(rows) == sum(map(is_taught, items.values())) // 20
     for row in rows:
         assert is_taught(items[row.review_id]) and 0 <= row.suspicion <= 1
-        assert items[row.review_id]["root_cause"] == row.stored_cause != row.suggested_cause and row.suggested_cause in CAUSES
+        assert items[row.review_id]["root_cause"] == row.stored_cause != row.suggested_cause
+        assert row.suggested_cause in CAUSES
 
 
 def test_suspects_disagree_with_the_hand_labels_far_more_often_than_other_tags(spark, large_sample):
@@ -116,7 +129,9 @@ def test_suspects_disagree_with_the_hand_labels_far_more_often_than_other_tags(s
         for name, row in labelled.items()
         if name in items and is_taught(items[name]) and row["true_root_cause"] in CAUSES
     }
-    among_suspects = [wrong[row.review_id] for row in queries.suspect_tags(spark, large_sample).collect() if row.review_id in wrong]
+    among_suspects = [
+        wrong[row.review_id] for row in queries.suspect_tags(spark, large_sample).collect() if row.review_id in wrong
+    ]
     assert len(among_suspects) >= 50 and mean(among_suspects) > 6 * mean(wrong.values())
 
 
@@ -142,7 +157,9 @@ def test_topics_are_coherent_and_named_from_their_own_texts(spark, extract, samp
 
 def test_forecasts_cover_every_cause_and_day_with_an_ordered_range(spark, extract):
     rows = queries.forecast_cause_volume(spark, extract).collect()
-    assert sorted((row.root_cause, row.day) for row in rows) == [(cause, date(2025, 5, day)) for cause in CAUSES for day in range(11, 18)]
+    assert sorted((row.root_cause, row.day) for row in rows) == [
+        (cause, date(2025, 5, day)) for cause in CAUSES for day in range(11, 18)
+    ]
     assert all(0 <= row.low <= row.forecast <= row.high for row in rows)
 
 

@@ -21,13 +21,16 @@ def random_items(seed, count):
     """Made-up texts whose overlaps fall on both sides of every threshold."""
     draw = Random(seed)
     return [
-        {"raw_text": " ".join(draw.sample(VOCABULARY[:22], draw.randint(0, 9))), "created_at": AS_OF - timedelta(minutes=20 * i)}
+        {
+            "raw_text": " ".join(draw.sample(VOCABULARY[:22], draw.randint(0, 9))),
+            "created_at": AS_OF - timedelta(minutes=20 * i),
+        }
         for i in range(count)
     ]
 
 
 def share_of_best(found, items):
-    """Check that all matches are real candidates, exactly scored and in order. How much of the best sum do they reach?"""
+    """The matches' share of the best possible sum, after checking that they are real, exactly scored and in order."""
     words = {item["review_id"]: frozenset(words_of(item["raw_text"])) for item in items}
     past, matches, reached, best = defaultdict(list), defaultdict(list), 0, 0
     for item in items:
@@ -38,7 +41,9 @@ def share_of_best(found, items):
         matches[review_id].append((-similarity, similar_id))
     for item in items:
         if item["created_at"] >= PERIODS.recent_start and item["urgency"] == "high":
-            ranked = sorted((-jaccard(words[item["review_id"]], words[other]), other) for other in past[item["product"]])
+            ranked = sorted(
+                (-jaccard(words[item["review_id"]], words[other]), other) for other in past[item["product"]]
+            )
             candidates, given = [match for match in ranked if match[0] < 0], matches.pop(item["review_id"], [])
             assert given == sorted(set(given) & set(candidates))
             reached += sum(score for score, _ in given)
@@ -48,7 +53,9 @@ def share_of_best(found, items):
 
 
 def test_complaint_clusters_are_exact(spark, extract):
-    items = run_sql(f"FROM ({ENRICHED_FEEDBACK}) WHERE sentiment = 'negative' AND created_at >= '{PERIODS.pain_start}'", extract)
+    items = run_sql(
+        f"FROM ({ENRICHED_FEEDBACK}) WHERE sentiment = 'negative' AND created_at >= '{PERIODS.pain_start}'", extract
+    )
     assert_same_rows(as_dicts(queries.complaint_clusters(spark, extract)), wording_clusters(items))
 
 
@@ -102,10 +109,17 @@ def test_frequent_phrases_include_the_common_and_exclude_the_rare(spark, extract
 
 def test_the_digest_tells_problems_apart_despite_shared_small_talk(spark):
     small_talk = "Hello dear team, we have been loyal customers for many years."
-    problems = {"I was charged twice today.": 9, "I was charged twice again.": 3, "The invoice has no tax number.": 7, "Odd.": 1, "": 1}
+    problems = {
+        "I was charged twice today.": 9,
+        "I was charged twice again.": 3,
+        "The invoice has no tax number.": 7,
+        "Odd.": 1,
+        "": 1,
+    }
     items = series([1, 2], 0) + [{"raw_text": f"{small_talk} Thanks!", "root_cause": "feature_praise"}] * 30
     items += [{"raw_text": f"{small_talk} {text}\nThanks!"} for text, n in problems.items() for _ in range(n)]
-    assert as_tuples(digest.incident_digest(enriched(spark, items), PERIODS, k=2), "root_cause", "problem", "n_items") == [
+    found = digest.incident_digest(enriched(spark, items), PERIODS, k=2)
+    assert as_tuples(found, "root_cause", "problem", "n_items") == [
         ("billing", "I was charged twice today.", 12),
         ("billing", "The invoice has no tax number.", 7),
         ("billing", digest.EVERYTHING_ELSE, 2),
@@ -113,6 +127,6 @@ def test_the_digest_tells_problems_apart_despite_shared_small_talk(spark):
 
 
 def test_the_digest_accounts_for_every_recent_item_of_every_flagged_cause(spark, extract):
-    totals = queries.incident_digest(spark, extract).groupBy("root_cause").sum("n_items").toDF("root_cause", "n_last_48h")
+    totals = queries.incident_digest(spark, extract).groupBy("root_cause").sum("n_items")
     flagged = run_sql(f"SELECT root_cause, n_last_48h FROM ({ANOMALY_ZSCORE}) WHERE flag <> 'normal'", extract)
-    assert_same_rows(as_dicts(totals), flagged)
+    assert_same_rows(as_dicts(totals.toDF("root_cause", "n_last_48h")), flagged)

@@ -42,7 +42,9 @@ def test_runs_carry_across_the_spans_of_a_hot_key(spark):
         for index, (_, n, _) in enumerate(run)
     ]
     schema = schema_of(key=STRING, n=LONG, value=STRING)
-    numbered = number_runs(small_table(spark, [dict(zip(schema.names, row)) for row in rows], schema), "key", "n", "value")
+    numbered = number_runs(
+        small_table(spark, [dict(zip(schema.names, row)) for row in rows], schema), "key", "n", "value"
+    )
     assert sorted(as_tuples(numbered, "n", "run_no", "starts_run")) == sorted(expected)
 
 

@@ -17,7 +17,9 @@ from tests.rows import TAG, calls, response, stored
 
 def test_consensus_agrees_with_voting_item_by_item(spark, extract):
     ballots = defaultdict(dict)
-    for row in run_sql(f"WITH {ALIGNED} FROM aligned WHERE usable AND review_id NOTNULL ORDER BY call_id, pos", extract):
+    for row in run_sql(
+        f"WITH {ALIGNED} FROM aligned WHERE usable AND review_id NOTNULL ORDER BY call_id, pos", extract
+    ):
         ballots[row["review_id"]][row["model_name"]] = row["root_cause"]
     expected, _ = weighted_vote(ballots, agreement.MAX_PASSES)
     assert_same_rows(as_dicts(queries.consensus_labels(spark, extract)), expected)
@@ -27,11 +29,17 @@ def test_consensus_agrees_with_voting_item_by_item(spark, extract):
 def test_consensus_among_many_quarrelling_models(spark, max_passes):
     draw = Random(5)
     ballots = {
-        f"item {i}": {model: draw.choice(["billing", "other", "ui_ux"]) for model in draw.sample("abcdef", draw.randint(1, 6))}
+        f"item {i}": {
+            model: draw.choice(["billing", "other", "ui_ux"]) for model in draw.sample("abcdef", draw.randint(1, 6))
+        }
         for i in range(25)
     }
     log = [
-        {"model_name": model, "review_ids": [item], "response_body": response(json.dumps([{**TAG, "root_cause": cause}]))}
+        {
+            "model_name": model,
+            "review_ids": [item],
+            "response_body": response(json.dumps([{**TAG, "root_cause": cause}])),
+        }
         for item, votes in ballots.items()
         for model, cause in votes.items()
     ]
@@ -54,7 +62,9 @@ def test_lag_quantiles_are_real_lags_close_to_their_rank(spark, extract):
         assert (row.n, row.max_seconds) == (len(ordered), ordered[-1])
         assert row.p50_seconds <= row.p90_seconds <= row.p99_seconds
         for name, q in stored_tags.LAG_QUANTILES.items():
-            assert row[name] in {lag for rank, lag in enumerate(ordered, 1) if abs(rank - q * row.n) <= 0.005 * row.n + 1}
+            assert row[name] in {
+                lag for rank, lag in enumerate(ordered, 1) if abs(rank - q * row.n) <= 0.005 * row.n + 1
+            }
 
 
 def test_the_audit_sample_takes_twenty_unchanged_items_from_every_stratum(spark, extract):

@@ -58,7 +58,12 @@ def test_every_item_gets_a_status_and_only_ok_keeps_its_tag(spark):
     ]
     aligned = replies.align_tags(calls(spark, [{"response_body": body} for body, _, _ in cases]), STANDARD_TAXONOMY)
     expected = [
-        {"review_id": review_id, **(TAG if status == "ok" else FALLBACK_TAG), "tag_status": status, "count_mismatch": mismatch}
+        {
+            "review_id": review_id,
+            **(TAG if status == "ok" else FALLBACK_TAG),
+            "tag_status": status,
+            "count_mismatch": mismatch,
+        }
         for _, statuses, mismatch in cases
         for review_id, status in zip("abc", statuses.split())
     ]

@@ -30,10 +30,12 @@ def test_a_local_session_may_do_without_one():
 
 def test_temporary_settings_yield_to_the_sessions_own_and_are_undone(spark):
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionNum": "5"}):
-        assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.files.maxPartitionNum")) == ("8", "5")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("spark.sql.files.maxPartitionNum") == "5"
     assert spark.conf.get("spark.sql.files.maxPartitionNum", None) is None
 
 
 def test_actions_run_together_keep_the_callers_job_properties(spark):
     spark.sparkContext.setLocalProperty("owner", "nightly run")
-    assert run_together(spark, {"seen": lambda: spark.sparkContext.getLocalProperty("owner")}) == {"seen": "nightly run"}
+    actions = {"seen": lambda: spark.sparkContext.getLocalProperty("owner")}
+    assert run_together(spark, actions) == {"seen": "nightly run"}

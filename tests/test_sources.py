@@ -39,7 +39,9 @@ def test_ingest_agrees_with_pythons_csv_reader(spark, extract):
 
 
 def test_ingest_does_not_depend_on_where_files_are_split(spark, awkward):
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"}):
+    with temporary_settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"}
+    ):
         ingested = queries.ingest_feed_files(spark, awkward)
     assert_same_rows(as_dicts(ingested), sound_records(awkward))
 
@@ -47,7 +49,15 @@ def test_ingest_does_not_depend_on_where_files_are_split(spark, awkward):
 def test_ingest_sets_bad_records_aside_and_reads_each_file_once(spark, tmp_path):
     landing, ingest = tmp_path / "landing", LandingIngest(spark, str(tmp_path / "tables"))
     landing.mkdir()
-    lines = [HEADER, f'a,{AS_OF},s,p,5" disk', f"b,{AS_OF},s,p", "c,soon,s,p,t", f"d,{AS_OF},s,p,", f'e,{AS_OF},s,p,"open', "end"]
+    lines = [
+        HEADER,
+        f'a,{AS_OF},s,p,5" disk',
+        f"b,{AS_OF},s,p",
+        "c,soon,s,p,t",
+        f"d,{AS_OF},s,p,",
+        f'e,{AS_OF},s,p,"open',
+        "end",
+    ]
     (landing / "one.csv").write_text("\n".join(lines))
     ingest.run(str(landing))
     (landing / "two.csv").write_text("review_id\nf\n")
@@ -67,7 +77,9 @@ def test_a_runaway_quote_is_cut_into_pieces_and_nothing_is_lost(spark, tmp_path)
     lines = ["first", '"runaway', *(f"line {i}" for i in range(60)), 'closed"', '"fine', 'again"']
     (tmp_path / "file.csv").write_text("\n".join(lines))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.maxPartitionNum": "8"}):
-        records = assemble_records(as_lines(spark.read.options(**LINE_OPTIONS).text(str(tmp_path))), max_record_bytes=100)
+        records = assemble_records(
+            as_lines(spark.read.options(**LINE_OPTIONS).text(str(tmp_path))), max_record_bytes=100
+        )
     found = as_tuples(records.orderBy("line_no"), "record", "whole")
     assert "\n".join(record for record, _ in found) == "\n".join(lines)
     assert [record for record, whole in found if whole] == ["first", '"fine\nagain"']
@@ -76,10 +88,10 @@ def test_a_runaway_quote_is_cut_into_pieces_and_nothing_is_lost(spark, tmp_path)
 
 def test_a_csv_feed_is_bound_by_name_and_numbered_by_position(spark, tmp_path):
     header = "\ufeffraw_text,_true_urgency,product,source,created_at,review_id,seen.by"
-    (tmp_path / "feed.csv").write_bytes(f'{header}\r\n"two\nlines",high,p,s,then,b,x\r\n\r\n,,p,s,,a,y\r\n'.encode())
+    (tmp_path / "feed.csv").write_bytes(f'{header}\r\n"two\r\nlines",high,p,s,then,b,x\r\n\r\n,,p,s,,a\r\n'.encode())
     rows = read_feed(spark, str(tmp_path / "feed.csv"))
     columns = ("feed_seq", "review_id", "raw_text", "true_urgency", "`seen.by`")
-    assert as_tuples(rows, *columns) == [(1, "b", "two\nlines", "high", "x"), (2, "a", "", "", "y")]
+    assert sorted(as_tuples(rows, *columns)) == [(1, "b", "two\r\nlines", "high", "x"), (4, "a", "", "", None)]
 
 
 def test_a_csv_feed_without_a_needed_column_is_refused(spark, tmp_path):
@@ -91,7 +103,9 @@ def test_a_csv_feed_without_a_needed_column_is_refused(spark, tmp_path):
 def test_an_export_reads_in_time_order_with_any_csv_reader_and_replaces_the_last(spark, tmp_path):
     output = tmp_path / "export"
     export_feedback(stored(spark, [{}] * 50)[0], str(output))
-    feedback, _ = stored(spark, [{"raw_text": text, "created_at": AS_OF - timedelta(hours=i)} for i, text in enumerate(TEXTS)])
+    feedback, _ = stored(
+        spark, [{"raw_text": text, "created_at": AS_OF - timedelta(hours=i)} for i, text in enumerate(TEXTS)]
+    )
     assert export_feedback(feedback, str(output)) == len(TEXTS)
     texts = []
     for path in sorted(output.glob("*.csv")):
@@ -104,7 +118,10 @@ def test_an_export_reads_in_time_order_with_any_csv_reader_and_replaces_the_last
 
 def test_a_spike_adds_a_fifth_in_even_draws_and_continues_the_ids(spark, extract):
     rows = as_dicts(queries.inject_spike(spark, extract))
-    real = run_sql("SELECT * EXCLUDE (summary, tagged_at), false AS injected FROM feedback JOIN feedback_tags USING (review_id)", extract)
+    real = run_sql(
+        "SELECT * EXCLUDE (summary, tagged_at), false AS injected FROM feedback JOIN feedback_tags USING (review_id)",
+        extract,
+    )
     assert_same_rows([row for row in rows if not row["injected"]], real)
 
     (facts,) = run_sql(
@@ -143,7 +160,9 @@ def test_made_up_feedback_repeats_for_a_seed_and_keeps_long_ids_whole(spark, tem
 
 def test_the_load_test_table_is_as_large_as_the_warehouse_and_drawn_from_the_feed(spark, extract):
     rows = queries.synth_feedback(spark, extract).collect()
-    assert len({row.review_id for row in rows}) == len(rows) == run_sql("SELECT count(*) AS n FROM feedback", extract)[0]["n"]
-    labelled = run_sql("SELECT replace(raw_text, '{product}', 'Load test'), source, true_root_cause FROM raw_feedback", extract)
+    assert len({row.review_id for row in rows}) == len(rows) == len(run_sql("SELECT review_id FROM feedback", extract))
+    labelled = run_sql(
+        "SELECT replace(raw_text, '{product}', 'Load test'), source, true_root_cause FROM raw_feedback", extract
+    )
     assert {(row.raw_text, row.source, row.root_cause) for row in rows} <= {tuple(row.values()) for row in labelled}
     assert all(timedelta(0) <= AS_OF - row.created_at <= timedelta(days=45) for row in rows)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gripewatch.detection.spikes import ANOMALY, NORMAL
 from gripewatch.detection.sql import ANOMALY_ZSCORE
 from gripewatch.sources.extract import TABLE_SCHEMAS, Extract
+from gripewatch.sources.sql import IS_LOADABLE, IS_SOUND
 from gripewatch.streaming import sql
 from gripewatch.streaming.alerts import LiveAlerts
 from gripewatch.streaming.enrichment import TagArrivals, both_sides
@@ -20,7 +21,6 @@ from gripewatch.streaming.feed import FeedIngest, FeedTagging
 from gripewatch.streaming.job import replay
 from gripewatch.streaming.loads import LiveDailyVolume, WarehouseLoad
 from gripewatch.streaming.windows import SlidingCounts, UrgentBursts
-from gripewatch.sources.sql import IS_LOADABLE, IS_SOUND
 from gripewatch.warehouse.queries import restore_warehouse
 from gripewatch.warehouse.tables import QUARANTINE
 from tests.compare import as_dicts, as_tuples, assert_same_rows, run_sql
@@ -109,7 +109,9 @@ def test_live_alerts(spark, location, stored_table, assert_survives_a_stop):
 
 
 def test_sliding_counts(spark, location, stored_table, assert_survives_a_stop):
-    assert_survives_a_stop(SlidingCounts(spark, location, stored_table("feedback_tags")), sql.SLIDING_COUNTS, "feedback")
+    assert_survives_a_stop(
+        SlidingCounts(spark, location, stored_table("feedback_tags")), sql.SLIDING_COUNTS, "feedback"
+    )
 
 
 def test_urgent_bursts(spark, location, stored_table, assert_survives_a_stop):

@@ -30,7 +30,9 @@ def test_requests_carry_the_prompt_and_the_sorted_labels(spark, awkward):
     for row in queries.build_requests(spark, awkward).collect():
         request = json.loads(row.request)
         system = request.pop("system")
-        assert request == {"model": "tagger-base-1", "max_tokens": 2000, "messages": [{"role": "user", "content": row.prompt}]}
+        assert request == {
+            "model": "tagger-base-1", "max_tokens": 2000, "messages": [{"role": "user", "content": row.prompt}]
+        }
         assert all(", ".join(STANDARD_TAXONOMY.values(label)) in system for label in LABEL_COLUMNS)
         assert "under 15 words" in system and "JSON array" in system
 
@@ -97,7 +99,8 @@ def test_failed_batches_get_the_fallback_leak_nothing_and_can_be_resent(spark, t
 
     rows, failing = feed(spark, [{}] * 3), Recorder(tmp_path, lambda: unreachable)
     for _ in range(2):
-        assert as_tuples(failing.tagger(spark).tag(rows, ["review_id"]), "root_cause", "tag_status") == [("other", "error")] * 3
+        defaulted = failing.tagger(spark).tag(rows, ["review_id"])
+        assert as_tuples(defaulted, "root_cause", "tag_status") == [("other", "error")] * 3
     assert len(failing.calls) == 3
 
     resending = Recorder(tmp_path).tagger(spark, resend_unusable=True)
@@ -134,7 +137,9 @@ def test_the_http_client_posts_the_body_and_reports_error_statuses(monkeypatch):
     def service(post, timeout):
         if post.data != b"{}":
             raise urllib.error.HTTPError(post.full_url, 429, "busy", {}, None)
-        return io.BytesIO(json.dumps([post.get_method(), post.get_header("X-key"), post.get_header("X-version")]).encode())
+        return io.BytesIO(
+            json.dumps([post.get_method(), post.get_header("X-key"), post.get_header("X-version")]).encode()
+        )
 
     monkeypatch.setenv("TEST_MODEL_KEY", SECRET)
     monkeypatch.setattr(urllib.request, "urlopen", service)
@@ -154,7 +159,9 @@ def test_resuming_pays_only_for_ids_without_a_usable_answer(spark, tmp_path):
     )
     rows, recorder = feed(spark, [{"review_id": review_id} for review_id in [*"abcdd", None]]), Recorder(tmp_path)
     for _ in range(2):
-        tags = as_tuples(savings.resume_tagging(rows, earlier, recorder.tagger(spark)), "review_id", "root_cause", "origin")
+        tags = as_tuples(
+            savings.resume_tagging(rows, earlier, recorder.tagger(spark)), "review_id", "root_cause", "origin"
+        )
         assert sorted(tags) == [("a", "performance", "saved"), *((review_id, "billing", "new") for review_id in "bcd")]
     assert recorder.sent_ids == ["b", "c", "d"]
 

@@ -43,7 +43,7 @@ def state_of(warehouse):
     return sorted(as_tuples(warehouse.contents(), "review_id", "created_at", "summary", "tagged_at"))
 
 
-def test_the_last_sound_version_replaces_the_stored_row_and_loading_twice_changes_nothing(spark, warehouse, corrections):
+def test_the_last_sound_version_wins_and_loading_twice_changes_nothing(spark, warehouse, corrections):
     for _ in range(2):
         assert load_warehouse(spark, corrections, warehouse.location, AS_OF) == 3
         assert state_of(warehouse) == [
@@ -85,7 +85,9 @@ def test_rows_that_break_a_rule_are_not_published(spark, tmp_path, rows, rule):
 
 
 def test_violations_in_the_stored_tables_are_counted(spark):
-    feedback, _ = stored(spark, [{"review_id": "A"}] * 3 + [{"review_id": None, "product": None}] * 2 + [{"source": ""}])
+    feedback, _ = stored(
+        spark, [{"review_id": "A"}] * 3 + [{"review_id": None, "product": None}] * 2 + [{"source": ""}]
+    )
     _, tags = stored(spark, [{"review_id": name} for name in "AZZ"])
     assert sorted(as_tuples(check_constraints(feedback, tags).filter("n_violations > 0"))) == [
         ("feedback", "duplicate_review_id", 1),
@@ -106,7 +108,9 @@ def test_of_two_writers_only_the_first_gets_to_commit(spark, tmp_path):
 
 @pytest.mark.parametrize(("size", "folders_left"), [(10, 1), (50_000, 2)])
 def test_folders_are_merged_and_a_large_table_is_not_rewritten_for_small_changes(spark, tmp_path, size, folders_left):
-    first = Snapshot.latest(spark, str(tmp_path), NUMBERS).commit(upserts={"numbers": spark.range(size).selectExpr("id", "0 AS n")})
+    first = Snapshot.latest(spark, str(tmp_path), NUMBERS).commit(
+        upserts={"numbers": spark.range(size).selectExpr("id", "0 AS n")}
+    )
     current = first
     for step in range(1, MAX_FOLDERS + 1):
         change = small_table(spark, [{"id": 0, "n": step}, {"id": -step, "n": step}], NUMBERS["numbers"].schema)
