@@ -70,7 +70,7 @@ def _tag_offline(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _tag_backlog(spark: SparkSession, options: argparse.Namespace) -> None:
     """Tag the stored items that have no tag or only the fallback."""
-    tag.tag_backlog(Warehouse(spark, options.warehouse), _tagger(spark, options), options.as_of)
+    tag.tag_backlog(spark, options.warehouse, _tagger(spark, options), options.as_of)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,13 +80,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite each warehouse table as one folder, ordered for reading."""
-    Warehouse(spark, options.warehouse).snapshot().compact()
+    Warehouse.open(spark, options.warehouse).snapshot.compact()
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export all stored feedback as time-ordered CSV."""
-    feedback, _ = Warehouse(spark, options.warehouse).read()
-    load.export_feedback(feedback, options.output)
+    load.export_feedback(Warehouse.open(spark, options.warehouse).feedback, options.output)
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -10,16 +10,24 @@ from gripewatch.analytics.periods import Periods
 from gripewatch.analytics.volume import FOCUS_CAUSE
 from gripewatch.runtime.scratch import materialize, save_table
 from gripewatch.runtime.session import run_together
-from gripewatch.warehouse.enriched import enrich
 from gripewatch.warehouse.tables import Warehouse
 
 
 class Analysis:
-    """One state of the warehouse at one `as_of`. It is counted once, so everything published from it agrees."""
+    """One state of the warehouse at one `as_of`. It is counted once, so everything published from it agrees.
 
-    def __init__(self, feedback: DataFrame, tags: DataFrame, periods: Periods) -> None:
-        self._feedback, self._tags, self._periods = feedback, tags, periods
-        self._counts = materialize(condense(enrich(feedback, tags), periods))
+    `tagged_items` is the enriched rows of `feedback`, whose text it need not have.
+    """
+
+    def __init__(self, feedback: DataFrame, tagged_items: DataFrame, periods: Periods) -> None:
+        self._feedback, self._tagged_items, self._periods = feedback, tagged_items, periods
+        self._counts = materialize(condense(tagged_items, periods))
+
+    @classmethod
+    def of_warehouse(cls, spark: SparkSession, location: str, periods: Periods) -> "Analysis":
+        """Count the warehouse at `location` as it is now."""
+        warehouse = Warehouse.open(spark, location)
+        return cls(warehouse.feedback, warehouse.tagged_items, periods)
 
     def publish_tables(self, output: str) -> DataFrame:
         """Replace the four result tables under `output`, and return the scorecard read from them."""
@@ -29,7 +37,7 @@ class Analysis:
 
     def publish_report(self, path: str, focus: str = FOCUS_CAUSE) -> DataFrame:
         """Replace the JSON document at `path`, and return its content as one row."""
-        snapshot = report.report_snapshot(self._feedback, self._tags, self._counts, self._periods, focus)
+        snapshot = report.report_snapshot(self._feedback, self._tagged_items, self._counts, self._periods, focus)
         return report.publish_report(snapshot, path)
 
     def publish_all(self, output: str, focus: str = FOCUS_CAUSE) -> DataFrame:
@@ -43,9 +51,9 @@ class Analysis:
 
 def run_analyses(spark: SparkSession, location: str, periods: Periods, output: str) -> DataFrame:
     """Publish the four analyses of the warehouse at `location` under `output`, and return the scorecard."""
-    return Analysis(*Warehouse(spark, location).read(), periods).publish_tables(output)
+    return Analysis.of_warehouse(spark, location, periods).publish_tables(output)
 
 
 def run_report(spark: SparkSession, location: str, periods: Periods, path: str, focus: str = FOCUS_CAUSE) -> DataFrame:
     """Publish the dashboard report of the warehouse at `location` as the JSON file `path`, and return it."""
-    return Analysis(*Warehouse(spark, location).read(), periods).publish_report(path, focus)
+    return Analysis.of_warehouse(spark, location, periods).publish_report(path, focus)

@@ -12,7 +12,6 @@ from gripewatch.schemas import FEEDBACK_COLUMNS
 from gripewatch.sources.feed import latest_versions, read_feed, rejected_rows, sound_rows
 from gripewatch.tagging.hand_labels import STANDARD_SUMMARIES, tag_from_labels
 from gripewatch.tagging.tagger import Tagger
-from gripewatch.warehouse.tables import Warehouse
 
 
 def run_offline(
@@ -49,4 +48,4 @@ def _load_and_publish(tagged: DataFrame, location: str, output: str, periods: Pe
     spark = tagged.sparkSession
     saved = save_table(tagged.withColumnRenamed("feed_seq", "load_seq"), f"{output}/tagged")
     load_warehouse(spark, saved, location, periods.as_of)
-    return Analysis(*Warehouse(spark, location).read(), periods).publish_all(output)
+    return Analysis.of_warehouse(spark, location, periods).publish_all(output)

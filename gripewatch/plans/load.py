@@ -10,8 +10,8 @@ from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import FEEDBACK_COLUMNS, TIME_ORDER
 from gripewatch.sources.csv_files import write_csv
 from gripewatch.sources.feed import read_tagged
-from gripewatch.warehouse import tables
 from gripewatch.warehouse.loading import load_changes, loadable_versions
+from gripewatch.warehouse.tables import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -22,12 +22,11 @@ def load_warehouse(spark: SparkSession, source: str | DataFrame, location: str,
     Unsound rows go to the warehouse's quarantine. Everything is published in one commit, after the new rows have
     passed the key and required-column checks, so a stopped load changes nothing and can simply be run again.
     """
-    warehouse = tables.Warehouse(spark, location)
     tagged = read_tagged(spark, source)
-    versions = materialize(loadable_versions(tagged))
-    loaded = warehouse.create().commit(upserts=load_changes(tagged, versions, instant(loaded_at)))
+    changes = load_changes(tagged, materialize(loadable_versions(tagged)), instant(loaded_at))
+    warehouse = Warehouse.create(spark, location).upsert(changes)
     warehouse.register_views()
-    total = loaded.read(tables.FEEDBACK).count()
+    total = warehouse.feedback.count()
     logger.info("The warehouse at %s now holds %d items", location, total)
     return total
 

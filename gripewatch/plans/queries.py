@@ -12,6 +12,7 @@ from gripewatch.sources.extract import EXTRACT_TIME, Extract
 from gripewatch.tagging.hand_labels import summaries_from_table
 from gripewatch.tagging.queries import keyword_tagger
 from gripewatch.warehouse.queries import restore_warehouse
+from gripewatch.warehouse.tables import Warehouse
 
 
 def tag_feedback(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,18 +32,15 @@ def tag_from_labels(spark: SparkSession, folder: str) -> DataFrame:
 def tag_backlog(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The tag table after tagging the untagged and defaulted items, with what happened to each row."""
     extract, output = Extract(spark, folder), output_folder(spark, "tag-backlog")
-    warehouse = restore_warehouse(extract, output)
-    actions = tag.tag_backlog(warehouse, keyword_tagger(extract, output), periods.as_of).select("review_id", "action")
-    _, tags = warehouse.read()
-    return tags.join(actions, "review_id", "left").fillna({"action": "kept"})
+    return tag.tag_backlog(spark, restore_warehouse(extract, output), keyword_tagger(extract, output), periods.as_of)
 
 
 def load_warehouse(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """Both warehouse tables, side by side, after loading the waiting tagged rows."""
     extract = Extract(spark, folder)
-    warehouse = restore_warehouse(extract, output_folder(spark, "load-warehouse"))
-    load.load_warehouse(spark, extract.table("tagged_feedback"), warehouse.location, periods.as_of)
-    return warehouse.contents()
+    location = restore_warehouse(extract, output_folder(spark, "load-warehouse"))
+    load.load_warehouse(spark, extract.table("tagged_feedback"), location, periods.as_of)
+    return Warehouse.open(spark, location).contents()
 
 
 def export_feedback_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,13 +52,15 @@ def export_feedback_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_analyses(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The scorecard per root cause, read from the four published analyses."""
-    analysis = Analysis(*Extract(spark, folder).stored(), periods)
+    extract = Extract(spark, folder)
+    analysis = Analysis(extract.table("feedback"), extract.enriched(), periods)
     return analysis.publish_tables(output_folder(spark, "analyses"))
 
 
 def report_snapshot(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """The dashboard report, read from its published JSON document."""
-    analysis = Analysis(*Extract(spark, folder).stored(), periods)
+    extract = Extract(spark, folder)
+    analysis = Analysis(extract.table("feedback"), extract.enriched(), periods)
     return analysis.publish_report(f"{output_folder(spark, 'report')}/report.json")
 
 
@@ -75,6 +75,6 @@ def feed_to_alerts_offline(spark: SparkSession, folder: str, periods: Periods =
 def feed_to_report_with_model(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
     """Volume and pain per root cause after a whole run through the model into the existing warehouse."""
     extract, output = Extract(spark, folder), output_folder(spark, "model-run")
-    location, tagger = restore_warehouse(extract, output).location, keyword_tagger(extract, output)
+    location, tagger = restore_warehouse(extract, output), keyword_tagger(extract, output)
     scorecard = end_to_end.run_with_model(spark, extract.table("raw_feedback"), location, output, periods, tagger)
     return scorecard.select("root_cause", "total", "high_urgency_count", "pain_score").fillna({"pain_score": 0})

@@ -13,7 +13,7 @@ from gripewatch.sources.csv_files import write_csv
 from gripewatch.sources.feed import CSV_NAMES, read_feed
 from gripewatch.tagging import hand_labels, savings
 from gripewatch.tagging.tagger import Tagger
-from gripewatch.warehouse.tables import FEEDBACK, TAGS, Warehouse
+from gripewatch.warehouse.tables import TAGS, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -49,9 +49,12 @@ def tag_from_labels(
     return TagResult(tagged, n_written)
 
 
-def tag_backlog(warehouse: Warehouse, tagger: Tagger, tagged_at: datetime) -> DataFrame:
-    """Tag the stored items that lack a proper tag and upsert the tags. Returns them, each with its `action`."""
-    current = warehouse.snapshot()
-    new_tags = materialize(savings.tag_backlog(current.read(FEEDBACK), current.read(TAGS), tagger, tagged_at))
-    current.commit(upserts={TAGS: new_tags})
-    return new_tags
+def tag_backlog(spark: SparkSession, location: str, tagger: Tagger, tagged_at: datetime) -> DataFrame:
+    """Tag the warehouse's items that lack a proper tag, and upsert those tags.
+
+    Returns the whole tag table, with an `action` of `inserted`, `replaced` or `kept` on each row.
+    """
+    before = Warehouse.open(spark, location)
+    new_tags = materialize(savings.tag_backlog(before.feedback, before.tags, tagger, tagged_at))
+    after = before.upsert({TAGS: new_tags})
+    return after.tags.join(new_tags.select("review_id", "action"), "review_id", "left").fillna({"action": "kept"})

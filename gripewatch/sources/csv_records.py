@@ -29,8 +29,10 @@ _SPLIT = ["file_name", "split"]
 
 def as_lines(text_files: DataFrame) -> DataFrame:
     """Note, on each line of a text source read with `LINE_OPTIONS`, which file and which split it is from."""
+    # Spark percent-encodes file names but leaves plus signs, which decoding would turn into spaces.
+    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
     return text_files.select(
-        percent_decode(F.col("_metadata.file_name")).alias("file_name"),
+        F.url_decode(encoded_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("text"),
     )
@@ -78,11 +80,6 @@ def field(name: str) -> Column:
     return _unquote(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
 
-def percent_decode(text: Column) -> Column:
-    """Undo percent-encoding, leaving plus signs alone."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def _fields() -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
 

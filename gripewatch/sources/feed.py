@@ -10,6 +10,7 @@ from gripewatch.functions.times import parse_time
 from gripewatch.operators.ranking import latest_per_key
 from gripewatch.operators.small_tables import collect_small
 from gripewatch.runtime import files
+from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import (
     FEEDBACK_COLUMNS,
     HAND_LABEL_COLUMNS,
@@ -84,4 +85,4 @@ def _read_csv(spark: SparkSession, path: str, sequence: str) -> DataFrame:
     places = headers.select(F.posexplode("header").alias("place", "name")).groupBy("name").agg(F.min("place"))
     names = [name for name, _ in sorted(collect_small(places, "CSV columns"), key=lambda row: row[::-1])]
     numbering = [] if sequence in names else [F.col("line_no").alias(sequence)]
-    return split_records(records, headers).select(*numbering, *(field(name).alias(name) for name in names))
+    return materialize(split_records(records, headers).select(*numbering, *(field(name).alias(name) for name in names)))

@@ -23,6 +23,7 @@ QUARANTINE = schema_of(file_name=STRING, record=STRING, reason=STRING)
 
 # Each run numbers its records from a multiple of this, so `feed_seq` rises from run to run.
 _LINES_PER_RUN = 10**13
+_PLAIN_NAME = r"\A[^\W_][\w.-]{0,200}\.csv\z"
 
 
 class LandingIngest:
@@ -54,17 +55,20 @@ class LandingIngest:
         run_together(self._spark, writes)
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
+def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
     """Write each row of a table of `file_name` and `csv_text` as a file in `folder`, from the executors.
 
-    Characters that could lead out of the folder or hide a file from Spark are percent-encoded in its name.
+    A name that could lead out of the folder, or that Spark would take for a hidden or compressed file, is replaced
+    by its hash. Returns those files, by their new `file_name` and their `original_name`.
     """
-    spark = archive.sparkSession
+    spark, name = archive.sparkSession, F.col("original_name")
+    safe_name = F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat(F.sha2(name, 256), F.lit(".csv")))
+    named = archive.withColumnRenamed("file_name", "original_name").withColumn("file_name", safe_name)
     ship_package(spark)
     files.make_folder(spark, folder)
     uri = re.sub(r"\As3a:", "s3:", files.full_uri(spark, folder))
-    written = archive.select("file_name", "csv_text").mapInArrow(partial(_write_files, uri), "file_name string")
-    written.write.format("noop").mode("append").save()
+    named.mapInArrow(partial(_write_files, uri), "file_name string").write.format("noop").mode("append").save()
+    return named.filter(F.col("file_name") != name).select("file_name", name)
 
 
 def _judge(records: DataFrame) -> DataFrame:
@@ -83,7 +87,6 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     file_system, folder = FileSystem.from_uri(uri)
     for batch in batches:
         for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
-            safe_name = re.sub(rb"\A[_.]|(?!\.csv\Z)[^\w-]", lambda unsafe: b"%%%02X" % ord(unsafe[0]), name.encode())
-            with file_system.open_output_stream(f"{folder}/{safe_name.decode()}", compression=None) as stream:
+            with file_system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
                 stream.write(text.as_buffer())
         yield batch.select(["file_name"])

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from gripewatch.analytics.periods import Periods
 from gripewatch.runtime.scratch import output_folder
-from gripewatch.schemas import RAW_FEEDBACK, TIME_ORDER
+from gripewatch.schemas import FEEDBACK_COLUMNS, RAW_FEEDBACK, TIME_ORDER
 from gripewatch.sources import synthetic
 from gripewatch.sources.csv_files import read_export, write_csv
-from gripewatch.sources.csv_records import percent_decode
 from gripewatch.sources.extract import EXTRACT_TIME, Extract
 from gripewatch.sources.landing import LandingIngest, unpack_archive
 
@@ -18,10 +17,11 @@ LOAD_TEST_PRODUCT = "Load test"
 def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The sound records of the archived CSV exports, after unpacking them into a landing folder and ingesting it."""
     output = output_folder(spark, "ingest")
-    unpack_archive(Extract(spark, folder).table("feed_files"), f"{output}/landing")
+    renamed = unpack_archive(Extract(spark, folder).table("feed_files"), f"{output}/landing")
     ingest = LandingIngest(spark, output)
     ingest.run(f"{output}/landing")
-    return ingest.accepted.read().drop("feed_seq").withColumn("file_name", percent_decode(F.col("file_name")))
+    accepted = ingest.accepted.read().join(renamed, "file_name", "left")
+    return accepted.select(F.coalesce("original_name", "file_name").alias("file_name"), *FEEDBACK_COLUMNS)
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,22 +15,22 @@ from gripewatch.warehouse.tables import STREAM_PROGRESS, Warehouse
 
 @dataclass(frozen=True)
 class WarehouseLoad(StreamJob):
-    """Upserts each micro-batch into both tables of `warehouse`, stamping tags with their delivery time.
+    """Upserts each micro-batch into both tables of a warehouse, stamping tags with their delivery time.
 
     The highest `load_seq` applied per id is committed with the rows, so an older version never replaces a newer.
     """
 
-    warehouse: Warehouse
+    warehouse_location: str
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.warehouse.create()
+        warehouse = Warehouse.create(self.spark, self.warehouse_location)
         versions = materialize(loadable_versions(batch))
-        compared = look_up(versions, current.read(STREAM_PROGRESS), ["review_id"], "applied")
+        compared = look_up(versions, warehouse.snapshot.read(STREAM_PROGRESS), ["review_id"], "applied")
         newer = materialize(compared.filter(supersedes("applied")).drop("applied"))
-        current.commit(upserts={**load_changes(batch, newer, F.col("delivered_at")), STREAM_PROGRESS: newer})
+        warehouse.upsert({**load_changes(batch, newer, F.col("delivered_at")), STREAM_PROGRESS: newer})
 
     def result(self) -> DataFrame:
-        return self.warehouse.contents()
+        return Warehouse.open(self.spark, self.warehouse_location).contents()
 
 
 @dataclass(frozen=True)

@@ -30,15 +30,16 @@ def resume_tagging(feed: DataFrame, earlier_calls: DataFrame, tagger: Tagger) ->
 
 
 def tag_backlog(feedback: DataFrame, tags: DataFrame, tagger: Tagger, tagged_at: datetime) -> DataFrame:
-    """New rows for the tag table, for the stored items that have no tag or only the fallback.
+    """The stored items that have no tag or only the fallback, each with a new tag and without its text.
 
-    `action` says whether a row is to be `inserted` or is to have `replaced` a fallback.
+    `action` says whether the tag is to be `inserted` or is to have `replaced` a fallback. The backlog is found by
+    id alone, and only then are its texts fetched.
     """
     stored = tags.select("review_id", is_fallback().alias("defaulted"))
     backlog = join_tags(feedback, stored, "left").filter(F.coalesce("defaulted", F.lit(True)))
     action = F.when(F.col("defaulted"), "replaced").otherwise("inserted").alias("action")
-    tagged = tagger.tag(materialize(backlog.select("review_id", "raw_text", action)), ["review_id"])
-    return tagged.select("review_id", *TAG_COLUMNS, instant(tagged_at).alias("tagged_at"), "action")
+    items = materialize(feedback.join(materialize(backlog.select("review_id", action)), "review_id"))
+    return tagger.tag(items, ["review_id"]).withColumn("tagged_at", instant(tagged_at)).drop("raw_text")
 
 
 def tag_distinct_texts(feed: DataFrame, tagger: Tagger, answers_path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gripewatch.functions.times import parse_time
+from gripewatch.schemas import FEEDBACK_COLUMNS, LABEL_COLUMNS
 from gripewatch.sources.feed import BAD_TIME, REQUIRED_TO_LOAD
 
 
@@ -37,14 +38,23 @@ def violations(
     totals["duplicate_review_id"] = F.count_if(F.col("review_id").isNotNull() & (F.col("n") > 1))
     if parent is not None:
         known = parent.select("review_id").distinct().withColumn("known", F.lit(True))
-        per_id = per_id.join(known, "review_id", "left")
+        per_id = per_id.join(known.hint("merge"), "review_id", "left")
         totals["orphan_tag"] = F.sum(F.when(F.col("known").isNull(), F.col("n")))
     counts = per_id.agg(*(total.alias(rule) for rule, total in totals.items())).fillna(0)
     return counts.unpivot([], list(totals), "rule", "n_violations")
 
 
-def enforce(rows: DataFrame) -> None:
-    """Raise unless the rows have unique ids and all their required values."""
+def enforce_feedback_rules(rows: DataFrame) -> None:
+    """Raise unless the rows are fit for the feedback table."""
+    _enforce(rows.select(*FEEDBACK_COLUMNS))
+
+
+def enforce_tag_rules(rows: DataFrame) -> None:
+    """Raise unless the rows are fit for the tag table. A tag may lack its item."""
+    _enforce(rows.select("review_id", *LABEL_COLUMNS))
+
+
+def _enforce(rows: DataFrame) -> None:
     broken = {rule: n for rule, n in violations(rows).collect() if n}
     if broken:
         raise ConstraintViolation(f"Refusing to publish rows that break these rules: {broken}")

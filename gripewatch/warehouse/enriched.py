@@ -6,6 +6,9 @@ from gripewatch.schemas import FEEDBACK_COLUMNS, TAG_COLUMNS
 
 ENRICHED_VIEW = "v_feedback_enriched"
 
+# The columns of an item that analyses count by.
+ITEM_FACTS = ("created_at", "source", "product")
+
 
 def join_tags(feedback: DataFrame, tags: DataFrame, how: str = "inner") -> DataFrame:
     """Join any columns of the feedback table to any columns of the tag table.

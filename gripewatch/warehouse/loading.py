@@ -39,9 +39,12 @@ def upsert_tags(tags: DataFrame, tagged: DataFrame, tagged_at: Column) -> DataFr
 
 def load_changes(tagged: DataFrame, versions: DataFrame, tagged_at: Column) -> dict[str, DataFrame]:
     """The upserts of one load, by table: the chosen `versions`, and the unsound rows of `tagged` for the quarantine."""
-    feedback, tags = split_tagged(versions, tagged_at)
     rejected = rejected_rows(tagged.select("load_seq", *FEEDBACK_COLUMNS, *TAG_COLUMNS), REQUIRED_TO_LOAD).distinct()
-    return {FEEDBACK: feedback, TAGS: tags, QUARANTINE: rejected.withColumn("row_key", fingerprint(*rejected.columns))}
+    return {
+        FEEDBACK: versions,
+        TAGS: versions.withColumn("tagged_at", tagged_at),
+        QUARANTINE: rejected.withColumn("row_key", fingerprint(*rejected.columns)),
+    }
 
 
 def load_change_audit(tagged: DataFrame, feedback: DataFrame, tags: DataFrame) -> DataFrame:
@@ -54,8 +57,8 @@ def load_change_audit(tagged: DataFrame, feedback: DataFrame, tags: DataFrame) -
     sound = sound_rows(tagged, REQUIRED_TO_LOAD).withColumns({"new_item": item, "new_tag": tag})
     compared = (
         latest_versions(sound, "new_item", "new_tag", sequence="load_seq")
-        .join(feedback.select("review_id", item.alias("old_item")), "review_id", "left")
-        .join(tags.select("review_id", tag.alias("old_tag")), "review_id", "left")
+        .join(feedback.select("review_id", item.alias("old_item")).hint("merge"), "review_id", "left")
+        .join(tags.select("review_id", tag.alias("old_tag")).hint("merge"), "review_id", "left")
     )
 
     def change(part: str) -> Column:

@@ -12,16 +12,17 @@ from gripewatch.warehouse.daily_counts import DailyCounts
 from gripewatch.warehouse.enriched import ENRICHED_VIEW, register_enriched_view
 
 
-def restore_warehouse(extract: Extract, output: str) -> tables.Warehouse:
-    """A new warehouse under `output` that starts with the extract's stored feedback and tags."""
-    warehouse = tables.Warehouse(extract.spark, f"{output}/warehouse")
-    warehouse.create(*extract.stored())
-    return warehouse
+def restore_warehouse(extract: Extract, output: str) -> str:
+    """Create a warehouse under `output` from the extract's stored feedback and tags, and return its location."""
+    location = f"{output}/warehouse"
+    tables.Warehouse.create(extract.spark, location, extract.stored())
+    return location
 
 
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched view of a warehouse created from the stored tables."""
-    restore_warehouse(Extract(spark, folder), output_folder(spark, "create-warehouse")).register_views()
+    location = restore_warehouse(Extract(spark, folder), output_folder(spark, "create-warehouse"))
+    tables.Warehouse.open(spark, location).register_views()
     return spark.table(ENRICHED_VIEW)
 
 

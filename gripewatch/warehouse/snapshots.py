@@ -29,7 +29,10 @@ REWRITE_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Table:
-    """A keyed table. Merged folders are ordered by `cluster_by`; `check` sees new rows and raises to refuse them."""
+    """A keyed table. `check` sees new rows and raises to refuse them.
+
+    Files, and whole merged folders, are ordered by `cluster_by`, so a filter on it skips most of the data.
+    """
 
     schema: StructType
     key: tuple[str, ...]
@@ -96,9 +99,10 @@ class Snapshot:
         return [*kept, self._write(name, self._clustered(name, self._read(name, merged)))]
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        typed = (F.col(column.name).cast(column.dataType) for column in self.tables[name].schema)
-        rows.select(*typed).write.parquet(f"{self.location}/{folder}")
+        table, folder = self.tables[name], f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in table.schema))
+        ordered = typed.sortWithinPartitions(*table.cluster_by) if table.cluster_by else typed
+        ordered.write.parquet(f"{self.location}/{folder}")
         return folder
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:

@@ -1,14 +1,20 @@
-"""The warehouse: a feedback table and a tag table, both keyed by `review_id`, that always change together."""
+"""The warehouse: a feedback table and a tag table, both keyed by `review_id`, that always change together.
 
+Every stored tag also repeats its item's time, source and product. An item never changes without its tag being
+replaced, so the copies cannot go stale, and all counting analyses can skip the join of the two large tables.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gripewatch import schemas
 from gripewatch.schemas import BINARY, LONG, STRING, schema_of, text_columns
-from gripewatch.warehouse.constraints import enforce
-from gripewatch.warehouse.enriched import register_enriched_view
+from gripewatch.warehouse.constraints import enforce_feedback_rules, enforce_tag_rules
+from gripewatch.warehouse.enriched import ITEM_FACTS, join_tags, register_enriched_view
 from gripewatch.warehouse.snapshots import Snapshot, Table
 
 FEEDBACK = "feedback"
@@ -16,13 +22,14 @@ TAGS = "feedback_tags"
 QUARANTINE = "quarantine"
 STREAM_PROGRESS = "stream_progress"
 
-_ID = ("review_id",)
+_ID, _BY_TIME = ("review_id",), ("created_at",)
+_TAGS_WITH_FACTS = StructType([*schemas.FEEDBACK_TAGS, *(schemas.FEEDBACK[name] for name in ITEM_FACTS)])
 _REJECTED = schema_of(
     row_key=BINARY, load_seq=LONG, **text_columns(*schemas.FEEDBACK_COLUMNS, *schemas.TAG_COLUMNS, "reason")
 )
 _TABLES = {
-    FEEDBACK: Table(schemas.FEEDBACK, _ID, cluster_by=("created_at",), check=enforce),
-    TAGS: Table(schemas.FEEDBACK_TAGS, _ID, check=enforce),
+    FEEDBACK: Table(schemas.FEEDBACK, _ID, cluster_by=_BY_TIME, check=enforce_feedback_rules),
+    TAGS: Table(_TAGS_WITH_FACTS, _ID, cluster_by=_BY_TIME, check=enforce_tag_rules),
     QUARANTINE: Table(_REJECTED, ("row_key",)),
     STREAM_PROGRESS: Table(schema_of(review_id=STRING, load_seq=LONG), _ID),
 }
@@ -30,42 +37,63 @@ _TABLES = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under `location`, which must be a folder that all executors can reach."""
+    """One published state of the warehouse. It does not move on when later loads are committed."""
 
-    spark: SparkSession
-    location: str
+    snapshot: Snapshot
 
-    def create(self, feedback: DataFrame | None = None, tags: DataFrame | None = None) -> Snapshot:
-        """Create both tables, empty or with the given first rows. An existing warehouse is left as it is."""
-        current = Snapshot.latest(self.spark, self.location, _TABLES)
+    @classmethod
+    def create(
+        cls, spark: SparkSession, location: str, first_rows: tuple[DataFrame, DataFrame] | None = None
+    ) -> "Warehouse":
+        """Create the tables under `location`, empty or from a feedback and a tag table, unless they are there."""
+        current = Snapshot.latest(spark, location, _TABLES)
         if current.version > 0:
-            return current
-        first_rows = {FEEDBACK: feedback, TAGS: tags}
-        return current.commit(replacements={name: rows for name, rows in first_rows.items() if rows is not None})
+            return cls(current)
+        tables = {FEEDBACK: first_rows[0], TAGS: join_tags(*first_rows, "right")} if first_rows else {}
+        return cls(current.commit(replacements=tables))
 
-    def snapshot(self) -> Snapshot:
-        """The current state of all tables."""
-        current = Snapshot.latest(self.spark, self.location, _TABLES)
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """The current state of the warehouse under `location`."""
+        current = Snapshot.latest(spark, location, _TABLES)
         if current.version == 0:
-            raise FileNotFoundError(f"There is no warehouse at {self.location}.")
-        return current
+            raise FileNotFoundError(f"There is no warehouse at {location}.")
+        return cls(current)
+
+    @property
+    def feedback(self) -> DataFrame:
+        """The feedback table."""
+        return self.snapshot.read(FEEDBACK)
+
+    @property
+    def tags(self) -> DataFrame:
+        """The tag table."""
+        return self.snapshot.read(TAGS).drop(*ITEM_FACTS)
+
+    @property
+    def tagged_items(self) -> DataFrame:
+        """The enriched rows with `tagged_at` and without `raw_text`, read from one table."""
+        return self.snapshot.read(TAGS).filter(F.col("created_at").isNotNull())
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """The rows that loads have refused, each with its `reason`."""
+        return self.snapshot.read(QUARANTINE).drop("row_key")
 
-    def read(self) -> tuple[DataFrame, DataFrame]:
-        """The feedback and the tags, from the same commit."""
-        current = self.snapshot()
-        return current.read(FEEDBACK), current.read(TAGS)
+    def upsert(self, changes: Mapping[str, DataFrame]) -> "Warehouse":
+        """Publish new rows for some of the tables in one step, and return the new state."""
+        return Warehouse(self.snapshot.commit(upserts=changes))
 
     def register_views(self) -> None:
-        """Offer the current tables and the enriched view to SQL users of the session, under their usual names."""
-        feedback, tags = self.read()
+        """Offer both tables and the enriched view to SQL users of the session, under their usual names."""
+        feedback, tags = self.feedback, self.tags
         feedback.createOrReplaceTempView(FEEDBACK)
         tags.createOrReplaceTempView(TAGS)
         register_enriched_view(feedback, tags)
 
     def contents(self) -> DataFrame:
         """One row per id in either table, with nulls for a side it lacks."""
-        feedback, tags = self.read()
-        return feedback.join(tags, "review_id", "full")
+        return join_tags(self.feedback, self.tags, "full")
 
 
 def total_count(feedback: DataFrame) -> DataFrame:

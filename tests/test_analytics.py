@@ -10,6 +10,7 @@ from gripewatch.analytics.condensed import condense
 from gripewatch.analytics.periods import Periods
 from gripewatch.plans.analyse import Analysis
 from gripewatch.sources.extract import Extract
+from gripewatch.warehouse.enriched import enrich
 from tests.compare import as_tuples
 from tests.rows import AS_OF, PERIODS, enriched, series, stored
 
@@ -55,7 +56,8 @@ def test_condensed_rows_give_the_same_analyses_when_two_windows_open_on_one_day(
 
 def test_the_report_is_one_json_document_that_keeps_nulls_and_is_replaced(spark, tmp_path):
     path = tmp_path / "report.json"
-    analysis = Analysis(*stored(spark, series([2, 2], 7, root_cause="ui_ux", summary=None)), PERIODS)
+    feedback, tags = stored(spark, series([2, 2], 7, root_cause="ui_ux", summary=None))
+    analysis = Analysis(feedback, enrich(feedback, tags), PERIODS)
     analysis.publish_report(str(path))
     assert json.loads(path.read_text())["sample_tickets"] == []
 

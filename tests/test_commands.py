@@ -9,7 +9,7 @@ from gripewatch.cli import main
 from gripewatch.plans import end_to_end, tag
 from gripewatch.schemas import FEEDBACK_COLUMNS, TAG_COLUMNS
 from gripewatch.taxonomy import FALLBACK_TAG
-from gripewatch.warehouse.tables import FEEDBACK, Warehouse
+from gripewatch.warehouse.tables import Warehouse
 from tests.compare import as_tuples
 from tests.recording import Recorder
 from tests.rows import AS_OF, PERIODS, feed, stored
@@ -31,6 +31,10 @@ def records_in(folder):
     return records
 
 
+def causes_in(spark, warehouse):
+    return as_tuples(Warehouse.open(spark, str(warehouse)).contents(), "review_id", "root_cause")
+
+
 def test_step_by_step_and_in_one_run_the_planted_burst_is_found(run, sample, tmp_path):
     raw, tagged, warehouse, report = (tmp_path / name for name in ("raw", "tagged", "warehouse", "report.json"))
     run("synth", templates=f"{sample}/burst_templates.parquet", output=raw, product="Ledger", as_of=AS_OF)
@@ -65,7 +69,7 @@ def test_a_tagged_csv_keeps_every_input_column_and_its_last_row_wins_the_load(sp
     assert written == [("en", "low", "billing"), ("de", "", "performance")]
 
     run("load", input=tmp_path / "tagged", warehouse=tmp_path / "warehouse")
-    assert as_tuples(spark.table("v_feedback_enriched"), "review_id", "root_cause") == [("A", "performance")]
+    assert causes_in(spark, tmp_path / "warehouse") == [("A", "performance")]
 
 
 def test_ingested_exports_can_be_run_through_a_client_of_ones_own(spark, run, tmp_path):
@@ -82,7 +86,7 @@ def test_ingested_exports_can_be_run_through_a_client_of_ones_own(spark, run, tm
         output=tmp_path / "results",
         **model,
     )
-    assert as_tuples(spark.table("v_feedback_enriched"), "review_id", "root_cause") == [("A", "performance")]
+    assert causes_in(spark, tmp_path / "warehouse") == [("A", "performance")]
 
 
 def test_a_scheduled_run_pays_once_and_only_for_sound_last_versions(spark, tmp_path):
@@ -99,9 +103,10 @@ def test_tagging_the_backlog_sends_nothing_else_and_leaves_the_feedback_alone(sp
     feedback, tags = stored(
         spark, [{"review_id": "fine"}, {"review_id": "defaulted", **FALLBACK_TAG}, {"review_id": "new"}]
     )
-    warehouse, recorder = Warehouse(spark, str(tmp_path / "warehouse")), Recorder(tmp_path)
-    before = warehouse.create(feedback, tags.filter("review_id <> 'new'"))
-    tag.tag_backlog(warehouse, recorder.tagger(spark), AS_OF)
+    location, recorder = str(tmp_path / "warehouse"), Recorder(tmp_path)
+    before = Warehouse.create(spark, location, (feedback, tags.filter("review_id <> 'new'")))
+    tag.tag_backlog(spark, location, recorder.tagger(spark), AS_OF)
+    after = Warehouse.open(spark, location)
     assert recorder.sent_ids == ["defaulted", "new"]
-    assert warehouse.snapshot().folders[FEEDBACK] == before.folders[FEEDBACK]
-    assert as_tuples(warehouse.contents(), "root_cause") == [("billing",)] * 3
+    assert after.feedback.inputFiles() == before.feedback.inputFiles()
+    assert as_tuples(after.tagged_items, "root_cause") == [("billing",)] * 3

@@ -1,9 +1,8 @@
 """Every query that SQL can state, against that SQL in DuckDB, on realistic, awkward and empty extracts."""
 
-from collections.abc import Callable
+from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.analytics import queries as analytics
 from gripewatch.analytics import sql as analytics_sql
@@ -15,6 +14,7 @@ from gripewatch.plans import queries as plans
 from gripewatch.plans import sql as plans_sql
 from gripewatch.quality import queries as quality
 from gripewatch.quality import sql as quality_sql
+from gripewatch.runtime.session import run_together
 from gripewatch.sources import queries as sources
 from gripewatch.sources import sql as sources_sql
 from gripewatch.streaming import queries as streaming
@@ -114,6 +114,9 @@ UNORDERED = {
 
 
 @pytest.mark.parametrize("query", ORDERED | UNORDERED, ids=lambda query: query.__name__)
-def test_result_matches_sql(spark: SparkSession, extract: str, query: Callable[[SparkSession, str], DataFrame]):
-    expected = run_sql((ORDERED | UNORDERED)[query], extract)
-    assert_same_rows(as_dicts(query(spark, extract)), expected, ordered=query in ORDERED)
+def test_result_matches_sql(spark, sample, awkward, empty, query):
+    def compare(folder):
+        expected = run_sql((ORDERED | UNORDERED)[query], folder)
+        assert_same_rows(as_dicts(query(spark.newSession(), folder)), expected, ordered=query in ORDERED)
+
+    run_together(spark, {folder: partial(compare, folder) for folder in (sample, awkward, empty)})

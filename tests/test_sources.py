@@ -60,7 +60,7 @@ def test_ingest_sets_bad_records_aside_and_reads_each_file_once(spark, tmp_path)
     ]
     (landing / "one.csv").write_text("\n".join(lines))
     ingest.run(str(landing))
-    (landing / "two.csv").write_text("review_id\nf\n")
+    (landing / "two 100%+.csv").write_text("review_id\nf\n")
     ingest.run(str(landing))
     ingest.run(str(landing))
 
@@ -69,7 +69,7 @@ def test_ingest_sets_bad_records_aside_and_reads_each_file_once(spark, tmp_path)
         ("one.csv", lines[2], "field_count"),
         ("one.csv", lines[3], "bad_created_at"),
         ("one.csv", "\n".join(lines[5:]), "broken_quoting"),
-        ("two.csv", "f", "missing_column"),
+        ("two 100%+.csv", "f", "missing_column"),
     ]
 
 

@@ -22,7 +22,7 @@ from gripewatch.streaming.job import replay
 from gripewatch.streaming.loads import LiveDailyVolume, WarehouseLoad
 from gripewatch.streaming.windows import SlidingCounts, UrgentBursts
 from gripewatch.warehouse.queries import restore_warehouse
-from gripewatch.warehouse.tables import QUARANTINE
+from gripewatch.warehouse.tables import Warehouse
 from tests.compare import as_dicts, as_tuples, assert_same_rows, run_sql
 from tests.recording import Recorder
 from tests.rows import AS_OF, PERIODS, Record, series, stored, stored_records, write_parquet
@@ -96,7 +96,7 @@ def test_warehouse_load(spark, location, awkward, assert_survives_a_stop):
     warehouse = restore_warehouse(Extract(spark, awkward), location)
     assert_survives_a_stop(WarehouseLoad(spark, location, warehouse), sql.STREAMED_WAREHOUSE, "tagged_feedback")
     unloadable = run_sql(f"SELECT DISTINCT load_seq FROM tagged_feedback WHERE NOT ({IS_LOADABLE})", awkward)
-    assert_same_rows(as_dicts(warehouse.snapshot().read(QUARANTINE).select("load_seq")), unloadable)
+    assert_same_rows(as_dicts(Warehouse.open(spark, warehouse).quarantine.select("load_seq")), unloadable)
 
 
 def test_live_daily_volume(spark, location, assert_survives_a_stop):

@@ -5,26 +5,29 @@ from datetime import timedelta
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from gripewatch.detection.spikes import anomaly_zscore
 from gripewatch.operators.small_tables import small_table
 from gripewatch.plans.load import load_warehouse
 from gripewatch.runtime import files
-from gripewatch.schemas import LONG, schema_of
+from gripewatch.schemas import LONG, TAG_COLUMNS, schema_of
+from gripewatch.sources.extract import Extract
 from gripewatch.warehouse.constraints import ConstraintViolation, check_constraints
 from gripewatch.warehouse.daily_counts import DailyCounts
+from gripewatch.warehouse.enriched import ITEM_FACTS, enrich
 from gripewatch.warehouse.snapshots import MAX_FOLDERS, Snapshot, Table
-from gripewatch.warehouse.tables import QUARANTINE, Warehouse
-from tests.compare import as_tuples
-from tests.rows import AS_OF, enriched, stored, tagged
+from gripewatch.warehouse.tables import Warehouse
+from tests.compare import as_dicts, as_tuples, assert_same_rows
+from tests.rows import AS_OF, PERIODS, enriched, stored, tagged
 
 EARLIER = AS_OF - timedelta(days=3)
 NUMBERS = {"numbers": Table(schema_of(id=LONG, n=LONG), ("id",))}
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
-    created = Warehouse(spark, str(tmp_path / "warehouse"))
-    created.create(*stored(spark, [{"review_id": name, "tagged_at": EARLIER} for name in "AB"]))
-    return created
+def location(spark, tmp_path):
+    feedback, tags = stored(spark, [{"review_id": name, "tagged_at": EARLIER} for name in "AB"])
+    Warehouse.create(spark, str(tmp_path), (feedback, tags))
+    return str(tmp_path)
 
 
 @pytest.fixture
@@ -39,49 +42,62 @@ def corrections(spark):
     return tagged(spark, rows)
 
 
-def state_of(warehouse):
-    return sorted(as_tuples(warehouse.contents(), "review_id", "created_at", "summary", "tagged_at"))
+def state_of(spark, location):
+    contents = Warehouse.open(spark, location).contents()
+    return sorted(as_tuples(contents, "review_id", "created_at", "summary", "tagged_at"))
 
 
-def test_the_last_sound_version_wins_and_loading_twice_changes_nothing(spark, warehouse, corrections):
+def test_the_last_sound_version_wins_and_loading_twice_changes_nothing(spark, location, corrections):
     for _ in range(2):
-        assert load_warehouse(spark, corrections, warehouse.location, AS_OF) == 3
-        assert state_of(warehouse) == [
+        assert load_warehouse(spark, corrections, location, AS_OF) == 3
+        assert state_of(spark, location) == [
             ("A", AS_OF, "Wants money back.", EARLIER),
             ("B", EARLIER, None, AS_OF),
             ("C", AS_OF, "second", AS_OF),
         ]
-        rejected = as_tuples(warehouse.snapshot().read(QUARANTINE), "review_id", "reason")
+        rejected = as_tuples(Warehouse.open(spark, location).quarantine, "review_id", "reason")
         assert sorted(rejected) == [("A", "null_urgency"), ("C", "bad_created_at")]
     assert spark.sql("SELECT count(*) FROM v_feedback_enriched WHERE root_cause = 'billing'").first()[0] == 2
 
 
-def test_a_load_that_stops_before_publishing_leaves_both_tables_old(spark, warehouse, corrections, monkeypatch):
+def test_a_load_that_stops_before_publishing_leaves_both_tables_old(spark, location, corrections, monkeypatch):
     def lose_power(*arguments):
         raise OSError("stopped")
 
-    before = state_of(warehouse)
+    before = state_of(spark, location)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(files, "publish", lose_power)
-        load_warehouse(spark, corrections, warehouse.location, AS_OF)
-    assert state_of(warehouse) == before
-    assert load_warehouse(spark, corrections, warehouse.location, AS_OF) == 3
+        load_warehouse(spark, corrections, location, AS_OF)
+    assert state_of(spark, location) == before
+    assert load_warehouse(spark, corrections, location, AS_OF) == 3
 
 
-def test_creating_an_existing_warehouse_keeps_its_rows(spark, warehouse):
-    warehouse.create(*stored(spark, [{}] * 5))
-    assert [row[0] for row in state_of(warehouse)] == ["A", "B"]
+def test_tagged_items_equal_the_join_after_a_load_and_need_none_once_compacted(spark, awkward, tmp_path, capsys):
+    extract, columns = Extract(spark, awkward), ("review_id", *ITEM_FACTS, *TAG_COLUMNS)
+    Warehouse.create(spark, str(tmp_path), extract.stored())
+    load_warehouse(spark, extract.path("tagged_feedback"), str(tmp_path), AS_OF)
+    loaded = Warehouse.open(spark, str(tmp_path))
+    joined = as_dicts(enrich(loaded.feedback, loaded.tags).select(*columns))
+    assert_same_rows(as_dicts(loaded.tagged_items.select(*columns)), joined)
+
+    anomaly_zscore(Warehouse(loaded.snapshot.compact()).tagged_items, PERIODS).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "GreaterThanOrEqual(created_at" in plan
+
+
+def test_creating_an_existing_warehouse_keeps_its_rows(spark, location):
+    Warehouse.create(spark, location, stored(spark, [{}] * 5))
+    assert [row[0] for row in state_of(spark, location)] == ["A", "B"]
 
 
 @pytest.mark.parametrize(
     ("rows", "rule"), [([{"review_id": "A"}] * 2, "duplicate_review_id"), ([{"urgency": None}], "null_urgency")]
 )
 def test_rows_that_break_a_rule_are_not_published(spark, tmp_path, rows, rule):
-    refused = Warehouse(spark, str(tmp_path))
     with pytest.raises(ConstraintViolation, match=rule):
-        refused.create(*stored(spark, rows))
+        Warehouse.create(spark, str(tmp_path), stored(spark, rows))
     with pytest.raises(FileNotFoundError):
-        refused.read()
+        Warehouse.open(spark, str(tmp_path))
 
 
 def test_violations_in_the_stored_tables_are_counted(spark):
