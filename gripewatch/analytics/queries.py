@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gripewatch.analytics import pain, volume
 from gripewatch.analytics.periods import Periods
 from gripewatch.runtime.scratch import output_folder, save_table
-from gripewatch.sources.extract import EXTRACT_TIME, Extract
+from gripewatch.sources.extract import AT_EXTRACTION, Extract
 
 
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,31 +38,31 @@ def mix_cube(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(volume.mix_cube(Extract(spark, folder).enriched()), output_folder(spark, "mix-cube"))
 
 
-def recent_window(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def recent_window(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The tagged items of the last 48 hours."""
     return periods.recent_window(Extract(spark, folder).enriched())
 
 
-def baseline_window(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def baseline_window(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The daily counts per root cause that make up the detector's baseline."""
     return volume.daily_volume(periods.baseline_window(Extract(spark, folder).enriched()))
 
 
-def pain_score(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def pain_score(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Root causes by urgency-weighted volume over the last seven days."""
     return pain.pain_score(Extract(spark, folder).enriched(), periods)
 
 
-def top_pain(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def top_pain(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The six most painful root causes, labelled for display."""
     return pain.top_pain(Extract(spark, folder).enriched(), periods)
 
 
-def pain_by_product(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def pain_by_product(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Each product's three most painful root causes."""
     return pain.pain_by_product(Extract(spark, folder).enriched(), periods)
 
 
-def pain_rolling(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def pain_rolling(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Each cause's seven-day pain, weekly change and rank on each of the last 45 days."""
     return pain.pain_rolling(Extract(spark, folder).enriched(), periods)

@@ -34,6 +34,7 @@ def scorecard(analyses: dict[str, DataFrame]) -> DataFrame:
         .join(analyses["root_cause_mix"], "root_cause")
         .join(analyses["anomaly_zscore"].select("root_cause", "n_last_48h", "z_score", "flag"), "root_cause", "left")
         .join(analyses["pain_score"].withColumnRenamed("n", "n_last_7d"), "root_cause", "left")
+        .orderBy(F.desc("total"), "root_cause")
     )
 
 

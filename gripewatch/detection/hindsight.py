@@ -78,16 +78,18 @@ def detector_sweep(
     checks = _daily_checks(enriched, periods, window_days, days)
     baseline = Moments.unpack(F.col("baseline"))
     settings = [(span, threshold) for span in window_days for threshold in thresholds]
-    tallies = [
-        F.struct(
+
+    def tally(span: int, threshold: int) -> Column:
+        recent = F.col(f"recent_{span}")
+        return F.struct(
             F.lit(24 * span).alias("window_hours"),
             F.lit(threshold).alias("threshold"),
-            F.count_if(F.col(f"recent_{span}") > 0).alias("n_scored"),
-            F.count_if(baseline.exceeded_by(F.col(f"recent_{span}"), threshold, span)).alias("n_alerts"),
+            F.count_if(recent > 0).alias("n_scored"),
+            F.count_if((recent > 0) & baseline.exceeded_by(recent, threshold, span)).alias("n_alerts"),
         )
-        for span, threshold in settings
-    ]
-    per_product = checks.filter(baseline.varies).groupBy("product").agg(F.array(*tallies).alias("tallies"))
+
+    tallies = F.array(*(tally(*setting) for setting in settings))
+    per_product = checks.filter(baseline.varies).groupBy("product").agg(tallies.alias("tallies"))
     every_setting = small_table(
         enriched.sparkSession,
         [{"window_hours": 24 * span, "threshold": threshold} for span, threshold in settings],
@@ -114,8 +116,11 @@ def _whole_days(start: Column, end: Column) -> Column:
 
 def _baseline_before(day_number: str, by: Sequence[str], periods: Periods) -> Column:
     """Packed moments of the daily counts `n` over the baseline that ends where `day_number` starts."""
-    frame = Window.partitionBy(*by).orderBy(day_number).rangeBetween(-periods.baseline_days, -1)
-    return Moments.of_rows(F.nullif("n", F.lit(0)), frame).pack()
+    # Spark extends a growing frame row by row, but adds up a sliding one afresh for every row.
+    days, n = Window.partitionBy(*by).orderBy(day_number), F.nullif("n", F.lit(0))
+    earlier = Moments.of_rows(n, days.rangeBetween(Window.unboundedPreceding, -1))
+    too_early = Moments.of_rows(n, days.rangeBetween(Window.unboundedPreceding, -1 - periods.baseline_days))
+    return earlier.without(too_early).pack()
 
 
 def _hourly_checks(enriched: DataFrame, periods: Periods, since: datetime) -> DataFrame:

@@ -74,6 +74,10 @@ class Moments:
         """The same series with zeros added until it is `periods` long."""
         return Moments(F.lit(periods), self.total, self.squares)
 
+    def without(self, part: "Moments") -> "Moments":
+        """The rest of the series once a part of it is taken away."""
+        return Moments(self.periods - part.periods, self.total - part.total, self.squares - part.squares)
+
     @property
     def mean(self) -> Column:
         """The average count."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gripewatch.analytics.periods import Periods
 from gripewatch.learning import forecast, from_hand_labels, from_stored_tags, topics
 from gripewatch.runtime.scratch import output_folder, save_table
-from gripewatch.sources.extract import EXTRACT_TIME, Extract
+from gripewatch.sources.extract import AT_EXTRACTION, Extract
 
 
 def train_local_tagger(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def discover_other_topics(spark: SparkSession, folder: str) -> DataFrame:
     return topics.discover_other_topics(Extract(spark, folder).enriched())
 
 
-def forecast_cause_volume(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def forecast_cause_volume(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The last week of the baseline as it would have been forecast, beside what really happened."""
     extract, first_day = Extract(spark, folder), periods.baseline_end - timedelta(days=7)
     return forecast.forecast_cause_volume(extract.enriched(), extract.taxonomy(), first_day)

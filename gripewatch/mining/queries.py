@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.analytics.periods import Periods
 from gripewatch.mining import clusters, digest, repetition, similar, terms
-from gripewatch.sources.extract import EXTRACT_TIME, Extract
+from gripewatch.sources.extract import AT_EXTRACTION, Extract
 
 
 def cause_keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,7 +12,7 @@ def cause_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return terms.cause_keywords(Extract(spark, folder).enriched())
 
 
-def emerging_terms(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def emerging_terms(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The 20 words that have most suddenly become common within each root cause."""
     return terms.emerging_terms(Extract(spark, folder).enriched(), periods)
 
@@ -28,16 +28,16 @@ def approx_frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return repetition.frequent_phrases(extract.enriched(), extract.taxonomy())
 
 
-def complaint_clusters(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def complaint_clusters(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The last week's negative items, each with its cluster of similarly worded complaints."""
     return clusters.complaint_clusters(Extract(spark, folder).enriched(), periods)
 
 
-def similar_past_tickets(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def similar_past_tickets(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """For each new high-urgency item, the three most similar earlier items of its product."""
     return similar.similar_past_tickets(Extract(spark, folder).enriched(), periods)
 
 
-def incident_digest(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def incident_digest(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The five largest distinct problems behind each flagged cause, and how much else there is."""
     return digest.incident_digest(Extract(spark, folder).enriched(), periods)

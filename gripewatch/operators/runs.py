@@ -4,6 +4,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import task_count
 
 MAX_SPANS = 10_000
@@ -19,7 +20,7 @@ def number_runs(rows: DataFrame, key: str, sequence: str, value: str) -> DataFra
     inside = Window.partitionBy(key, "_span").orderBy(sequence)
     # Null marks the first row of a span, whose predecessor is not in sight.
     changed = F.col(value) != F.lag(value).over(inside)
-    local = (
+    local = materialize(
         _with_span(rows, sequence)
         .withColumn("_changed", changed)
         .withColumn("_changes", F.count_if("_changed").over(inside.rowsBetween(Window.unboundedPreceding, 0)))

@@ -8,7 +8,7 @@ from gripewatch.plans.analyse import Analysis
 from gripewatch.runtime.scratch import output_folder
 from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, TAG_COLUMNS
 from gripewatch.sources.csv_files import read_export
-from gripewatch.sources.extract import EXTRACT_TIME, Extract
+from gripewatch.sources.extract import AT_EXTRACTION, Extract
 from gripewatch.tagging.hand_labels import summaries_from_table
 from gripewatch.tagging.queries import keyword_tagger
 from gripewatch.warehouse.queries import restore_warehouse
@@ -29,13 +29,13 @@ def tag_from_labels(spark: SparkSession, folder: str) -> DataFrame:
     return tag.tag_from_labels(spark, extract.table("raw_feedback"), output, summaries).rows
 
 
-def tag_backlog(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def tag_backlog(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The tag table after tagging the untagged and defaulted items, with what happened to each row."""
     extract, output = Extract(spark, folder), output_folder(spark, "tag-backlog")
     return tag.tag_backlog(spark, restore_warehouse(extract, output), keyword_tagger(extract, output), periods.as_of)
 
 
-def load_warehouse(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def load_warehouse(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Both warehouse tables, side by side, after loading the waiting tagged rows."""
     extract = Extract(spark, folder)
     location = restore_warehouse(extract, output_folder(spark, "load-warehouse"))
@@ -50,21 +50,21 @@ def export_feedback_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, output, FEEDBACK)
 
 
-def run_analyses(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def run_analyses(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The scorecard per root cause, read from the four published analyses."""
     extract = Extract(spark, folder)
     analysis = Analysis(extract.table("feedback"), extract.enriched(), periods)
     return analysis.publish_tables(output_folder(spark, "analyses"))
 
 
-def report_snapshot(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def report_snapshot(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The dashboard report, read from its published JSON document."""
     extract = Extract(spark, folder)
     analysis = Analysis(extract.table("feedback"), extract.enriched(), periods)
     return analysis.publish_report(f"{output_folder(spark, 'report')}/report.json")
 
 
-def feed_to_alerts_offline(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def feed_to_alerts_offline(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The detector's published result after a whole run from hand labels into a new warehouse."""
     extract, output = Extract(spark, folder), output_folder(spark, "offline-run")
     summaries = summaries_from_table(extract.table("cause_summaries"))
@@ -72,7 +72,7 @@ def feed_to_alerts_offline(spark: SparkSession, folder: str, periods: Periods =
     return spark.read.parquet(f"{output}/anomaly_zscore")
 
 
-def feed_to_report_with_model(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def feed_to_report_with_model(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Volume and pain per root cause after a whole run through the model into the existing warehouse."""
     extract, output = Extract(spark, folder), output_folder(spark, "model-run")
     location, tagger = restore_warehouse(extract, output), keyword_tagger(extract, output)

@@ -72,13 +72,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
-def make_transient_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a fresh name under `parent`. It is removed when the application ends."""
-    path = f"{parent}/transient-{uuid.uuid4().hex}"
-    file_system, target = _resolve(spark, path)
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
-    return path
+class TransientFolder:
+    """A new folder with an unused name under `parent`. It is removed on `close`, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/transient-{uuid.uuid4().hex}"
+        self._file_system, self._folder = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._folder)
+        self._file_system.deleteOnExit(self._folder)
+
+    def close(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._file_system.delete(self._folder, True)
+        self._file_system.cancelDeleteOnExit(self._folder)
 
 
 def _hadoop(spark: SparkSession) -> JavaPackage:

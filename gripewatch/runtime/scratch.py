@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gripewatch.runtime import files
+from gripewatch.runtime.files import TransientFolder
 
-_transient_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,12 +30,28 @@ def output_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/gripewatch/{purpose}-{uuid.uuid4().hex}"
 
 
-def transient_path(spark: SparkSession) -> str:
-    """An unused path for intermediate data, which is removed when the application ends."""
+def application_folder(spark: SparkSession) -> str:
+    """A folder for this application alone, which is removed when it ends."""
     application = spark.sparkContext.applicationId
-    if application not in _transient_folders:
-        _transient_folders[application] = files.make_transient_folder(spark, f"{shared_root(spark)}/gripewatch")
-    return f"{_transient_folders[application]}/{uuid.uuid4().hex}"
+    if application not in _application_folders:
+        _application_folders[application] = TransientFolder(spark, f"{shared_root(spark)}/gripewatch").path
+    return _application_folders[application]
+
+
+def transient_path(spark: SparkSession) -> str:
+    """An unused path for intermediate data. It lasts as long as the enclosing `scope`, or else the application."""
+    return f"{_scope_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate data of a block when it ends, so that a long-running job does not pile it up."""
+    with closing(TransientFolder(spark, application_folder(spark))) as folder:
+        outer = _scope_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Creating a Spark session and preparing it for the library's jobs."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from pathlib import Path
 from typing import Any
 
@@ -46,7 +48,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in _PACKAGE_FOLDER.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE_FOLDER.parent).as_posix(), module.read_bytes())
-    path = f"{scratch.transient_path(spark)}.zip"
+    path = f"{scratch.application_folder(spark)}/gripewatch-{uuid.uuid4().hex}.zip"
     files.publish(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.full_uri(spark, path))
     _shipped_to.add(application)
@@ -73,5 +75,8 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(act)) for name, act in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
         return {name: future.result() for name, future in running.items()}

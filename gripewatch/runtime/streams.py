@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gripewatch.operators.small_tables import empty_table
-from gripewatch.runtime import files
+from gripewatch.runtime import files, scratch
 from gripewatch.runtime.session import task_count, temporary_settings
 
 # No row may be dropped for being late, so state has no watermark and must be free to outgrow memory.
@@ -42,12 +42,14 @@ def for_each_batch(
     """
     spark = stream.sparkSession
 
-    def in_callers_session(batch: DataFrame, batch_id: int) -> None:
-        # The stream's private copy of the session must not become the active one, as it would by making a table.
-        handle(DataFrame(batch._jdf, spark), batch_id)
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        # The batch is handed over in the caller's session. Creating a table in the stream's private copy of it
+        # would make that copy the active session of the whole application.
+        with scratch.scope(spark):
+            handle(DataFrame(batch._jdf, spark), batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(in_callers_session).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope).trigger(**trigger)
     with temporary_settings(spark, _STATE_ON_DISK), bounded_listing(spark):
         return writer.option("checkpointLocation", f"{location}/_checkpoint").start()
 

@@ -123,6 +123,7 @@ def _chain_lines(lines: DataFrame) -> DataFrame:
         _chain(lines.withColumns(effects), in_split)
         .withColumns({**starts, "ends_split": F.lead(line).over(in_split).isNull()})
         .withColumns({name: line - _last_known(F.col(name), in_split) for name in starts})
+        .sortWithinPartitions(*_SPLIT, line)
         .drop("line")
     )
 

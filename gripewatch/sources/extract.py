@@ -12,7 +12,7 @@ from gripewatch.taxonomy import Taxonomy
 from gripewatch.warehouse.enriched import enrich
 
 # The present, for ready-made queries that are given no periods of their own.
-EXTRACT_TIME = Periods(as_of=datetime(2025, 5, 20, 17))
+AT_EXTRACTION = Periods(as_of=datetime(2025, 5, 20, 17))
 
 TABLE_SCHEMAS = {
     "feedback": schemas.FEEDBACK,

@@ -8,7 +8,7 @@ from gripewatch.runtime.scratch import output_folder
 from gripewatch.schemas import FEEDBACK_COLUMNS, RAW_FEEDBACK, TIME_ORDER
 from gripewatch.sources import synthetic
 from gripewatch.sources.csv_files import read_export, write_csv
-from gripewatch.sources.extract import EXTRACT_TIME, Extract
+from gripewatch.sources.extract import AT_EXTRACTION, Extract
 from gripewatch.sources.landing import LandingIngest, unpack_archive
 
 LOAD_TEST_PRODUCT = "Load test"
@@ -36,14 +36,14 @@ def chronological(spark: SparkSession, folder: str) -> DataFrame:
     return Extract(spark, folder).table("feedback").orderBy(*TIME_ORDER)
 
 
-def synth_feedback(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def synth_feedback(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """A load-test table as large as the warehouse, drawn from the feed's hand-labelled texts."""
     extract = Extract(spark, folder)
     templates = synthetic.templates_from_feed(extract.table("raw_feedback"))
     return synthetic.synth_feedback(templates, extract.table("feedback").count(), periods.as_of, LOAD_TEST_PRODUCT)
 
 
-def inject_spike(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def inject_spike(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The tagged feedback plus a made-up burst of billing complaints, for a detector drill."""
     extract = Extract(spark, folder)
     return synthetic.inject_spike(*extract.stored(), extract.table("burst_templates"), periods.as_of)

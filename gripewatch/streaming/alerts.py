@@ -36,7 +36,8 @@ class LiveAlerts(StreamJob):
     """Matches arriving tags to the stored `feedback`, reruns the detector and logs every change of a flag.
 
     `periods` is asked for each micro-batch, so the windows can follow the clock; its `as_of` is taken down to
-    the full hour. All that is kept between micro-batches is hourly counts back to the start of the baseline.
+    the full hour. All that is kept between micro-batches is hourly counts back to the start of the baseline,
+    so the stream must bring each item's tag once; `LiveDailyVolume` is the job for a stream with corrections.
     """
 
     feedback: TableSupplier

@@ -1,14 +1,17 @@
 """Streaming jobs on the raw feed: cleaning it and tagging it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gripewatch.functions.text import fingerprint
 from gripewatch.runtime.scratch import materialize
-from gripewatch.runtime.session import run_together
+from gripewatch.runtime.session import run_together, ship_package
 from gripewatch.runtime.streams import BatchTable
 from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, LONG, TAG_COLUMNS, schema_of, text_columns
 from gripewatch.sources.feed import rejected_rows, rejection_reason, sound_rows
@@ -27,7 +30,8 @@ class FeedIngest(StreamJob):
         """Drop resends. The state holds one fingerprint per row, not its text; unsound rows are all kept."""
         own_place = F.when(rejection_reason().isNotNull(), F.col("feed_seq"))
         keyed = stream.select("feed_seq", *FEEDBACK_COLUMNS, fingerprint(*FEEDBACK_COLUMNS, own_place).alias("row_key"))
-        return keyed.dropDuplicates(["row_key"]).drop("row_key")
+        ship_package(self.spark)
+        return keyed.mapInArrow(_thin_out_copies, keyed.schema).dropDuplicates(["row_key"]).drop("row_key")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch)
@@ -71,3 +75,10 @@ class FeedTagging(StreamJob):
     @property
     def _tags(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.location}/tags", _TAGS)
+
+
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming de-duplication has no step before its shuffle, so a flood of one row would all reach one task."""
+    for batch in batches:
+        keys = batch["row_key"]
+        yield batch.take(pc.index_in(keys.unique(), value_set=keys))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gripewatch.analytics.periods import Periods
 from gripewatch.runtime.scratch import output_folder
 from gripewatch.schemas import FEEDBACK_COLUMNS
-from gripewatch.sources.extract import EXTRACT_TIME, Extract
+from gripewatch.sources.extract import AT_EXTRACTION, Extract
 from gripewatch.streaming.alerts import LiveAlerts
 from gripewatch.streaming.enrichment import ITEM_COLUMNS, TAG_SIDE, TagArrivals, both_sides
 from gripewatch.streaming.feed import FeedIngest, FeedTagging
@@ -44,7 +44,7 @@ def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     return job.catch_up(replay(Extract(spark, folder).table("tagged_feedback")))
 
 
-def stream_anomaly_alerts(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def stream_anomaly_alerts(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The detector's table after all tags have arrived."""
     extract = Extract(spark, folder)
     job = LiveAlerts(spark, output_folder(spark, "live-alerts"), partial(extract.table, "feedback"), lambda: periods)

@@ -4,6 +4,7 @@ A call costs money and Spark may recompute any stage, so calls are made only whi
 later step reads the written log and can be repeated freely.
 """
 
+import logging
 import math
 import time
 from collections.abc import Iterator
@@ -34,6 +35,8 @@ CALL_LOG = StructType([*MODEL_CALLS, *_BOOKKEEPING])
 # A call id is the microsecond of the call followed by this many bits of the calling task's number.
 _TASK_BITS = 10
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CallPolicy:
@@ -89,9 +92,11 @@ class CallLog:
             F.col("items.raw_text").alias("texts"),
             F.col("items.item_key").alias("item_keys"),
         )
-        for wave in _waves(outgoing, math.ceil(n_requests / (policy.concurrency * policy.calls_per_save))):
+        n_waves = math.ceil(n_requests / (policy.concurrency * policy.calls_per_save))
+        for number, wave in enumerate(_waves(outgoing, n_waves), start=1):
             lanes = wave.repartition(min(policy.concurrency, n_requests), "batch_no")
             lanes.mapInArrow(_Caller(client_factory, policy), CALL_LOG).write.mode("append").parquet(self.path)
+            logger.info("Saved part %d of %d of about %d calls in %s", number, n_waves, n_requests, self.path)
 
 
 def _waves(requests: DataFrame, count: int) -> Iterator[DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gripewatch.analytics.periods import Periods
 from gripewatch.functions.times import instant
 from gripewatch.runtime.scratch import output_folder, save_table
-from gripewatch.sources.extract import EXTRACT_TIME, Extract
+from gripewatch.sources.extract import AT_EXTRACTION, Extract
 from gripewatch.warehouse import constraints, history, loading, tables
 from gripewatch.warehouse.daily_counts import DailyCounts
 from gripewatch.warehouse.enriched import ENRICHED_VIEW, register_enriched_view
@@ -37,7 +37,7 @@ def total_count(spark: SparkSession, folder: str) -> DataFrame:
     return tables.total_count(Extract(spark, folder).table("feedback"))
 
 
-def split_tagged(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def split_tagged(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The rows that the waiting load would write, one per `table_name` and id."""
     versions = loading.loadable_versions(Extract(spark, folder).table("tagged_feedback"))
     feedback, tags = loading.split_tagged(versions, instant(periods.as_of))
@@ -52,7 +52,7 @@ def upsert_feedback(spark: SparkSession, folder: str) -> DataFrame:
     return loading.upsert_feedback(extract.table("feedback"), extract.table("tagged_feedback"))
 
 
-def upsert_tags(spark: SparkSession, folder: str, periods: Periods = EXTRACT_TIME) -> DataFrame:
+def upsert_tags(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The tag table as the waiting load would leave it."""
     extract = Extract(spark, folder)
     return loading.upsert_tags(extract.table("feedback_tags"), extract.table("tagged_feedback"), instant(periods.as_of))

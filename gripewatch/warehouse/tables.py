@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from gripewatch import schemas
 from gripewatch.schemas import BINARY, LONG, STRING, schema_of, text_columns
 from gripewatch.warehouse.constraints import enforce_feedback_rules, enforce_tag_rules
-from gripewatch.warehouse.enriched import ITEM_FACTS, join_tags, register_enriched_view
+from gripewatch.warehouse.enriched import ENRICHED_VIEW, ITEM_FACTS, join_tags
 from gripewatch.warehouse.snapshots import Snapshot, Table
 
 FEEDBACK = "feedback"
@@ -75,6 +75,12 @@ class Warehouse:
         """The enriched rows with `tagged_at` and without `raw_text`, read from one table."""
         return self.snapshot.read(TAGS).filter(F.col("created_at").isNotNull())
 
+    @property
+    def enriched(self) -> DataFrame:
+        """The enriched rows, for jobs that read the text. A filter on `created_at` reaches the scans of both tables."""
+        tags = self.tagged_items.select("review_id", "created_at", *schemas.TAG_COLUMNS)
+        return self.feedback.join(tags.hint("merge"), ["review_id", "created_at"])
+
     @property
     def quarantine(self) -> DataFrame:
         """The rows that loads have refused, each with its `reason`."""
@@ -86,10 +92,8 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Offer both tables and the enriched view to SQL users of the session, under their usual names."""
-        feedback, tags = self.feedback, self.tags
-        feedback.createOrReplaceTempView(FEEDBACK)
-        tags.createOrReplaceTempView(TAGS)
-        register_enriched_view(feedback, tags)
+        for name, rows in {FEEDBACK: self.feedback, TAGS: self.tags, ENRICHED_VIEW: self.enriched}.items():
+            rows.createOrReplaceTempView(name)
 
     def contents(self) -> DataFrame:
         """One row per id in either table, with nulls for a side it lacks."""

@@ -15,13 +15,13 @@ from pyspark.sql.types import StructType
 
 from gripewatch import schemas
 from gripewatch.operators.small_tables import small_table
-from gripewatch.sources.extract import EXTRACT_TIME, TABLE_SCHEMAS
+from gripewatch.sources.extract import AT_EXTRACTION, TABLE_SCHEMAS
 from gripewatch.tagging.hand_labels import STANDARD_SUMMARIES
 from gripewatch.taxonomy import STANDARD_TAXONOMY
 
 Record = dict[str, Any]
 
-PERIODS = EXTRACT_TIME
+PERIODS = AT_EXTRACTION
 AS_OF = PERIODS.as_of
 
 ITEM = {"created_at": AS_OF, "source": "ticket", "product": "Ledger", "raw_text": "Please refund me."}

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from gripewatch.runtime import scratch
+from gripewatch.runtime import files, scratch
 from gripewatch.runtime.session import run_together, temporary_settings
 
 
@@ -18,6 +18,15 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_a_scope_removes_what_was_written_inside_it_and_nothing_else(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scope(spark):
+        inside = run_together(spark, {"rows": lambda: scratch.materialize(outside)})["rows"].inputFiles()
+        assert inside and all(files.exists(spark, path) for path in inside)
+    assert not any(files.exists(spark, path) for path in inside)
+    assert scratch.materialize(outside).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
