@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gripewatch.functions.text import distinct_words
 from gripewatch.mining.terms import leading_words, word_shares
+from gripewatch.operators.columns import compute_once
 from gripewatch.operators.small_tables import broadcast_if_small
 from gripewatch.runtime.scratch import materialize
 from gripewatch.taxonomy import FALLBACK_TAG, is_fallback
@@ -18,22 +19,29 @@ N_FEATURES = 1 << 14
 def discover_other_topics(enriched: DataFrame, n_topics: int = 8, n_words: int = 5, seed: int = 42) -> DataFrame:
     """Give each item that was really filed under `other` a `topic`, and the `topic_words` that mark that topic.
 
-    Topics are k-means clusters of the texts' word sets, scaled to unit length so that long texts weigh no more.
+    Topics are k-means clusters of the distinct word sets, scaled to unit length. So neither a long text nor a flood
+    of one message weighs more than any other.
     """
     unfiled = enriched.filter((F.col("root_cause") == FALLBACK_TAG["root_cause"]) & ~is_fallback())
-    worded = unfiled.select("review_id", "raw_text", distinct_words("raw_text").alias("words"))
-    items = materialize(worded.filter(F.col("raw_text").rlike(r"\p{L}")))
-    if items.isEmpty():
-        assigned = items.withColumn("topic", F.lit(0))
-    else:
-        stages = [
-            HashingTF(inputCol="words", outputCol="counts", numFeatures=N_FEATURES),
-            Normalizer(inputCol="counts", outputCol="features"),
-            KMeans(k=n_topics, seed=seed, predictionCol="topic"),
-        ]
-        assigned = Pipeline(stages=stages).fit(items).transform(items)
+    worded = compute_once(unfiled.select("review_id", "raw_text"), "words", F.sort_array(distinct_words("raw_text")))
+    items = materialize(worded.filter(F.size("words") > 0))
+    assigned = _assign_topics(items, n_topics, seed)
 
     leaders = leading_words(word_shares(assigned, "topic"), "topic", n_words)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
     names = leaders.groupBy("topic").agg(in_order["word"].alias("topic_words"))
     return assigned.join(broadcast_if_small(names, n_topics), "topic").select("review_id", "topic", "topic_words")
+
+
+def _assign_topics(items: DataFrame, n_topics: int, seed: int) -> DataFrame:
+    wordings = materialize(items.select("words").distinct())
+    # Spark's k-means needs at least two clusters, and a different point for each.
+    k = min(n_topics, wordings.count())
+    if k < 2:
+        return items.withColumn("topic", F.lit(0))
+    stages = [
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=N_FEATURES),
+        Normalizer(inputCol="counts", outputCol="features"),
+        KMeans(k=k, seed=seed, predictionCol="topic"),
+    ]
+    return Pipeline(stages=stages).fit(wordings).transform(items)

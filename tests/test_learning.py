@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gripewatch.learning import forecast, from_hand_labels, queries
 from gripewatch.learning.classifier import TextClassifier
+from gripewatch.learning.topics import discover_other_topics
 from gripewatch.schemas import HAND_LABEL_COLUMNS, LABEL_COLUMNS
 from gripewatch.sources.extract import Extract
 from gripewatch.sources.sql import LATEST_FEED
@@ -155,6 +156,12 @@ def test_topics_are_coherent_and_named_from_their_own_texts(spark, extract, samp
         assert max(map(len, topics.values())) < 0.5 * len(rows)
 
 
+@pytest.mark.parametrize("texts", [["same words"], ["jobs", "legal", "events"]])
+def test_there_are_no_more_topics_than_wordings(spark, texts):
+    rows = enriched(spark, [{"raw_text": text, "root_cause": "other"} for text in texts * 9])
+    assert discover_other_topics(rows).select("topic").distinct().count() == len(texts)
+
+
 def test_forecasts_cover_every_cause_and_day_with_an_ordered_range(spark, extract):
     rows = queries.forecast_cause_volume(spark, extract).collect()
     assert sorted((row.root_cause, row.day) for row in rows) == [
