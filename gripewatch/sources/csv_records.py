@@ -1,167 +1,96 @@
 """Reading CSV files that come from elsewhere, each by its own header.
 
-Spark's CSV reader applies one header to all files, cannot tell a missing field from an empty one, and gives a
-whole file to one task if fields may hold line breaks. So these files are read as lines, which any number of
-tasks can share, and the lines are put back together into records.
-
-Where a record starts depends on every line before it. But what one line does to the state "inside quotes" can
-be told from the line alone: it keeps, flips or fixes that state. These effects are chained inside each split of
-a file, and then across the splits from one row per split.
+Spark's CSV reader applies one header to all files, cannot tell a missing field from an empty one, and gives even
+a huge file to one task if fields may hold line breaks. So these files are read as text. An ordinary file is cut
+into records where it is read, without a shuffle, and a large one is shared by many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from gripewatch.functions import csv_text
 from gripewatch.operators.columns import compute_once
-from gripewatch.operators.numbering import number_blocks
+from gripewatch.operators.small_tables import broadcast_if_small, small_table
 from gripewatch.runtime.scratch import materialize
+from gripewatch.schemas import LONG, STRING, schema_of
+from gripewatch.sources.csv_splits import assemble_records
 
-LINE_OPTIONS = {"lineSep": "\n"}
-MAX_RECORD_BYTES = 64 << 20
-
-# A quote opens a field only at the field's start. Anywhere else outside quotes it is an ordinary character.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_LEAVES_QUOTE_OPEN = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+LARGE_FILE_BYTES = 64 << 20
+POSITIONS_PER_FILE = 1 << 38
 
-_SPLIT = ["file_name", "split"]
+_WANTED = schema_of(file=STRING, file_name=STRING, first_position=LONG)
 
 
-def as_lines(text_files: DataFrame) -> DataFrame:
-    """Note, on each line of a text source read with `LINE_OPTIONS`, which file and which split it is from."""
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files at `path`, unread: each `file` with its `file_name`, `size` and when it was `modified`."""
     # Spark percent-encodes file names but leaves plus signs, which decoding would turn into spaces.
-    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return text_files.select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
-    )
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.select(_file(), name.alias("file_name"), F.col("length").alias("size"), _modified())
 
 
-def assemble_records(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """One row per non-empty record: `file_name`, `line_no`, its text `record` and whether it is `whole`.
+def read_records(
+    spark: SparkSession, path: str, files: Sequence[Row], large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """The records of some of the files at `path`, given as rows of `list_files`.
 
-    `line_no` is that of the record's first line, counted through all files in the order of their names. A quote that
-    is never closed swallows the lines after it. They come back as records that are not whole, cut at split borders
-    once past `max_record_bytes`, so that no task has to hold the rest of a huge file.
+    Each has its `file_name`, a `position` that rises through the files in order of name, its text `record`, the flags
+    `whole` and `is_header`, and its file's `header` and its own `fields`, which `field` reads.
     """
-    placed = _place_lines(lines, max_record_bytes)
-    is_alone = F.col("opens_record") & F.col("closes_record")
-    single = placed.filter(is_alone).select("file_name", "line_no", "text", F.lit(True).alias("whole"))
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", "text")))
-    joined = (
-        placed.filter(~is_alone)
-        .groupBy("file_name", "line_no")
-        .agg(
-            F.array_join(in_order["text"], "\n").alias("text"),
-            (F.bool_or("opens_record") & F.bool_or("closes_record")).alias("whole"),
-        )
-    )
-    records = single.unionByName(joined).filter(~F.col("text").isin("", "\r"))
-    return records.select("file_name", "line_no", F.regexp_replace("text", r"\r\z", "").alias("record"), "whole")
-
-
-def file_headers(records: DataFrame) -> DataFrame:
-    """A written table of each file's `header`, the names in its first record, and of that record's `header_line`."""
-    first = records.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line"), F.min_by("record", "line_no").alias("record")
-    )
-    return materialize(first.withColumn("header", F.transform(_fields(), _unquote)).drop("record"))
-
-
-def split_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """The records below each file's header, with that `header` and their own `fields`, for `field` to read."""
-    below = records.join(headers, "file_name").filter(F.col("line_no") > F.col("header_line"))
-    return compute_once(below, "fields", _fields())
+    rows = [{**file.asDict(), "first_position": i * POSITIONS_PER_FILE} for i, file in enumerate(sorted(files))]
+    wanted = broadcast_if_small(small_table(spark, rows, _WANTED), len(rows))
+    # Filters on a file's size and age keep Spark from opening the others.
+    is_large = F.col("_metadata.file_size") > large_file_bytes
+    may_be_wanted = _modified() >= min((file.modified for file in files), default=0)
+
+    # Spark would give a task only a few dozen tiny files, and each task then writes a tiny file of its own.
+    tasks = max(sum(file.size for file in files) // large_file_bytes, spark.sparkContext.defaultParallelism)
+    texts = spark.read.text(path, wholetext=True).filter(may_be_wanted & ~is_large).select(_file(), "value")
+    records = _records_of_texts(texts.coalesce(tasks).join(wanted, "file", "left_semi"))
+    if any(file.size > large_file_bytes for file in files):
+        scan = spark.read.text(path, lineSep="\n").filter(may_be_wanted & is_large)
+        lines = scan.select(_file(), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text"))
+        records = records.unionByName(_records_of_lines(lines.join(wanted, "file", "left_semi"), len(files)))
+
+    place = {"position": F.col("first_position") + F.col("index"), "is_header": F.col("index") == 0}
+    placed = records.join(wanted, "file").withColumns(place)
+    return compute_once(placed, "fields", csv_text.fields(F.col("record"))).drop("file", "first_position", "index")
 
 
 def field(name: str) -> Column:
-    """The value that a row of `split_records` has under a name; null if its header or the record lacks it."""
-    return _unquote(F.get("fields", F.array_position("header", name).cast("int") - 1))
-
-
-def _fields() -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
+    """The value that a row of `read_records` has under a name; null if its header or the record lacks it."""
+    return csv_text.unquote(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
 
-def _unquote(raw: Column) -> Column:
-    inner = F.regexp_replace(raw, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
-
-
-def _place_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Give each line its own `row_no`, the `line_no` of its record, and whether it opens and closes that record."""
-    numbered, _ = number_blocks(_chain_lines(lines), F.struct(*_SPLIT))
-    entered = numbered.join(materialize(_splits_entered_open(numbered, max_record_bytes)), _SPLIT, "left")
-    return entered.select(
-        "file_name",
-        "row_no",
-        "text",
-        F.coalesce(F.col("row_no") - _for_entry("lines_before"), "carried").alias("line_no"),
-        _for_entry("lines_before").eqNullSafe(0).alias("opens_record"),
-        (~_for_entry("ends_open")).alias("closes_record"),
-    )
-
-
-def _chain_lines(lines: DataFrame) -> DataFrame:
-    """For both states in which a split may be entered: whether each line `ends_open`, and its `lines_before`.
-
-    Those are the earlier lines of its record, null if the record began in an earlier split.
-    """
-    text, line = F.col("text"), F.col("line")
-    effects = {
-        "line": F.monotonically_increasing_id(),
-        "ends_open_if_closed": text.contains('"') & text.rlike(_LEAVES_QUOTE_OPEN),
-        "ends_open_if_open": ~text.contains('"') | F.concat(F.lit('"'), text).rlike(_LEAVES_QUOTE_OPEN),
-    }
-    in_split = Window.partitionBy(*_SPLIT).orderBy(line)
-    starts = {
-        f"lines_before_if_{entry}": F.when(~F.lag(f"ends_open_if_{entry}", default=is_open).over(in_split), line)
-        for entry, is_open in (("closed", False), ("open", True))
-    }
+def _records_of_texts(texts: DataFrame) -> DataFrame:
+    cut = compute_once(texts, "records", csv_text.records(F.col("value")))
     return (
-        _chain(lines.withColumns(effects), in_split)
-        .withColumns({**starts, "ends_split": F.lead(line).over(in_split).isNull()})
-        .withColumns({name: line - _last_known(F.col(name), in_split) for name in starts})
-        .sortWithinPartitions(*_SPLIT, line)
-        .drop("line")
+        compute_once(cut, "header", _names(F.get("records", 0)))
+        .select("file", "header", F.posexplode("records").alias("index", "record"))
+        .withColumn("whole", ~csv_text.leaves_quote_open(F.col("record")))
     )
 
 
-def _splits_entered_open(numbered: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The splits that begin inside quotes, with the line number of the record that is `carried` into them."""
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    swallowed = F.col("split") - F.min("split").over(Window.partitionBy("file_name", "carried"))
-    own_first_line = F.lag("row_no").over(in_file) + 1
-    return (
-        _chain(numbered.filter("ends_split"), in_file)
-        .withColumn("entered_open", F.lag("ends_open_if_closed").over(in_file))
-        .withColumn("last_start", _last_known(F.col("row_no") - _for_entry("lines_before"), in_file))
-        .withColumn("carried", F.lag("last_start").over(in_file))
-        .withColumn("carried", F.when(swallowed > max_record_bytes, own_first_line).otherwise(F.col("carried")))
-        .filter("entered_open")
-        .select(*_SPLIT, "entered_open", "carried")
+def _records_of_lines(lines: DataFrame, n_files: int) -> DataFrame:
+    records = materialize(assemble_records(lines))
+    first_lines = broadcast_if_small(records.groupBy("file").agg(F.min("line_no").alias("line_no")), n_files)
+    headers = records.join(first_lines, ["file", "line_no"]).select(
+        "file", F.col("line_no").alias("header_line"), _names(F.col("record")).alias("header")
+    )
+    return records.join(broadcast_if_small(headers, n_files), "file").select(
+        "file", "header", (F.col("line_no") - F.col("header_line")).alias("index"), "record", "whole"
     )
 
 
-def _chain(effects: DataFrame, order: WindowSpec) -> DataFrame:
-    """Replace each row's own effect with the combined effect of all rows up to it."""
-    if_closed, if_open, flipped = F.col("ends_open_if_closed"), F.col("ends_open_if_open"), F.col("flipped")
-    combined = {
-        "ends_open_if_closed": F.coalesce("fixed", F.lit(False)) != flipped,
-        "ends_open_if_open": F.coalesce("fixed", F.lit(True)) != flipped,
-    }
-    return (
-        effects.withColumn("flipped", F.count_if(if_closed & ~if_open).over(order) % 2 == 1)
-        .withColumn("fixed", _last_known(F.when(if_closed == if_open, if_closed != flipped), order))
-        .withColumns(combined)
-        .drop("flipped", "fixed")
-    )
+def _names(header: Column) -> Column:
+    return F.transform(csv_text.fields(header), csv_text.unquote)
 
 
-def _last_known(value: Column, order: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(order)
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
 
 
-def _for_entry(name: str) -> Column:
-    return F.when(F.col("entered_open"), F.col(f"{name}_if_open")).otherwise(F.col(f"{name}_if_closed"))
+def _modified() -> Column:
+    return F.unix_micros("_metadata.file_modification_time").alias("modified")

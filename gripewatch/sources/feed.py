@@ -19,7 +19,7 @@ from gripewatch.schemas import (
     TAG_COLUMNS,
     TAGGED_FEEDBACK,
 )
-from gripewatch.sources.csv_records import LINE_OPTIONS, as_lines, assemble_records, field, file_headers, split_records
+from gripewatch.sources.csv_records import field, list_files, read_records
 
 # CSV files mark hand labels with a leading underscore.
 CSV_NAMES = {name: f"_{name}" for name in HAND_LABEL_COLUMNS.values()}
@@ -80,9 +80,8 @@ def _read(
 
 def _read_csv(spark: SparkSession, path: str, sequence: str) -> DataFrame:
     """An empty field is the empty string; a field that is missing from its record or file is null."""
-    records = assemble_records(as_lines(spark.read.options(**LINE_OPTIONS).text(path)))
-    headers = file_headers(records)
-    places = headers.select(F.posexplode("header").alias("place", "name")).groupBy("name").agg(F.min("place"))
-    names = [name for name, _ in sorted(collect_small(places, "CSV columns"), key=lambda row: row[::-1])]
-    numbering = [] if sequence in names else [F.col("line_no").alias(sequence)]
-    return materialize(split_records(records, headers).select(*numbering, *(field(name).alias(name) for name in names)))
+    records = materialize(read_records(spark, path, list_files(spark, path).collect()).drop("record", "whole"))
+    columns = records.filter("is_header").select(F.posexplode("header")).distinct()
+    names = dict.fromkeys(name for _, name in sorted(collect_small(columns, "CSV columns")))
+    numbering = [] if sequence in names else [F.col("position").alias(sequence)]
+    return records.filter(~F.col("is_header")).select(*numbering, *(field(name).alias(name) for name in names))

@@ -11,48 +11,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gripewatch.functions.times import parse_time
+from gripewatch.operators.small_tables import small_table
 from gripewatch.runtime import files
 from gripewatch.runtime.session import run_together, ship_package
-from gripewatch.runtime.streams import BatchTable, bounded_listing, for_each_batch
 from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, LONG, STRING, schema_of
-from gripewatch.sources.csv_records import LINE_OPTIONS, as_lines, assemble_records, field, file_headers, split_records
+from gripewatch.sources.csv_records import LARGE_FILE_BYTES, POSITIONS_PER_FILE, field, list_files, read_records
 from gripewatch.sources.feed import rejection_reason
+from gripewatch.warehouse.batch_table import BatchTable
 
 ACCEPTED = StructType([*schema_of(feed_seq=LONG, file_name=STRING), *FEEDBACK])
 QUARANTINE = schema_of(file_name=STRING, record=STRING, reason=STRING)
+FILES_READ = schema_of(file=STRING)
 
-# Each run numbers its records from a multiple of this, so `feed_seq` rises from run to run.
-_LINES_PER_RUN = 10**13
 _PLAIN_NAME = r"\A[^\W_][\w.-]{0,200}\.csv\z"
 
 
 class LandingIngest:
-    """Keeps the `accepted` records, a feed ready for tagging, and the `quarantine` under `location`.
-
-    Files are tracked by a streaming checkpoint, so each is read once however often the job runs.
-    """
+    """Keeps the `accepted` records, a feed ready for tagging, and the `quarantine` under `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark, self._location = spark, location
+        self._spark = spark
         self.accepted = BatchTable(spark, f"{location}/accepted", ACCEPTED)
         self.quarantine = BatchTable(spark, f"{location}/quarantine", QUARANTINE)
-
-    def run(self, landing_folder: str) -> None:
-        """Ingest the files that have arrived since the last run, and return when they are done."""
-        with bounded_listing(self._spark):
-            lines = as_lines(self._spark.readStream.options(**LINE_OPTIONS).text(landing_folder))
-        for_each_batch(lines, self._ingest, self._location).awaitTermination()
-
-    def _ingest(self, lines: DataFrame, batch_id: int) -> None:
-        records = _judge(assemble_records(lines))
+        self._files_read = BatchTable(spark, f"{location}/files_read", FILES_READ)
+
+    def run(self, landing_folder: str, large_file_bytes: int = LARGE_FILE_BYTES) -> int:
+        """Ingest the files that no earlier run has read, and return how many there were.
+
+        Files are noted as read only at the end. A run that stops before that is replaced by the next one, which
+        has the same batch number.
+        """
+        files_read = self._files_read.read()
+        new_files = list_files(self._spark, landing_folder).join(files_read, "file", "left_anti").collect()
+        if not new_files:
+            return 0
+        batch_id = files_read.count()
+        records = _judge(read_records(self._spark, landing_folder, new_files, large_file_bytes))
         is_sound = F.col("reason").isNull()
-        feed_seq = F.col("line_no") + batch_id * _LINES_PER_RUN
-        typed = records.filter(is_sound).withColumns({"feed_seq": feed_seq, "created_at": parse_time("created_at")})
+        typed = {"feed_seq": F.col("position") + batch_id * POSITIONS_PER_FILE, "created_at": parse_time("created_at")}
         writes = {
-            "accepted": partial(self.accepted.write, typed, batch_id),
+            "accepted": partial(self.accepted.write, records.filter(is_sound).withColumns(typed), batch_id),
             "quarantine": partial(self.quarantine.write, records.filter(~is_sound), batch_id),
         }
         run_together(self._spark, writes)
+        # A single file appears all at once, so the note is never half written.
+        note = small_table(self._spark, [file.asDict() for file in new_files], FILES_READ).coalesce(1)
+        self._files_read.write(note, batch_id)
+        return len(new_files)
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
@@ -79,7 +84,7 @@ def _judge(records: DataFrame) -> DataFrame:
         .when(F.size("fields") != F.size("header"), "field_count")
         .otherwise(rejection_reason(required=()))
     )
-    bound = split_records(records, file_headers(records)).withColumns({name: field(name) for name in FEEDBACK_COLUMNS})
+    bound = records.filter(~F.col("is_header")).withColumns({name: field(name) for name in FEEDBACK_COLUMNS})
     return bound.withColumn("reason", reason)
 
 

@@ -9,12 +9,20 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gripewatch.runtime.scratch import transient_path
-from gripewatch.runtime.streams import for_each_batch
+from gripewatch.runtime import scratch
+from gripewatch.runtime.session import temporary_settings
 
 # Gives the present state of a stored table. It is asked once per micro-batch, so a running job sees new loads.
 TableSupplier = Callable[[], DataFrame]
 
+# No row may be dropped for being late, so state has no watermark and must be free to outgrow memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -30,9 +38,11 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "append"
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It runs at the interval `every`, or without one until it has caught up."""
-        prepared = self.prepare(stream)
-        return for_each_batch(prepared, self.process, self.location, every=every, output_mode=self.output_mode)
+        """Start or resume the job. It runs at the interval `every`, such as "1 minute", or until it has caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process_in_scope)
+        with temporary_settings(self.spark, _STATE_ON_DISK):
+            return writer.trigger(**trigger).option("checkpointLocation", f"{self.location}/_checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""
@@ -45,16 +55,22 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch. Applying the same one again changes nothing."""
+        """Apply one micro-batch. After a stop the last one may come again, and must then change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is handed over in the job's own session. Creating a table in the stream's private copy of that
+        # session would make the copy the active session of the whole application.
+        with scratch.scope(self.spark):
+            self.process(DataFrame(batch._jdf, self.spark), batch_id)
+
 
 def replay(table: DataFrame, micro_batches: int = 3) -> DataFrame:
     """Stored rows as a stream of about `micro_batches` parts, to backfill a job or rehearse it on history."""
-    spark, folder = table.sparkSession, transient_path(table.sparkSession)
+    spark, folder = table.sparkSession, scratch.transient_path(table.sparkSession)
     table.write.option("maxRecordsPerFile", math.ceil(table.count() / micro_batches)).parquet(folder)
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     per_batch = max(round(n_files / micro_batches), 1)

@@ -1,0 +1,28 @@
+"""An append-only table that a job can write exactly once, however often a batch is repeated."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from gripewatch.operators.small_tables import empty_table
+from gripewatch.runtime import files
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A Parquet table that grows by one partition per batch. A repeated batch replaces its own rows."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        if not files.exists(self.spark, self.path):
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

@@ -10,10 +10,11 @@ import pytest
 from gripewatch.detection.spikes import flagged_causes
 from gripewatch.operators.small_tables import small_table
 from gripewatch.plans.load import export_feedback
-from gripewatch.runtime.session import temporary_settings
+from gripewatch.plans.tag import tag_from_labels
+from gripewatch.runtime.session import run_together, temporary_settings
 from gripewatch.schemas import BURST_TEMPLATES, FEEDBACK_COLUMNS
 from gripewatch.sources import queries, synthetic
-from gripewatch.sources.csv_records import LINE_OPTIONS, as_lines, assemble_records
+from gripewatch.sources.csv_splits import assemble_records
 from gripewatch.sources.feed import read_feed
 from gripewatch.sources.landing import LandingIngest
 from tests.awkward import TEXTS
@@ -29,6 +30,10 @@ def templates(spark):
     return small_table(spark, SETTINGS["burst_templates"], BURST_TEMPLATES)
 
 
+def splits_of(n_bytes):
+    return {"spark.sql.files.maxPartitionBytes": str(n_bytes), "spark.sql.files.maxPartitionNum": "8"}
+
+
 def sound_records(folder):
     archive = run_sql("FROM feed_files", folder)
     return [record for file in archive for record in csv_records(file["file_name"], file["csv_text"])[0]]
@@ -38,12 +43,15 @@ def test_ingest_agrees_with_pythons_csv_reader(spark, extract):
     assert_same_rows(as_dicts(queries.ingest_feed_files(spark, extract)), sound_records(extract))
 
 
-def test_ingest_does_not_depend_on_where_files_are_split(spark, awkward):
-    with temporary_settings(
-        spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"}
-    ):
-        ingested = queries.ingest_feed_files(spark, awkward)
-    assert_same_rows(as_dicts(ingested), sound_records(awkward))
+def test_large_files_give_the_same_records_wherever_they_are_split(spark, awkward, tmp_path):
+    landing, ingest, expected = tmp_path / "landing", LandingIngest(spark, str(tmp_path / "tables")), []
+    landing.mkdir()
+    for number, file in enumerate(run_sql("FROM feed_files", awkward), start=10):
+        (landing / f"{number}.csv").write_bytes(file["csv_text"].encode())
+        expected += csv_records(f"{number}.csv", file["csv_text"])[0]
+    with temporary_settings(spark, splits_of(150)):
+        ingest.run(str(landing), large_file_bytes=44)
+    assert_same_rows(as_dicts(ingest.accepted.read().orderBy("feed_seq").drop("feed_seq")), expected, ordered=True)
 
 
 def test_ingest_sets_bad_records_aside_and_reads_each_file_once(spark, tmp_path):
@@ -61,8 +69,7 @@ def test_ingest_sets_bad_records_aside_and_reads_each_file_once(spark, tmp_path)
     (landing / "one.csv").write_text("\n".join(lines))
     ingest.run(str(landing))
     (landing / "two 100%+.csv").write_text("review_id\nf\n")
-    ingest.run(str(landing))
-    ingest.run(str(landing))
+    assert [ingest.run(str(landing)) for _ in range(2)] == [1, 0]
 
     assert sorted(as_tuples(ingest.accepted.read(), "review_id", "raw_text")) == [("a", '5" disk'), ("d", "")]
     assert sorted(as_tuples(ingest.quarantine.read())) == [
@@ -73,13 +80,30 @@ def test_ingest_sets_bad_records_aside_and_reads_each_file_once(spark, tmp_path)
     ]
 
 
+def test_an_ingest_that_stops_before_noting_its_files_doubles_nothing(spark, tmp_path, monkeypatch):
+    def write_and_die(*arguments):
+        run_together(*arguments)
+        raise OSError("stopped")
+
+    folder, ingest = tmp_path / "landing", LandingIngest(spark, str(tmp_path / "tables"))
+    folder.mkdir()
+    (folder / "b.csv").write_text(f"{HEADER}\nb,{AS_OF},s,p,t")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr("gripewatch.sources.landing.run_together", write_and_die)
+        ingest.run(str(folder))
+    (folder / "a.csv").write_text(f"{HEADER}\na,{AS_OF},s,p,t")
+    assert ingest.run(str(folder)) == 2
+    assert sorted(as_tuples(ingest.accepted.read(), "review_id")) == [("a",), ("b",)]
+
+
 def test_a_runaway_quote_is_cut_into_pieces_and_nothing_is_lost(spark, tmp_path):
     lines = ["first", '"runaway', *(f"line {i}" for i in range(60)), 'closed"', '"fine', 'again"']
     (tmp_path / "file.csv").write_text("\n".join(lines))
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.maxPartitionNum": "8"}):
-        records = assemble_records(
-            as_lines(spark.read.options(**LINE_OPTIONS).text(str(tmp_path))), max_record_bytes=100
-        )
+    scan = spark.read.text(str(tmp_path)).selectExpr(
+        "'f' AS file", "_metadata.file_block_start AS split", "value AS text"
+    )
+    with temporary_settings(spark, splits_of(64)):
+        records = assemble_records(scan, max_record_bytes=100)
     found = as_tuples(records.orderBy("line_no"), "record", "whole")
     assert "\n".join(record for record, _ in found) == "\n".join(lines)
     assert [record for record, whole in found if whole] == ["first", '"fine\nagain"']
@@ -91,7 +115,7 @@ def test_a_csv_feed_is_bound_by_name_and_numbered_by_position(spark, tmp_path):
     (tmp_path / "feed.csv").write_bytes(f'{header}\r\n"two\r\nlines",high,p,s,then,b,x\r\n\r\n,,p,s,,a\r\n'.encode())
     rows = read_feed(spark, str(tmp_path / "feed.csv"))
     columns = ("feed_seq", "review_id", "raw_text", "true_urgency", "`seen.by`")
-    assert sorted(as_tuples(rows, *columns)) == [(1, "b", "two\r\nlines", "high", "x"), (4, "a", "", "", None)]
+    assert sorted(as_tuples(rows, *columns)) == [(1, "b", "two\r\nlines", "high", "x"), (2, "a", "", "", None)]
 
 
 def test_a_csv_feed_without_a_needed_column_is_refused(spark, tmp_path):
@@ -100,6 +124,11 @@ def test_a_csv_feed_without_a_needed_column_is_refused(spark, tmp_path):
         read_feed(spark, str(tmp_path))
 
 
+def test_a_csv_feed_of_only_a_header_is_tagged_to_no_rows(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text(f"{HEADER},_true_sentiment,_true_root_cause,_true_urgency\n")
+    assert tag_from_labels(spark, str(tmp_path / "feed.csv"), str(tmp_path / "tagged")).n_written == 0
+
+
 def test_an_export_reads_in_time_order_with_any_csv_reader_and_replaces_the_last(spark, tmp_path):
     output = tmp_path / "export"
     export_feedback(stored(spark, [{}] * 50)[0], str(output))
