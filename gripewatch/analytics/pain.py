@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gripewatch.analytics.condensed import items_per_row
 from gripewatch.analytics.periods import Periods, created_between
 from gripewatch.functions.stats import ratio
+from gripewatch.functions.text import display_name
 from gripewatch.functions.times import day_of, each_day
 from gripewatch.operators.ranking import top_per_group
 
@@ -38,7 +39,7 @@ def top_pain(enriched: DataFrame, periods: Periods, k: int = 6) -> DataFrame:
     return ranking.select(F.posexplode("all").alias("index", "cause")).select(
         (F.col("index") + 1).alias("place"),
         "cause.root_cause",
-        F.translate("cause.root_cause", "_", " ").alias("cause_label"),
+        display_name("cause.root_cause").alias("cause_label"),
         "cause.pain_score",
     )
 

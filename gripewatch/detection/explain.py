@@ -8,8 +8,10 @@ from gripewatch.analytics.periods import Periods
 from gripewatch.analytics.volume import FOCUS_CAUSE
 from gripewatch.detection.spikes import THRESHOLD, flagged_causes, strongest_first
 from gripewatch.functions.stats import sum_where
+from gripewatch.functions.text import display_name
 from gripewatch.operators.ranking import top_per_group
 from gripewatch.runtime.scratch import materialize
+from gripewatch.warehouse.tables import total_count
 
 SAMPLE_SIZE = 6
 SAMPLE_COLUMNS = ("review_id", "created_at", "urgency", "summary", "raw_text")
@@ -25,6 +27,17 @@ def headline_alert(anomalies: DataFrame, focus: str = FOCUS_CAUSE) -> DataFrame:
     return anomalies.orderBy((F.col("root_cause") == focus).desc(), *strongest_first()).limit(1)
 
 
+def dashboard_banner(headline: DataFrame, feedback: DataFrame) -> DataFrame:
+    """The headline alert and the size of the warehouse, as text that is ready to show. A missing score is a dash."""
+    return headline.select(
+        display_name("root_cause").alias("cause"),
+        F.format_number("n_last_48h", 0).alias("recent_items"),
+        F.format_number("baseline_daily_mean", 2).alias("usual_per_day"),
+        F.coalesce(F.format_number("z_score", 2), F.lit("—")).alias("z_score"),
+        F.format_number(total_count(feedback).scalar(), 0).alias("all_items"),
+    )
+
+
 def flagged_samples(
     enriched: DataFrame, periods: Periods, threshold: float = THRESHOLD, k: int = SAMPLE_SIZE
 ) -> DataFrame:

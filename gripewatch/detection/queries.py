@@ -80,9 +80,14 @@ def detector_sweep(spark: SparkSession, folder: str, periods: Periods = AT_EXTRA
     return hindsight.detector_sweep(Extract(spark, folder).enriched(), periods)
 
 
-def headline_alert(spark: SparkSession, folder: str) -> DataFrame:
+def headline_alert(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The detector row for the dashboard's banner."""
-    return explain.headline_alert(anomaly_zscore(spark, folder))
+    return explain.headline_alert(anomaly_zscore(spark, folder, periods))
+
+
+def dashboard_banner(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
+    """The headline alert and the number of stored items, formatted for display."""
+    return explain.dashboard_banner(headline_alert(spark, folder, periods), Extract(spark, folder).table("feedback"))
 
 
 def flagged_samples(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:

@@ -222,6 +222,13 @@ HEADLINE_ALERT = f"""
 SELECT * FROM ({ANOMALY_ZSCORE}) ORDER BY root_cause = 'billing' DESC, z_score DESC NULLS LAST, root_cause LIMIT 1
 """
 
+DASHBOARD_BANNER = f"""
+SELECT replace(root_cause, '_', ' ') AS cause, printf('%,d', n_last_48h) AS recent_items,
+       printf('%,.2f', baseline_daily_mean) AS usual_per_day, coalesce(printf('%,.2f', z_score), '—') AS z_score,
+       (SELECT printf('%,d', count(*)) FROM feedback) AS all_items
+FROM ({HEADLINE_ALERT})
+"""
+
 FLAGGED_SAMPLES = f"""
 WITH {ENRICHED}
 SELECT root_cause, row_number() OVER (PARTITION BY root_cause ORDER BY created_at DESC, review_id)::INT AS place,

@@ -25,6 +25,11 @@ def on_one_line(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
+def display_name(label: Column | str) -> Column:
+    """A label as people read it, with spaces for its underscores."""
+    return F.translate(label, "_", " ")
+
+
 def wording(text: Column | str) -> Column:
     """The text in lower case and evenly spaced, so that retyped copies compare equal."""
     return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]{2,}|[\t\r\n]", " "))

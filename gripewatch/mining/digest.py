@@ -10,12 +10,14 @@ from gripewatch.functions.text import distinct_words, strip, words
 from gripewatch.mining.clusters import cluster_by_wording
 from gripewatch.mining.terms import leading_words, word_shares
 from gripewatch.operators.ranking import top_per_group
+from gripewatch.operators.small_tables import broadcast_if_small
 from gripewatch.runtime.scratch import materialize
 
 EVERYTHING_ELSE = "(everything else)"
 TELLING_WORDS = 500
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|[\r\n]+"
+_ITEM = ("review_id", "root_cause", "product", "created_at", "urgency")
 _ENTRY = ["root_cause", "place"]
 
 
@@ -27,59 +29,68 @@ def incident_digest(enriched: DataFrame, periods: Periods, threshold: float = TH
     commonest one. The `n_items` of a cause add up to its recent count.
     """
     flagged = materialize(flagged_causes(enriched, periods, threshold).select("root_cause", "z_score"))
-    items = materialize(_key_sentences(materialize(periods.recent_window(enriched)), flagged))
+    n_flagged = flagged.count()
+    flagged = broadcast_if_small(flagged, n_flagged)
+    recent = materialize(periods.recent_window(enriched).select(*_ITEM, "raw_text"))
+    weights = broadcast_if_small(_word_weights(recent, flagged), n_flagged * TELLING_WORDS)
+    items = materialize(_key_sentences(recent.join(flagged, "root_cause", "left_semi"), weights))
     clustered = materialize(cluster_by_wording(items, ["root_cause"]).join(items.drop("root_cause"), "review_id"))
 
     founders = clustered.filter(F.col("review_id") == F.col("cluster_id"))
     largest = top_per_group(founders, ["root_cause"], [F.desc("cluster_size"), "cluster_id"], k)
-    places = materialize(largest.select("cluster_id", "place"))
-    placed = clustered.join(places, "cluster_id", "left").fillna({"place": k + 1})
-    totals = placed.groupBy(*_ENTRY).agg(
-        F.count("*").alias("n_items"),
-        F.count_if(F.col("urgency") == "high").alias("n_high_urgency"),
-        F.min("created_at").alias("first_seen"),
-        F.max("created_at").alias("last_seen"),
-    )
-    sentences = _commonest(placed, "raw_text", alike=words("raw_text"))
-    products = _commonest(placed, "product", alike=F.col("product"))
-    digest = totals.join(sentences, _ENTRY).join(products, _ENTRY).join(flagged, "root_cause").select(
-        "root_cause",
-        "z_score",
-        "place",
-        F.when(F.col("place") <= k, F.col("raw_text.value")).otherwise(EVERYTHING_ELSE).alias("problem"),
-        "n_items",
-        ratio(F.col("n_items"), F.sum("n_items").over(Window.partitionBy("root_cause"))).alias("share_of_cause"),
-        "n_high_urgency",
-        F.col("product.n_groups").alias("n_products"),
-        F.col("product.value").alias("top_product"),
-        "first_seen",
-        "last_seen",
-        F.col("raw_text.review_id").alias("example_id"),
-    )
-    return digest.orderBy(F.desc("z_score"), *_ENTRY)
+    places = broadcast_if_small(largest.select("cluster_id", "place"), n_flagged * k)
+    entries = _describe(clustered.join(places, "cluster_id", "left").fillna({"place": k + 1}))
+    named = entries.withColumn("problem", F.when(F.col("place") <= k, F.col("problem")).otherwise(EVERYTHING_ELSE))
+    return flagged.join(named, "root_cause").orderBy(F.desc("z_score"), *_ENTRY)
 
 
-def _key_sentences(recent: DataFrame, flagged: DataFrame) -> DataFrame:
-    """The items of flagged causes, each with `raw_text` cut to the sentence whose words best mark that cause."""
+def _word_weights(recent: DataFrame, flagged: DataFrame) -> DataFrame:
+    """A whole-number `weight` for the words that mark each flagged cause among the recent items."""
     shares = word_shares(recent, "root_cause").join(flagged, "root_cause", "left_semi").filter(F.col("lead") > 0)
     # The high power lets one word that is peculiar to the cause outweigh many that only lean towards it.
-    exclusiveness = (1 - F.col("other_share") / F.col("share")) ** 4
-    weights = leading_words(shares, "root_cause", TELLING_WORDS).select(
-        "root_cause", "word", F.round(1000 * exclusiveness).cast("long").alias("weight")
-    )
-    item = ["review_id", "root_cause", "product", "created_at", "urgency"]
+    weight = F.round(1000 * (1 - F.col("other_share") / F.col("share")) ** 4).cast("long")
+    return leading_words(shares, "root_cause", TELLING_WORDS).select("root_cause", "word", weight.alias("weight"))
+
+
+def _key_sentences(items: DataFrame, weights: DataFrame) -> DataFrame:
+    """Replace each item's `raw_text` with its heaviest sentence."""
     return (
-        recent.join(flagged, "root_cause", "left_semi")
-        .select(*item, F.posexplode(F.split("raw_text", _SENTENCE_BREAK)).alias("position", "sentence"))
+        items.select(*_ITEM, F.posexplode(F.split("raw_text", _SENTENCE_BREAK)).alias("position", "sentence"))
         .withColumn("word", F.explode_outer(distinct_words("sentence")))
-        .join(materialize(weights), ["root_cause", "word"], "left")
-        .groupBy(*item, "position", "sentence")
+        .join(weights, ["root_cause", "word"], "left")
+        .groupBy(*_ITEM, "position", "sentence")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy(*item)
+        .groupBy(*_ITEM)
         .agg(strip(F.max_by("sentence", F.struct("weight", -F.col("position")))).alias("raw_text"))
     )
 
 
+def _describe(placed: DataFrame) -> DataFrame:
+    """One row for each entry of the digest, from the items placed under it."""
+    totals = placed.groupBy(*_ENTRY).agg(
+        F.count("*").alias("n_items"),
+        F.count_if(F.col("urgency") == "high").alias("n_high_urgency"),
+        F.min("created_at").alias("first_seen"),
+        F.max("created_at").alias("last_seen"),
+    )
+    return (
+        totals.join(_commonest(placed, "raw_text", alike=words("raw_text")), _ENTRY)
+        .join(_commonest(placed, "product", alike=F.col("product")), _ENTRY)
+        .select(
+            *_ENTRY,
+            F.col("raw_text.value").alias("problem"),
+            F.col("raw_text.review_id").alias("example_id"),
+            "n_items",
+            ratio(F.col("n_items"), F.sum("n_items").over(Window.partitionBy("root_cause"))).alias("share_of_cause"),
+            "n_high_urgency",
+            F.col("product.n_groups").alias("n_products"),
+            F.col("product.value").alias("top_product"),
+            "first_seen",
+            "last_seen",
+        )
+    )
+
+
 def _commonest(placed: DataFrame, column: str, alike: Column) -> DataFrame:
     """Per entry, the number of groups of `alike` items and an example from the largest, as a struct named `column`."""
     example = F.max(F.struct(F.col(column).alias("value"), "review_id"))

@@ -21,9 +21,9 @@ def collect_small(table: DataFrame, name: str, limit: int = SMALL_TABLE_ROWS) ->
     return rows
 
 
-def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table of `n_rows` rows for broadcast, or leave a longer one to a shuffle join."""
-    return F.broadcast(lookup) if n_rows <= BROADCAST_ROWS else lookup
+def broadcast_if_small(lookup: DataFrame, n_rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a table of `n_rows` rows for broadcast, or leave it to a shuffle join if it has more than `limit`."""
+    return F.broadcast(lookup) if n_rows <= limit else lookup
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gripewatch.functions.times import parse_time
-from gripewatch.operators.small_tables import small_table
+from gripewatch.operators.small_tables import broadcast_if_small, small_table
 from gripewatch.runtime import files
+from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import run_together, ship_package
 from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, LONG, STRING, schema_of
 from gripewatch.sources.csv_records import LARGE_FILE_BYTES, POSITIONS_PER_FILE, field, list_files, read_records
@@ -72,8 +73,9 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
     ship_package(spark)
     files.make_folder(spark, folder)
     uri = re.sub(r"\As3a:", "s3:", files.full_uri(spark, folder))
-    named.mapInArrow(partial(_write_files, uri), "file_name string").write.format("noop").mode("append").save()
-    return named.filter(F.col("file_name") != name).select("file_name", name)
+    written = named.mapInArrow(partial(_write_files, uri), "file_name string, original_name string")
+    renamed = materialize(written.filter(F.col("file_name") != name))
+    return broadcast_if_small(renamed, renamed.count())
 
 
 def _judge(records: DataFrame) -> DataFrame:
@@ -94,4 +96,4 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
             with file_system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
                 stream.write(text.as_buffer())
-        yield batch.select(["file_name"])
+        yield batch.select(["file_name", "original_name"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gripewatch.analytics.volume import FOCUS_CAUSE
 from gripewatch.functions.times import instant
 from gripewatch.operators.numbering import number_rows
+from gripewatch.operators.small_tables import SMALL_TABLE_ROWS, broadcast_if_small
 from gripewatch.runtime.session import run_together
 from gripewatch.schemas import FEEDBACK_COLUMNS, HAND_LABEL_COLUMNS, LABEL_COLUMNS
 from gripewatch.warehouse.enriched import enrich
@@ -44,7 +45,8 @@ def synth_feedback(
         F.lit(product).cast("string").alias("product"),
     )
     text = F.replace("template_text", F.lit(PRODUCT_PLACEHOLDER), "product")
-    return drawn.join(numbered, "row_no").withColumn("raw_text", text).select(*FEEDBACK_COLUMNS, *LABEL_COLUMNS)
+    filled = drawn.join(broadcast_if_small(numbered, choices, SMALL_TABLE_ROWS), "row_no")
+    return filled.withColumn("raw_text", text).select(*FEEDBACK_COLUMNS, *LABEL_COLUMNS)
 
 
 def templates_from_feed(feed: DataFrame) -> DataFrame:

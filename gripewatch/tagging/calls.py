@@ -69,11 +69,20 @@ class CallLog:
     spark: SparkSession
     path: str
 
-    def read(self) -> DataFrame:
-        """The attempts saved so far."""
-        if not files.exists(self.spark, self.path):
+    def exists(self) -> bool:
+        """Whether anything has been written to the log's folder."""
+        return files.exists(self.spark, self.path)
+
+    def read(self, about: DataFrame | None = None) -> DataFrame:
+        """The attempts saved so far, or only those that asked `about` one of the `item_key` values of a table."""
+        if not self.exists():
             return empty_table(self.spark, CALL_LOG)
-        return self.spark.read.schema(CALL_LOG).parquet(self.path)
+        attempts = self.spark.read.schema(CALL_LOG).parquet(self.path)
+        if about is None:
+            return attempts
+        asked = attempts.select("call_id", F.explode("item_keys").alias("item_key"))
+        call_ids = materialize(asked.join(about, "item_key", "left_semi").select("call_id").distinct())
+        return attempts.join(call_ids, "call_id", "left_semi")
 
     def send(self, requests: DataFrame, n_requests: int, client_factory: ClientFactory, policy: CallPolicy) -> None:
         """Make the calls for about `n_requests` requests and save every attempt.

@@ -19,6 +19,9 @@ from gripewatch.tagging.clients import ClientFactory
 from gripewatch.tagging.replies import align_tags, is_usable
 from gripewatch.taxonomy import STANDARD_TAXONOMY, Taxonomy
 
+_ITEM = ("item_key", "review_id", "raw_text")
+_OUTCOME = (*TAG_COLUMNS, "tag_status", "count_mismatch")
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -44,16 +47,17 @@ class Tagger:
         result reads the log. Every row is kept, with the fallback tag if it got no valid answer.
         """
         keyed = rows.withColumn("item_key", self._item_key(identity))
-        pending = keyed.select("item_key", "review_id", "raw_text").join(self._settled_items(), "item_key", "left_anti")
+        # A log that earlier runs have filled is narrowed to these items before anything is decoded.
+        of_interest = keyed.select("item_key") if self.log.exists() else None
+        pending = keyed.join(self._settled_items(of_interest), "item_key", "left_anti")
         n_pending = pending.count()
-        batched = scatter_batches(pending, "item_key", n_pending, self.batch_size)
+        batched = scatter_batches(pending.select(*_ITEM), "item_key", n_pending, self.batch_size)
         self._send(self._requests(batched, ["slice_no", "batch_no"]), math.ceil(n_pending / self.batch_size))
 
-        outcome = [*TAG_COLUMNS, "tag_status", "count_mismatch"]
         # Items are rarely logged twice, so reducing them before the shuffle would only add a sort.
-        logged = self._logged_answers().select("item_key", "call_id", *outcome).repartition("item_key")
-        best = latest_per_key(logged, ["item_key"], F.struct(is_usable(), F.col("tag_status") == "ok", "call_id"))
-        return keyed.drop(*outcome).join(best.drop("call_id"), "item_key", "left").drop("item_key")
+        answers = self._answers(of_interest).repartition("item_key")
+        best = latest_per_key(answers, ["item_key"], F.struct(is_usable(), F.col("tag_status") == "ok", "call_id"))
+        return keyed.drop(*_OUTCOME).join(best.drop("call_id"), "item_key", "left").drop("item_key")
 
     def classify_batches(self, feed: DataFrame) -> DataFrame:
         """Send the feed in consecutive batches and report each batch's attempts, outcome and undecoded response."""
@@ -77,16 +81,17 @@ class Tagger:
         return fingerprint(F.lit(question), *identity, or_empty("raw_text"))
 
     def _requests(self, batched: DataFrame, batch: Sequence[str]) -> DataFrame:
-        prompted = prompts.build_prompts(batched, batch, carry=["item_key", "review_id", "raw_text"])
+        prompted = prompts.build_prompts(batched, batch, carry=_ITEM)
         return prompts.build_requests(prompted, self.taxonomy, self.model).withColumn("model_name", F.lit(self.model))
 
     def _send(self, requests: DataFrame, n_requests: int) -> None:
         self.log.send(requests, n_requests, self.client_factory, self.policy)
 
-    def _logged_answers(self) -> DataFrame:
-        return align_tags(self.log.read(), self.taxonomy).withColumn("item_key", F.get("item_keys", "pos"))
+    def _answers(self, items: DataFrame | None) -> DataFrame:
+        aligned = align_tags(self.log.read(about=items), self.taxonomy)
+        return aligned.select(F.get("item_keys", "pos").alias("item_key"), "call_id", *_OUTCOME)
 
-    def _settled_items(self) -> DataFrame:
+    def _settled_items(self, items: DataFrame | None) -> DataFrame:
         if self.resend_unusable:
-            return self._logged_answers().filter(is_usable()).select("item_key")
+            return self._answers(items).filter(is_usable()).select("item_key")
         return self.log.read().select(F.explode("item_keys").alias("item_key"))

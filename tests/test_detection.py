@@ -96,6 +96,12 @@ def test_a_slow_rise_builds_up_although_no_day_is_a_spike(spark):
     assert scores == [(0, False), (0.5, False), (2, False), (3.5, False), (5, False), (6.5, True)]
 
 
+def test_the_banner_groups_digits_and_shows_a_dash_for_no_score(spark):
+    rows = causes(spark, {"ui_ux": ([2, 2], 1200)})
+    banner = explain.dashboard_banner(spikes.anomaly_zscore(rows, PERIODS), rows)
+    assert as_tuples(banner) == [("ui ux", "1,200", "2.00", "—", "1,204")]
+
+
 @pytest.mark.parametrize(("focus", "shown"), [("drop", "drop"), ("gone quiet", "spike")])
 def test_the_headline_is_the_focus_cause_or_else_the_strongest(spark, focus, shown):
     anomalies = spikes.anomaly_zscore(causes(spark, SHAPES), PERIODS)

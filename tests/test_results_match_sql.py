@@ -87,6 +87,7 @@ UNORDERED = {
     detection.alert_episodes: detection_sql.ALERT_EPISODES,
     detection.detector_sweep: detection_sql.DETECTOR_SWEEP,
     detection.headline_alert: detection_sql.HEADLINE_ALERT,
+    detection.dashboard_banner: detection_sql.DASHBOARD_BANNER,
     detection.flagged_samples: detection_sql.FLAGGED_SAMPLES,
     detection.spike_drivers: detection_sql.SPIKE_DRIVERS,
     quality.feed_quality_daily: quality_sql.FEED_QUALITY_DAILY,
