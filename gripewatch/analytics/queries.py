@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.analytics import pain, volume
 from gripewatch.analytics.periods import Periods
+from gripewatch.extract import AT_EXTRACTION, Extract
 from gripewatch.runtime.scratch import output_folder, save_table
-from gripewatch.sources.extract import AT_EXTRACTION, Extract
 
 
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from gripewatch.analytics.condensed import items_per_row
 from gripewatch.functions.stats import percent, sum_where
 from gripewatch.functions.times import day_of
-
-FOCUS_CAUSE = "billing"
+from gripewatch.taxonomy import FOCUS_CAUSE
 
 
 def daily_counts(enriched: DataFrame, *by: str) -> DataFrame:

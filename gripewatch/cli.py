@@ -1,18 +1,20 @@
 """The runnable jobs as commands."""
 
 import argparse
+import inspect
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.analytics.periods import Periods
-from gripewatch.analytics.volume import FOCUS_CAUSE
+from gripewatch.extract import Extract
 from gripewatch.functions.times import utc_now
 from gripewatch.plans import analyse, end_to_end, load, tag
+from gripewatch.runtime.scratch import save_table
 from gripewatch.runtime.session import build_session
 from gripewatch.schemas import BURST_TEMPLATES, KEYWORD_RULES, TAXONOMY, TIME_ORDER
 from gripewatch.sources.csv_files import write_csv
@@ -25,13 +27,14 @@ from gripewatch.tagging.clients import HttpClient
 from gripewatch.tagging.keywords import KeywordRules
 from gripewatch.tagging.prompts import MODEL
 from gripewatch.tagging.tagger import Tagger
-from gripewatch.taxonomy import STANDARD_TAXONOMY, Taxonomy
+from gripewatch.taxonomy import FOCUS_CAUSE, STANDARD_TAXONOMY, Taxonomy
 from gripewatch.warehouse.tables import Warehouse
 
 _PATHS = {
     "input": "Parquet table, CSV file or folder of CSV files to read",
     "output": "where to write; an earlier result is replaced",
     "warehouse": "folder of the warehouse",
+    "extract": "folder with one Parquet table per name, such as feedback.parquet",
     "landing": "folder in which CSV exports arrive",
     "location": "folder for the accepted table, the quarantine and the record of files read",
     "templates": "Parquet table of labelled text templates",
@@ -73,6 +76,11 @@ def _tag_backlog(spark: SparkSession, options: argparse.Namespace) -> None:
     tag.tag_backlog(spark, options.warehouse, _tagger(spark, options), options.as_of)
 
 
+def _create(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start a warehouse from the feedback and tag tables of an extract."""
+    Warehouse.create(spark, options.warehouse, Extract(spark, options.extract).stored())
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert tagged rows into the warehouse."""
     load.load_warehouse(spark, options.input, options.warehouse, options.as_of)
@@ -110,6 +118,21 @@ def _run_offline(spark: SparkSession, options: argparse.Namespace) -> None:
     end_to_end.run_offline(spark, *paths, Periods(options.as_of)).show(truncate=False)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run any ready-made query on an extract and write its result as a Parquet table."""
+    timed = "periods" in inspect.signature(options.query).parameters
+    result = options.query(spark, options.extract, *([Periods(options.as_of)] if timed else []))
+    save_table(result, options.output).show()
+
+
+def _find_query(name: str) -> Callable[..., DataFrame]:
+    try:
+        package, function = name.split(".")
+        return pkgutil.resolve_name(f"gripewatch.{package}.queries:{function}")
+    except (ValueError, ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
 def _tagger(spark: SparkSession, options: argparse.Namespace) -> Tagger:
     policy = CallPolicy(options.concurrency, options.pause, options.attempts)
     if options.client:
@@ -134,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         "tag": (_tag, ["input", "output"], [model]),
         "tag-offline": (_tag_offline, ["input", "output"], []),
         "tag-backlog": (_tag_backlog, ["warehouse"], [clock, model]),
+        "create": (_create, ["extract", "warehouse"], []),
         "load": (_load, ["input", "warehouse"], [clock]),
         "compact": (_compact, ["warehouse"], []),
         "export": (_export, ["warehouse", "output"], []),
@@ -141,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
         "report": (_report, ["warehouse", "output"], [clock]),
         "run": (_run, ["input", "warehouse", "output"], [clock, model]),
         "run-offline": (_run_offline, ["input", "warehouse", "output"], [clock]),
+        "query": (_query, ["extract", "output"], [clock]),
     }
     parser = argparse.ArgumentParser(prog="gripewatch", description="Tag, store and analyse customer feedback.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -150,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             command.add_argument(f"--{path}", required=True, help=_PATHS[path])
     subparsers.choices["report"].add_argument("--focus", default=FOCUS_CAUSE, help="root cause to feature")
+    subparsers.choices["query"].add_argument("query", type=_find_query, help="such as detection.anomaly_by_product")
     return parser
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from gripewatch.analytics.condensed import condense, items_per_row
 from gripewatch.analytics.periods import Periods
-from gripewatch.analytics.volume import FOCUS_CAUSE
 from gripewatch.detection.spikes import THRESHOLD, flagged_causes, strongest_first
 from gripewatch.functions.stats import sum_where
 from gripewatch.functions.text import display_name
 from gripewatch.operators.ranking import top_per_group
 from gripewatch.runtime.scratch import materialize
+from gripewatch.taxonomy import FOCUS_CAUSE
 from gripewatch.warehouse.tables import total_count
 
 SAMPLE_SIZE = 6

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.analytics.periods import Periods
 from gripewatch.detection import baselines, explain, hindsight, shifts, spikes
-from gripewatch.sources.extract import AT_EXTRACTION, Extract
+from gripewatch.extract import AT_EXTRACTION, Extract
 from gripewatch.warehouse.enriched import join_tags
 
 # The whole days of history in an extract.

@@ -42,6 +42,10 @@ class Extract:
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether a table is there."""
+        return files.exists(self.spark, self.path(name))
+
     def table(self, name: str, *, all_cores: bool = False) -> DataFrame:
         """Read a table.
 

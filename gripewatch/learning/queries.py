@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.analytics.periods import Periods
+from gripewatch.extract import AT_EXTRACTION, Extract
 from gripewatch.learning import forecast, from_hand_labels, from_stored_tags, topics
 from gripewatch.runtime.scratch import output_folder, save_table
-from gripewatch.sources.extract import AT_EXTRACTION, Extract
 
 
 def train_local_tagger(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.analytics.periods import Periods
+from gripewatch.extract import AT_EXTRACTION, Extract
 from gripewatch.mining import clusters, digest, repetition, similar, terms
-from gripewatch.sources.extract import AT_EXTRACTION, Extract
 
 
 def cause_keywords(spark: SparkSession, folder: str) -> DataFrame:

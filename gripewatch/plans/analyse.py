@@ -4,12 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gripewatch.analytics import report
 from gripewatch.analytics.condensed import condense
 from gripewatch.analytics.periods import Periods
-from gripewatch.analytics.volume import FOCUS_CAUSE
+from gripewatch.extract import Extract
+from gripewatch.plans import report
 from gripewatch.runtime.scratch import materialize, save_table
 from gripewatch.runtime.session import run_together
+from gripewatch.taxonomy import FOCUS_CAUSE
 from gripewatch.warehouse.tables import Warehouse
 
 
@@ -25,7 +26,10 @@ class Analysis:
 
     @classmethod
     def of_warehouse(cls, spark: SparkSession, location: str, periods: Periods) -> "Analysis":
-        """Count the warehouse at `location` as it is now."""
+        """Count the warehouse at `location` as it is now, or the extract of one that lies there."""
+        extract = Extract(spark, location)
+        if extract.has("feedback"):
+            return cls(extract.table("feedback"), extract.enriched(), periods)
         warehouse = Warehouse.open(spark, location)
         return cls(warehouse.feedback, warehouse.tagged_items, periods)
 

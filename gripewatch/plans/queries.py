@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.analytics.periods import Periods
-from gripewatch.plans import end_to_end, load, tag
-from gripewatch.plans.analyse import Analysis
+from gripewatch.extract import AT_EXTRACTION, Extract
+from gripewatch.plans import analyse, end_to_end, load, tag
 from gripewatch.runtime.scratch import output_folder
 from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, TAG_COLUMNS
 from gripewatch.sources.csv_files import read_export
-from gripewatch.sources.extract import AT_EXTRACTION, Extract
 from gripewatch.tagging.hand_labels import summaries_from_table
 from gripewatch.tagging.queries import keyword_tagger
 from gripewatch.warehouse.queries import restore_warehouse
@@ -52,16 +51,12 @@ def export_feedback_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_analyses(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The scorecard per root cause, read from the four published analyses."""
-    extract = Extract(spark, folder)
-    analysis = Analysis(extract.table("feedback"), extract.enriched(), periods)
-    return analysis.publish_tables(output_folder(spark, "analyses"))
+    return analyse.run_analyses(spark, folder, periods, output_folder(spark, "analyses"))
 
 
 def report_snapshot(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The dashboard report, read from its published JSON document."""
-    extract = Extract(spark, folder)
-    analysis = Analysis(extract.table("feedback"), extract.enriched(), periods)
-    return analysis.publish_report(f"{output_folder(spark, 'report')}/report.json")
+    return analyse.run_report(spark, folder, periods, f"{output_folder(spark, 'report')}/report.json")
 
 
 def feed_to_alerts_offline(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:

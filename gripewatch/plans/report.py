@@ -10,6 +10,7 @@ from gripewatch.analytics.periods import Periods
 from gripewatch.detection import explain, spikes
 from gripewatch.operators.small_tables import broadcast_if_small
 from gripewatch.runtime import files
+from gripewatch.taxonomy import FOCUS_CAUSE
 from gripewatch.warehouse.tables import total_count
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -39,7 +40,7 @@ def scorecard(analyses: dict[str, DataFrame]) -> DataFrame:
 
 
 def report_snapshot(
-    feedback: DataFrame, tagged_items: DataFrame, counts: DataFrame, periods: Periods, focus: str = volume.FOCUS_CAUSE
+    feedback: DataFrame, tagged_items: DataFrame, counts: DataFrame, periods: Periods, focus: str = FOCUS_CAUSE
 ) -> DataFrame:
     """Everything the dashboard shows, as one row. No section has more entries than there are days or causes.
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gripewatch.extract import Extract
 from gripewatch.quality import accuracy, agreement, calls, feed, stored_tags
 from gripewatch.runtime.scratch import output_folder, save_table
-from gripewatch.sources.extract import Extract
 from gripewatch.tagging.keywords import KeywordRules
 
 

@@ -1,5 +1,6 @@
 """Working space in the shared folder named by `spark.checkpoint.dir`, which outlives any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.runtime.files import TransientFolder
 
+logger = logging.getLogger(__name__)
+
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -27,7 +30,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path for the outputs of one job. They stay after the application ends."""
-    return f"{shared_root(spark)}/gripewatch/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/gripewatch/{purpose}-{uuid.uuid4().hex}"
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def application_folder(spark: SparkSession) -> str:

@@ -16,9 +16,9 @@ from gripewatch.runtime import files
 from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import run_together, ship_package
 from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, LONG, STRING, schema_of
+from gripewatch.sources.batch_table import BatchTable
 from gripewatch.sources.csv_records import LARGE_FILE_BYTES, POSITIONS_PER_FILE, field, list_files, read_records
 from gripewatch.sources.feed import rejection_reason
-from gripewatch.warehouse.batch_table import BatchTable
 
 ACCEPTED = StructType([*schema_of(feed_seq=LONG, file_name=STRING), *FEEDBACK])
 QUARANTINE = schema_of(file_name=STRING, record=STRING, reason=STRING)

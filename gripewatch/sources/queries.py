@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gripewatch.analytics.periods import Periods
+from gripewatch.extract import AT_EXTRACTION, Extract
 from gripewatch.runtime.scratch import output_folder
 from gripewatch.schemas import FEEDBACK_COLUMNS, RAW_FEEDBACK, TIME_ORDER
 from gripewatch.sources import synthetic
 from gripewatch.sources.csv_files import read_export, write_csv
-from gripewatch.sources.extract import AT_EXTRACTION, Extract
 from gripewatch.sources.landing import LandingIngest, unpack_archive
 
 LOAD_TEST_PRODUCT = "Load test"
@@ -46,4 +46,5 @@ def synth_feedback(spark: SparkSession, folder: str, periods: Periods = AT_EXTRA
 def inject_spike(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The tagged feedback plus a made-up burst of billing complaints, for a detector drill."""
     extract = Extract(spark, folder)
-    return synthetic.inject_spike(*extract.stored(), extract.table("burst_templates"), periods.as_of)
+    feedback, templates = extract.table("feedback"), extract.table("burst_templates")
+    return synthetic.inject_spike(feedback, extract.enriched(), templates, periods.as_of)

@@ -6,13 +6,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gripewatch.analytics.volume import FOCUS_CAUSE
 from gripewatch.functions.times import instant
 from gripewatch.operators.numbering import number_rows
 from gripewatch.operators.small_tables import SMALL_TABLE_ROWS, broadcast_if_small
 from gripewatch.runtime.session import run_together
 from gripewatch.schemas import FEEDBACK_COLUMNS, HAND_LABEL_COLUMNS, LABEL_COLUMNS
-from gripewatch.warehouse.enriched import enrich
+from gripewatch.taxonomy import FOCUS_CAUSE
 
 # An id is this prefix and a number of at least this many digits. Templates may name the product by a placeholder.
 ID_PREFIX = "FB-"
@@ -74,7 +73,7 @@ def synth_feed(
 
 def inject_spike(
     feedback: DataFrame,
-    tags: DataFrame,
+    enriched: DataFrame,
     templates: DataFrame,
     as_of: datetime,
     *,
@@ -84,9 +83,10 @@ def inject_spike(
 ) -> DataFrame:
     """The enriched rows plus a three-day burst of `cause`, marked `injected`, to show that the detector fires.
 
-    The burst has one item for every `one_per` real ones, is about the commonest product and continues the ids.
+    The burst has one item for every `one_per` real ones, is about the commonest product in `feedback` and continues
+    its ids.
     """
-    real = enrich(feedback, tags).drop("summary")
+    real = enriched.drop("summary")
     id_number = F.regexp_extract("review_id", rf"\A{ID_PREFIX}(\d{{{ID_DIGITS},}})\z", 1).try_cast("decimal(38,0)")
     facts = run_together(
         feedback.sparkSession,

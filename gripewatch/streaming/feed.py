@@ -13,10 +13,10 @@ from gripewatch.functions.text import fingerprint
 from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import run_together, ship_package
 from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, LONG, TAG_COLUMNS, schema_of, text_columns
+from gripewatch.sources.batch_table import BatchTable
 from gripewatch.sources.feed import rejected_rows, rejection_reason, sound_rows
 from gripewatch.streaming.job import StreamJob
 from gripewatch.tagging.tagger import Tagger
-from gripewatch.warehouse.batch_table import BatchTable
 
 _REJECTED = schema_of(feed_seq=LONG, **text_columns(*FEEDBACK_COLUMNS, "reason"))
 _TAGS = schema_of(feed_seq=LONG, **text_columns("review_id", *TAG_COLUMNS, "tag_status"))

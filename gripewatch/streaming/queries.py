@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.analytics.periods import Periods
+from gripewatch.extract import AT_EXTRACTION, Extract
 from gripewatch.runtime.scratch import output_folder
 from gripewatch.schemas import FEEDBACK_COLUMNS
-from gripewatch.sources.extract import AT_EXTRACTION, Extract
 from gripewatch.streaming.alerts import LiveAlerts
 from gripewatch.streaming.enrichment import ITEM_COLUMNS, TAG_SIDE, TagArrivals, both_sides
 from gripewatch.streaming.feed import FeedIngest, FeedTagging

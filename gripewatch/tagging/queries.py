@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gripewatch.extract import Extract
 from gripewatch.runtime.scratch import output_folder, save_table
 from gripewatch.schemas import TAG_COLUMNS
-from gripewatch.sources.extract import Extract
 from gripewatch.tagging import batching, hand_labels, prompts, replies, savings, validation
 from gripewatch.tagging.calls import CallLog, CallPolicy
 from gripewatch.tagging.clients import OutageDrillClient

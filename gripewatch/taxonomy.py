@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from gripewatch.operators.small_tables import collect_small
 from gripewatch.schemas import LABEL_COLUMNS
 
+# The root cause that reports and drills feature unless told otherwise.
+FOCUS_CAUSE = "billing"
+
 # The tag that replaces a missing or invalid one. Its summary is how later jobs recognise it.
 FALLBACK_TAG = {
     "sentiment": "neutral",

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gripewatch.analytics.periods import Periods
+from gripewatch.extract import AT_EXTRACTION, Extract
 from gripewatch.functions.times import instant
 from gripewatch.runtime.scratch import output_folder, save_table
-from gripewatch.sources.extract import AT_EXTRACTION, Extract
 from gripewatch.warehouse import constraints, history, loading, tables
 from gripewatch.warehouse.daily_counts import DailyCounts
 from gripewatch.warehouse.enriched import ENRICHED_VIEW, register_enriched_view

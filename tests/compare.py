@@ -7,7 +7,7 @@ from typing import Any
 import duckdb
 from pyspark.sql import DataFrame
 
-from gripewatch.sources.extract import TABLE_SCHEMAS
+from gripewatch.extract import TABLE_SCHEMAS
 
 
 def run_sql(sql: str, folder: str) -> list[dict[str, Any]]:

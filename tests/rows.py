@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gripewatch import schemas
+from gripewatch.extract import AT_EXTRACTION, TABLE_SCHEMAS
 from gripewatch.operators.small_tables import small_table
-from gripewatch.sources.extract import AT_EXTRACTION, TABLE_SCHEMAS
 from gripewatch.tagging.hand_labels import STANDARD_SUMMARIES
 from gripewatch.taxonomy import STANDARD_TAXONOMY
 

@@ -5,11 +5,12 @@ from datetime import datetime
 
 import pytest
 
-from gripewatch.analytics import pain, report
+from gripewatch.analytics import pain
 from gripewatch.analytics.condensed import condense
 from gripewatch.analytics.periods import Periods
+from gripewatch.extract import Extract
+from gripewatch.plans import report
 from gripewatch.plans.analyse import Analysis
-from gripewatch.sources.extract import Extract
 from gripewatch.warehouse.enriched import enrich
 from tests.compare import as_tuples
 from tests.rows import AS_OF, PERIODS, enriched, series, stored

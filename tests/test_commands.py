@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import datetime
 
 import pytest
 
@@ -17,8 +18,8 @@ from tests.rows import AS_OF, PERIODS, feed, stored
 
 @pytest.fixture
 def run(spark):
-    def run_command(command, **options):
-        main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    def run_command(*words, **options):
+        main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
     return run_command
 
@@ -89,6 +90,22 @@ def test_ingested_exports_can_be_run_through_a_client_of_ones_own(spark, run, tm
     assert causes_in(spark, tmp_path / "warehouse") == [("A", "performance")]
 
 
+def test_a_warehouse_created_from_an_extract_can_have_its_backlog_tagged(spark, run, awkward, tmp_path):
+    location = tmp_path / "warehouse"
+    run("create", extract=awkward, warehouse=location)
+    run("tag-backlog", warehouse=location, keyword_rules=f"{awkward}/keyword_rules.parquet", call_log=tmp_path / "log")
+    warehouse = Warehouse.open(spark, str(location))
+    assert warehouse.enriched.count() == warehouse.feedback.count() > 0
+
+
+def test_a_ready_made_query_runs_for_any_time(spark, run, sample, tmp_path):
+    run("query", "analytics.recent_window", extract=sample, output=tmp_path / "recent", as_of="2025-05-10 09:00:00")
+    earliest = min(as_tuples(spark.read.parquet(str(tmp_path / "recent")), "created_at"))[0]
+    assert datetime(2025, 5, 8, 9) <= earliest < datetime(2025, 5, 8, 12)
+    with pytest.raises(SystemExit):
+        run("query", "analytics.no_such_thing", extract=sample, output=tmp_path / "recent")
+
+
 def test_a_scheduled_run_pays_once_and_only_for_sound_last_versions(spark, tmp_path):
     rows = feed(spark, [{"review_id": "A"}, {"review_id": "A", "raw_text": "slow"}, {"review_id": "A", "source": None}])
     recorder, paths = Recorder(tmp_path), (str(tmp_path / "warehouse"), str(tmp_path / "results"))

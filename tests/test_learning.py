@@ -9,11 +9,11 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from gripewatch.extract import Extract
 from gripewatch.learning import forecast, from_hand_labels, queries
 from gripewatch.learning.classifier import TextClassifier
 from gripewatch.learning.topics import discover_other_topics
 from gripewatch.schemas import HAND_LABEL_COLUMNS, LABEL_COLUMNS
-from gripewatch.sources.extract import Extract
 from gripewatch.sources.sql import LATEST_FEED
 from gripewatch.taxonomy import FALLBACK_TAG, STANDARD_TAXONOMY
 from tests.compare import as_tuples, run_sql

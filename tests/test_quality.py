@@ -6,8 +6,8 @@ from random import Random
 
 import pytest
 
+from gripewatch.extract import Extract
 from gripewatch.quality import agreement, queries, stored_tags
-from gripewatch.sources.extract import Extract
 from gripewatch.tagging.sql import ALIGNED
 from gripewatch.taxonomy import STANDARD_TAXONOMY
 from tests.brute_force import weighted_vote

@@ -20,7 +20,7 @@ from gripewatch.sources.landing import LandingIngest
 from tests.awkward import TEXTS
 from tests.brute_force import csv_records
 from tests.compare import as_dicts, as_tuples, assert_same_rows, run_sql
-from tests.rows import AS_OF, PERIODS, SETTINGS, series, stored
+from tests.rows import AS_OF, PERIODS, SETTINGS, enriched, series, stored
 
 HEADER = ",".join(FEEDBACK_COLUMNS)
 
@@ -173,7 +173,8 @@ def test_a_spike_adds_a_fifth_in_even_draws_and_continues_the_ids(spark, extract
 
 
 def test_an_injected_spike_sets_off_the_detector(spark, templates):
-    drill = synthetic.inject_spike(*stored(spark, series([5, 7] * 15, 12)), templates, AS_OF)
+    calm = enriched(spark, series([5, 7] * 15, 12))
+    drill = synthetic.inject_spike(calm, calm, templates, AS_OF)
     assert flagged_causes(drill.filter("NOT injected"), PERIODS).isEmpty()
     assert as_tuples(flagged_causes(drill, PERIODS), "root_cause") == [("billing",)]
 

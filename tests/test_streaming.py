@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.detection.spikes import ANOMALY, NORMAL
 from gripewatch.detection.sql import ANOMALY_ZSCORE
-from gripewatch.sources.extract import TABLE_SCHEMAS, Extract
+from gripewatch.extract import TABLE_SCHEMAS, Extract
 from gripewatch.sources.sql import IS_LOADABLE, IS_SOUND
 from gripewatch.streaming import sql
 from gripewatch.streaming.alerts import LiveAlerts

@@ -6,11 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from gripewatch.detection.spikes import anomaly_zscore
+from gripewatch.extract import Extract
 from gripewatch.operators.small_tables import small_table
 from gripewatch.plans.load import load_warehouse
 from gripewatch.runtime import files
 from gripewatch.schemas import LONG, TAG_COLUMNS, schema_of
-from gripewatch.sources.extract import Extract
 from gripewatch.warehouse.constraints import ConstraintViolation, check_constraints
 from gripewatch.warehouse.daily_counts import DailyCounts
 from gripewatch.warehouse.enriched import ITEM_FACTS, enrich
