@@ -3,6 +3,7 @@
 Each job first reduces the items to counts in one pass. Only those counts are repeated for the many checks.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -15,6 +16,7 @@ from gripewatch.detection.spikes import ANOMALY, BY_PRODUCT, THRESHOLD, score, s
 from gripewatch.functions.stats import Moments, sum_where
 from gripewatch.functions.times import day_of, hour_number, hour_start, instant
 from gripewatch.operators.small_tables import small_table
+from gripewatch.runtime.session import task_count
 from gripewatch.schemas import INT, schema_of
 
 
@@ -75,29 +77,27 @@ def detector_sweep(
     days: int = 45,
 ) -> DataFrame:
     """How many product-level alerts each window length and threshold would have raised over `days` daily checks."""
-    checks = _daily_checks(enriched, periods, window_days, days)
     baseline = Moments.unpack(F.col("baseline"))
-    settings = [(span, threshold) for span in window_days for threshold in thresholds]
-
-    def tally(span: int, threshold: int) -> Column:
-        recent = F.col(f"recent_{span}")
-        return F.struct(
-            F.lit(24 * span).alias("window_hours"),
-            F.lit(threshold).alias("threshold"),
-            F.count_if(recent > 0).alias("n_scored"),
-            F.count_if((recent > 0) & baseline.exceeded_by(recent, threshold, span)).alias("n_alerts"),
+    # Scaling every count to one common number of days lets a single whole-number test serve all window lengths.
+    common_days = math.lcm(*window_days)
+    scaled = F.col("recent") * (common_days / F.col("span")).cast("long")
+    alerts = (
+        F.struct(
+            F.lit(z).alias("threshold"), F.count_if(baseline.exceeded_by(scaled, z, common_days)).alias("n_alerts")
         )
-
-    tallies = F.array(*(tally(*setting) for setting in settings))
-    per_product = checks.filter(baseline.varies).groupBy("product").agg(tallies.alias("tallies"))
-    every_setting = small_table(
-        enriched.sparkSession,
-        [{"window_hours": 24 * span, "threshold": threshold} for span, threshold in settings],
-        schema_of(window_hours=INT, threshold=INT),
+        for z in thresholds
+    )
+    per_product = (
+        _daily_checks(enriched, periods, window_days, days)
+        .filter(baseline.varies)
+        .groupBy("product", (24 * F.col("span")).alias("window_hours"))
+        .agg(F.count("*").alias("n_scored"), F.array(*alerts).alias("alerts"))
+        .select("window_hours", "n_scored", F.inline("alerts"))
     )
+    settings = [{"window_hours": 24 * span, "threshold": z} for span in window_days for z in thresholds]
+    every_setting = small_table(enriched.sparkSession, settings, schema_of(window_hours=INT, threshold=INT))
     return (
-        per_product.select(F.inline("tallies"))
-        .unionByName(every_setting, allowMissingColumns=True)
+        per_product.unionByName(every_setting, allowMissingColumns=True)
         .fillna(0)
         .groupBy("window_hours", "threshold")
         .agg(
@@ -149,7 +149,7 @@ def _hourly_checks(enriched: DataFrame, periods: Periods, since: datetime) -> Da
 
 
 def _daily_checks(enriched: DataFrame, periods: Periods, window_days: Sequence[int], days: int) -> DataFrame:
-    """One row per product, cause and day on which a window opens, with a `baseline` and each `recent_<span>`.
+    """One row per product, cause, check and window `span` that has items: their number `recent` and the `baseline`.
 
     Days are numbered from the day of `as_of`, so the checks run from `1 - days` to 0.
     """
@@ -163,15 +163,19 @@ def _daily_checks(enriched: DataFrame, periods: Periods, window_days: Sequence[i
             (_whole_days(instant(periods.as_of), F.col("created_at")) + 1).alias("next_check"),
         )
         .agg(F.count("*").alias("n"))
-        .repartition(*BY_PRODUCT)
+        .repartition(task_count(enriched.sparkSession), *BY_PRODUCT)
         .withColumn("opens", F.explode(F.sequence(F.col("next_check") - longest, "created")))
     )
 
-    def recent(span: int) -> Column:
-        check = F.col("opens") + span
-        inside = F.col("next_check").between(F.col("opens") + 1, check) & check.between(1 - days, 0)
-        return sum_where(inside, F.col("n")).alias(f"recent_{span}")
+    def window(span: int) -> Column:
+        inside = F.col("next_check").between(F.col("opens") + 1, F.col("opens") + span)
+        return F.struct(F.lit(span).alias("span"), sum_where(inside, F.col("n")).alias("recent"))
 
-    that_day = sum_where(F.col("opens") == F.col("created"), F.col("n")).alias("n")
-    openings = counts.groupBy(*BY_PRODUCT, "opens").agg(that_day, *map(recent, window_days))
-    return openings.withColumn("baseline", _baseline_before("opens", BY_PRODUCT, periods))
+    that_day = sum_where(F.col("opens") == F.col("created"), F.col("n"))
+    return (
+        counts.groupBy(*BY_PRODUCT, "opens")
+        .agg(that_day.alias("n"), F.array(*map(window, window_days)).alias("windows"))
+        .withColumn("baseline", _baseline_before("opens", BY_PRODUCT, periods))
+        .select(*BY_PRODUCT, "opens", "baseline", F.inline("windows"))
+        .filter((F.col("recent") > 0) & (F.col("opens") + F.col("span")).between(1 - days, 0))
+    )

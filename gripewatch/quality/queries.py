@@ -82,7 +82,8 @@ def summary_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Identical wordings that were given different root causes."""
-    return stored_tags.label_consistency(*Extract(spark, folder).stored())
+    extract = Extract(spark, folder)
+    return stored_tags.label_consistency(extract.table("feedback", all_cores=True), extract.table("feedback_tags"))
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def label_consistency(feedback: DataFrame, tags: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("votes"), "root_cause"))["root_cause"].alias("majority_cause"),
         (F.sum("votes") - F.max("votes")).alias("n_dissent"),
     )
-    conflicts = materialize(verdicts.filter((F.col("n_causes") > 1) & (F.col("wording") != fingerprint(F.lit("")))))
+    conflicts = materialize(verdicts.filter(F.col("n_causes") > 1)).filter(F.col("wording") != fingerprint(F.lit("")))
     named = conflicts.join(feedback, "review_id").withColumn("wording", wording("raw_text"))
     return named.select("wording", "n", "n_causes", "majority_cause", "n_dissent")
 

@@ -86,7 +86,7 @@ def inject_spike(
     The burst has one item for every `one_per` real ones, is about the commonest product in `feedback` and continues
     its ids.
     """
-    real = enriched.drop("summary")
+    real = enriched.select(*FEEDBACK_COLUMNS, *LABEL_COLUMNS)
     id_number = F.regexp_extract("review_id", rf"\A{ID_PREFIX}(\d{{{ID_DIGITS},}})\z", 1).try_cast("decimal(38,0)")
     facts = run_together(
         feedback.sparkSession,
