@@ -1,4 +1,4 @@
-"""Running the detector over the past, to judge and tune it.
+"""Running the detector over the past, to assess and tune it.
 
 Each job first reduces the items to counts in one pass. Only those counts are repeated for the many checks.
 """

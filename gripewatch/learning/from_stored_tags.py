@@ -17,13 +17,17 @@ def distill_stored_tags(feedback: DataFrame, tags: DataFrame, taxonomy: Taxonomy
 
     The holdout is the properly tagged ids that end in 0. The classifier is saved under `model_path`.
     """
-    items = join_tags(feedback, tags.withColumn("teaches", _teaches(taxonomy)), "left")
-    is_holdout = F.col("review_id").endswith("0")
-    examples = items.filter(F.col("teaches") & ~is_holdout)
-    classifier = TextClassifier.train(examples, "root_cause", taxonomy.values("root_cause")).save(model_path)
-    role = F.when(F.col("teaches").isNull(), "untagged").when(F.col("teaches") & is_holdout, "holdout")
-    wanted = items.select("review_id", role.alias("role"), "raw_text").filter(F.col("role").isNotNull())
-    return classifier.predict(wanted).select("review_id", "role", F.col("prediction").alias("root_cause"), "confidence")
+    role = (
+        F.when(F.col("teaches").isNull(), "untagged")
+        .when(F.col("teaches") & F.col("review_id").endswith("0"), "holdout")
+        .when(F.col("teaches"), "example")
+    )
+    joined = join_tags(feedback, tags.withColumn("teaches", _teaches(taxonomy)), "left")
+    items = materialize(joined.select("review_id", "raw_text", "root_cause", role.alias("role")))
+    is_example = F.col("role") == "example"
+    trained = TextClassifier.train(items.filter(is_example), "root_cause", taxonomy.values("root_cause"))
+    predicted = trained.save(model_path).predict(items.filter(~is_example))
+    return predicted.select("review_id", "role", F.col("prediction").alias("root_cause"), "confidence")
 
 
 def suspect_tags(enriched: DataFrame, taxonomy: Taxonomy, share: Fraction = Fraction(1, 20)) -> DataFrame:
@@ -31,7 +35,7 @@ def suspect_tags(enriched: DataFrame, taxonomy: Taxonomy, share: Fraction = Frac
 
     `suspicion` is the chance of the suggested cause when it and the stored cause are the only two on offer.
     """
-    candidates = enriched.filter(_teaches(taxonomy)).select("review_id", "raw_text", "root_cause")
+    candidates = materialize(enriched.filter(_teaches(taxonomy)).select("review_id", "raw_text", "root_cause"))
     classifier = TextClassifier.train(candidates, "root_cause", taxonomy.values("root_cause"))
     place = F.array_position("ranking.label", F.col("root_cause")) - 1
     stored, rival = F.col("ranking")[place], F.get("ranking", F.when(place == 0, 1).otherwise(0))

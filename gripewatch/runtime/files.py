@@ -30,6 +30,12 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.listStatus(target, _hadoop(spark).GlobFilter(pattern))) if file_system.exists(target) else 0
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless `path` is unused or holds only a result that Spark wrote, so a mistyped output harms nothing."""
+    if count_matching(spark, path, "*") > count_matching(spark, path, "{part-*,_SUCCESS,_temporary,.*.crc}"):
+        raise FileExistsError(f"{path} holds something other than an earlier result and will not be replaced.")
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of one file at or under `path` that Spark would read as data, if there is any."""
     file_system, target = _resolve(spark, path)

@@ -10,7 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gripewatch.runtime.files import TransientFolder
+from gripewatch.runtime.files import TransientFolder, require_replaceable
 
 logger = logging.getLogger(__name__)
 
@@ -59,9 +59,10 @@ def scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write `rows` as the Parquet table at `path`, replacing an earlier one, and return the written table."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as the Parquet table at `path`, replacing an earlier result, and return the written table."""
+    require_replaceable(rows.sparkSession, path)
+    rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -71,7 +72,9 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     Unlike a cache, the written copy survives lost executors, cuts the lineage and tells the optimizer its
     true size, so Spark broadcasts it in a join only when it really is small.
     """
-    return save_table(rows, transient_path(rows.sparkSession), *partition_by)
+    path = transient_path(rows.sparkSession)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @cache

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from gripewatch.functions.times import TIME_FORMAT
 from gripewatch.operators.numbering import number_blocks
+from gripewatch.runtime.files import require_replaceable
 from gripewatch.runtime.session import task_count
 
 _DIALECT = {
@@ -30,6 +31,7 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str], columns: Sequenc
 
     Null is written as nothing and the empty string as `""`. Times lose any fraction of a second.
     """
+    require_replaceable(rows.sparkSession, path)
     too_wide = task_count(rows.sparkSession) > _MAX_FILES
     ranges = rows.repartitionByRange(_MAX_FILES, *order) if too_wide else rows.repartitionByRange(*order)
     records, written = ranges.sortWithinPartitions(*order).select(*(columns or ["*"])), Observation()

@@ -47,7 +47,7 @@ class LandingIngest:
         if not new_files:
             return 0
         batch_id = files_read.count()
-        records = _judge(read_records(self._spark, landing_folder, new_files, large_file_bytes))
+        records = _screen(read_records(self._spark, landing_folder, new_files, large_file_bytes))
         is_sound = F.col("reason").isNull()
         typed = {"feed_seq": F.col("position") + batch_id * POSITIONS_PER_FILE, "created_at": parse_time("created_at")}
         writes = {
@@ -78,7 +78,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
     return broadcast_if_small(renamed, renamed.count())
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _screen(records: DataFrame) -> DataFrame:
     """Add the feedback columns, and the `reason` to reject a record, which is null for a sound one."""
     reason = (
         F.when(~F.col("whole"), "broken_quoting")

@@ -27,6 +27,16 @@ def test_a_scope_removes_what_was_written_inside_it_and_nothing_else(spark):
     assert scratch.materialize(outside).count() == 3
 
 
+def test_an_output_replaces_an_earlier_result_but_no_other_files(spark, tmp_path):
+    for size in (3, 2):
+        assert scratch.save_table(spark.range(size), str(tmp_path / "result")).count() == size
+    (tmp_path / "notes.txt").write_text("keep")
+    for taken in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            scratch.save_table(spark.range(1), str(taken))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
