@@ -20,6 +20,7 @@ from gripewatch.mining.shards import Shards, WordIndex
 from gripewatch.operators.components import connected_components, merge_components
 from gripewatch.operators.joins import salted_join
 from gripewatch.runtime.scratch import materialize
+from gripewatch.schemas import BINARY, STRING, schema_of
 
 MIN_SIMILARITY = 0.5
 ROWS_PER_SHARD = 5000
@@ -55,7 +56,7 @@ def cluster_by_wording(items: DataFrame, within: Sequence[str], rows_per_shard:
 def _components(items: DataFrame, rows_per_shard: int) -> DataFrame:
     """Each item's id as `node`, with its `component`."""
     shards = Shards.of(items, rows_per_shard)
-    stars = materialize(shards.apply(_cluster_shard, "scope binary, a string, b string"))
+    stars = materialize(shards.apply(_cluster_shard, schema_of(scope=BINARY, a=STRING, b=STRING)))
     if shards.split is None:
         return stars.drop("scope").toDF("node", "component")
 
@@ -70,7 +71,7 @@ def _components(items: DataFrame, rows_per_shard: int) -> DataFrame:
     return settled.union(merge_components(rough, connected_components(links)))
 
 
-def _cluster_shard(shard: pa.Table) -> pa.Table:
+def _cluster_shard(shard: pa.Table) -> list:
     """An edge from every item `a` to the first item `b` of its cluster within the shard."""
     index, first = WordIndex(shard["words"], shard.num_rows), np.full(shard.num_rows, -1)
     for start in range(shard.num_rows):
@@ -81,7 +82,7 @@ def _cluster_shard(shard: pa.Table) -> pa.Table:
             reached = np.flatnonzero((index.similarities(frontier.pop()) >= MIN_SIMILARITY) & (first < 0))
             first[reached] = start
             frontier.extend(reached)
-    return pa.table({"scope": shard["scope"], "a": shard["review_id"], "b": shard["review_id"].take(first)})
+    return [shard["scope"], shard["review_id"], shard["review_id"].take(first)]
 
 
 def _rare_word_postings(nodes: DataFrame, rows_per_part: int) -> DataFrame:

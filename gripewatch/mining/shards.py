@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gripewatch.operators.numbering import number_rows
@@ -45,12 +46,12 @@ class Shards:
         by_wording = _shards_by_wording(items.join(split, "scope", "left_semi"), rows_per_shard)
         return cls(dealt.unionByName(by_wording), split.select("scope"))
 
-    def apply(self, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
-        """Run `work` on the rows of each shard."""
-        spark = self.rows.sparkSession
+    def apply(self, work: Callable[[pa.Table], list], schema: StructType) -> DataFrame:
+        """Run `work` on the rows of each shard. It returns the columns of `schema`, in order."""
+        spark, arrow_schema = self.rows.sparkSession, to_arrow_schema(schema)
         ship_package(spark)
-        spread = self.rows.repartition(task_count(spark), "scope", "shard")
-        return spread.groupBy("scope", "shard").applyInArrow(lambda shard: work(shard), schema)
+        shards = self.rows.repartition(task_count(spark), "scope", "shard").groupBy("scope", "shard")
+        return shards.applyInArrow(lambda shard: pa.table(work(shard), schema=arrow_schema), schema)
 
 
 class WordIndex:

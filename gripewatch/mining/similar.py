@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from gripewatch.analytics.periods import Periods
 from gripewatch.functions.text import distinct_words
@@ -40,14 +39,18 @@ def similar_past_tickets(
     return best.select("review_id", "place", "similar_id", "similarity")
 
 
-def _best_in_shard(k: int, shard: pa.Table) -> pa.Table:
+def _best_in_shard(k: int, shard: pa.Table) -> list:
+    """Each new item's `k` best matches among the shard's earlier ones; of equal matches, those with the lowest ids."""
     shard = shard.sort_by([("is_new", "ascending"), ("review_id", "ascending")])
     ids, n_past = shard["review_id"].to_pylist(), shard["is_new"].combine_chunks().false_count
-    index, matches = WordIndex(shard["words"], n_past), []
+    index = WordIndex(shard["words"], n_past)
+    new_ids, similar_ids, scores = [], [], []
     for row in range(n_past, len(ids)):
         similarities = index.similarities(row)
         for _ in range(min(k, np.count_nonzero(similarities))):
             best = similarities.argmax()
-            matches.append({"review_id": ids[row], "similar_id": ids[best], "similarity": similarities[best]})
+            new_ids.append(ids[row])
+            similar_ids.append(ids[best])
+            scores.append(similarities[best])
             similarities[best] = 0
-    return pa.Table.from_pylist(matches, to_arrow_schema(_MATCHES))
+    return [new_ids, similar_ids, scores]

@@ -15,7 +15,7 @@ from gripewatch.operators.columns import compute_once
 from gripewatch.operators.small_tables import broadcast_if_small, small_table
 from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import LONG, STRING, schema_of
-from gripewatch.sources.csv_splits import assemble_records
+from gripewatch.sources.csv_splits import assemble_records, located_lines
 
 LARGE_FILE_BYTES = 64 << 20
 POSITIONS_PER_FILE = 1 << 38
@@ -50,8 +50,7 @@ def read_records(
     texts = spark.read.text(path, wholetext=True).filter(may_be_wanted & ~is_large).select(_file(), "value")
     records = _records_of_texts(texts.coalesce(tasks).join(wanted, "file", "left_semi"))
     if any(file.size > large_file_bytes for file in files):
-        scan = spark.read.text(path, lineSep="\n").filter(may_be_wanted & is_large)
-        lines = scan.select(_file(), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text"))
+        lines = located_lines(spark.read.text(path, lineSep="\n").filter(may_be_wanted & is_large))
         records = records.unionByName(_records_of_lines(lines.join(wanted, "file", "left_semi"), len(files)))
 
     place = {"position": F.col("first_position") + F.col("index"), "is_header": F.col("index") == 0}

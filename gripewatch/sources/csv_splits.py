@@ -17,8 +17,18 @@ MAX_RECORD_BYTES = 64 << 20
 _SPLIT = ["file", "split"]
 
 
+def located_lines(scan: DataFrame) -> DataFrame:
+    """Note on each line of a text scan its `file`, its `split` and its place `line`, before anything can reorder it."""
+    return scan.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+
+
 def assemble_records(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """Turn a scan of lines, each with its `file`, its `split` and its `text`, into the non-empty records.
+    """Turn rows of `located_lines` into the non-empty records.
 
     Each has its `file`, the `line_no` at which it starts, counted through all the files, its text `record` and
     whether it is `whole`. A quote that is never closed swallows the lines after it. They come back as records that
@@ -60,7 +70,6 @@ def _chain_lines(lines: DataFrame) -> DataFrame:
     """
     text, line = F.col("text"), F.col("line")
     effects = {
-        "line": F.monotonically_increasing_id(),
         "ends_open_if_closed": leaves_quote_open(text),
         "ends_open_if_open": ~text.contains('"') | leaves_quote_open(F.concat(F.lit('"'), text)),
     }

@@ -14,7 +14,7 @@ from gripewatch.plans.tag import tag_from_labels
 from gripewatch.runtime.session import run_together, temporary_settings
 from gripewatch.schemas import BURST_TEMPLATES, FEEDBACK_COLUMNS
 from gripewatch.sources import queries, synthetic
-from gripewatch.sources.csv_splits import assemble_records
+from gripewatch.sources.csv_splits import assemble_records, located_lines
 from gripewatch.sources.feed import read_feed
 from gripewatch.sources.landing import LandingIngest
 from tests.awkward import TEXTS
@@ -99,11 +99,8 @@ def test_an_ingest_that_stops_before_noting_its_files_doubles_nothing(spark, tmp
 def test_a_runaway_quote_is_cut_into_pieces_and_nothing_is_lost(spark, tmp_path):
     lines = ["first", '"runaway', *(f"line {i}" for i in range(60)), 'closed"', '"fine', 'again"']
     (tmp_path / "file.csv").write_text("\n".join(lines))
-    scan = spark.read.text(str(tmp_path)).selectExpr(
-        "'f' AS file", "_metadata.file_block_start AS split", "value AS text"
-    )
     with temporary_settings(spark, splits_of(64)):
-        records = assemble_records(scan, max_record_bytes=100)
+        records = assemble_records(located_lines(spark.read.text(str(tmp_path))), max_record_bytes=100)
     found = as_tuples(records.orderBy("line_no"), "record", "whole")
     assert "\n".join(record for record, _ in found) == "\n".join(lines)
     assert [record for record, whole in found if whole] == ["first", '"fine\nagain"']
