@@ -16,6 +16,8 @@ _DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    # Left unset this is the NUL character, which is then lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": TIME_FORMAT,

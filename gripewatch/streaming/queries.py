@@ -1,5 +1,6 @@
 """The streaming jobs, ready to run on an extract folder. Its tables are replayed in several micro-batches."""
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gripewatch.analytics.periods import Periods
 from gripewatch.extract import AT_EXTRACTION, Extract
 from gripewatch.runtime.scratch import output_folder
+from gripewatch.runtime.session import temporary_settings
 from gripewatch.schemas import FEEDBACK_COLUMNS
 from gripewatch.streaming.alerts import LiveAlerts
 from gripewatch.streaming.enrichment import ITEM_COLUMNS, TAG_SIDE, TagArrivals, both_sides
@@ -21,7 +23,8 @@ from gripewatch.warehouse.queries import restore_warehouse
 def stream_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The sound rows of the feed without unchanged resends."""
     feed = Extract(spark, folder).table("raw_feedback").select("feed_seq", *FEEDBACK_COLUMNS)
-    return FeedIngest(spark, output_folder(spark, "feed-ingest")).catch_up(replay(feed))
+    with _state_store_per_core(spark):
+        return FeedIngest(spark, output_folder(spark, "feed-ingest")).catch_up(replay(feed))
 
 
 def stream_tag_feedback(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,4 +72,10 @@ def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Every item with its tag if that came within 48 hours, otherwise marked as missed."""
     feedback, tags = Extract(spark, folder).stored()
     stream = both_sides(replay(feedback.select(*ITEM_COLUMNS)), replay(tags.select("review_id", *TAG_SIDE)))
-    return TagArrivals(spark, output_folder(spark, "tag-arrivals")).catch_up(stream)
+    with _state_store_per_core(spark):
+        return TagArrivals(spark, output_folder(spark, "tag-arrivals")).catch_up(stream)
+
+
+def _state_store_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark never coalesces state partitions, so a session that has not chosen their number would get 200."""
+    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})

@@ -31,6 +31,7 @@ TEXTS = [
     '",\n"',
     "\ufeffmarked",
     "nul\x00inside",
+    'nul before\x00"quote\x00\x00',
     "👎",
     "12345",
     "İSTANBUL ΟΔΟΣ Straße",
