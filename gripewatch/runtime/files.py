@@ -24,15 +24,20 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
-def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many entries of a folder have a name that matches a glob; 0 if the folder is not there."""
-    file_system, target = _resolve(spark, folder)
-    return len(file_system.listStatus(target, _hadoop(spark).GlobFilter(pattern))) if file_system.exists(target) else 0
+def last_name(spark: SparkSession, glob: str) -> str | None:
+    """Of the files that match a glob, the name that sorts last."""
+    file_system, pattern = _resolve(spark, glob)
+    in_order = file_system.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else None
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless `path` is unused or holds only a result that Spark wrote, so a mistyped output harms nothing."""
-    if count_matching(spark, path, "*") > count_matching(spark, path, "{part-*,_SUCCESS,_temporary,.*.crc}"):
+    file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        return
+    of_a_result = _hadoop(spark).GlobFilter("{part-*,_SUCCESS,_temporary,.*.crc}")
+    if len(file_system.listStatus(target)) > len(file_system.listStatus(target, of_a_result)):
         raise FileExistsError(f"{path} holds something other than an earlier result and will not be replaced.")
 
 

@@ -80,7 +80,9 @@ def _read(
 
 def _read_csv(spark: SparkSession, path: str, sequence: str) -> DataFrame:
     """An empty field is the empty string; a field that is missing from its record or file is null."""
-    records = materialize(read_records(spark, path, list_files(spark, path).collect()).drop("record", "whole"))
+    records = materialize(read_records(spark, path, list_files(spark, path).collect()).drop("record"))
+    if unclosed := records.filter(~F.col("whole")).select("file_name").first():
+        raise ValueError(f"A quote in {unclosed.file_name} is never closed, which hides the records after it.")
     columns = records.filter("is_header").select(F.posexplode("header")).distinct()
     names = dict.fromkeys(name for _, name in sorted(collect_small(columns, "CSV columns")))
     numbering = [] if sequence in names else [F.col("position").alias(sequence)]

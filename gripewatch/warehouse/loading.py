@@ -12,8 +12,8 @@ from gripewatch.warehouse.tables import FEEDBACK, QUARANTINE, TAGS
 
 def loadable_versions(tagged: DataFrame) -> DataFrame:
     """For each id, the sound row with the highest `load_seq`. Labels outside the taxonomy are loaded as they are."""
-    others = (name for name in tagged.columns if name not in ("review_id", "load_seq"))
-    return latest_versions(sound_rows(tagged, REQUIRED_TO_LOAD), *others, sequence="load_seq")
+    content = (name for name in (*FEEDBACK_COLUMNS[1:], *TAG_COLUMNS, "delivered_at") if name in tagged.columns)
+    return latest_versions(sound_rows(tagged, REQUIRED_TO_LOAD), *content, sequence="load_seq")
 
 
 def supersedes(stored: str) -> Column:

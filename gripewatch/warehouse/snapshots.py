@@ -9,7 +9,7 @@ table. Folders are merged when a table has collected too many.
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +54,11 @@ class Snapshot:
     @classmethod
     def latest(cls, spark: SparkSession, location: str, tables: Mapping[str, Table]) -> "Snapshot":
         """The current state. Before the first commit that is version 0, with every table empty."""
-        version = files.count_matching(spark, f"{location}/_commits", "*.json")
-        manifest = json.loads(files.read_text(spark, _manifest_path(location, version))) if version else {}
-        return cls(spark, location, tables, version, **manifest)
+        newest = files.last_name(spark, f"{location}/_commits/*.json")
+        if newest is None:
+            return cls(spark, location, tables)
+        manifest = json.loads(files.read_text(spark, f"{location}/_commits/{newest}"))
+        return cls(spark, location, tables, int(newest.removesuffix(".json")), **manifest)
 
     def read(self, name: str) -> DataFrame:
         """The rows of one table."""
@@ -71,8 +73,9 @@ class Snapshot:
     ) -> "Snapshot":
         """Publish the next state, in which some tables get new rows, one per key, and others are replaced whole.
 
-        Fails if another writer has committed since this snapshot was taken. A streaming job passes its
-        `batch_id`, so that it can tell from `last_batch_id` when a micro-batch comes a second time.
+        Each table takes its own columns from the rows given. Fails if another writer has committed since this
+        snapshot was taken. A streaming job passes its `batch_id`, so that it can tell from `last_batch_id` when a
+        micro-batch comes a second time.
         """
         writes = {name: partial(self._extend, name, [], rows) for name, rows in (replacements or {}).items()}
         for name, rows in (upserts or {}).items():
@@ -81,22 +84,24 @@ class Snapshot:
             "folders": {**self.folders, **run_together(self.spark, writes)},
             "last_batch_id": self.last_batch_id if batch_id is None else batch_id,
         }
-        files.publish(self.spark, _manifest_path(self.location, self.version + 1), json.dumps(manifest).encode())
-        return Snapshot(self.spark, self.location, self.tables, self.version + 1, **manifest)
+        version = self.version + 1
+        files.publish(self.spark, f"{self.location}/_commits/{version:08d}.json", json.dumps(manifest).encode())
+        return replace(self, version=version, **manifest)
 
     def compact(self) -> "Snapshot":
         """Publish the same rows with every table in a single, clustered folder."""
         return self.commit(replacements={name: self._clustered(name, self.read(name)) for name in self.folders})
 
     def _extend(self, name: str, folders: Sequence[str], rows: DataFrame) -> list[str]:
-        oldest, *later = extended = [*folders, self._write(name, rows)]
+        extended = [*folders, self._write(name, rows)]
         if check := self.tables[name].check:
             check(self._read(name, extended[-1:]))
         if len(extended) <= MAX_FOLDERS:
             return extended
         sizes = [files.size_in_bytes(self.spark, f"{self.location}/{folder}") for folder in extended]
-        kept, merged = ([oldest], later) if sum(sizes[1:]) < REWRITE_SHARE * sizes[0] else ([], extended)
-        return [*kept, self._write(name, self._clustered(name, self._read(name, merged)))]
+        n_kept = 1 if sum(sizes[1:]) < REWRITE_SHARE * sizes[0] else 0
+        merged = self._clustered(name, self._read(name, extended[n_kept:]))
+        return [*extended[:n_kept], self._write(name, merged)]
 
     def _write(self, name: str, rows: DataFrame) -> str:
         table, folder = self.tables[name], f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
@@ -118,7 +123,3 @@ class Snapshot:
     def _clustered(self, name: str, rows: DataFrame) -> DataFrame:
         order = dict.fromkeys((*self.tables[name].cluster_by, *self.tables[name].key))
         return rows.orderBy(*order)
-
-
-def _manifest_path(location: str, version: int) -> str:
-    return f"{location}/_commits/{version:08d}.json"

@@ -62,11 +62,11 @@ def test_step_by_step_and_in_one_run_the_planted_burst_is_found(run, sample, tmp
 
 
 def test_a_tagged_csv_keeps_every_input_column_and_its_last_row_wins_the_load(spark, run, empty, tmp_path):
-    header = "raw_text,review_id,created_at,source,product,locale,_true_urgency"
+    header = "raw_text,review_id,created_at,source,product,user.locale,_true_urgency"
     (tmp_path / "feed.csv").write_text(f"{header}\nrefund,A,{AS_OF},s,p,en,low\nslow,A,{AS_OF},s,p,de,\n")
     model = {"keyword_rules": f"{empty}/keyword_rules.parquet", "call_log": tmp_path / "log"}
     run("tag", input=tmp_path / "feed.csv", output=tmp_path / "tagged", **model)
-    written = [(row["locale"], row["_true_urgency"], row["root_cause"]) for row in records_in(tmp_path / "tagged")]
+    written = [(row["user.locale"], row["_true_urgency"], row["root_cause"]) for row in records_in(tmp_path / "tagged")]
     assert written == [("en", "low", "billing"), ("de", "", "performance")]
 
     run("load", input=tmp_path / "tagged", warehouse=tmp_path / "warehouse")

@@ -121,6 +121,12 @@ def test_a_csv_feed_without_a_needed_column_is_refused(spark, tmp_path):
         read_feed(spark, str(tmp_path))
 
 
+def test_a_csv_feed_whose_open_quote_hides_records_is_refused(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text(f'{HEADER},note\na,{AS_OF},s,p,t,"open\nb,{AS_OF},s,p,t,\n')
+    with pytest.raises(ValueError, match="feed.csv is never closed"):
+        read_feed(spark, str(tmp_path))
+
+
 def test_a_csv_feed_of_only_a_header_is_tagged_to_no_rows(spark, tmp_path):
     (tmp_path / "feed.csv").write_text(f"{HEADER},_true_sentiment,_true_root_cause,_true_urgency\n")
     assert tag_from_labels(spark, str(tmp_path / "feed.csv"), str(tmp_path / "tagged")).n_written == 0

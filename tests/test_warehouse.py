@@ -114,6 +114,14 @@ def test_violations_in_the_stored_tables_are_counted(spark):
     ]
 
 
+def test_the_newest_commit_is_found_when_older_ones_have_been_cleared_away(spark, tmp_path):
+    current = Snapshot.latest(spark, str(tmp_path), NUMBERS)
+    for batch_id in range(12):
+        current = current.commit(batch_id=batch_id)
+    min((tmp_path / "_commits").glob("*.json")).unlink()
+    assert Snapshot.latest(spark, str(tmp_path), NUMBERS) == current
+
+
 def test_of_two_writers_only_the_first_gets_to_commit(spark, tmp_path):
     start = Snapshot.latest(spark, str(tmp_path), NUMBERS)
     start.commit(upserts={"numbers": spark.range(2).selectExpr("id", "1 AS n")})
