@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gripewatch.operators.joins import salted_join
 from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import ship_package
 
@@ -14,7 +15,7 @@ EDGES_PER_TASK = 500_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give every `node` that has an edge a `component`, named after one of its nodes.
 
-    `edges` links string ids `a` and `b` inside a `scope` that no component leaves. While any scope has more
+    `edges` links the ids `a` and `b` inside a `scope` that no component leaves. While any scope has more
     edges than one task should hold, the graph is shrunk by local contraction (Łącki, Mirrokni and Włodarczyk,
     2018), which needs a logarithmic number of steps. Scopes that fit are then solved side by side.
     """
@@ -29,17 +30,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     ship_package(edges.sparkSession)
     share = F.pmod(F.xxhash64("scope"), F.lit((total or 0) // edges_per_task + 1)).alias("share")
-    components = materialize(edges.groupBy(share).applyInPandas(_solve, "node string, component string"))
+    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).schema
+    components = materialize(edges.groupBy(share).applyInPandas(_solve, labels))
     for leaders in reversed(contractions):
         components = materialize(merge_components(leaders, components))
     return components
 
 
 def merge_components(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    """Rename each row's `component` where `merges` lists it as a `node` of a larger one."""
+    """Rename the `component` of each `node` where `merges` lists it as a `node` of a larger one."""
     renames = merges.select(F.col("node").alias("component"), F.col("component").alias("_merged"))
-    renamed = rows.join(renames, "component", "left").withColumn("component", F.coalesce("_merged", "component"))
-    return renamed.select(*rows.columns)
+    renamed = salted_join(rows, renames, "component", spread_by="node", how="left")
+    return renamed.withColumn("component", F.coalesce("_merged", "component")).select(*rows.columns)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -50,10 +52,12 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in "ab":
-        edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
+    led = edges
+    for end, other_end in ("ab", "ba"):
+        degrees = edges.groupBy(end).agg(F.count("*").alias("n"))
+        led = salted_join(led, leaders.toDF(end, f"leader_{end}"), end, sizes=degrees, spread_by=other_end)
     ends = ("leader_a", "leader_b")
-    between = edges.filter(F.col("leader_a") != F.col("leader_b"))
+    between = led.filter(F.col("leader_a") != F.col("leader_b"))
     return between.select("scope", F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 

@@ -37,17 +37,20 @@ def salted_join(
     lookup: DataFrame,
     key: str,
     *,
-    sizes: DataFrame,
     spread_by: str,
+    sizes: DataFrame | None = None,
+    how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Inner join on `key` that spreads the `rows` of a hot key over many tasks.
+    """Inner or left join on `key` that spreads the `rows` of a hot key over many tasks.
 
-    `sizes` holds each key with its number of rows, `n`, and should be a written table, as it is read twice.
+    `sizes` holds each key with its number of rows, `n`; without it, `rows` is read once more to count them.
     The rows of a hot key are dealt out by the column `spread_by` and its `lookup` rows are repeated for each
     share. Only the list of hot keys is broadcast. It is bounded by `MAX_HOT_KEYS`; a key that misses the list
     holds too small a fraction of the rows to matter and is joined unsalted.
     """
+    if sizes is None:
+        sizes = rows.groupBy(key).agg(F.count("*").alias("n"))
     hot = F.broadcast(
         sizes.filter(F.col("n") > rows_per_salt)
         .orderBy(F.desc("n"), key)
@@ -57,4 +60,4 @@ def salted_join(
     salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"]).drop("_salt")
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
