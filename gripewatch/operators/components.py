@@ -44,6 +44,18 @@ def merge_components(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return renamed.withColumn("component", F.coalesce("_merged", "component")).select(*rows.columns)
 
 
+def join_trees(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Inside one task: each node's `root` after adding the edges whose two `ends` are given as rows of indexes.
+
+    Each tree is hooked onto its lowest neighbour and flattened, until no edge joins two trees.
+    """
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Send every node to whichever of itself and its neighbours draws the lowest lot."""
     lot_a, lot_b = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in "ab")
@@ -62,12 +74,6 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _solve(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook each tree onto its lowest neighbour and flatten it, until no edge joins two trees."""
     codes, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-    ends = codes.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
+    root = join_trees(np.arange(len(nodes)), codes.reshape(2, -1))
     return pd.DataFrame({"node": nodes, "component": nodes[root]})
