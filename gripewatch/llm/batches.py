@@ -43,6 +43,11 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts.tolist(), (starts + lengths).tolist())
 
 
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in `slices` by their column `text`."""
+    return (batch[rows] for batch in batches for rows in slices(batch["text"]))
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text; a null has none."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

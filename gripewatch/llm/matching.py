@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gripewatch.llm.batches import runs, slices, starts_run
+from gripewatch.llm.batches import runs, starts_run, text_slices
 from gripewatch.llm.documents import DOC_KEY, whole_text
 from gripewatch.runtime.session import ship_package, task_count
 
@@ -140,8 +140,7 @@ def is_among(keys: np.ndarray, low_halves: np.ndarray) -> np.ndarray:
 
 def _deal(matcher: Matcher, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Settle a task's records among themselves, and pack what is left and what was found by bucket."""
-    docs = (batch[rows] for batch in batches for rows in slices(batch["text"]))
-    for records in _gathered(records for some in docs for records in matcher.extract(some)):
+    for records in _gathered(records for docs in text_slices(batches) for records in matcher.extract(docs)):
         records, found = _settle(matcher, records)
         record_buckets = ((records["key"] >> 32) * n_buckets >> 32).astype(np.int32)
         finding_buckets = (found["text_hash"] ^ found["doc_no"]) % n_buckets

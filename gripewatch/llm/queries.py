@@ -7,17 +7,19 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gripewatch.llm import bpe
+from gripewatch.llm import bpe, importance, toxicity
 from gripewatch.llm.batches import slice_udf
 from gripewatch.llm.decontamination import mark_contamination
 from gripewatch.llm.exact_dedup import mark_exact_copies
+from gripewatch.llm.html_extraction import extract_main_text
 from gripewatch.llm.line_dedup import remove_repeated_lines
 from gripewatch.llm.simhash import mark_near_copies
 from gripewatch.llm.substring_dedup import remove_repeated_passages
 from gripewatch.llm.suffix_dedup import remove_repeated_bytes
+from gripewatch.operators.small_tables import broadcast_if_small
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -42,6 +44,11 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html")).drop("html")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
     return round_trip(_texts(spark, folder), default_tokenizer()).drop("token_ids")
@@ -65,6 +72,12 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return mark_near_copies(_texts(spark, folder)).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, and whether its label was held out of training."""
+    scored = toxicity.score_toxicity(_texts(spark, folder), toxicity_model(spark, folder))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "offending_sentences")
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of every document repeat an earlier document, and a digest of the others."""
     return remove_repeated_bytes(_texts(spark, folder)).select(
@@ -76,11 +89,29 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to those labelled as good, and whether resampling selects it.
+
+    As large a share of the corpus is selected as is good among the labels, and all of it if there are none.
+    """
+    docs, labels = _texts(spark, folder), read_table(spark, folder, "labels")
+    is_good = F.col("quality") == 1
+    n_good, n_labelled = labels.agg(F.count_if(is_good), F.count("quality")).first()
+    target = docs.join(broadcast_if_small(labels.filter(is_good).select("doc_id"), n_good), "doc_id", "left_semi")
+    share = n_good / n_labelled if n_labelled else 1
+    return importance.resample(docs, importance.fit_log_ratios(target, docs), share).drop("text")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model trained on the folder's labels, less a fixed quarter that is held out to measure it."""
+    return toxicity.train(_texts(spark, folder), read_table(spark, folder, "labels").filter(~_held_out()))
+
+
 def default_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     """The tokenizer `TOKENIZER_FILE` of a folder, by default the one named by the variable TOKENIZER_DIR."""
     return bpe.Tokenizer.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
@@ -102,5 +133,9 @@ def _digest_ids(lists: pa.ListArray) -> list[str]:
     return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
 
 
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

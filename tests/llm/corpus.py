@@ -18,10 +18,10 @@ def table(spark: SparkSession, rows: Iterable[tuple], id_name: str = "doc_id", t
     return spark.createDataFrame(arrow).repartition(3)
 
 
-def stored_texts(folder: str, name: str = "documents") -> Texts:
-    """The first two columns of a stored table, an id and a text."""
+def stored_column(folder: str, name: str = "documents", column: str = "text") -> dict:
+    """One column of a stored table, by the id in its first column."""
     stored = pq.read_table(f"{folder}/{name}.parquet")
-    return dict(zip(stored[0].to_pylist(), stored[1].to_pylist(), strict=True))
+    return dict(zip(stored[0].to_pylist(), stored[column].to_pylist(), strict=True))
 
 
 def by_id(result: DataFrame, *columns: str) -> dict[int, tuple]:

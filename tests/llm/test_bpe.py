@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gripewatch.llm import bpe, queries
-from tests.llm.corpus import by_id, sha256, stored_texts, table
+from tests.llm.corpus import by_id, sha256, stored_column, table
 
 PIECES = ["<|endoftext|>", "<|", "'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "aa", "1", "½", "😀", "語"]
 
@@ -69,7 +69,7 @@ def test_null_and_unknown_ids_decode_to_nothing(spark, tokenizer):
 
 def test_the_query_equals_the_library(spark, sample, library):
     expected = {}
-    for doc_id, text in stored_texts(sample).items():
+    for doc_id, text in stored_column(sample).items():
         ids = library.encode(text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
         expected[doc_id] = (len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(decoded))

@@ -7,7 +7,7 @@ import pytest
 from gripewatch.llm import queries
 from gripewatch.llm.decontamination import MAX_BROADCAST_BYTES, drop_contaminated, mark_contamination
 from tests.llm import brute_force
-from tests.llm.corpus import by_id, patchwork, sha256, stored_texts, table
+from tests.llm.corpus import by_id, patchwork, sha256, stored_column, table
 
 RESULTS = ("n_words", "n_hit", "item_ids", "contaminated")
 
@@ -43,7 +43,7 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 
 def test_the_query_equals_brute_force(spark, sample):
-    expected = brute_force.contamination(stored_texts(sample), list(stored_texts(sample, "benchmark").items()))
+    expected = brute_force.contamination(stored_column(sample), list(stored_column(sample, "benchmark").items()))
     result = queries.benchmark_decontamination(spark, sample)
     assert by_id(result, "n_words", "n_hit", "n_items", "items_sha256", "contaminated") == {
         doc_id: (n_words, n_hit, len(items), sha256(",".join(sorted(map(str, items)))), verdict)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gripewatch.llm import queries
 from gripewatch.llm.exact_dedup import MAX_BROADCAST_WORDS, RepeatFilter, drop_exact_copies, mark_exact_copies
 from tests.llm.brute_force import lower_ascii
-from tests.llm.corpus import by_id, sha256, stored_texts, table
+from tests.llm.corpus import by_id, sha256, stored_column, table
 
 RESULTS = ("keep_id", "group_size", "kept", "text_sha256")
 
@@ -46,4 +46,4 @@ def test_the_filter_suspects_every_repeated_row_and_few_others(spark):
 
 
 def test_the_query_equals_brute_force(spark, sample):
-    assert by_id(queries.exact_dedup(spark, sample), *RESULTS) == expected_marks(stored_texts(sample))
+    assert by_id(queries.exact_dedup(spark, sample), *RESULTS) == expected_marks(stored_column(sample))

@@ -5,7 +5,7 @@ import pytest
 from gripewatch.llm import queries
 from gripewatch.llm.line_dedup import remove_repeated_lines
 from tests.llm import brute_force
-from tests.llm.corpus import by_id, patchwork, sha256, stored_texts, table
+from tests.llm.corpus import by_id, patchwork, sha256, stored_column, table
 
 
 def lines_of(texts):
@@ -60,7 +60,7 @@ def test_edits_and_maximal_runs_equal_brute_force(spark, many_tasks, min_lines,
 
 
 def test_the_query_equals_brute_force(spark, sample):
-    edits = expected_edits(stored_texts(sample), 2)
+    edits = expected_edits(stored_column(sample), 2)
     found = by_id(queries.line_dedup(spark, sample), "n_lines", "n_removed", "removed_runs", "kept_sha256")
     assert found == {doc_id: (*edit[:3], sha256(edit[3])) for doc_id, edit in edits.items()}
     assert any(n_removed for _, n_removed, *_ in found.values())

@@ -12,7 +12,7 @@ from gripewatch.llm import queries
 from gripewatch.llm.simhash import close_pairs, drop_near_copies, link_fingerprints, mark_near_copies, simhash
 from gripewatch.operators.components import join_trees
 from tests.llm import brute_force
-from tests.llm.corpus import by_id, stored_texts, table
+from tests.llm.corpus import by_id, stored_column, table
 
 
 def clustered_fingerprints(count):
@@ -68,4 +68,4 @@ def test_classes_follow_chains_of_edits_and_one_row_of_each_stays(spark, many_ta
 
 def test_the_query_equals_brute_force(spark, sample):
     found = by_id(queries.simhash_near_dedup(spark, sample), "fingerprint", "component_id")
-    assert found == expected_classes(stored_texts(sample))
+    assert found == expected_classes(stored_column(sample))

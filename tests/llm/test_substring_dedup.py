@@ -5,7 +5,7 @@ import pytest
 from gripewatch.llm import queries
 from gripewatch.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
 from tests.llm import brute_force
-from tests.llm.corpus import by_id, patchwork, sha256, stored_texts, table
+from tests.llm.corpus import by_id, patchwork, sha256, stored_column, table
 
 
 def expected_edits(texts, window_words):
@@ -55,6 +55,6 @@ def test_the_kept_text_keeps_its_spacing(spark):
 
 
 def test_the_query_equals_brute_force(spark, sample):
-    edits = expected_edits(stored_texts(sample), 20)
+    edits = expected_edits(stored_column(sample), 20)
     found = by_id(queries.substring_dedup(spark, sample), "n_words", "n_removed", "kept_sha256")
     assert found == {doc_id: (*edit[:2], sha256(" ".join(edit[3]))) for doc_id, edit in edits.items()}

@@ -11,7 +11,7 @@ from gripewatch.llm import queries
 from gripewatch.llm.suffix_dedup import CROWDED_DOCUMENTS, remove_repeated_bytes
 from gripewatch.llm.suffix_sort import Suffixes, sort_suffixes
 from tests.llm import brute_force
-from tests.llm.corpus import by_id, patchwork, sha256, stored_texts, table
+from tests.llm.corpus import by_id, patchwork, sha256, stored_column, table
 
 RESULTS = ("n_bytes", "n_removed", "removed_spans", "kept_bytes")
 
@@ -59,6 +59,6 @@ def test_a_cut_through_a_character_leaves_valid_text(spark):
 
 
 def test_the_query_equals_brute_force(spark, sample):
-    edits = expected_edits(stored_texts(sample), 50)
+    edits = expected_edits(stored_column(sample), 50)
     found = by_id(queries.suffix_array_dedup(spark, sample), "n_bytes", "n_removed", "n_spans", "kept_sha256")
     assert found == {doc_id: (*edit[:2], len(edit[2]), sha256(edit[3])) for doc_id, edit in edits.items()}
