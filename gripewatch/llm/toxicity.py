@@ -2,7 +2,8 @@
 
 This is multiple-instance learning. A logistic model gives each sentence a probability of being offensive, and a
 document is toxic unless all of its sentences are harmless (noisy-or). Fitting that product to the labels of whole
-documents puts the blame on the sentences that clean documents have nothing like.
+documents puts the blame on the sentences that clean documents have nothing like. Toxic labels that no sentence
+explains go to one small *leak* per document, so mere length never adds up to toxicity.
 
 The model sees *cues*: words and word stems that are markedly more common in toxic documents. Spark counts and
 chooses them, and reduces each sentence to its cues. Only those few numbers are collected to fit the weights.
@@ -34,7 +35,7 @@ _MAX_CANDIDATES = 100_000
 _MIN_TOXIC_DOCS = 2
 _MIN_LIFT = 3
 _DOUBTFUL_EVIDENCE = 6.0
-_USUAL_BIAS = -7.0
+_USUAL_ODDS = -7.0
 _STEPS = 300
 _LEARNING_RATE = 0.2
 _COUNT_PARTS = 64
@@ -44,11 +45,15 @@ _SCORED = "score double, offending_sentences array<struct<sentence_no:int,score:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds that a sentence is offensive: `bias` plus the `weights` of those of the sorted `cues` it has."""
+    """The log-odds that a sentence is offensive are `bias` plus the `weights` of those of the sorted `cues` it has.
+
+    Only what they add to those of a sentence without cues counts. `leak` is the log-odds of a document without any.
+    """
 
     cues: np.ndarray
     weights: np.ndarray
     bias: float
+    leak: float
 
 
 def train(docs: DataFrame, labels: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -> ToxicityModel:
@@ -62,16 +67,16 @@ def train(docs: DataFrame, labels: DataFrame, max_training_docs: int = MAX_TRAIN
     sample = materialize(_training_sample(docs, labels, max_training_docs))
     cues, evidence = _choose_cues(sample)
     if not len(cues):
-        return ToxicityModel(cues, evidence, -np.inf)
-    schema = "toxic boolean, n_plain long, sentences array<array<int>>"
-    bags = sample.mapInArrow(partial(_bags, cues), schema).groupBy("toxic", "n_plain", "sentences").count()
-    return ToxicityModel(cues, *_fit_noisy_or(bags.orderBy("toxic", "n_plain", "sentences").toArrow(), evidence))
+        return ToxicityModel(cues, evidence, _USUAL_ODDS, -np.inf)
+    bags = sample.mapInArrow(partial(_bags, cues), "toxic boolean, sentences array<array<int>>")
+    distinct_bags = materialize(bags.groupBy(bags.columns).count()).orderBy(bags.columns).toArrow()
+    return ToxicityModel(cues, *_fit_noisy_or(distinct_bags, evidence))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add `score`, `predicted` and `offending_sentences` to every document. Only its text is looked at.
 
-    `score` is the probability that any sentence is offensive, and 0 for a text without one. `predicted` is 1 from
+    `score` is the probability that it is toxic; for an empty text that is the leak alone. `predicted` is 1 from
     `threshold` on, else 0. Listed are the sentences that reach the threshold by themselves, and in any case the
     worst one of a document that does; they are numbered from 0. See `documents` for the other odd cases.
     """
@@ -181,7 +186,7 @@ def _add_counts(parts: pa.Table) -> pa.Table:
 
 
 def _bags(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document as the cues of its sentences that have any, and the number of its plain sentences."""
+    """Each document as the cues of its sentences that have any."""
     for docs in text_slices(batches):
         sentences, owners = split_sentences(docs["text"])
         sentence, cue = _find_cues(cues, _features(sentences))
@@ -189,48 +194,46 @@ def _bags(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         n_cued = np.bincount(owners[sentence[starts]], minlength=len(docs))
         of_sentences = pa.ListArray.from_arrays(np.append(starts, len(cue)), pa.array(cue, pa.int32()))
         cued = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_cued)), of_sentences)
-        n_plain = np.bincount(owners, minlength=len(docs)) - n_cued
-        yield pa.record_batch([docs["toxic"], n_plain, cued], ["toxic", "n_plain", "sentences"])
+        yield pa.record_batch([docs["toxic"], cued], ["toxic", "sentences"])
 
 
-def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and bias that make the labels most likely, by Adam.
+def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """The weights, bias and leak that make the labels most likely, by Adam.
 
     Weights are not negative, as no word excuses an insult beside it. They pay a penalty that is the higher the
     less `evidence` there is for their cue, which keeps chance words of toxic documents near zero.
     """
-    toxic, n_plain, count = (bags[name].to_numpy() for name in ("toxic", "n_plain", "count"))
+    toxic, count = bags["toxic"].to_numpy(), bags["count"].to_numpy()
     sentences = bags["sentences"].combine_chunks()
     bag, sentence = (lists.value_parent_indices().to_numpy() for lists in (sentences, sentences.flatten()))
     cue = sentences.flatten().flatten().to_numpy()
     penalty = (_DOUBTFUL_EVIDENCE / evidence) ** 4
 
-    fitted = np.append(np.zeros(len(evidence)), _USUAL_BIAS)
+    fitted = np.append(np.zeros(len(evidence)), [_USUAL_ODDS, _USUAL_ODDS])
     mean, square = np.zeros_like(fitted), np.zeros_like(fitted)
     for step in range(1, _STEPS + 1):
-        weights, bias = fitted[:-1], fitted[-1]
+        weights, (bias, leak) = fitted[:-2], fitted[-2:]
         odds = bias + np.bincount(sentence, weights[cue], len(bag))
-        hazard = n_plain * _softplus(bias) + np.bincount(bag, _softplus(odds), len(toxic))
+        hazard = _softplus(leak) + np.bincount(bag, _softplus(odds) - _softplus(bias), len(toxic))
         by_hazard = count * np.where(toxic, -1 / np.expm1(hazard.clip(1e-12, 50)), 1)
-        by_odds = by_hazard[bag] * _sigmoid(odds)
-        gradient = np.append(
-            np.bincount(cue, by_odds[sentence], len(weights)) + penalty * weights,
-            by_odds.sum() + by_hazard @ n_plain * _sigmoid(bias) + bias - _USUAL_BIAS,
-        )
+        by_weight = np.bincount(cue, (by_hazard[bag] * _sigmoid(odds))[sentence], len(weights))
+        by_bias, by_leak = by_hazard[bag] @ (_sigmoid(odds) - _sigmoid(bias)), by_hazard.sum() * _sigmoid(leak)
+        gradient = np.append(by_weight + penalty * weights, fitted[-2:] - _USUAL_ODDS + [by_bias, by_leak])
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         fitted -= _LEARNING_RATE * min(1, 4 * (1 - step / _STEPS)) * mean / (np.sqrt(square) + 1e-9)
         np.maximum(weights, 0, out=weights)
-    return fitted[:-1], float(fitted[-1])
+    return fitted[:-2], *fitted[-2:].tolist()
 
 
 def _score_all(model: ToxicityModel, threshold: float, texts: pa.Array) -> list[tuple]:
     sentences, owners = split_sentences(texts)
     sentence, cue = _find_cues(model.cues, _features(sentences))
     odds = model.bias + np.bincount(sentence, model.weights[cue], len(sentences))
-    scores = -np.expm1(-np.bincount(owners, _softplus(odds), len(texts)).astype(float))
+    hazards = _softplus(odds) - _softplus(model.bias)
+    scores = -np.expm1(-_softplus(model.leak) - np.bincount(owners, hazards, len(texts)))
 
-    chances, worst = _sigmoid(odds), np.zeros(len(texts))
+    chances, worst = -np.expm1(-hazards), np.zeros(len(texts))
     np.maximum.at(worst, owners, chances)
     first_sentence = np.searchsorted(owners, np.arange(len(texts)))
     offending = [[] for _ in range(len(texts))]

@@ -1,15 +1,40 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import hashlib
+import os
 import random
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gripewatch.llm.bpe import Tokenizer
+from gripewatch.llm.queries import default_tokenizer
 
 Texts = dict[int, str | None]
 
+PASSAGE = "\n".join(" ".join(f"{line}{number}" for number in range(15)) for line in ("first", "second"))
+LONG_TEXT = "\n".join(f"line {number} of a long text" for number in range(40_000)) + "z" * 100_000
+# Names that the operators use for working columns, and names that need quoting.
+CLASHING_NAMES = (
+    "doc_no text_hash carried_2 n pos found cut digest claim bits word words lines window scored place a.b `c`".split()
+)
+
+
+def given_tokenizer() -> Tokenizer:
+    """The tokenizer in the folder TOKENIZER_DIR. Without that variable, the test that needs it is skipped."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return default_tokenizer()
+
+
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    """Add a column for each of the `CLASHING_NAMES` that holds its own name."""
+    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))
+
 
 def table(spark: SparkSession, rows: Iterable[tuple], id_name: str = "doc_id", text_name: str = "text") -> DataFrame:
     """A table of (id, text) rows, spread over several partitions."""

@@ -12,18 +12,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gripewatch.llm import bpe, queries
-from tests.llm.corpus import by_id, sha256, stored_column, table
+from tests.llm.corpus import by_id, given_tokenizer, sha256, stored_column, table
 
 PIECES = ["<|endoftext|>", "<|", "'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "aa", "1", "½", "😀", "語"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return queries.default_tokenizer()
+    return given_tokenizer()
 
 
 @pytest.fixture(scope="module")
-def library():
+def library(tokenizer):
     return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
 
 
@@ -49,7 +49,7 @@ def test_any_ids_decode_as_in_the_library(tokenizer, library, ids):
     assert decoded == [library.decode(ids, skip_special_tokens=False)]
 
 
-def test_a_tokenizer_with_other_rules_is_refused():
+def test_a_tokenizer_with_other_rules_is_refused(tokenizer):
     with pytest.raises(ValueError, match="byte-level"):
         bpe.Tokenizer.read(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 

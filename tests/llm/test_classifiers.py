@@ -38,10 +38,11 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
 
 
 def test_sentence_scores_combine_by_noisy_or(spark, model):
-    texts = {1: "w1 grumby.", 2: "w2 w3.", 3: "w1 grumby. w2 w3. w1 grumby.", 4: ""}
-    scores = {key: value for key, (value,) in by_id(toxicity.score_toxicity(table(spark, texts.items()), model), "score").items()}
-    assert 1 - scores[3] == pytest.approx((1 - scores[1]) ** 2 * (1 - scores[2]))
-    assert scores[4] == 0
+    texts = {1: "w1 grumby.", 2: "w2 w3.", 3: "w1 grumby. w2 w3. w1 grumby.", 4: "", 5: "Fine. " * 200_000}
+    scored = by_id(toxicity.score_toxicity(table(spark, texts.items()), model), "score")
+    harmless = {doc_id: (1 - score) / (1 - scored[4][0]) for doc_id, (score,) in scored.items()}
+    assert harmless[3] == pytest.approx(harmless[1] ** 2 * harmless[2])
+    assert scored[5] == scored[4] < (0.01,)
 
 
 def test_without_toxic_examples_nothing_is_toxic(spark):
