@@ -1,4 +1,8 @@
-"""Comparing texts as sets of words, exactly and through a fixed-size sketch that rules most pairs out."""
+"""Comparing texts as sets of words, exactly and through a fixed-size sketch that rules most pairs out.
+
+A sketch is a bitmap in which each word sets one bit. A bit that only one side has stands for a word that only that
+side has, which limits how many words the two can share (after Sandes, Teodoro and Melo, 2020).
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,25 +19,44 @@ def similarity(words: Column, other_words: Column) -> Column:
 
 
 def sketch(words: Column) -> dict[str, Column]:
-    """The `SKETCH_COLUMNS` of a word set: its size, and a bitmap in which each word flips one bit."""
+    """The `SKETCH_COLUMNS` of a word set: its size and its bitmap."""
 
     def part_of_bitmap(part: int) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
+        def add(bits: Column, word: Column) -> Column:
             bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(F.hash(word), 8))
-            return F.when(F.pmod(F.hash(word), F.lit(_SKETCH_LONGS)) == part, bits.bitwiseXOR(bit)).otherwise(bits)
+            return F.when(F.pmod(F.hash(word), F.lit(_SKETCH_LONGS)) == part, bits.bitwiseOR(bit)).otherwise(bits)
 
-        return F.aggregate(words, F.lit(0).cast("long"), flip)
+        return F.aggregate(words, F.lit(0).cast("long"), add)
 
     return {"n_words": F.size(words), **{name: part_of_bitmap(part) for part, name in enumerate(_BIT_COLUMNS)}}
 
 
+def group_sketch() -> list[Column]:
+    """Aggregates that sum up many sketches: the range of their sizes, the bits that all have and those that any has."""
+    return [
+        F.min("n_words").alias("least_n_words"),
+        F.max("n_words").alias("most_n_words"),
+        *(F.bit_and(name).alias(f"least_{name}") for name in _BIT_COLUMNS),
+        *(F.bit_or(name).alias(f"most_{name}") for name in _BIT_COLUMNS),
+    ]
+
+
 def similarity_bound(left: str, right: str) -> Column:
-    """A value that `similarity` cannot exceed, from the sketches of the two sides of a join, named by alias.
-
-    Shared words cancel out, so two sets differ in at least as many words as their bitmaps differ in bits
-    (Sandes, Teodoro and Melo, 2020).
-    """
-    (size, other_size), *bitmaps = ((F.col(f"{left}.{name}"), F.col(f"{right}.{name}")) for name in SKETCH_COLUMNS)
-    differing_bits = sum(F.bit_count(bits.bitwiseXOR(other_bits)) for bits, other_bits in bitmaps)
-    unshared = F.greatest(differing_bits, F.abs(size - other_size))
-    return (size + other_size - unshared) / (size + other_size + unshared)
+    """A value that `similarity` cannot exceed, from the sketches of the two sides of a join, named by alias."""
+    return _bound(f"{left}.", f"{right}.", f"{right}.")
+
+
+def group_similarity_bound(one: str, group: str) -> Column:
+    """Like `similarity_bound`, for the similarity of one set to any member of a `group_sketch`."""
+    return _bound(f"{one}.", f"{group}.least_", f"{group}.most_")
+
+
+def _bound(one: str, least: str, most: str) -> Column:
+    def bits_only_in(side: str, other: str) -> Column:
+        return sum(F.bit_count(F.col(side + name).bitwiseAND(F.bitwise_not(other + name))) for name in _BIT_COLUMNS)
+
+    size, smallest, largest = (F.col(f"{side}n_words") for side in (one, least, most))
+    shareable, foreign = size - bits_only_in(one, most), bits_only_in(least, one)
+    best_size = F.greatest(smallest, F.least(largest, shareable + foreign))
+    shared = F.least(shareable, best_size - foreign)
+    return shared / (size + best_size - shared)

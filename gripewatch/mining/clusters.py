@@ -1,9 +1,10 @@
 """Clusters of similarly worded texts: all that are joined by a chain of links, found without listing the links.
 
-Each of the `Shards` is clustered on its own, which settles every scope that fits one shard. For a split scope the
-shards' clusters are merged where they overlap, and a last pass makes the result exact by looking for links between
-what is still apart. Two texts can only be linked if they share one of their rarest words (Bayardo, Ma and Srikant,
-2007), and two members of the largest cluster that has such a word need no comparing.
+Equal word sets count as one node. Each of the `Shards` is clustered on its own, which settles every scope that fits
+one shard. For a split scope the shards' clusters are merged where they overlap, and a last pass makes the result
+exact by looking for links between what is still apart. Two texts can only be linked if they share one of their
+rarest words (Bayardo, Ma and Srikant, 2007). Under such a word a text is first held against one summary of each
+larger cluster, and meets its members only if the summary leaves room for a link.
 """
 
 from collections.abc import Sequence
@@ -14,18 +15,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gripewatch.analytics.periods import Periods
+from gripewatch.functions import word_sets
 from gripewatch.functions.text import distinct_words, fingerprint
-from gripewatch.functions.word_sets import SKETCH_COLUMNS, similarity, similarity_bound, sketch
-from gripewatch.mining.shards import Shards, WordIndex
-from gripewatch.operators.components import connected_components, merge_components
+from gripewatch.mining.shards import Shards, WordIndex, for_each_shard
+from gripewatch.operators.components import connected_components, join_trees, merge_components
 from gripewatch.operators.joins import salted_join
+from gripewatch.operators.ranking import top_per_group
 from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import BINARY, STRING, schema_of
 
 MIN_SIMILARITY = 0.5
 ROWS_PER_SHARD = 5000
 
-_BLOCK_PART = ["block", "part"]
+_SCOUTS_PER_CLUSTER_PAIR = 8
 
 
 def complaint_clusters(enriched: DataFrame, periods: Periods) -> DataFrame:
@@ -35,15 +37,9 @@ def complaint_clusters(enriched: DataFrame, periods: Periods) -> DataFrame:
 
 
 def cluster_by_wording(items: DataFrame, within: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
-    """Give each item its `cluster_id` (the lowest id in the cluster), `cluster_size` and `first_seen`.
-
-    Two items are linked if they agree on `within` and their texts' word sets have a similarity of at least
-    `MIN_SIMILARITY`. An item without words stays alone.
-    """
-    worded = {"scope": fingerprint(*within), "words": distinct_words("raw_text")}
-    members = materialize(items.withColumns(worded).select("review_id", *within, "created_at", *worded))
-    components = _components(members.select("review_id", *worded), rows_per_shard)
-    labelled = members.join(components.withColumnRenamed("node", "review_id"), "review_id")
+    """Give each item its `cluster_id` (the lowest id in the cluster), `cluster_size` and `first_seen`."""
+    worded = items.select("review_id", *within, "created_at", distinct_words("raw_text").alias("words"))
+    labelled = with_component(worded, within, rows_per_shard)
     clusters = materialize(
         labelled.groupBy("component").agg(
             F.min("review_id").alias("cluster_id"), F.count("*").alias("n"), F.min("created_at").alias("first_seen")
@@ -53,89 +49,144 @@ def cluster_by_wording(items: DataFrame, within: Sequence[str], rows_per_shard:
     return described.select("review_id", *within, "cluster_id", F.col("n").alias("cluster_size"), "first_seen")
 
 
-def _components(items: DataFrame, rows_per_shard: int) -> DataFrame:
-    """Each item's id as `node`, with its `component`."""
-    shards = Shards.of(items, rows_per_shard)
-    stars = materialize(shards.apply(_cluster_shard, schema_of(scope=BINARY, a=STRING, b=STRING)))
-    if shards.split is None:
-        return stars.drop("scope").toDF("node", "component")
+def with_component(rows: DataFrame, within: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """Replace the distinct `words` of rows that have a `review_id` with a `component` that names their cluster.
 
-    settled = stars.join(shards.split, "scope", "left_anti").drop("scope").toDF("node", "component")
-    rough = connected_components(stars.join(shards.split, "scope", "left_semi"))
-    nodes = materialize(
-        items.join(rough, F.col("review_id") == F.col("node"))
-        .groupBy("scope", "component", F.sort_array("words").alias("words"))
-        .agg(F.min("node").alias("node"))
-    )
-    links = _confirmed(_pairs_across(_rare_word_postings(nodes, rows_per_shard)), nodes)
-    return settled.union(merge_components(rough, connected_components(links)))
+    Two rows are linked if they agree on `within` and their words have a similarity of at least `MIN_SIMILARITY`.
+    A row without words is linked to no other item.
+    """
+    alone = F.when(F.size("words") == 0, F.col("review_id"))
+    names = {"scope": fingerprint(*within), "node": F.base64(fingerprint(*within, F.sort_array("words"), alone))}
+    members = materialize(rows.withColumns(names))
+    nodes = materialize(members.groupBy("node", "scope", F.sort_array("words").alias("words")).count())
+    components = _components(nodes.drop("count"), rows_per_shard)
+    sizes = nodes.select("node", F.col("count").alias("n"))
+    return salted_join(members, components, "node", sizes=sizes, spread_by="review_id").drop("words", *names)
 
 
-def _cluster_shard(shard: pa.Table) -> list:
-    """An edge from every item `a` to the first item `b` of its cluster within the shard."""
-    index, first = WordIndex(shard["words"], shard.num_rows), np.full(shard.num_rows, -1)
-    for start in range(shard.num_rows):
-        if first[start] >= 0:
-            continue
-        first[start], frontier = start, [start]
-        while frontier:
-            reached = np.flatnonzero((index.similarities(frontier.pop()) >= MIN_SIMILARITY) & (first < 0))
-            first[reached] = start
-            frontier.extend(reached)
-    return [shard["scope"], shard["review_id"], shard["review_id"].take(first)]
-
-
-def _rare_word_postings(nodes: DataFrame, rows_per_part: int) -> DataFrame:
-    """One row per node and word among its rarest. A `block` is a word in a scope, cut into parts of bounded size."""
+def rare_word_postings(nodes: DataFrame, rows_per_part: int) -> DataFrame:
+    """One row for each node of a written table and each word among its rarest that another component has too.
+
+    A `block` is a word in a scope, and a word is the rarer the fewer pairs of different components share it. Words
+    of one cluster's own thus come first and spare its members most comparisons.
+    """
+    sizes = materialize(nodes.groupBy("component").agg(F.count("*").alias("n")))
     postings = (
-        nodes.withColumns(sketch(F.col("words")))
-        .withColumn("word", F.explode("words"))
-        .select("node", "component", F.xxhash64("scope", "word").alias("block"), *SKETCH_COLUMNS)
+        salted_join(nodes, sizes, "component", sizes=sizes, spread_by="node")
+        .withColumns({"size": F.col("n"), **word_sets.sketch(F.col("words"))})
+        .withColumn("block", F.explode(F.transform("words", lambda word: F.xxhash64("scope", word))))
+        .select("node", "component", "size", "block", *word_sets.SKETCH_COLUMNS)
+    )
+    pairs_across = F.sum("count") ** 2 - F.sum(F.col("count") ** 2)
+    blocks = materialize(
+        postings.groupBy("block", "component")
+        .count()
+        .groupBy("block")
+        .agg(F.sum("count").alias("n"), pairs_across.alias("pairs"), F.count("*").alias("n_components"))
     )
-    frequencies = materialize(postings.groupBy("block").agg(F.count("*").alias("n")))
     enough = F.col("n_words") - F.ceil(F.col("n_words") * MIN_SIMILARITY) + 1
     return materialize(
-        salted_join(postings, frequencies, "block", sizes=frequencies, spread_by="node")
-        .withColumn("rarity", F.row_number().over(Window.partitionBy("node").orderBy("n", "block")))
-        .filter((F.col("rarity") <= enough) & (F.col("n") > 1))
-        .withColumn("parts", F.ceil(F.col("n") / rows_per_part))
-        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .drop("rarity", "n")
+        salted_join(postings, blocks, "block", sizes=blocks, spread_by="node")
+        .withColumn("rarity", F.row_number().over(Window.partitionBy("node").orderBy("pairs", "block")))
+        .filter((F.col("rarity") <= enough) & (F.col("n_components") > 1))
+        .select(*postings.columns, F.ceil(F.col("n") / rows_per_part).alias("parts"))
     )
 
 
-def _pairs_across(postings: DataFrame) -> DataFrame:
-    """The nodes `a` and `b` that share a block, lie in different components and pass the sketch test."""
-    mixed_blocks = (
-        postings.groupBy("block", "parts", "component")
-        .count()
-        .groupBy("block", "parts")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
-        .filter(F.col("components") > 1)
-        .select("block", "largest", _every_part().alias("part"))
+def reachable_clusters(postings: DataFrame) -> DataFrame:
+    """Each posting with every larger `target` component of whose `n_members` in its block one might be a link.
+
+    Components are matched by their order of size, so the members of a large one never meet the many small ones.
+    """
+    level = F.floor(F.log2("size") / 2)
+    groups = postings.groupBy("block", "parts", "component", "size").agg(
+        F.count("*").alias("n_members"), *word_sets.group_sketch()
     )
-    in_largest = F.col("component") == F.col("largest")
-    mixed = materialize(postings.join(mixed_blocks, _BLOCK_PART).withColumn("largest", in_largest))
-    outsiders = mixed.filter(~F.col("largest")).withColumn("part", _every_part())
-    in_one_direction = F.col("y.largest") | (F.col("x.component") < F.col("y.component"))
+    top_level = postings.agg(F.max(level)).first()[0] or 0
+    from_own_level = F.explode(F.sequence(level, F.lit(top_level)))
+    seekers = postings.withColumn("level", from_own_level).withColumn("part", _own_part())
+    offers = groups.withColumn("level", level).withColumn("part", _every_part())
+    is_larger = F.struct("g.size", "g.component") > F.struct("x.size", "x.component")
     return (
-        outsiders.alias("x")
-        .join(mixed.alias("y").hint("merge"), _BLOCK_PART)
-        .filter((similarity_bound("x", "y") >= MIN_SIMILARITY) & in_one_direction)
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
+        offers.alias("g")
+        .join(seekers.alias("x").hint("merge"), ["block", "part", "level"])
+        .filter(is_larger & (word_sets.group_similarity_bound("x", "g") >= MIN_SIMILARITY))
+        .select(
+            "block",
+            *(f"x.{name}" for name in ("node", "component", "size", *word_sets.SKETCH_COLUMNS)),
+            F.col("g.component").alias("target"),
+            F.col("g.size").alias("target_size"),
+            "n_members",
+        )
     )
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges between the components of those pairs that really are similar enough."""
-    alike = similarity(F.col("x.words"), F.col("y.words")) >= MIN_SIMILARITY
-    return (
-        pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node"))
-        .join(nodes.alias("y"), (F.col("b") == F.col("y.node")) & (F.col("x.scope") == F.col("y.scope")) & alike)
-        .select("x.scope", F.col("x.component").alias("a"), F.col("y.component").alias("b"))
+def _components(nodes: DataFrame, rows_per_shard: int) -> DataFrame:
+    """Each `node` with its `component`."""
+    shards = Shards.of(nodes, rows_per_shard)
+    edge = schema_of(scope=BINARY, a=STRING, b=STRING)
+    stars = materialize(for_each_shard(shards.rows, ["scope", "shard"], _cluster_shard, edge))
+    if shards.split is None:
+        return stars.drop("scope").toDF("node", "component")
+
+    settled = stars.join(shards.split, "scope", "left_anti").drop("scope").toDF("node", "component")
+    rough = connected_components(stars.join(shards.split, "scope", "left_semi"))
+    links = _missing_links(materialize(nodes.join(rough, "node")), rows_per_shard)
+    return materialize(settled.union(merge_components(rough, connected_components(links))))
+
+
+def _cluster_shard(shard: pa.Table) -> list:
+    """An edge from every node `a` to the first node `b` of its cluster within the shard."""
+    first = np.arange(shard.num_rows)
+    for rows, similarities in WordIndex(shard["words"], shard.num_rows).similarities():
+        of_rows, others = np.nonzero((similarities >= MIN_SIMILARITY) & (first[rows, None] != first))
+        first = join_trees(first, np.stack([rows[of_rows], others]))
+    return [shard["scope"], shard["node"], shard["node"].take(first)]
+
+
+def _missing_links(nodes: DataFrame, rows_per_part: int) -> DataFrame:
+    """Edges between components that belong together.
+
+    One link is enough for two clusters, so a few scouts of each try first, and only pairs that they leave apart
+    are searched in full.
+    """
+    postings = rare_word_postings(nodes, rows_per_part)
+    reaches = materialize(reachable_clusters(postings))
+    in_company = reaches.filter(F.col("size") > 1)
+    scouts = top_per_group(in_company, ["component", "target"], ["node", "block"], _SCOUTS_PER_CLUSTER_PAIR)
+    early = materialize(_links(scouts, postings, nodes, rows_per_part))
+    if not early.isEmpty():
+        merged = connected_components(early)
+        for end in ("component", "target"):
+            reaches = salted_join(reaches, merged.toDF(end, f"merged_{end}"), end, spread_by="node", how="left")
+        reaches = reaches.filter(F.coalesce(F.col("merged_component") != F.col("merged_target"), F.lit(True)))
+    return early.union(_links(reaches, postings, nodes, rows_per_part))
+
+
+def _links(reaches: DataFrame, postings: DataFrame, nodes: DataFrame, rows_per_part: int) -> DataFrame:
+    """Edges between components, from comparing each reach with its target's members: by sketch, then by words."""
+    members = postings.withColumns({"target": F.col("component"), "parts": F.ceil(F.col("size") / rows_per_part)})
+    seekers = reaches.withColumn("parts", F.ceil(F.col("target_size") / rows_per_part))
+    pairs = materialize(
+        seekers.withColumn("part", _every_part())
+        .alias("x")
+        .join(members.withColumn("part", _own_part()).alias("y").hint("merge"), ["block", "target", "part"])
+        .filter(word_sets.similarity_bound("x", "y") >= MIN_SIMILARITY)
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
+    worded = pairs
+    for end, other_end in ("ab", "ba"):
+        described = nodes.select(F.col("node").alias(end), F.struct("scope", "component", "words").alias(f"of_{end}"))
+        sizes = pairs.groupBy(end).agg(F.count("*").alias("n"))
+        worded = salted_join(worded, described, end, sizes=sizes, spread_by=other_end)
+    alike = word_sets.similarity(F.col("of_a.words"), F.col("of_b.words")) >= MIN_SIMILARITY
+    linked = worded.filter((F.col("of_a.scope") == F.col("of_b.scope")) & alike)
+    return linked.select("of_a.scope", "of_a.component", "of_b.component").toDF("scope", "a", "b").distinct()
+
+
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("node"), "parts")
 
 
 def _every_part() -> Column:

@@ -7,68 +7,86 @@ from gripewatch.analytics.periods import Periods
 from gripewatch.detection.spikes import THRESHOLD, flagged_causes
 from gripewatch.functions.stats import ratio
 from gripewatch.functions.text import distinct_words, strip, words
-from gripewatch.mining.clusters import cluster_by_wording
-from gripewatch.mining.terms import leading_words, word_shares
+from gripewatch.mining.clusters import with_component
+from gripewatch.mining.terms import word_shares
+from gripewatch.operators.joins import salted_join
 from gripewatch.operators.ranking import top_per_group
 from gripewatch.operators.small_tables import broadcast_if_small
 from gripewatch.runtime.scratch import materialize
 
 EVERYTHING_ELSE = "(everything else)"
-TELLING_WORDS = 500
+# Below this mean weight of their words, sentences are small talk that any cause's items have.
+MIN_PROBLEM_WEIGHT = 0.05
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|[\r\n]+"
 _ITEM = ("review_id", "root_cause", "product", "created_at", "urgency")
 _ENTRY = ["root_cause", "place"]
+_WEIGHT = "decimal(7, 6)"
 
 
 def incident_digest(enriched: DataFrame, periods: Periods, threshold: float = THRESHOLD, k: int = 5) -> DataFrame:
-    """The `k` largest problems among the recent items of every flagged cause, and one last row for all the rest.
+    """The `k` main problems among the recent items of every flagged cause, and one last row for all other items.
 
-    Greetings and asides would chain unrelated complaints together, so each item is first reduced to the
-    sentence that says most about its cause. A problem is a cluster of such sentences and is described by its
-    commonest one. The `n_items` of a cause add up to its recent count.
+    Greetings and asides would chain unrelated complaints together, so it is sentences that are clustered: all
+    sentences of all items. A problem is a cluster whose words mark the cause, and is described by its commonest
+    sentence. `n_mentions` counts the items that raise a problem. `n_items` counts each item only under the first
+    problem it raises, so those of a cause add up to its recent count.
     """
     flagged = materialize(flagged_causes(enriched, periods, threshold).select("root_cause", "z_score"))
     n_flagged = flagged.count()
     flagged = broadcast_if_small(flagged, n_flagged)
     recent = materialize(periods.recent_window(enriched).select(*_ITEM, "raw_text"))
-    weights = broadcast_if_small(_word_weights(recent, flagged), n_flagged * TELLING_WORDS)
-    items = materialize(_key_sentences(recent.join(flagged, "root_cause", "left_semi"), weights))
-    clustered = materialize(cluster_by_wording(items, ["root_cause"]).join(items.drop("root_cause"), "review_id"))
+    items = recent.join(flagged, "root_cause", "left_semi")
+    sentences = with_component(_weighed_sentences(items, _word_weights(recent, flagged)), ["root_cause"])
+    best = F.max(F.struct("weight", "raw_text")).alias("best")
+    mentions = materialize(sentences.groupBy(*_ITEM, "component").agg(best).select(*_ITEM, "component", "best.*"))
 
-    founders = clustered.filter(F.col("review_id") == F.col("cluster_id"))
-    largest = top_per_group(founders, ["root_cause"], [F.desc("cluster_size"), "cluster_id"], k)
-    places = broadcast_if_small(largest.select("cluster_id", "place"), n_flagged * k)
-    entries = _describe(clustered.join(places, "cluster_id", "left").fillna({"place": k + 1}))
-    named = entries.withColumn("problem", F.when(F.col("place") <= k, F.col("problem")).otherwise(EVERYTHING_ELSE))
-    return flagged.join(named, "root_cause").orderBy(F.desc("z_score"), *_ENTRY)
+    listed = mentions.join(broadcast_if_small(_problems(mentions, k), n_flagged * k), "component")
+    last_entry = {"place": F.lit(k + 1), "raw_text": F.lit(EVERYTHING_ELSE)}
+    others = items.join(listed, "review_id", "left_anti").withColumns(last_entry)
+    placed = listed.select(others.columns).union(others)
+    is_first = F.col("place") == F.min("place").over(Window.partitionBy("review_id"))
+    entries = _describe(materialize(placed.withColumn("is_first", is_first)))
+    return flagged.join(entries, "root_cause").orderBy(F.desc("z_score"), *_ENTRY)
 
 
 def _word_weights(recent: DataFrame, flagged: DataFrame) -> DataFrame:
-    """A whole-number `weight` for the words that mark each flagged cause among the recent items."""
+    """A `weight` up to 1 for every `term`, a cause and a word, that is more common there than in other recent items."""
     shares = word_shares(recent, "root_cause").join(flagged, "root_cause", "left_semi").filter(F.col("lead") > 0)
     # The high power lets one word that is peculiar to the cause outweigh many that only lean towards it.
-    weight = F.round(1000 * (1 - F.col("other_share") / F.col("share")) ** 4).cast("long")
-    return leading_words(shares, "root_cause", TELLING_WORDS).select("root_cause", "word", weight.alias("weight"))
+    weight = ((1 - F.col("other_share") / F.col("share")) ** 4).cast(_WEIGHT)
+    return shares.select(F.struct("root_cause", "word").alias("term"), weight.alias("weight"))
 
 
-def _key_sentences(items: DataFrame, weights: DataFrame) -> DataFrame:
-    """Replace each item's `raw_text` with its heaviest sentence."""
-    return (
-        items.select(*_ITEM, F.posexplode(F.split("raw_text", _SENTENCE_BREAK)).alias("position", "sentence"))
-        .withColumn("word", F.explode_outer(distinct_words("sentence")))
-        .join(weights, ["root_cause", "word"], "left")
-        .groupBy(*_ITEM, "position", "sentence")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(*_ITEM)
-        .agg(strip(F.max_by("sentence", F.struct("weight", -F.col("position")))).alias("raw_text"))
+def _weighed_sentences(items: DataFrame, weights: DataFrame) -> DataFrame:
+    """One row for each sentence that has `words`, as `raw_text`, with their mean `weight`."""
+    place = ["review_id", "position"]
+    sentences = materialize(
+        items.select(*_ITEM, F.posexplode(F.split("raw_text", _SENTENCE_BREAK)).alias("position", "raw_text"))
+        .withColumn("raw_text", strip(F.col("raw_text")))
+        .withColumn("words", distinct_words("raw_text"))
+    )
+    terms = sentences.withColumn("word", F.explode("words")).select(*place, F.struct("root_cause", "word").alias("term"))
+    weighed = salted_join(terms, weights, "term", spread_by="review_id", how="left")
+    mean = F.avg(F.coalesce("weight", F.lit(0))).cast(_WEIGHT)
+    return sentences.join(weighed.groupBy(place).agg(mean.alias("weight")), place)
+
+
+def _problems(mentions: DataFrame, k: int) -> DataFrame:
+    """Each cause's `k` clusters with the most weight in all, with their `place` by number of mentions."""
+    clusters = mentions.groupBy("root_cause", "component").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("weight"), F.min("raw_text").alias("text")
     )
+    telling = clusters.filter(F.col("weight") >= MIN_PROBLEM_WEIGHT * F.col("n"))
+    heaviest = top_per_group(telling, ["root_cause"], [F.desc("weight"), "text"], k)
+    return top_per_group(heaviest, ["root_cause"], [F.desc("n"), "text"], k).select("component", "place")
 
 
 def _describe(placed: DataFrame) -> DataFrame:
-    """One row for each entry of the digest, from the items placed under it."""
+    """One row for each entry of the digest, from the mentions placed under it."""
     totals = placed.groupBy(*_ENTRY).agg(
-        F.count("*").alias("n_items"),
+        F.count_if("is_first").alias("n_items"),
+        F.count("*").alias("n_mentions"),
         F.count_if(F.col("urgency") == "high").alias("n_high_urgency"),
         F.min("created_at").alias("first_seen"),
         F.max("created_at").alias("last_seen"),
@@ -82,6 +100,7 @@ def _describe(placed: DataFrame) -> DataFrame:
             F.col("raw_text.review_id").alias("example_id"),
             "n_items",
             ratio(F.col("n_items"), F.sum("n_items").over(Window.partitionBy("root_cause"))).alias("share_of_cause"),
+            "n_mentions",
             "n_high_urgency",
             F.col("product.n_groups").alias("n_products"),
             F.col("product.value").alias("top_product"),

@@ -1,17 +1,27 @@
 """How much feedback repeats itself: whole texts and phrases within them."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gripewatch.functions.text import phrases, words
 from gripewatch.functions.times import day_of, week_of
-from gripewatch.operators.small_tables import broadcast_if_small
+from gripewatch.operators.small_tables import broadcast_if_light, broadcast_if_small
+from gripewatch.runtime.scratch import materialize
+from gripewatch.runtime.session import ship_package
 from gripewatch.taxonomy import Taxonomy
 from gripewatch.warehouse.enriched import join_tags
 
 # Sketches of 2 to this power buckets, for a standard error of about 0.6%.
 SKETCH_BITS = 15
 
+# Every complaint is given this phrase, which no text has, so that counting phrases also counts the complaints.
+_EVERY_ITEM = ""
+
 
 def approx_distinct_texts(feedback: DataFrame, tags: DataFrame) -> DataFrame:
     """Per root cause and day or week: the number of items and an estimate of how many different texts they have.
@@ -33,14 +43,40 @@ def approx_distinct_texts(feedback: DataFrame, tags: DataFrame) -> DataFrame:
 def frequent_phrases(enriched: DataFrame, taxonomy: Taxonomy, length: int = 3, min_share: float = 0.015) -> DataFrame:
     """The phrases of `length` words found in at least `min_share` of a known cause's negative items.
 
-    The counts are exact. They spread evenly over the cluster, whereas sketches would all meet in one task per cause.
+    The list and its counts are exact, but the countless rare phrases are never shuffled. A first pass reports a
+    phrase only from those batches of items in which it reaches half of `min_share`. What goes unreported is less
+    than that half of the whole, so a frequent phrase has the other half in reports. Only such phrases are counted.
     """
-    complaints = enriched.filter((F.col("sentiment") == "negative") & taxonomy.allows("root_cause"))
-    sizes = complaints.groupBy("root_cause").agg(F.count("*").alias("n_cause"))
+    is_complaint = (F.col("sentiment") == "negative") & taxonomy.allows("root_cause")
+    complaints = materialize(enriched.filter(is_complaint).select("root_cause", words("raw_text").alias("words")))
+    listed = F.array_union(phrases(F.col("words"), length), F.array(F.lit(_EVERY_ITEM)))
+    phrased = complaints.sortWithinPartitions("root_cause").select("root_cause", listed.alias("phrases"))
+    ship_package(enriched.sparkSession)
+    reports = phrased.mapInArrow(partial(_locally_frequent, min_share / 2), "root_cause string, phrase string, n long")
+    reported = materialize(reports.groupBy("root_cause", "phrase").agg(F.sum("n").alias("n")))
+
+    is_total = F.col("phrase") == _EVERY_ITEM
+    sizes = reported.filter(is_total).select("root_cause", F.col("n").alias("n_cause"))
+    sized = reported.filter(~is_total).join(broadcast_if_small(sizes, len(taxonomy.root_cause)), "root_cause")
+    candidates = sized.filter(F.col("n") >= min_share / 2 * F.col("n_cause")).drop("n")
+    n_bytes = candidates.agg(F.sum(F.octet_length("root_cause") + F.octet_length("phrase"))).first()[0] or 0
     return (
-        complaints.select("root_cause", F.explode(F.array_distinct(phrases(words("raw_text"), length))).alias("phrase"))
+        complaints.select("root_cause", F.explode(listed).alias("phrase"))
+        .join(broadcast_if_light(candidates, n_bytes), ["root_cause", "phrase"])
         .groupBy("root_cause", "phrase")
-        .agg(F.count("*").alias("n_estimate"))
-        .join(broadcast_if_small(sizes, len(taxonomy.root_cause)), "root_cause")
+        .agg(F.count("*").alias("n_estimate"), F.max("n_cause").alias("n_cause"))
         .filter(F.col("n_estimate") >= min_share * F.col("n_cause"))
     )
+
+
+def _locally_frequent(min_share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases that at least `min_share` of a cause's items in one batch have, with their number there."""
+    for batch in batches:
+        causes, found = batch["root_cause"].dictionary_encode(), batch["phrases"].flatten().dictionary_encode()
+        cause_of_item = causes.indices.to_numpy().astype(np.int64)
+        cause_of_phrase = np.repeat(cause_of_item, batch["phrases"].value_lengths().to_numpy())
+        pairs, counts = np.unique(cause_of_phrase << 32 | found.indices.to_numpy(), return_counts=True)
+        frequent = counts >= min_share * np.bincount(cause_of_item)[pairs >> 32]
+        cause, phrase = np.divmod(pairs[frequent], 1 << 32)
+        columns = [causes.dictionary.take(cause), found.dictionary.take(phrase), counts[frequent]]
+        yield pa.record_batch(columns, ["root_cause", "phrase", "n"])

@@ -1,6 +1,6 @@
 """Bringing similarly worded items together in shards of bounded size, and comparing the items of one shard."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from gripewatch.runtime.session import ship_package, task_count
 
 ORDERINGS = 3
 _HASHES_PER_KEY = 8
+_NUMBERS_PER_STEP = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Shards:
 
     @classmethod
     def of(cls, items: DataFrame, rows_per_shard: int) -> "Shards":
-        """Shard a written table of items that have `review_id`, `scope` and `words`.
+        """Shard a written table of items that have a unique `node`, a `scope` and `words`.
 
         A scope that fits is one shard, so all its items meet. A larger one is dealt out at random, and is also cut
         along `ORDERINGS` orders by the lowest hashes of each item's words, in which items lie the closer the more
@@ -41,17 +42,20 @@ class Shards:
             return cls(items.withColumn("shard", F.lit(0)), None)
 
         split = broadcast_if_small(materialize(split), n_split)
-        at_random = F.pmod(F.xxhash64("review_id"), F.coalesce("shards", F.lit(1)))
+        at_random = F.pmod(F.xxhash64("node"), F.coalesce("shards", F.lit(1)))
         dealt = items.join(split, "scope", "left").select(*items.columns, at_random.alias("shard"))
         by_wording = _shards_by_wording(items.join(split, "scope", "left_semi"), rows_per_shard)
         return cls(dealt.unionByName(by_wording), split.select("scope"))
 
-    def apply(self, work: Callable[[pa.Table], list], schema: StructType) -> DataFrame:
-        """Run `work` on the rows of each shard. It returns the columns of `schema`, in order."""
-        spark, arrow_schema = self.rows.sparkSession, to_arrow_schema(schema)
-        ship_package(spark)
-        shards = self.rows.repartition(task_count(spark), "scope", "shard").groupBy("scope", "shard")
-        return shards.applyInArrow(lambda shard: pa.table(work(shard), schema=arrow_schema), schema)
+
+def for_each_shard(
+    rows: DataFrame, key: Sequence[str], work: Callable[[pa.Table], list], schema: StructType
+) -> DataFrame:
+    """Run `work` on the rows of each `key`, which must be a bounded number. It returns the columns of `schema`."""
+    spark, arrow_schema = rows.sparkSession, to_arrow_schema(schema)
+    ship_package(spark)
+    shards = rows.repartition(task_count(spark), *key).groupBy(*key)
+    return shards.applyInArrow(lambda shard: pa.table(work(shard), schema=arrow_schema), schema)
 
 
 class WordIndex:
@@ -62,19 +66,30 @@ class WordIndex:
         words = sets.flatten().dictionary_encode()
         sizes, codes = sets.value_lengths().to_numpy(), words.indices.to_numpy()
         self._codes, self._starts = codes, np.concatenate([[0], sizes.cumsum()])
-        self._sizes = sizes[:n_indexed]
+        self._sizes, self._n_indexed = sizes, n_indexed
         indexed = codes[: self._starts[n_indexed]]
-        self._holders = np.repeat(np.arange(n_indexed), self._sizes)[indexed.argsort(kind="stable")]
-        self._borders = [0, *np.bincount(indexed, minlength=len(words.dictionary)).cumsum().tolist()]
+        self._holders = np.repeat(np.arange(n_indexed), sizes[:n_indexed])[indexed.argsort(kind="stable")]
+        self._n_holders = np.bincount(indexed, minlength=len(words.dictionary))
+        self._holders_end = self._n_holders.cumsum()
+
+    def similarities(self, first_row: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The shard's rows from `first_row` on, some at a time, with their Jaccard similarity to each indexed row.
+
+        It is 0 where either has no words. Only pairs that share a word are counted.
+        """
+        rows = np.arange(first_row, len(self._sizes))
+        matches_before = np.append(0, self._n_holders[self._codes].cumsum())[self._starts[rows]]
+        steps = (matches_before + rows * self._n_indexed) // _NUMBERS_PER_STEP
+        for some in np.split(rows, np.flatnonzero(np.diff(steps)) + 1):
+            shared = self._shared_words(some)
+            yield some, shared / (np.maximum(self._sizes[some, None], 1) + self._sizes[: self._n_indexed] - shared)
 
-    def similarities(self, row: int) -> np.ndarray:
-        """The Jaccard similarity of any row of the shard to each indexed one; 0 where either has no words."""
-        codes = self._codes[self._starts[row] : self._starts[row + 1]].tolist()
-        if not codes:
-            return np.zeros(len(self._sizes))
-        holders = np.concatenate([self._holders[self._borders[code] : self._borders[code + 1]] for code in codes])
-        shared = np.bincount(holders, minlength=len(self._sizes))
-        return shared / (len(codes) + self._sizes - shared)
+    def _shared_words(self, rows: np.ndarray) -> np.ndarray:
+        codes = self._codes[self._starts[rows[0]] : self._starts[rows[-1] + 1]]
+        counts = self._n_holders[codes]
+        holders = self._holders[np.repeat(self._holders_end[codes] - counts.cumsum(), counts) + np.arange(counts.sum())]
+        row_starts = np.repeat(np.repeat(np.arange(len(rows)) * self._n_indexed, self._sizes[rows]), counts)
+        return np.bincount(row_starts + holders, minlength=len(rows) * self._n_indexed).reshape(len(rows), -1)
 
 
 def _shards_by_wording(items: DataFrame, rows_per_shard: int) -> DataFrame:
@@ -82,9 +97,9 @@ def _shards_by_wording(items: DataFrame, rows_per_shard: int) -> DataFrame:
     keys = materialize(
         items.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(ORDERINGS))))
         .withColumn("seed", F.xxhash64("scope", "ordering"))
-        .select("review_id", "ordering", F.slice(hashes, 1, _HASHES_PER_KEY).alias("lowest"))
+        .select("node", "ordering", F.slice(hashes, 1, _HASHES_PER_KEY).alias("lowest"))
     )
     # The first hash leads on its own because Spark sorts much faster by a number than by an array.
-    ordered, _ = number_rows(keys, [F.get("lowest", 0), "lowest", F.xxhash64("review_id", "ordering")])
+    ordered, _ = number_rows(keys, [F.get("lowest", 0), "lowest", F.xxhash64("node", "ordering")])
     shard = -(F.floor(F.col("row_no") / rows_per_shard) * ORDERINGS + F.col("ordering"))
-    return items.join(ordered.select("review_id", shard.alias("shard")).hint("merge"), "review_id")
+    return items.join(ordered.select("node", shard.alias("shard")).hint("merge"), "node")

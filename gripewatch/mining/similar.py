@@ -4,12 +4,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gripewatch.analytics.periods import Periods
 from gripewatch.functions.text import distinct_words
-from gripewatch.mining.shards import Shards, WordIndex
+from gripewatch.mining.shards import WordIndex, for_each_shard
+from gripewatch.operators.joins import salted_join
 from gripewatch.operators.ranking import top_per_group
 from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import DOUBLE, STRING, schema_of
@@ -17,40 +18,66 @@ from gripewatch.schemas import DOUBLE, STRING, schema_of
 ROWS_PER_SHARD = 20_000
 
 _MATCHES = schema_of(review_id=STRING, similar_id=STRING, similarity=DOUBLE)
+_PAST_ROWS_PER_NEW_ROW = 4
 
 
 def similar_past_tickets(
     enriched: DataFrame, periods: Periods, k: int = 3, rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
-    """For each recent high-urgency item, up to `k` items of its product from before the recent window, by `place`.
+    """For each recent high-urgency item, the `k` most similar items of its product from before the recent window.
 
-    `similarity` is always the exact share of words in common. For a product that fits one shard these are the best
-    matches. In a larger product a match is missed when the two items meet in none of their `Shards`.
+    `similarity` is the share of words in common, and `place` orders the matches, with ties going to the lowest id.
+    The search is exact at any size: a product's past is dealt into shards, its new items into blocks, and every
+    block is looked up in the inverted index of every shard.
     """
-    wanted = enriched.filter(~periods.is_recent() | (F.col("urgency") == "high"))
-    items = wanted.select(
-        "review_id",
-        F.col("product").alias("scope"),
-        periods.is_recent().alias("is_new"),
-        distinct_words("raw_text").alias("words"),
+    items = materialize(comparable_items(enriched, periods, k))
+    is_new = F.col("is_new")
+    counts = [F.count("*").alias("n"), F.count_if(is_new).alias("n_new"), F.count_if(~is_new).alias("n_past")]
+    sizes = materialize(items.groupBy("product").agg(*counts).filter((F.col("n_new") > 0) & (F.col("n_past") > 0)))
+    n_shards = F.ceil(F.col("n_past") / rows_per_shard)
+    n_blocks = F.ceil(F.col("n_new") * _PAST_ROWS_PER_NEW_ROW / rows_per_shard)
+    cells = (
+        salted_join(items, sizes, "product", sizes=sizes, spread_by="review_id")
+        .withColumn("shard", _one_or_all(n_shards, all_if=is_new))
+        .withColumn("block", _one_or_all(n_blocks, all_if=~is_new))
+        .select(*items.columns, "shard", "block")
     )
-    matches = Shards.of(materialize(items), rows_per_shard).apply(partial(_best_in_shard, k), _MATCHES)
-    best = top_per_group(matches.distinct(), ["review_id"], [F.desc("similarity"), "similar_id"], k)
+    matches = for_each_shard(cells, ["product", "shard", "block"], partial(_best_in_shard, k), _MATCHES)
+    best = top_per_group(matches, ["review_id"], [F.desc("similarity"), "similar_id"], k)
     return best.select("review_id", "place", "similar_id", "similarity")
 
 
+def comparable_items(enriched: DataFrame, periods: Periods, k: int) -> DataFrame:
+    """The new urgent items and the past items that could be among their `k` matches, each with its `words`.
+
+    That leaves out the past of products without such an item, and all but the `k` lowest ids of equal word sets.
+    """
+    item = ("review_id", "product", "raw_text")
+    new = materialize(periods.recent_window(enriched).filter(F.col("urgency") == "high").select(*item))
+    products = materialize(new.select("product").distinct())
+    past = enriched.filter(~periods.is_recent()).select(*item).join(products, "product", "left_semi")
+    words = F.sort_array(distinct_words("raw_text")).alias("words")
+    new, past = (rows.select("review_id", "product", words) for rows in (new, past))
+    distinct_past = top_per_group(past, ["product", "words"], ["review_id"], k).drop("place")
+    return new.withColumn("is_new", F.lit(True)).union(distinct_past.withColumn("is_new", F.lit(False)))
+
+
+def _one_or_all(count: Column, all_if: Column) -> Column:
+    own = F.array(F.pmod(F.xxhash64("review_id"), count))
+    return F.explode(F.when(all_if, F.sequence(F.lit(0), count - 1)).otherwise(own))
+
+
 def _best_in_shard(k: int, shard: pa.Table) -> list:
     """Each new item's `k` best matches among the shard's earlier ones; of equal matches, those with the lowest ids."""
     shard = shard.sort_by([("is_new", "ascending"), ("review_id", "ascending")])
-    ids, n_past = shard["review_id"].to_pylist(), shard["is_new"].combine_chunks().false_count
-    index = WordIndex(shard["words"], n_past)
-    new_ids, similar_ids, scores = [], [], []
-    for row in range(n_past, len(ids)):
-        similarities = index.similarities(row)
-        for _ in range(min(k, np.count_nonzero(similarities))):
-            best = similarities.argmax()
-            new_ids.append(ids[row])
-            similar_ids.append(ids[best])
-            scores.append(similarities[best])
+    n_past = shard["is_new"].combine_chunks().false_count
+    if n_past in (0, shard.num_rows):
+        return [[], [], []]
+    found = []
+    for rows, similarities in WordIndex(shard["words"], n_past).similarities(first_row=n_past):
+        for _ in range(k):
+            best = (np.arange(len(rows)), similarities.argmax(axis=1))
+            found.append((rows, best[1], similarities[best]))
             similarities[best] = 0
-    return [new_ids, similar_ids, scores]
+    new, past, scores = map(np.concatenate, zip(*found, strict=True))
+    return [shard["review_id"].take(new[scores > 0]), shard["review_id"].take(past[scores > 0]), scores[scores > 0]]

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 SMALL_TABLE_ROWS = 10_000
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
 
 
 def collect_small(table: DataFrame, name: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
@@ -22,10 +23,15 @@ def collect_small(table: DataFrame, name: str, limit: int = SMALL_TABLE_ROWS) ->
 
 
 def broadcast_if_small(lookup: DataFrame, n_rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of `n_rows` rows for broadcast, or leave it to a shuffle join if it has more than `limit`."""
+    """Mark a table of `n_rows` short rows for broadcast, or leave it to a shuffle join if it has more than `limit`."""
     return F.broadcast(lookup) if n_rows <= limit else lookup
 
 
+def broadcast_if_light(lookup: DataFrame, n_bytes: int) -> DataFrame:
+    """Like `broadcast_if_small`, for rows of any length that take `n_bytes` together."""
+    return F.broadcast(lookup) if n_bytes <= BROADCAST_BYTES else lookup
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A table of the given rows that lives in the query plan, so reading it starts no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)

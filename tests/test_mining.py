@@ -2,7 +2,9 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -12,7 +14,7 @@ from gripewatch.taxonomy import STANDARD_TAXONOMY
 from gripewatch.warehouse.sql import ENRICHED_FEEDBACK
 from tests.brute_force import wording_clusters
 from tests.compare import as_dicts, as_tuples, assert_same_rows, run_sql
-from tests.rows import AS_OF, PERIODS, enriched, jaccard, series, stored_records, words_of
+from tests.rows import AS_OF, PERIODS, enriched, jaccard, series, stored_records, words_of, write_extract
 
 VOCABULARY = [first + second for first in "abcdefgh" for second in "stuvwxyz"]
 
@@ -66,15 +68,51 @@ def test_clusters_follow_long_chains_and_do_not_depend_on_sharding(spark):
     assert_same_rows(as_dicts(found), wording_clusters(stored_records(items)))
 
 
-def test_similar_tickets_are_the_best_when_products_fit_a_shard(spark, extract):
+def test_large_clusters_that_share_all_their_words_with_others_are_not_compared_member_by_member(spark):
+    def pairs_to_compare(members):
+        draw, nodes = Random(6), []
+        for cluster in range(6):
+            core = [f"c{min(cluster, other)}{max(cluster, other)}{i}" for other in range(6) for i in range(3)]
+            core = [word for word in core if word[1] != word[2]]
+            for number in range(members):
+                component = f"stray {cluster}" if number == 0 else str(cluster)
+                nodes.append((f"{cluster}.{number}", "", component, core + draw.sample(VOCABULARY[:20], 3)))
+        table = spark.createDataFrame(nodes, "node string, scope string, component string, words array<string>")
+        reaches = clusters.reachable_clusters(clusters.rare_word_postings(table, rows_per_part=100))
+        return reaches.groupBy().sum("n_members").first()[0]
+
+    assert 0 < pairs_to_compare(800) <= 5 * pairs_to_compare(200) <= 5 * 10 * 6 * 200
+
+
+def test_similar_tickets_are_the_best(spark, extract):
     assert share_of_best(queries.similar_past_tickets(spark, extract), run_sql(ENRICHED_FEEDBACK, extract)) == 1
 
 
-def test_similar_tickets_stay_close_to_the_best_when_products_are_split(spark, sample):
+def test_similar_tickets_are_the_best_when_products_are_split(spark, sample):
     largest = "SELECT product FROM feedback GROUP BY ALL ORDER BY count(*) DESC LIMIT 4"
     items = run_sql(f"FROM ({ENRICHED_FEEDBACK}) WHERE product IN ({largest})", sample)
-    found = similar.similar_past_tickets(enriched(spark, items), PERIODS, rows_per_shard=100)
-    assert share_of_best(found, items) > 0.9
+    found = similar.similar_past_tickets(enriched(spark, items), PERIODS, rows_per_shard=30)
+    assert share_of_best(found, items) == 1
+
+
+def test_faint_matches_are_found_among_120000_items_of_one_product(spark, tmp_path):
+    draw, earlier = Random(1), AS_OF - timedelta(days=9)
+    vocabulary = draw.sample(["".join(letters) for letters in product(ascii_lowercase, repeat=4)], 20_000)
+    past, new = ([draw.sample(vocabulary, 12) for _ in range(count)] for count in (120_000, 300))
+    for number, words in enumerate(new * 3):
+        past[number][:6] = draw.sample(words, 6)
+    items = [{"raw_text": " ".join(words), "created_at": earlier} for words in past]
+    records = stored_records(items + [{"raw_text": " ".join(words)} for words in new])
+    found = queries.similar_past_tickets(spark, write_extract(tmp_path, feedback=records, feedback_tags=records))
+    assert sorted(as_tuples(found, "review_id", "similar_id")) == sorted(
+        (f"FB-{120_000 + number % 300}", f"FB-{number:05d}") for number in range(900)
+    )
+
+
+def test_the_past_of_products_without_new_urgent_items_is_not_compared(spark):
+    past = [{"product": name, "created_at": AS_OF - timedelta(days=9)} for name in ("Ledger", "Calm") for _ in range(5)]
+    items = similar.comparable_items(enriched(spark, [*past, {}, {"product": "Calm", "urgency": "low"}]), PERIODS, k=3)
+    assert sorted(as_tuples(items, "review_id")) == [("FB-00000",), ("FB-00001",), ("FB-00002",), ("FB-00010",)]
 
 
 @pytest.mark.parametrize("name", ["large_sample", "awkward", "empty"])
@@ -126,6 +164,19 @@ def test_the_digest_tells_problems_apart_despite_shared_small_talk(spark):
     ]
 
 
+def test_the_digest_lists_both_problems_of_a_ticket_however_many_words_there_are(spark):
+    chatter = " ".join("".join(letters) for letters in product(ascii_lowercase, repeat=2))
+    items = series([1, 2], 0) + [{"raw_text": "Hello team.", "root_cause": "feature_praise"}] * 30
+    items += [{"raw_text": f"Hello team. Charged twice today. {chatter}"}] * 9
+    items += [{"raw_text": f"Hello team. Charged twice today. The invoice lacks VAT. {chatter}"}] * 4
+    found = digest.incident_digest(enriched(spark, items), PERIODS)
+    assert as_tuples(found, "problem", "n_mentions", "n_items") == [
+        ("Charged twice today.", 13, 13),
+        (chatter, 13, 0),
+        ("The invoice lacks VAT.", 4, 0),
+    ]
+
+
 def test_the_digest_accounts_for_every_recent_item_of_every_flagged_cause(spark, extract):
     totals = queries.incident_digest(spark, extract).groupBy("root_cause").sum("n_items")
     flagged = run_sql(f"SELECT root_cause, n_last_48h FROM ({ANOMALY_ZSCORE}) WHERE flag <> 'normal'", extract)
