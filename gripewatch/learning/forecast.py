@@ -1,25 +1,30 @@
 """A week's forecast of daily volume per root cause.
 
-The model is a level, a trend and a weekday pattern. Each is estimated by a median, so a past burst of a few days
-does not leak into the forecast.
+The model is a level, a trend and a weekday pattern. Each is a median over the whole history in which old days weigh
+less, so the forecast follows a change, but a past burst of a few days does not leak into it.
 """
 
 from datetime import date, timedelta
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gripewatch.analytics.periods import created_between
+from gripewatch.analytics.periods import created_from
 from gripewatch.analytics.volume import daily_counts
 from gripewatch.functions.times import each_day
 from gripewatch.operators.small_tables import small_table
+from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import STRING, schema_of
 from gripewatch.taxonomy import Taxonomy
 
-HISTORY_DAYS = 56
 TREND_DAYS = 21
-LEVEL_DAYS = 14
+# The days after which a day counts half as much for the level, for the trend, and for the weekdays and the noise.
+LEVEL_HALF_LIFE = 7
+TREND_HALF_LIFE = 14
+PATTERN_HALF_LIFE = 56
+# Items from before a silence of more than this many days, in all causes at once, have stray dates.
+LONGEST_SILENCE = 90
 
 # A change from one week to the next holds the noise of two days; a forecast error that of about one and a half.
 _ERROR_PER_WEEKLY_CHANGE = (1.5 / 2) ** 0.5
@@ -32,12 +37,14 @@ def forecast_cause_volume(
 
     Only items created before `first_day` are learned from. The range is meant to hold `coverage` of the days.
     """
-    start, end = first_day - timedelta(days=HISTORY_DAYS), first_day + timedelta(days=days)
+    end = first_day + timedelta(days=days)
+    known = enriched.filter(~created_from(end) & taxonomy.allows("root_cause"))
+    counts = materialize(daily_counts(known, "root_cause"))
+    start = first_day - timedelta(days=_days_of_history(counts, first_day))
     causes = [{"root_cause": cause} for cause in taxonomy.values("root_cause")]
     calendar = small_table(enriched.sparkSession, causes, schema_of(root_cause=STRING)).withColumn(
         "day", each_day(start, end - timedelta(days=1))
     )
-    counts = daily_counts(enriched.filter(created_between(start, end)), "root_cause")
     series = calendar.join(counts, ["root_cause", "day"], "left").fillna(0)
 
     forecast = F.greatest((F.col("level") + F.col("trend") * F.col("t")) * F.col("weekday_factor"), F.lit(0.0))
@@ -57,6 +64,17 @@ def forecast_cause_volume(
     )
 
 
+def _days_of_history(counts: DataFrame, first_day: date) -> int:
+    """How far the counts reach back from `first_day`, stray dates aside. One number per day is collected."""
+    ages = counts.select(F.datediff(F.lit(first_day), "day").alias("age")).filter(F.col("age") > 0).distinct()
+    reach = 0
+    for (age,) in sorted(ages.collect()):
+        if age - reach > LONGEST_SILENCE:
+            break
+        reach = age
+    return reach
+
+
 def _fit(series: DataFrame) -> DataFrame:
     """Add the model's parts to a gapless series in which `t` is negative on the days that may be learned from."""
     cause = Window.partitionBy("root_cause")
@@ -64,18 +82,19 @@ def _fit(series: DataFrame) -> DataFrame:
     weekday = Window.partitionBy("root_cause", F.pmod("t", F.lit(7)))
     seen, adjusted, week_before = F.col("seen"), F.col("adjusted"), F.lag("seen", 7).over(cause.orderBy("t"))
 
-    def median_of_last(days: int, value: Column) -> Column:
-        return F.coalesce(F.median(F.when(F.col("t") >= -days, value)).over(cause), F.lit(0.0))
+    def median(value: Column, half_life: int, over: WindowSpec = cause, default: float = 0.0) -> Column:
+        weight = F.ceil(1000 * F.pow(2.0, F.least("t", F.lit(0)) / half_life))
+        return F.coalesce(F.percentile(value, 0.5, weight).over(over), F.lit(default))
 
     return (
         series.repartition("root_cause")
         .withColumn("seen", F.when(F.col("t") < 0, F.col("n")))
         .withColumn("of_week", F.try_divide(seen, F.avg(seen).over(week)))
-        .withColumn("weekday_factor", F.coalesce(F.median("of_week").over(weekday), F.lit(1.0)))
+        .withColumn("weekday_factor", median(F.col("of_week"), PATTERN_HALF_LIFE, weekday, default=1.0))
         .withColumn("adjusted", F.try_divide(seen, "weekday_factor"))
         .withColumn("slope", (adjusted - F.lag(adjusted, TREND_DAYS).over(cause.orderBy("t"))) / TREND_DAYS)
         .withColumn("change", F.abs(seen - week_before) / F.sqrt((seen + week_before) / 2 + 1))
-        .withColumn("trend", median_of_last(TREND_DAYS, F.col("slope")))
-        .withColumn("level", median_of_last(LEVEL_DAYS, adjusted - F.col("trend") * F.col("t")))
-        .withColumn("typical_change", median_of_last(HISTORY_DAYS, F.col("change")))
+        .withColumn("trend", median(F.col("slope"), TREND_HALF_LIFE))
+        .withColumn("level", median(adjusted - F.col("trend") * F.col("t"), LEVEL_HALF_LIFE))
+        .withColumn("typical_change", median(F.col("change"), PATTERN_HALF_LIFE))
     )

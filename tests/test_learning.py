@@ -188,3 +188,16 @@ def test_a_forecast_follows_the_weekdays_and_ignores_a_past_burst_and_the_future
     rows = enriched(spark, [{"created_at": first + timedelta(days=day)} for day, n in counts.items() for _ in range(n)])
     found = forecast.forecast_cause_volume(rows, STANDARD_TAXONOMY, first.date()).filter("root_cause = 'billing'")
     assert [value for (value,) in as_tuples(found.orderBy("day"), "forecast")] == pytest.approx(usual)
+
+
+def test_a_forecast_learns_from_days_long_ago_but_not_from_stray_dates(spark):
+    first = datetime(2025, 5, 12)
+    counts = {day: 20 + day * 37 % 11 + (day < -60) * (day % 7) * 5 for day in range(-120, 0)}
+
+    def forecasts(days):
+        times = [first + timedelta(days=day) for day in days for _ in range(counts.get(day, 1))]
+        rows = enriched(spark, [{"created_at": time} for time in times])
+        found = forecast.forecast_cause_volume(rows, STANDARD_TAXONOMY, first.date()).filter("root_cause = 'billing'")
+        return as_tuples(found.orderBy("day"), "forecast", "high")
+
+    assert forecasts(range(-60, 0)) != forecasts(counts) == forecasts([*counts, -20_000])
