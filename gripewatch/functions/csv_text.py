@@ -12,7 +12,12 @@ _RECORD = rf'(?:{_FIELD},)*+(?:{_FIELD}|"{_INSIDE_QUOTES}\z)'
 def records(text: Column) -> Column:
     """The records of a whole file, without a leading byte-order mark and empty lines."""
     found = F.regexp_extract_all(text, F.lit(rf"(?:\A\x{{FEFF}})?({_RECORD})\n?"), 1)
-    return F.array_remove(F.array_remove(found, ""), "\r")
+    return _without_empty(found)
+
+
+def lines(text: Column) -> Column:
+    """The lines of a text that are not empty."""
+    return _without_empty(F.split(text, "\n"))
 
 
 def leaves_quote_open(text: Column) -> Column:
@@ -32,3 +37,7 @@ def unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _without_empty(parts: Column) -> Column:
+    return F.array_remove(F.array_remove(parts, ""), "\r")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gripewatch.operators.small_tables import broadcast_if_small, small_table
@@ -32,12 +32,24 @@ def number_blocks(rows: DataFrame, block: Column) -> Numbered:
     sizes, one row per block, are all that is collected.
     """
     placed = materialize(rows.withColumns({"_block": block, "_position": F.monotonically_increasing_id()}))
-    blocks = placed.groupBy("_block").agg(F.min("_position"), F.count("*")).collect()
+    return _continue_across_blocks(placed, placed.groupBy("_block").agg(F.min("_position"), F.count("*")))
+
+
+def number_ranges(rows: DataFrame, order: Sequence[Column | str], size: str) -> Numbered:
+    """Give each row, by `order`, the next `size` numbers; its `row_no` is the first of them."""
+    placed = materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+    in_block = F.sum(size).over(Window.partitionBy("_block").orderBy(*order)) - F.col(size)
+    blocks = placed.groupBy("_block").agg(F.lit(0), F.sum(size))
+    return _continue_across_blocks(placed.withColumn("_position", in_block), blocks)
+
+
+def _continue_across_blocks(placed: DataFrame, blocks: DataFrame) -> Numbered:
+    """`blocks` has each block's name, first position and size."""
     shifts, total = [], 0
-    for name, first_position, size in sorted(blocks):
+    for name, first_position, size in sorted(blocks.collect()):
         shifts.append({"_block": name, "_shift": total - first_position})
         total += size
     schema = schema_of(_block=placed.schema["_block"].dataType, _shift=LONG)
-    lookup = broadcast_if_small(small_table(rows.sparkSession, shifts, schema), len(shifts))
+    lookup = broadcast_if_small(small_table(placed.sparkSession, shifts, schema), len(shifts))
     numbered = placed.join(lookup, "_block").withColumn("row_no", F.col("_position") + F.col("_shift"))
     return Numbered(numbered.drop("_block", "_position", "_shift"), total)

@@ -1,10 +1,15 @@
 """Small files and folder listings on whatever file system Spark uses: HDFS, an object store or a mount."""
 
+import re
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject, JavaPackage
 from pyspark.sql import SparkSession
 
+# An empty file by which a CSV export shows that this library wrote it.
+EXPORT_MARKER = "_gripewatch_export"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -18,6 +23,17 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """`path` as PyArrow spells it, for tasks that write files themselves."""
+    return re.sub(r"\As3a:", "s3:", full_uri(spark, path))
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` with its file system, so that it means the same to any session."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     file_system, target = _resolve(spark, path)
@@ -31,12 +47,18 @@ def last_name(spark: SparkSession, glob: str) -> str | None:
     return in_order[-1].getPath().getName() if in_order else None
 
 
+def names(spark: SparkSession, glob: str) -> list[str]:
+    """The names of the files and folders that match a glob, which should be few."""
+    file_system, pattern = _resolve(spark, glob)
+    return [status.getPath().getName() for status in file_system.globStatus(pattern) or []]
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless `path` is unused or holds only a result that Spark wrote, so a mistyped output harms nothing."""
     file_system, target = _resolve(spark, path)
     if not file_system.exists(target):
         return
-    of_a_result = _hadoop(spark).GlobFilter("{part-*,_SUCCESS,_temporary,.*.crc}")
+    of_a_result = _hadoop(spark).GlobFilter(f"{{part-*,_SUCCESS,_temporary,.*.crc,{EXPORT_MARKER}}}")
     if len(file_system.listStatus(target)) > len(file_system.listStatus(target, of_a_result)):
         raise FileExistsError(f"{path} holds something other than an earlier result and will not be replaced.")
 
@@ -98,6 +120,24 @@ class TransientFolder:
         self._file_system.cancelDeleteOnExit(self._folder)
 
 
+class OwnPaths:
+    """The files and folders that one part of this run has made. It can remove those, and nothing else."""
+
+    def __init__(self) -> None:
+        self._paths: list[str] = []
+
+    def note_made(self, path: str) -> None:
+        """Remember a path that did not exist until this run wrote it."""
+        self._paths.append(path)
+
+    def remove(self, spark: SparkSession, is_obsolete: Callable[[str], bool]) -> None:
+        """Remove the remembered paths that are obsolete."""
+        for path in list(filter(is_obsolete, self._paths)):
+            file_system, target = _resolve(spark, path)
+            file_system.delete(target, True)
+            self._paths.remove(path)
+
+
 def _hadoop(spark: SparkSession) -> JavaPackage:
     return spark._jvm.org.apache.hadoop.fs
 

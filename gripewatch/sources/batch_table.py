@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gripewatch.operators.small_tables import empty_table
 from gripewatch.runtime import files
+from gripewatch.schemas import LONG, schema_of
 
 
 @dataclass(frozen=True)
@@ -21,8 +23,9 @@ class BatchTable:
         """Store the rows of one batch."""
         rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read(self) -> DataFrame:
-        """The rows of all batches so far."""
-        if not files.exists(self.spark, self.path):
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches so far, or of those `before` a given one."""
+        if before == 0 or not files.exists(self.spark, self.path):
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        rows = self.spark.read.schema(StructType([*self.schema, *schema_of(batch_id=LONG)])).parquet(self.path)
+        return (rows.filter(F.col("batch_id") < before) if before else rows).select(*self.schema.names)

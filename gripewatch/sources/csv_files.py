@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from gripewatch.functions.times import TIME_FORMAT
 from gripewatch.operators.numbering import number_blocks
-from gripewatch.runtime.files import require_replaceable
+from gripewatch.runtime import files
 from gripewatch.runtime.session import task_count
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "lineSep": "\n",
     "quote": '"',
@@ -33,20 +33,27 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str], columns: Sequenc
 
     Null is written as nothing and the empty string as `""`. Times lose any fraction of a second.
     """
-    require_replaceable(rows.sparkSession, path)
+    files.require_replaceable(rows.sparkSession, path)
     too_wide = task_count(rows.sparkSession) > _MAX_FILES
     ranges = rows.repartitionByRange(_MAX_FILES, *order) if too_wide else rows.repartitionByRange(*order)
     records, written = ranges.sortWithinPartitions(*order).select(*(columns or ["*"])), Observation()
-    records.observe(written, F.count("*").alias("rows")).write.mode("overwrite").options(**_DIALECT).csv(path)
+    records.observe(written, F.count("*").alias("rows")).write.mode("overwrite").options(**DIALECT).csv(path)
+    files.publish(rows.sparkSession, f"{path}/{files.EXPORT_MARKER}", b"")
     return written.get["rows"]
 
 
+def is_export(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder that `write_csv` wrote, or one of its files."""
+    folder, _, name = path.rpartition("/")
+    return files.exists(spark, f"{folder if name.startswith('part-') else path}/{files.EXPORT_MARKER}")
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows that `write_csv` wrote, nulls included, each with its `record_no` in the whole export, from 1.
 
     A header that does not name the columns of `schema` is an error, and so is a damaged record.
     """
     strict = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True, "nullValue": _NO_NULL_TEXT}
-    records = spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
+    records = spark.read.schema(schema).options(**DIALECT, **strict).csv(path)
     numbered, _ = number_blocks(records, F.col("_metadata.file_name"))
     return numbered.select((F.col("row_no") + 1).alias("record_no"), *schema.names)

@@ -2,25 +2,25 @@
 
 Spark's CSV reader applies one header to all files, cannot tell a missing field from an empty one, and gives even
 a huge file to one task if fields may hold line breaks. So these files are read as text. An ordinary file is cut
-into records where it is read, without a shuffle, and a large one is shared by many tasks.
+into records where it is read, without a shuffle, and a large or compressed one is read line by line.
+Both ways give the same records.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gripewatch.functions import csv_text
 from gripewatch.operators.columns import compute_once
-from gripewatch.operators.small_tables import broadcast_if_small, small_table
+from gripewatch.operators.joins import salted_join
+from gripewatch.operators.numbering import Numbered, number_ranges, number_rows
+from gripewatch.operators.small_tables import broadcast_if_light
 from gripewatch.runtime.scratch import materialize
-from gripewatch.schemas import LONG, STRING, schema_of
 from gripewatch.sources.csv_splits import assemble_records, located_lines
 
 LARGE_FILE_BYTES = 64 << 20
-POSITIONS_PER_FILE = 1 << 38
 
-_WANTED = schema_of(file=STRING, file_name=STRING, first_position=LONG)
+# The endings by which Spark takes a file for compressed.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -28,61 +28,86 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     # Spark percent-encodes file names but leaves plus signs, which decoding would turn into spaces.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     listing = spark.read.format("binaryFile").load(path)
-    return listing.select(_file(), name.alias("file_name"), F.col("length").alias("size"), _modified())
+    listed = listing.select(_file(), name.alias("file_name"), F.col("length").alias("size"), _modified())
+    return listed.coalesce(spark.sparkContext.defaultParallelism)
 
 
-def read_records(
-    spark: SparkSession, path: str, files: Sequence[Row], large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """The records of some of the files at `path`, given as rows of `list_files`.
+def read_records(path: str, files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Numbered:
+    """The records of some of the files at `path`, given as a written table of rows of `list_files`.
 
-    Each has its `file_name`, a `position` that rises through the files in order of name, its text `record`, the flags
-    `whole` and `is_header`, and its file's `header` and its own `fields`, which `field` reads.
+    Each has its `file_name`, a `row_no` that counts through the files in order of name, its text `record`, the flags
+    `whole` and `is_header`, and its file's `header` and its own `fields`, which `field` reads. From a quote that is
+    never closed onwards, every line is a record that is not whole.
     """
-    rows = [{**file.asDict(), "first_position": i * POSITIONS_PER_FILE} for i, file in enumerate(sorted(files))]
-    wanted = broadcast_if_small(small_table(spark, rows, _WANTED), len(rows))
+    spark = files.sparkSession
+    needs = files.agg(
+        F.sum("size"),
+        F.sum(F.octet_length("file")),
+        F.min("modified"),
+        F.count_if(_is_large(F.col("file"), F.col("size"), large_file_bytes)),
+    )
+    n_bytes, path_bytes, oldest, n_large = (value or 0 for value in needs.first())
+    wanted = broadcast_if_light(files.select("file"), path_bytes)
     # Filters on a file's size and age keep Spark from opening the others.
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    may_be_wanted = _modified() >= min((file.modified for file in files), default=0)
+    is_large = _is_large(F.col("_metadata.file_name"), F.col("_metadata.file_size"), large_file_bytes)
+    may_be_wanted = _modified() >= oldest
 
     # Spark would give a task only a few dozen tiny files, and each task then writes a tiny file of its own.
-    tasks = max(sum(file.size for file in files) // large_file_bytes, spark.sparkContext.defaultParallelism)
+    tasks = max(n_bytes // LARGE_FILE_BYTES, spark.sparkContext.defaultParallelism)
     texts = spark.read.text(path, wholetext=True).filter(may_be_wanted & ~is_large).select(_file(), "value")
     records = _records_of_texts(texts.coalesce(tasks).join(wanted, "file", "left_semi"))
-    if any(file.size > large_file_bytes for file in files):
+    if n_large:
         lines = located_lines(spark.read.text(path, lineSep="\n").filter(may_be_wanted & is_large))
-        records = records.unionByName(_records_of_lines(lines.join(wanted, "file", "left_semi"), len(files)))
+        records = records.unionByName(_records_of_lines(lines.join(wanted, "file", "left_semi")))
+
+    records = materialize(records)
+    sizes = records.groupBy("file").agg(F.count("*").alias("n")).join(files.select("file", "file_name"), "file")
+    starts, total = number_ranges(sizes, ["file"], "n")
+    place = {"row_no": F.col("row_no") + F.col("index"), "is_header": F.col("index") == 0}
+    placed = salted_join(records, starts, "file", sizes=starts, spread_by="index").withColumns(place)
+    return Numbered(compute_once(placed, "fields", csv_text.fields(F.col("record"))).drop("file", "n", "index"), total)
 
-    place = {"position": F.col("first_position") + F.col("index"), "is_header": F.col("index") == 0}
-    placed = records.join(wanted, "file").withColumns(place)
-    return compute_once(placed, "fields", csv_text.fields(F.col("record"))).drop("file", "first_position", "index")
 
+def field(name: str, *, bare_is_null: bool = False) -> Column:
+    """The value that a row of `read_records` has under a name; null if its header or the record lacks it.
 
-def field(name: str) -> Column:
-    """The value that a row of `read_records` has under a name; null if its header or the record lacks it."""
-    return csv_text.unquote(F.get("fields", F.array_position("header", name).cast("int") - 1))
+    With `bare_is_null`, a field that does not even have quotes is null too.
+    """
+    quoted = F.get("fields", F.array_position("header", name).cast("int") - 1)
+    return csv_text.unquote(F.nullif(quoted, F.lit("")) if bare_is_null else quoted)
 
 
 def _records_of_texts(texts: DataFrame) -> DataFrame:
+    first, record = F.get("records", 0), F.col("record")
     cut = compute_once(texts, "records", csv_text.records(F.col("value")))
+    pieces = F.when(F.col("whole"), F.array(record)).otherwise(csv_text.lines(record))
     return (
-        compute_once(cut, "header", _names(F.get("records", 0)))
+        compute_once(cut, "header", F.when(~csv_text.leaves_quote_open(first), _names(first)))
         .select("file", "header", F.posexplode("records").alias("index", "record"))
-        .withColumn("whole", ~csv_text.leaves_quote_open(F.col("record")))
+        .withColumn("whole", ~csv_text.leaves_quote_open(record))
+        .select("file", "header", "index", "whole", F.posexplode(pieces).alias("piece", "record"))
+        .select("file", "header", (F.col("index") + F.col("piece")).cast("long").alias("index"), "record", "whole")
     )
 
 
-def _records_of_lines(lines: DataFrame, n_files: int) -> DataFrame:
-    records = materialize(assemble_records(lines))
-    first_lines = broadcast_if_small(records.groupBy("file").agg(F.min("line_no").alias("line_no")), n_files)
-    headers = records.join(first_lines, ["file", "line_no"]).select(
-        "file", F.col("line_no").alias("header_line"), _names(F.col("record")).alias("header")
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    records, _ = number_rows(assemble_records(lines), ["line_no"])
+    firsts = records.groupBy("file").agg(F.min("row_no").alias("row_no"), F.count("*").alias("n"))
+    headers = materialize(
+        records.join(materialize(firsts), ["file", "row_no"]).select(
+            "file", "n", F.col("row_no").alias("header_no"), _names(F.col("record")).alias("header")
+        )
     )
-    return records.join(broadcast_if_small(headers, n_files), "file").select(
-        "file", "header", (F.col("line_no") - F.col("header_line")).alias("index"), "record", "whole"
+    return salted_join(records, headers, "file", sizes=headers, spread_by="row_no").select(
+        "file", "header", (F.col("row_no") - F.col("header_no")).alias("index"), "record", "whole"
     )
 
 
+def _is_large(name: Column, size: Column, large_file_bytes: int) -> Column:
+    """A compressed file may hold any amount of text."""
+    return (size > large_file_bytes) | name.rlike(_COMPRESSED)
+
+
 def _names(header: Column) -> Column:
     return F.transform(csv_text.fields(header), csv_text.unquote)
 

@@ -12,8 +12,6 @@ from gripewatch.functions.csv_text import leaves_quote_open
 from gripewatch.operators.numbering import number_blocks
 from gripewatch.runtime.scratch import materialize
 
-MAX_RECORD_BYTES = 64 << 20
-
 _SPLIT = ["file", "split"]
 
 
@@ -27,32 +25,29 @@ def located_lines(scan: DataFrame) -> DataFrame:
     )
 
 
-def assemble_records(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """Turn rows of `located_lines` into the non-empty records.
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """Turn rows of `located_lines` into the non-empty records, however long they are.
 
     Each has its `file`, the `line_no` at which it starts, counted through all the files, its text `record` and
-    whether it is `whole`. A quote that is never closed swallows the lines after it. They come back as records that
-    are not whole, cut at split borders once past `max_record_bytes`, so that no task holds the rest of a huge file.
+    whether it is `whole`. A quote that is never closed swallows the rest of its file. Those lines come back one by
+    one, as records that are not whole, so that no task has to hold them all.
     """
-    placed = _place_lines(lines, max_record_bytes)
-    is_alone = F.col("opens_record") & F.col("closes_record")
+    placed = _place_lines(lines)
+    is_alone = (F.col("opens_record") & F.col("closes_record")) | F.col("swallowed")
     single = placed.filter(is_alone & ~F.col("text").isin("", "\r"))
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "text")))
     return (
         placed.filter(~is_alone)
         .groupBy("file", "line_no")
-        .agg(
-            F.array_join(in_order["text"], "\n").alias("record"),
-            (F.bool_or("opens_record") & F.bool_or("closes_record")).alias("whole"),
-        )
-        .union(single.select("file", "line_no", "text", F.lit(True)))
+        .agg(F.array_join(in_order["text"], "\n").alias("record"), F.lit(True).alias("whole"))
+        .union(single.select("file", "row_no", "text", ~F.col("swallowed")))
     )
 
 
-def _place_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+def _place_lines(lines: DataFrame) -> DataFrame:
     """Give each line its own `row_no`, the `line_no` of its record, and whether it opens and closes that record."""
     numbered, _ = number_blocks(_chain_lines(lines), F.struct(*_SPLIT))
-    entered = numbered.join(materialize(_splits_entered_open(numbered, max_record_bytes)), _SPLIT, "left")
+    entered = numbered.join(materialize(_chain_splits(numbered)), _SPLIT)
     return entered.select(
         "file",
         "row_no",
@@ -60,6 +55,7 @@ def _place_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
         F.coalesce(F.col("row_no") - _for_entry("lines_before"), "carried").alias("line_no"),
         _for_entry("lines_before").eqNullSafe(0).alias("opens_record"),
         (~_for_entry("ends_open")).alias("closes_record"),
+        F.coalesce(F.col("row_no") >= F.col("unclosed_from"), F.lit(False)).alias("swallowed"),
     )
 
 
@@ -87,19 +83,17 @@ def _chain_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _splits_entered_open(numbered: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The splits that begin inside quotes, with the line number of the record that is `carried` into them."""
+def _chain_splits(numbered: DataFrame) -> DataFrame:
+    """Whether each split is `entered_open`, the line `carried` into it, and the one its file is `unclosed_from`."""
     in_file = Window.partitionBy("file").orderBy("split")
-    swallowed = F.col("split") - F.min("split").over(Window.partitionBy("file", "carried"))
-    own_first_line = F.lag("row_no").over(in_file) + 1
+    left_open = F.when(F.col("ends_open_if_closed"), F.col("last_start"))
     return (
         _chain(numbered.filter("ends_split"), in_file)
         .withColumn("entered_open", F.lag("ends_open_if_closed").over(in_file))
         .withColumn("last_start", _last_known(F.col("row_no") - _for_entry("lines_before"), in_file))
         .withColumn("carried", F.lag("last_start").over(in_file))
-        .withColumn("carried", F.when(swallowed > max_record_bytes, own_first_line).otherwise(F.col("carried")))
-        .filter("entered_open")
-        .select(*_SPLIT, "entered_open", "carried")
+        .withColumn("unclosed_from", F.max_by(left_open, "split").over(Window.partitionBy("file")))
+        .select(*_SPLIT, "entered_open", "carried", "unclosed_from")
     )
 
 

@@ -19,6 +19,7 @@ from gripewatch.schemas import (
     TAG_COLUMNS,
     TAGGED_FEEDBACK,
 )
+from gripewatch.sources.csv_files import is_export
 from gripewatch.sources.csv_records import field, list_files, read_records
 
 # CSV files mark hand labels with a leading underscore.
@@ -79,11 +80,25 @@ def _read(
 
 
 def _read_csv(spark: SparkSession, path: str, sequence: str) -> DataFrame:
-    """An empty field is the empty string; a field that is missing from its record or file is null."""
-    records = materialize(read_records(spark, path, list_files(spark, path).collect()).drop("record"))
-    if unclosed := records.filter(~F.col("whole")).select("file_name").first():
-        raise ValueError(f"A quote in {unclosed.file_name} is never closed, which hides the records after it.")
+    """A field that is missing from its record or file is null, and an empty one is the empty string.
+
+    Only the library's own exports tell null from empty text, and they are read back as they were written.
+    """
+    records = read_records(path, materialize(list_files(spark, path))).rows
+    _refuse_damage(records)
     columns = records.filter("is_header").select(F.posexplode("header")).distinct()
     names = dict.fromkeys(name for _, name in sorted(collect_small(columns, "CSV columns")))
-    numbering = [] if sequence in names else [F.col("position").alias(sequence)]
-    return records.filter(~F.col("is_header")).select(*numbering, *(field(name).alias(name) for name in names))
+    numbering = [] if sequence in names else [F.col("row_no").alias(sequence)]
+    has_nulls = is_export(spark, path)
+    values = (field(name, bare_is_null=has_nulls).alias(name) for name in names)
+    return materialize(records.filter(~F.col("is_header")).select(*numbering, *values))
+
+
+def _refuse_damage(records: DataFrame) -> None:
+    """Raise if reading on would lose text. Ingesting such files instead sets their bad records aside."""
+    damaged = records.filter(~F.col("whole") | (F.size("fields") > F.size("header")))
+    if not (found := damaged.agg(F.min(F.struct("whole", "file_name"))).first()[0]):
+        return
+    if not found.whole:
+        raise ValueError(f"A quote in {found.file_name} is never closed, which hides the records after it.")
+    raise ValueError(f"A record in {found.file_name} has more fields than its header; is a comma not quoted?")

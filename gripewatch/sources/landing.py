@@ -1,6 +1,6 @@
 """Ingesting a landing folder of CSV exports into one typed table, with bad records set aside."""
 
-import re
+import json
 from collections.abc import Iterator
 from functools import partial
 
@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gripewatch.functions.times import parse_time
-from gripewatch.operators.small_tables import broadcast_if_small, small_table
 from gripewatch.runtime import files
 from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import run_together, ship_package
 from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, LONG, STRING, schema_of
 from gripewatch.sources.batch_table import BatchTable
-from gripewatch.sources.csv_records import LARGE_FILE_BYTES, POSITIONS_PER_FILE, field, list_files, read_records
+from gripewatch.sources.csv_records import LARGE_FILE_BYTES, field, list_files, read_records
 from gripewatch.sources.feed import rejection_reason
 
 ACCEPTED = StructType([*schema_of(feed_seq=LONG, file_name=STRING), *FEEDBACK])
@@ -35,30 +34,37 @@ class LandingIngest:
         self.accepted = BatchTable(spark, f"{location}/accepted", ACCEPTED)
         self.quarantine = BatchTable(spark, f"{location}/quarantine", QUARANTINE)
         self._files_read = BatchTable(spark, f"{location}/files_read", FILES_READ)
+        self._progress = f"{location}/_progress.json"
 
     def run(self, landing_folder: str, large_file_bytes: int = LARGE_FILE_BYTES) -> int:
         """Ingest the files that no earlier run has read, and return how many there were.
 
-        Files are noted as read only at the end. A run that stops before that is replaced by the next one, which
-        has the same batch number.
+        A run counts only once it has published its progress, as its last step. One that stops before that is
+        replaced by the next, which has the same batch number. `feed_seq` counts the records of all runs.
         """
-        files_read = self._files_read.read()
-        new_files = list_files(self._spark, landing_folder).join(files_read, "file", "left_anti").collect()
-        if not new_files:
+        batch_id, next_seq = self._read_progress()
+        listed = list_files(self._spark, landing_folder)
+        new_files = materialize(listed.join(self._files_read.read(before=batch_id), "file", "left_anti"))
+        if not (n_files := new_files.count()):
             return 0
-        batch_id = files_read.count()
-        records = _screen(read_records(self._spark, landing_folder, new_files, large_file_bytes))
-        is_sound = F.col("reason").isNull()
-        typed = {"feed_seq": F.col("position") + batch_id * POSITIONS_PER_FILE, "created_at": parse_time("created_at")}
+        numbered, n_records = read_records(landing_folder, new_files, large_file_bytes)
+        records, is_sound = _screen(numbered), F.col("reason").isNull()
+        typed = {"feed_seq": F.col("row_no") + next_seq, "created_at": parse_time("created_at")}
         writes = {
             "accepted": partial(self.accepted.write, records.filter(is_sound).withColumns(typed), batch_id),
             "quarantine": partial(self.quarantine.write, records.filter(~is_sound), batch_id),
+            "files": partial(self._files_read.write, new_files, batch_id),
         }
         run_together(self._spark, writes)
-        # A single file appears all at once, so the note is never half written.
-        note = small_table(self._spark, [file.asDict() for file in new_files], FILES_READ).coalesce(1)
-        self._files_read.write(note, batch_id)
-        return len(new_files)
+        progress = {"batches": batch_id + 1, "records": next_seq + n_records}
+        files.publish(self._spark, self._progress, json.dumps(progress).encode(), replace=True)
+        return n_files
+
+    def _read_progress(self) -> tuple[int, int]:
+        if not files.exists(self._spark, self._progress):
+            return 0, 0
+        progress = json.loads(files.read_text(self._spark, self._progress))
+        return progress["batches"], progress["records"]
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
@@ -72,10 +78,9 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
     named = archive.withColumnRenamed("file_name", "original_name").withColumn("file_name", safe_name)
     ship_package(spark)
     files.make_folder(spark, folder)
-    uri = re.sub(r"\As3a:", "s3:", files.full_uri(spark, folder))
-    written = named.mapInArrow(partial(_write_files, uri), "file_name string, original_name string")
-    renamed = materialize(written.filter(F.col("file_name") != name))
-    return broadcast_if_small(renamed, renamed.count())
+    write = partial(_write_files, files.arrow_uri(spark, folder))
+    written = named.mapInArrow(write, "file_name string, original_name string")
+    return materialize(written.filter(F.col("file_name") != name))
 
 
 def _screen(records: DataFrame) -> DataFrame:

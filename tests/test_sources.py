@@ -1,6 +1,7 @@
 """CSV in and out, and made-up feedback. The broken CSV here is made up for the tests."""
 
 import csv
+import gzip
 import math
 from collections import Counter
 from datetime import timedelta
@@ -14,7 +15,6 @@ from gripewatch.plans.tag import tag_from_labels
 from gripewatch.runtime.session import run_together, temporary_settings
 from gripewatch.schemas import BURST_TEMPLATES, FEEDBACK_COLUMNS
 from gripewatch.sources import queries, synthetic
-from gripewatch.sources.csv_splits import assemble_records, located_lines
 from gripewatch.sources.feed import read_feed
 from gripewatch.sources.landing import LandingIngest
 from tests.awkward import TEXTS
@@ -75,7 +75,8 @@ def test_ingest_sets_bad_records_aside_and_reads_each_file_once(spark, tmp_path)
     assert sorted(as_tuples(ingest.quarantine.read())) == [
         ("one.csv", lines[2], "field_count"),
         ("one.csv", lines[3], "bad_created_at"),
-        ("one.csv", "\n".join(lines[5:]), "broken_quoting"),
+        ("one.csv", lines[5], "broken_quoting"),
+        ("one.csv", lines[6], "broken_quoting"),
         ("two 100%+.csv", "f", "missing_column"),
     ]
 
@@ -96,15 +97,37 @@ def test_an_ingest_that_stops_before_noting_its_files_doubles_nothing(spark, tmp
     assert sorted(as_tuples(ingest.accepted.read(), "review_id")) == [("a",), ("b",)]
 
 
-def test_a_runaway_quote_is_cut_into_pieces_and_nothing_is_lost(spark, tmp_path):
-    lines = ["first", '"runaway', *(f"line {i}" for i in range(60)), 'closed"', '"fine', 'again"']
-    (tmp_path / "file.csv").write_text("\n".join(lines))
+@pytest.mark.parametrize(("name", "large_file_bytes"), [("f.csv", 1 << 20), ("f.csv", 10), ("f.csv.gz", 1 << 20)])
+def test_a_long_record_and_a_runaway_quote_read_the_same_at_any_file_size(spark, tmp_path, name, large_file_bytes):
+    log = [f"line {i}" for i in range(60)]
+    swallowed = [f'c,{AS_OF},s,p,"never closed', *log]
+    content = "\n".join([HEADER, f'a,{AS_OF},s,p,"', *log, '"', "", f"b,{AS_OF},s,p,t", *swallowed, "", ""]).encode()
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    ingest = LandingIngest(spark, str(tmp_path / "tables"))
     with temporary_settings(spark, splits_of(64)):
-        records = assemble_records(located_lines(spark.read.text(str(tmp_path))), max_record_bytes=100)
-    found = as_tuples(records.orderBy("line_no"), "record", "whole")
-    assert "\n".join(record for record, _ in found) == "\n".join(lines)
-    assert [record for record, whole in found if whole] == ["first", '"fine\nagain"']
-    assert max(len(record) for record, _ in found) < 4 * 64
+        ingest.run(str(tmp_path / "landing"), large_file_bytes)
+    accepted = as_tuples(ingest.accepted.read(), "feed_seq", "raw_text")
+    assert sorted(accepted) == [(1, "\n".join(["", *log, ""])), (2, "t")]
+    rejected = as_tuples(ingest.quarantine.read(), "record", "reason")
+    assert sorted(rejected) == [(line, "broken_quoting") for line in sorted(swallowed)]
+
+
+def test_feed_numbers_count_records_across_files_and_runs(spark, tmp_path):
+    landing, ingest = tmp_path / "landing", LandingIngest(spark, str(tmp_path / "tables"))
+    landing.mkdir()
+    for arrivals in ("bc", "a"):
+        for name in arrivals:
+            (landing / f"{name}.csv").write_text(f"{HEADER}\n{name}1,{AS_OF},s,p,t\n{name}2,{AS_OF},s,p,t")
+        ingest.run(str(landing))
+    numbers = dict(as_tuples(ingest.accepted.read(), "review_id", "feed_seq"))
+    assert numbers == {"b1": 1, "b2": 2, "c1": 4, "c2": 5, "a1": 7, "a2": 8}
+
+
+def test_a_csv_feed_with_an_unquoted_comma_is_refused_rather_than_cut_short(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text(f"{HEADER}\na,{AS_OF},s,p,Hello, I was charged twice\n")
+    with pytest.raises(ValueError, match="feed.csv has more fields"):
+        read_feed(spark, str(tmp_path))
 
 
 def test_a_csv_feed_is_bound_by_name_and_numbered_by_position(spark, tmp_path):
