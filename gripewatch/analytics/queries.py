@@ -10,32 +10,32 @@ from gripewatch.runtime.scratch import output_folder, save_table
 
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged items per day and root cause."""
-    return volume.daily_volume(Extract(spark, folder).enriched())
+    return volume.daily_volume(Extract(spark, folder).tagged_items())
 
 
 def daily_total(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged items per day."""
-    return volume.daily_total(Extract(spark, folder).enriched())
+    return volume.daily_total(Extract(spark, folder).tagged_items())
 
 
 def daily_focus(spark: SparkSession, folder: str) -> DataFrame:
     """Billing items per day."""
-    return volume.daily_focus(Extract(spark, folder).enriched())
+    return volume.daily_focus(Extract(spark, folder).tagged_items())
 
 
 def trend_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's total beside its billing count, for the trend chart."""
-    return volume.trend_series(Extract(spark, folder).enriched())
+    return volume.trend_series(Extract(spark, folder).tagged_items())
 
 
 def root_cause_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Root causes by all-time volume, with their urgent count and negative share."""
-    return volume.root_cause_mix(Extract(spark, folder).enriched())
+    return volume.root_cause_mix(Extract(spark, folder).tagged_items())
 
 
 def mix_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The mix for every drill-down by product, source and cause, written as a table for the dashboard."""
-    return save_table(volume.mix_cube(Extract(spark, folder).enriched()), output_folder(spark, "mix-cube"))
+    return save_table(volume.mix_cube(Extract(spark, folder).tagged_items()), output_folder(spark, "mix-cube"))
 
 
 def recent_window(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
@@ -45,24 +45,24 @@ def recent_window(spark: SparkSession, folder: str, periods: Periods = AT_EXTRAC
 
 def baseline_window(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The daily counts per root cause that make up the detector's baseline."""
-    return volume.daily_volume(periods.baseline_window(Extract(spark, folder).enriched()))
+    return volume.daily_volume(periods.baseline_window(Extract(spark, folder).tagged_items()))
 
 
 def pain_score(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Root causes by urgency-weighted volume over the last seven days."""
-    return pain.pain_score(Extract(spark, folder).enriched(), periods)
+    return pain.pain_score(Extract(spark, folder).tagged_items(), periods)
 
 
 def top_pain(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The six most painful root causes, labelled for display."""
-    return pain.top_pain(Extract(spark, folder).enriched(), periods)
+    return pain.top_pain(Extract(spark, folder).tagged_items(), periods)
 
 
 def pain_by_product(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Each product's three most painful root causes."""
-    return pain.pain_by_product(Extract(spark, folder).enriched(), periods)
+    return pain.pain_by_product(Extract(spark, folder).tagged_items(), periods)
 
 
 def pain_rolling(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Each cause's seven-day pain, weekly change and rank on each of the last 45 days."""
-    return pain.pain_rolling(Extract(spark, folder).enriched(), periods)
+    return pain.pain_rolling(Extract(spark, folder).tagged_items(), periods)

@@ -1,5 +1,7 @@
 """What an analyst needs once a cause is flagged: the alert, the items behind it and where they come from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +13,13 @@ from gripewatch.functions.text import display_name
 from gripewatch.operators.ranking import top_per_group
 from gripewatch.runtime.scratch import materialize
 from gripewatch.taxonomy import FOCUS_CAUSE
+from gripewatch.warehouse.enriched import with_texts
 from gripewatch.warehouse.tables import total_count
 
 SAMPLE_SIZE = 6
 SAMPLE_COLUMNS = ("review_id", "created_at", "urgency", "summary", "raw_text")
 
 
-def newest_first() -> list[Column]:
-    """The order in which sample items are shown."""
-    return [F.desc("created_at"), F.asc("review_id")]
-
-
 def headline_alert(anomalies: DataFrame, focus: str = FOCUS_CAUSE) -> DataFrame:
     """The one detector row for the alert banner: the focus cause, flagged or not, or else the strongest rise."""
     return anomalies.orderBy((F.col("root_cause") == focus).desc(), *strongest_first()).limit(1)
@@ -38,14 +36,33 @@ def dashboard_banner(headline: DataFrame, feedback: DataFrame) -> DataFrame:
     )
 
 
+def condense_with_samples(tagged_items: DataFrame, periods: Periods, keep: Sequence[str], wanted: Column) -> DataFrame:
+    """Condense items and write them down. Recent items that are `wanted` stay apart, each as its own `sample`."""
+    sample = F.when(periods.is_recent() & wanted, F.struct("review_id", "created_at", "urgency"))
+    return materialize(condense(tagged_items.withColumn("sample", sample), periods, [*keep, "sample"]))
+
+
+def newest_samples(counts: DataFrame, k: int = SAMPLE_SIZE) -> DataFrame:
+    """The `k` newest samples of each cause in rows of `condense_with_samples`, with their `place`."""
+    samples = counts.filter(F.col("sample").isNotNull()).select("root_cause", "sample.*")
+    return top_per_group(samples, ["root_cause"], [F.desc("created_at"), "review_id"], k)
+
+
 def flagged_samples(
-    enriched: DataFrame, periods: Periods, threshold: float = THRESHOLD, k: int = SAMPLE_SIZE
+    tagged_items: DataFrame,
+    feedback: DataFrame,
+    tags: DataFrame,
+    periods: Periods,
+    threshold: float = THRESHOLD,
+    k: int = SAMPLE_SIZE,
 ) -> DataFrame:
-    """The `k` newest recent items of every flagged cause, whatever their urgency."""
-    recent = periods.recent_window(enriched).select("root_cause", *SAMPLE_COLUMNS)
-    newest = top_per_group(recent, ["root_cause"], newest_first(), k)
-    flagged = flagged_causes(enriched, periods, threshold)
-    return newest.join(flagged, "root_cause", "left_semi").select("root_cause", "place", *SAMPLE_COLUMNS)
+    """The `k` newest recent items of every flagged cause, whatever their urgency.
+
+    One pass over `tagged_items` gives both the flags and the ids. Only their texts are then fetched from the tables.
+    """
+    counts = condense_with_samples(tagged_items.filter(periods.is_compared()), periods, ["root_cause"], F.lit(True))
+    newest = newest_samples(counts, k).join(flagged_causes(counts, periods, threshold), "root_cause", "left_semi")
+    return with_texts(newest, periods.recent_window(feedback), tags).select("root_cause", "place", *SAMPLE_COLUMNS)
 
 
 def spike_drivers(enriched: DataFrame, periods: Periods, threshold: float = THRESHOLD, k: int = 10) -> DataFrame:

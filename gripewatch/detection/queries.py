@@ -15,52 +15,52 @@ _HISTORY = timedelta(days=89)
 
 def anomaly_zscore(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Each cause's last 48 hours against its own 30-day baseline, flagged above two deviations."""
-    return spikes.anomaly_zscore(Extract(spark, folder).enriched(), periods)
+    return spikes.anomaly_zscore(Extract(spark, folder).tagged_items(), periods)
 
 
 def baseline_stats(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Each cause's usual daily volume and its spread, also for causes that have gone quiet."""
-    return spikes.baseline_stats(Extract(spark, folder).enriched(), periods)
+    return spikes.baseline_stats(Extract(spark, folder).tagged_items(), periods)
 
 
 def recent_counts(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Each cause's number of items in the last 48 hours, also for causes without a baseline."""
-    return spikes.recent_counts(Extract(spark, folder).enriched(), periods)
+    return spikes.recent_counts(Extract(spark, folder).tagged_items(), periods)
 
 
 def recent_vs_baseline(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The recent count beside the unrounded baseline, for the causes that have both."""
-    return spikes.recent_vs_baseline(Extract(spark, folder).enriched(), periods)
+    return spikes.recent_vs_baseline(Extract(spark, folder).tagged_items(), periods)
 
 
 def anomaly_by_product(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The spike detector per product and root cause."""
-    return spikes.anomaly_by_product(Extract(spark, folder).enriched(), periods)
+    return spikes.anomaly_by_product(Extract(spark, folder).tagged_items(), periods)
 
 
 def anomaly_zero_filled(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The detector with quiet days counted as zero; it also reports new causes."""
-    return baselines.anomaly_zero_filled(Extract(spark, folder).enriched(), periods)
+    return baselines.anomaly_zero_filled(Extract(spark, folder).tagged_items(), periods)
 
 
 def anomaly_weekday_adjusted(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The last 48 hours against the same hours of the eight weeks before."""
-    return baselines.anomaly_weekday_adjusted(Extract(spark, folder).enriched(), periods)
+    return baselines.anomaly_weekday_adjusted(Extract(spark, folder).tagged_items(), periods)
 
 
 def anomaly_clipped_baseline(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The detector per product and cause, with earlier spikes removed from each baseline."""
-    return baselines.anomaly_clipped_baseline(Extract(spark, folder).enriched(), periods)
+    return baselines.anomaly_clipped_baseline(Extract(spark, folder).tagged_items(), periods)
 
 
 def negative_share_shift(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Products whose feedback has turned more negative in the last 48 hours."""
-    return shifts.negative_share_shift(Extract(spark, folder).enriched(), periods)
+    return shifts.negative_share_shift(Extract(spark, folder).tagged_items(), periods)
 
 
 def slow_rise_alerts(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Each cause's accumulated excess over a fixed baseline, day by day."""
-    return shifts.slow_rise_alerts(Extract(spark, folder).enriched(), periods)
+    return shifts.slow_rise_alerts(Extract(spark, folder).tagged_items(), periods)
 
 
 def anomaly_backtest(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
@@ -72,12 +72,12 @@ def alert_episodes(spark: SparkSession, folder: str, periods: Periods = AT_EXTRA
     """Runs of flagged hourly checks per cause, from the first midnight that has a whole baseline behind it."""
     run_up = periods.as_of.date() - periods.baseline_start
     since = datetime.combine(periods.as_of.date() - _HISTORY + run_up, time.min)
-    return hindsight.alert_episodes(Extract(spark, folder).enriched(), periods, since)
+    return hindsight.alert_episodes(Extract(spark, folder).tagged_items(), periods, since)
 
 
 def detector_sweep(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The number of product-level alerts for three window lengths and four thresholds."""
-    return hindsight.detector_sweep(Extract(spark, folder).enriched(), periods)
+    return hindsight.detector_sweep(Extract(spark, folder).tagged_items(), periods)
 
 
 def headline_alert(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
@@ -92,9 +92,10 @@ def dashboard_banner(spark: SparkSession, folder: str, periods: Periods = AT_EXT
 
 def flagged_samples(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The six newest items behind every flagged cause."""
-    return explain.flagged_samples(Extract(spark, folder).enriched(), periods)
+    extract = Extract(spark, folder)
+    return explain.flagged_samples(extract.tagged_items(), *extract.stored(), periods)
 
 
 def spike_drivers(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The ten products and sources that add most to each flagged cause's spike."""
-    return explain.spike_drivers(Extract(spark, folder).enriched(), periods)
+    return explain.spike_drivers(Extract(spark, folder).tagged_items(), periods)

@@ -1,15 +1,18 @@
 """An extract: a folder that holds the feed, the warehouse tables and their settings as Parquet."""
 
+import re
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch import schemas
 from gripewatch.analytics.periods import Periods
 from gripewatch.runtime import files
-from gripewatch.taxonomy import Taxonomy
+from gripewatch.taxonomy import STANDARD_TAXONOMY, Taxonomy
 from gripewatch.warehouse.enriched import enrich
+from gripewatch.warehouse.tables import FEEDBACK, TAGS, Warehouse
 
 # The present, for ready-made queries that are given no periods of their own.
 AT_EXTRACTION = Periods(as_of=datetime(2025, 5, 20, 17))
@@ -33,14 +36,30 @@ _MIN_SPLIT_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Extract:
-    """Reads each table from `<folder>/<name>.parquet` with its declared schema."""
+    """Reads each table from `<folder>/<name>.parquet` with its declared schema.
+
+    The folder may also be a warehouse, or `<warehouse>@v<version>` for one state of it. The stored feedback and tags
+    are then the warehouse's, and the labels are the standard ones unless a taxonomy table lies beside them.
+    """
 
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def warehouse(self) -> Warehouse | None:
+        """The state of the warehouse that the folder names, if it names one."""
+        location, version = re.fullmatch(r"(.*?)(?:@v(\d+))?", self.folder).groups("0")
+        is_warehouse = files.exists(self.spark, f"{location}/_commits")
+        return Warehouse.open(self.spark, location, int(version)) if is_warehouse else None
+
+    def pinned(self) -> str:
+        """A name for the folder that goes on meaning its present state when later loads are committed."""
+        state = self.warehouse and self.warehouse.snapshot
+        return f"{state.location}@v{state.version}" if state else self.folder
+
     def path(self, name: str) -> str:
         """Where a table is stored."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.warehouse.snapshot.location if self.warehouse else self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
         """Whether a table is there."""
@@ -52,6 +71,8 @@ class Extract:
         Jobs that work hard on every row ask for `all_cores`: a table too small to give each core a piece of
         the scan is then dealt out by its first column. Larger tables are never shuffled for this.
         """
+        if self.warehouse and name in (FEEDBACK, TAGS):
+            return self.warehouse.feedback if name == FEEDBACK else self.warehouse.tags
         rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
         if all_cores and files.size_in_bytes(self.spark, self.path(name)) < cores * _MIN_SPLIT_BYTES:
@@ -64,12 +85,20 @@ class Extract:
 
     def enriched(self) -> DataFrame:
         """Stored feedback joined to its tags."""
+        if self.warehouse:
+            return self.warehouse.enriched
         return enrich(*self.stored())
 
+    def tagged_items(self) -> DataFrame:
+        """The enriched rows for jobs that need no text, which a warehouse has without a join."""
+        return self.warehouse.tagged_items if self.warehouse else self.enriched()
+
     def model_calls(self) -> DataFrame:
         """The log of model calls, ready for the heavy work of decoding it."""
         return self.table("model_calls", all_cores=True)
 
     def taxonomy(self) -> Taxonomy:
         """The allowed labels."""
+        if self.warehouse and not self.has("taxonomy"):
+            return STANDARD_TAXONOMY
         return Taxonomy.from_table(self.table("taxonomy"))

@@ -48,4 +48,4 @@ def discover_other_topics(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_cause_volume(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """The last week of the baseline as it would have been forecast, beside what really happened."""
     extract, first_day = Extract(spark, folder), periods.baseline_end - timedelta(days=7)
-    return forecast.forecast_cause_volume(extract.enriched(), extract.taxonomy(), first_day)
+    return forecast.forecast_cause_volume(extract.tagged_items(), extract.taxonomy(), first_day)

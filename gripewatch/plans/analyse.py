@@ -3,35 +3,25 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gripewatch.analytics.condensed import condense
 from gripewatch.analytics.periods import Periods
+from gripewatch.detection.explain import condense_with_samples
 from gripewatch.extract import Extract
 from gripewatch.plans import report
-from gripewatch.runtime.scratch import materialize, save_table
+from gripewatch.runtime.scratch import save_table
 from gripewatch.runtime.session import run_together
+from gripewatch.schemas import LABEL_COLUMNS
 from gripewatch.taxonomy import FOCUS_CAUSE
-from gripewatch.warehouse.tables import Warehouse
 
 
 class Analysis:
-    """One state of the warehouse at one `as_of`. It is counted once, so everything published from it agrees.
+    """One state of a warehouse or an extract at one `as_of`. It is counted once, so all that is published agrees."""
 
-    `tagged_items` is the enriched rows of `feedback`, whose text it need not have.
-    """
-
-    def __init__(self, feedback: DataFrame, tagged_items: DataFrame, periods: Periods) -> None:
-        self._feedback, self._tagged_items, self._periods = feedback, tagged_items, periods
-        self._counts = materialize(condense(tagged_items, periods))
-
-    @classmethod
-    def of_warehouse(cls, spark: SparkSession, location: str, periods: Periods) -> "Analysis":
-        """Count the warehouse at `location` as it is now, or the extract of one that lies there."""
-        extract = Extract(spark, location)
-        if extract.has("feedback"):
-            return cls(extract.table("feedback"), extract.enriched(), periods)
-        warehouse = Warehouse.open(spark, location)
-        return cls(warehouse.feedback, warehouse.tagged_items, periods)
+    def __init__(self, tables: Extract, periods: Periods, focus: str = FOCUS_CAUSE) -> None:
+        self._tables, self._periods, self._focus = tables, periods, focus
+        of_focus = F.col("root_cause") == focus
+        self._counts = condense_with_samples(tables.tagged_items(), periods, LABEL_COLUMNS, of_focus)
 
     def publish_tables(self, output: str) -> DataFrame:
         """Replace the four result tables under `output`, and return the scorecard read from them."""
@@ -39,25 +29,25 @@ class Analysis:
         writes = {name: partial(save_table, rows, f"{output}/{name}") for name, rows in analyses.items()}
         return report.scorecard(run_together(self._counts.sparkSession, writes))
 
-    def publish_report(self, path: str, focus: str = FOCUS_CAUSE) -> DataFrame:
+    def publish_report(self, path: str) -> DataFrame:
         """Replace the JSON document at `path`, and return its content as one row."""
-        snapshot = report.report_snapshot(self._feedback, self._tagged_items, self._counts, self._periods, focus)
+        snapshot = report.report_snapshot(*self._tables.stored(), self._counts, self._periods, self._focus)
         return report.publish_report(snapshot, path)
 
-    def publish_all(self, output: str, focus: str = FOCUS_CAUSE) -> DataFrame:
+    def publish_all(self, output: str) -> DataFrame:
         """Replace the result tables and `report.json` under `output`, and return the scorecard."""
         steps = {
             "scorecard": partial(self.publish_tables, output),
-            "report": partial(self.publish_report, f"{output}/report.json", focus),
+            "report": partial(self.publish_report, f"{output}/report.json"),
         }
         return run_together(self._counts.sparkSession, steps)["scorecard"]
 
 
 def run_analyses(spark: SparkSession, location: str, periods: Periods, output: str) -> DataFrame:
     """Publish the four analyses of the warehouse at `location` under `output`, and return the scorecard."""
-    return Analysis.of_warehouse(spark, location, periods).publish_tables(output)
+    return Analysis(Extract(spark, location), periods).publish_tables(output)
 
 
 def run_report(spark: SparkSession, location: str, periods: Periods, path: str, focus: str = FOCUS_CAUSE) -> DataFrame:
     """Publish the dashboard report of the warehouse at `location` as the JSON file `path`, and return it."""
-    return Analysis.of_warehouse(spark, location, periods).publish_report(path, focus)
+    return Analysis(Extract(spark, location), periods, focus).publish_report(path)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.functions.times import instant
-from gripewatch.runtime.scratch import materialize
+from gripewatch.runtime import scratch
 from gripewatch.schemas import FEEDBACK_COLUMNS, TIME_ORDER
 from gripewatch.sources.csv_files import write_csv
 from gripewatch.sources.feed import read_tagged
@@ -22,11 +22,13 @@ def load_warehouse(spark: SparkSession, source: str | DataFrame, location: str,
     Unsound rows go to the warehouse's quarantine. Everything is published in one commit, after the new rows have
     passed the key and required-column checks, so a stopped load changes nothing and can simply be run again.
     """
-    tagged = read_tagged(spark, source)
-    changes = load_changes(tagged, materialize(loadable_versions(tagged)), instant(loaded_at))
-    warehouse = Warehouse.create(spark, location).upsert(changes)
-    warehouse.register_views()
-    total = warehouse.feedback.count()
+    with scratch.scope(spark):
+        tagged = read_tagged(spark, source)
+        versions = scratch.materialize(loadable_versions(tagged))
+        before = Warehouse.create(spark, location)
+        n_known = before.feedback.join(versions.select("review_id"), "review_id", "left_semi").count()
+        total = before.n_items() + versions.count() - n_known
+        before.upsert(load_changes(tagged, versions, instant(loaded_at)), n_items=total)
     logger.info("The warehouse at %s now holds %d items", location, total)
     return total
 

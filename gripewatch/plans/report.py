@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gripewatch.analytics import pain, volume
 from gripewatch.analytics.periods import Periods
 from gripewatch.detection import explain, spikes
-from gripewatch.operators.small_tables import broadcast_if_small
 from gripewatch.runtime import files
 from gripewatch.taxonomy import FOCUS_CAUSE
+from gripewatch.warehouse.enriched import with_texts
 from gripewatch.warehouse.tables import total_count
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -40,19 +40,17 @@ def scorecard(analyses: dict[str, DataFrame]) -> DataFrame:
 
 
 def report_snapshot(
-    feedback: DataFrame, tagged_items: DataFrame, counts: DataFrame, periods: Periods, focus: str = FOCUS_CAUSE
+    feedback: DataFrame, tags: DataFrame, counts: DataFrame, periods: Periods, focus: str = FOCUS_CAUSE
 ) -> DataFrame:
     """Everything the dashboard shows, as one row. No section has more entries than there are days or causes.
 
-    `counts` is the condensed form of `tagged_items`. The dashboard knows the focus cause's daily series as
-    `daily_billing`, whichever cause that is.
+    `counts` are the tagged items, condensed with samples of the `focus` cause. The dashboard knows that cause's
+    daily series as `daily_billing`, whichever cause it is.
     """
     analyses = standard_analyses(counts, periods)
     anomalies = analyses["anomaly_zscore"].withColumn("flag", (F.col("flag") == spikes.ANOMALY).cast("int"))
-    of_focus = periods.recent_window(tagged_items).filter(F.col("root_cause") == focus)
-    newest = of_focus.orderBy(*explain.newest_first()).limit(explain.SAMPLE_SIZE).drop("raw_text")
-    texts = periods.recent_window(feedback).select("review_id", "raw_text")
-    samples = texts.join(broadcast_if_small(newest, explain.SAMPLE_SIZE), "review_id").select(*explain.SAMPLE_COLUMNS)
+    newest = with_texts(explain.newest_samples(counts), periods.recent_window(feedback), tags)
+    samples = newest.select(*explain.SAMPLE_COLUMNS)
     sections = {
         "daily_total": _as_array(volume.daily_total(counts), ascending=["day"]),
         "daily_billing": _as_array(volume.daily_focus(counts, focus), ascending=["day"]),

@@ -10,7 +10,7 @@ from gripewatch.operators.ranking import top_per_group
 from gripewatch.runtime.scratch import materialize
 from gripewatch.tagging.prompts import SUMMARY_WORD_LIMIT
 from gripewatch.taxonomy import Taxonomy, is_fallback
-from gripewatch.warehouse.enriched import join_tags
+from gripewatch.warehouse.enriched import join_tags, with_texts
 
 LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 _TAG_STATES = ("untagged", "defaulted", "off_taxonomy", "usable")
@@ -91,13 +91,12 @@ def audit_sample(feedback: DataFrame, tags: DataFrame, per_stratum: int = 20, se
     fetched only for the ids drawn.
     """
     stratum = ["root_cause", "urgency"]
-    items = join_tags(feedback, tags).select("review_id", *stratum)
+    items = materialize(join_tags(feedback, tags).select("review_id", *stratum))
     sizes = items.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     lot = F.xxhash64(F.lit(str(seed)), "review_id")
-    drawn = materialize(top_per_group(items, stratum, [lot, "review_id"], per_stratum).join(sizes, stratum))
+    drawn = top_per_group(items, stratum, [lot, "review_id"], per_stratum).join(sizes, stratum)
     return (
-        drawn.join(feedback.select("review_id", "raw_text"), "review_id")
-        .join(tags.join(drawn, "review_id", "left_semi").select("review_id", "summary"), "review_id")
+        with_texts(drawn, feedback, tags)
         .withColumn("weight", ratio(F.col("stratum_size"), F.least("stratum_size", F.lit(per_stratum))))
         .select("review_id", *stratum, "stratum_size", "weight", "raw_text", "summary")
     )

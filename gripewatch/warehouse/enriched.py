@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import FEEDBACK_COLUMNS, TAG_COLUMNS
 
+FEEDBACK = "feedback"
+TAGS = "feedback_tags"
 ENRICHED_VIEW = "v_feedback_enriched"
 
 # The columns of an item that analyses count by.
@@ -24,6 +27,13 @@ def enrich(feedback: DataFrame, tags: DataFrame) -> DataFrame:
     return join_tags(feedback, tags).select(*FEEDBACK_COLUMNS, *TAG_COLUMNS)
 
 
+def with_texts(chosen: DataFrame, feedback: DataFrame, tags: DataFrame) -> DataFrame:
+    """Add `raw_text` and `summary` to a few `chosen` items, which are written down so that Spark sees how few."""
+    chosen = materialize(chosen)
+    summaries = tags.select("review_id", "summary").join(chosen, "review_id", "left_semi")
+    return feedback.select("review_id", "raw_text").join(chosen, "review_id").join(summaries, "review_id")
+
+
 def register_enriched_view(feedback: DataFrame, tags: DataFrame) -> DataFrame:
     """Offer the enriched rows to SQL users of the session as `ENRICHED_VIEW`, and return that view."""
     enrich(feedback, tags).createOrReplaceTempView(ENRICHED_VIEW)

@@ -16,9 +16,9 @@ def loadable_versions(tagged: DataFrame) -> DataFrame:
     return latest_versions(sound_rows(tagged, REQUIRED_TO_LOAD), *content, sequence="load_seq")
 
 
-def supersedes(stored: str) -> Column:
+def supersedes(stored: str, sequence: str = "load_seq") -> Column:
     """Whether a row is a later version than the one in the struct column `stored`, or there is none to compare with."""
-    return F.coalesce(F.col("load_seq") > F.col(stored)["load_seq"], F.lit(True))
+    return F.coalesce(F.col(sequence) > F.col(stored)[sequence], F.lit(True))
 
 
 def split_tagged(versions: DataFrame, tagged_at: Column) -> tuple[DataFrame, DataFrame]:

@@ -8,10 +8,13 @@ table. Folders are merged when a table has collected too many.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,12 +29,15 @@ MAX_FOLDERS = 8
 # The oldest folder of a table is merged too once the later ones reach this share of its size.
 REWRITE_SHARE = 0.25
 
+_NUMBERED = "[0-9]" * 8 + "*"
+_written_by_this_run: dict[str, files.OwnPaths] = defaultdict(files.OwnPaths)
+
 
 @dataclass(frozen=True)
 class Table:
     """A keyed table. `check` sees new rows and raises to refuse them.
 
-    Files, and whole merged folders, are ordered by `cluster_by`, so a filter on it skips most of the data.
+    The files of a folder hold consecutive ranges of `cluster_by`, so a filter on it skips most of them.
     """
 
     schema: StructType
@@ -42,7 +48,10 @@ class Table:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One published state of the tables under `location`. It stays readable while later commits are made."""
+    """One published state of the tables under `location`. It stays readable while later commits are made.
+
+    `notes` are small JSON values that were published together with the tables.
+    """
 
     spark: SparkSession
     location: str
@@ -50,15 +59,19 @@ class Snapshot:
     version: int = 0
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
     last_batch_id: int = -1
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, spark: SparkSession, location: str, tables: Mapping[str, Table]) -> "Snapshot":
         """The current state. Before the first commit that is version 0, with every table empty."""
-        newest = files.last_name(spark, f"{location}/_commits/*.json")
-        if newest is None:
-            return cls(spark, location, tables)
-        manifest = json.loads(files.read_text(spark, f"{location}/_commits/{newest}"))
-        return cls(spark, location, tables, int(newest.removesuffix(".json")), **manifest)
+        version = _newest_version(spark, location)
+        return cls.at(spark, location, tables, version) if version else cls(spark, location, tables)
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str, tables: Mapping[str, Table], version: int) -> "Snapshot":
+        """The state that one commit published."""
+        manifest = json.loads(files.read_text(spark, _manifest_path(location, version)))
+        return cls(spark, location, tables, version, **manifest)
 
     def read(self, name: str) -> DataFrame:
         """The rows of one table."""
@@ -70,6 +83,7 @@ class Snapshot:
         upserts: Mapping[str, DataFrame] | None = None,
         replacements: Mapping[str, DataFrame] | None = None,
         batch_id: int | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> "Snapshot":
         """Publish the next state, in which some tables get new rows, one per key, and others are replaced whole.
 
@@ -83,14 +97,35 @@ class Snapshot:
         manifest = {
             "folders": {**self.folders, **run_together(self.spark, writes)},
             "last_batch_id": self.last_batch_id if batch_id is None else batch_id,
+            "notes": {**self.notes, **(notes or {})},
         }
         version = self.version + 1
-        files.publish(self.spark, f"{self.location}/_commits/{version:08d}.json", json.dumps(manifest).encode())
+        files.publish(self.spark, _manifest_path(self.location, version), json.dumps(manifest).encode())
+        _written_by_this_run[self.location].note_made(_manifest_path(self.location, version))
+        _leave_hint(self.spark, self.location, version)
         return replace(self, version=version, **manifest)
 
     def compact(self) -> "Snapshot":
         """Publish the same rows with every table in a single, clustered folder."""
-        return self.commit(replacements={name: self._clustered(name, self.read(name)) for name in self.folders})
+        return self.commit(replacements={name: self.read(name) for name in self.folders})
+
+    def free_superseded(self) -> list[str]:
+        """Remove the folders and manifests that only earlier states need, as far as this run wrote them.
+
+        Returns the paths of the others. They are just as safe to remove, but the library never removes what it
+        did not make in the same run.
+        """
+        _leave_hint(self.spark, self.location, self.version)
+        in_use = {f"{self.location}/{folder}" for folders in self.folders.values() for folder in folders}
+        in_use.add(_manifest_path(self.location, self.version))
+
+        def is_superseded(path: str) -> bool:
+            return path not in in_use and int(path.rpartition("/")[2][:8]) <= self.version
+
+        _written_by_this_run[self.location].remove(self.spark, is_superseded)
+        parents = (f"{self.location}/{name}" for name in (*self.tables, "_commits"))
+        left = (f"{parent}/{name}" for parent in parents for name in files.names(self.spark, f"{parent}/{_NUMBERED}"))
+        return list(filter(is_superseded, left))
 
     def _extend(self, name: str, folders: Sequence[str], rows: DataFrame) -> list[str]:
         extended = [*folders, self._write(name, rows)]
@@ -100,14 +135,15 @@ class Snapshot:
             return extended
         sizes = [files.size_in_bytes(self.spark, f"{self.location}/{folder}") for folder in extended]
         n_kept = 1 if sum(sizes[1:]) < REWRITE_SHARE * sizes[0] else 0
-        merged = self._clustered(name, self._read(name, extended[n_kept:]))
-        return [*extended[:n_kept], self._write(name, merged)]
+        return [*extended[:n_kept], self._write(name, self._read(name, extended[n_kept:]))]
 
     def _write(self, name: str, rows: DataFrame) -> str:
         table, folder = self.tables[name], f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in table.schema))
-        ordered = typed.sortWithinPartitions(*table.cluster_by) if table.cluster_by else typed
+        # The key splits the range of a time that very many rows share.
+        ordered = typed.orderBy(*dict.fromkeys((*table.cluster_by, *table.key))) if table.cluster_by else typed
         ordered.write.parquet(f"{self.location}/{folder}")
+        _written_by_this_run[self.location].note_made(f"{self.location}/{folder}")
         return folder
 
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
@@ -120,6 +156,23 @@ class Snapshot:
             later = [latest_per_key(stacked, table.key, "_order").drop("_order")]
         return upsert(oldest, later[0], table.key).select(*table.schema.names) if later else oldest
 
-    def _clustered(self, name: str, rows: DataFrame) -> DataFrame:
-        order = dict.fromkeys((*self.tables[name].cluster_by, *self.tables[name].key))
-        return rows.orderBy(*order)
+
+def _newest_version(spark: SparkSession, location: str) -> int:
+    """The hint saves listing all commits. It may be missing, or behind if a writer stopped just after a commit."""
+    try:
+        version = int(files.read_text(spark, f"{location}/_commits/_hint"))
+    except Py4JJavaError:
+        version = 0
+    if not files.exists(spark, _manifest_path(location, version)):
+        return int((files.last_name(spark, f"{location}/_commits/*.json") or "0").removesuffix(".json"))
+    while files.exists(spark, _manifest_path(location, version + 1)):
+        version += 1
+    return version
+
+
+def _leave_hint(spark: SparkSession, location: str, version: int) -> None:
+    files.publish(spark, f"{location}/_commits/_hint", str(version).encode(), replace=True)
+
+
+def _manifest_path(location: str, version: int) -> str:
+    return f"{location}/_commits/{version:08d}.json"

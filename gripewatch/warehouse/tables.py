@@ -6,6 +6,7 @@ replaced, so the copies cannot go stale, and all counting analyses can skip the
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,14 @@ from pyspark.sql.types import StructType
 
 from gripewatch import schemas
 from gripewatch.schemas import BINARY, LONG, STRING, schema_of, text_columns
+from gripewatch.warehouse import catalog
 from gripewatch.warehouse.constraints import enforce_feedback_rules, enforce_tag_rules
-from gripewatch.warehouse.enriched import ENRICHED_VIEW, ITEM_FACTS, join_tags
+from gripewatch.warehouse.enriched import FEEDBACK, ITEM_FACTS, TAGS, join_tags
 from gripewatch.warehouse.snapshots import Snapshot, Table
 
-FEEDBACK = "feedback"
-TAGS = "feedback_tags"
 QUARANTINE = "quarantine"
 STREAM_PROGRESS = "stream_progress"
+FEED_PROGRESS = "feed_progress"
 
 _ID, _BY_TIME = ("review_id",), ("created_at",)
 _TAGS_WITH_FACTS = StructType([*schemas.FEEDBACK_TAGS, *(schemas.FEEDBACK[name] for name in ITEM_FACTS)])
@@ -32,6 +33,7 @@ _TABLES = {
     TAGS: Table(_TAGS_WITH_FACTS, _ID, cluster_by=_BY_TIME, check=enforce_tag_rules),
     QUARANTINE: Table(_REJECTED, ("row_key",)),
     STREAM_PROGRESS: Table(schema_of(review_id=STRING, load_seq=LONG), _ID),
+    FEED_PROGRESS: Table(schema_of(review_id=STRING, feed_seq=LONG), _ID),
 }
 
 
@@ -43,23 +45,37 @@ class Warehouse:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, location: str, first_rows: tuple[DataFrame, DataFrame] | None = None
+        cls,
+        spark: SparkSession,
+        location: str,
+        first_rows: tuple[DataFrame, DataFrame] | None = None,
+        namespace: str | None = None,
     ) -> "Warehouse":
-        """Create the tables under `location`, empty or from a feedback and a tag table, unless they are there."""
+        """Create the tables under `location`, empty or from a feedback and a tag table, unless they are there.
+
+        Their SQL names are in `namespace`, by default one that is derived from the location.
+        """
         current = Snapshot.latest(spark, location, _TABLES)
         if current.version > 0:
             return cls(current)
         tables = {FEEDBACK: first_rows[0], TAGS: join_tags(*first_rows, "right")} if first_rows else {}
-        return cls(current.commit(replacements=tables))
+        return cls._announced(current.commit(replacements=tables, notes={"namespace": namespace}))
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> "Warehouse":
-        """The current state of the warehouse under `location`."""
+    def open(cls, spark: SparkSession, location: str, version: int | None = None) -> "Warehouse":
+        """The current state of the warehouse under `location`, or an earlier `version` of it."""
+        if version:
+            return cls(Snapshot.at(spark, location, _TABLES, version))
         current = Snapshot.latest(spark, location, _TABLES)
         if current.version == 0:
             raise FileNotFoundError(f"There is no warehouse at {location}.")
         return cls(current)
 
+    @property
+    def namespace(self) -> str:
+        """The catalog namespace in which SQL users find both tables and the enriched view."""
+        return self.snapshot.notes.get("namespace") or catalog.default_namespace(self.snapshot)
+
     @property
     def feedback(self) -> DataFrame:
         """The feedback table."""
@@ -86,19 +102,37 @@ class Warehouse:
         """The rows that loads have refused, each with its `reason`."""
         return self.snapshot.read(QUARANTINE).drop("row_key")
 
-    def upsert(self, changes: Mapping[str, DataFrame]) -> "Warehouse":
+    def n_items(self) -> int:
+        """The number of stored items: as noted by the last load, or else counted."""
+        return self.snapshot.notes.get("n_items") or self.feedback.count()
+
+    def upsert(self, changes: Mapping[str, DataFrame], **notes: Any) -> "Warehouse":
         """Publish new rows for some of the tables in one step, and return the new state."""
-        return Warehouse(self.snapshot.commit(upserts=changes))
+        outdated = {"n_items": None} if FEEDBACK in changes else {}
+        return self._announced(self.snapshot.commit(upserts=changes, notes=outdated | notes))
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> "Warehouse":
+        """Publish new contents for some of the tables in one step, and return the new state."""
+        return self._announced(self.snapshot.commit(replacements=tables, notes={"n_items": None}))
+
+    def compact(self) -> "Warehouse":
+        """Rewrite each table as one time-ordered folder, and return the new state."""
+        return self._announced(self.snapshot.compact())
 
     def register_views(self) -> None:
-        """Offer both tables and the enriched view to SQL users of the session, under their usual names."""
-        for name, rows in {FEEDBACK: self.feedback, TAGS: self.tags, ENRICHED_VIEW: self.enriched}.items():
-            rows.createOrReplaceTempView(name)
+        """Point the SQL names at this state. Every write does so; only a catalog that has seen none needs it."""
+        catalog.point_views(self.snapshot, self.namespace)
 
     def contents(self) -> DataFrame:
         """One row per id in either table, with nulls for a side it lacks."""
         return join_tags(self.feedback, self.tags, "full")
 
+    @classmethod
+    def _announced(cls, snapshot: Snapshot) -> "Warehouse":
+        warehouse = cls(snapshot)
+        warehouse.register_views()
+        return warehouse
+
 
 def total_count(feedback: DataFrame) -> DataFrame:
     """One row with the number of stored items, tagged or not."""

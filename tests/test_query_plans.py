@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gripewatch.analytics import queries as analytics
 from gripewatch.detection import queries as detection
+from gripewatch.mining import queries as mining
+from gripewatch.plans import queries as plans
 from gripewatch.quality import queries as quality
+from gripewatch.runtime.session import temporary_settings
 from gripewatch.tagging import queries as tagging
 from gripewatch.warehouse import queries as warehouse
 
@@ -40,6 +44,34 @@ def plan_of(spark, sample, capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of_all_steps(spark, sample, capsys, monkeypatch):
+    """The plans of a query and of every table that it writes on the way, with each scan's table named in full."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    def explain(query):
+        with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            query(spark, sample).explain()
+        return capsys.readouterr().out.split("== Physical Plan ==")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return explain
+
+
+@pytest.mark.parametrize(
+    "query", [detection.flagged_samples, mining.approx_frequent_phrases, plans.report_snapshot, quality.audit_sample]
+)
+def test_the_two_large_tables_are_joined_once(plans_of_all_steps, query):
+    of_both = [plan for plan in plans_of_all_steps(query) if "feedback_tags.parquet" in plan]
+    assert all(plan.count("/feedback.parquet") == plan.count("/feedback_tags.parquet") == 1 for plan in of_both)
+    # A later step may only fetch the texts of the ids that an earlier one wrote down.
+    assert sum("transient-" not in plan for plan in of_both) == 1
+
+
 @pytest.mark.parametrize("query", WINDOWED + ALL_TIME, ids=lambda query: query.__name__)
 def test_counting_queries_scan_each_table_once_without_its_text(plan_of, query):
     plan = plan_of(query)
@@ -54,8 +86,8 @@ def test_filters_on_decoded_answers_do_not_decode_again(plan_of, query):
     assert plan_of(query).count("from_json(") == plan_of(tagging.align_tags).count("from_json(")
 
 
-def test_samples_are_cut_down_before_they_are_shuffled(plan_of):
-    assert re.search(r"row_number\(\), 6, Partial", plan_of(detection.flagged_samples))
+def test_samples_are_cut_down_before_they_are_shuffled(plans_of_all_steps):
+    assert re.search(r"row_number\(\), 6, Partial", "".join(plans_of_all_steps(detection.flagged_samples)))
 
 
 def test_numbering_the_feed_needs_no_single_task(plan_of):

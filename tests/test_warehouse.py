@@ -1,7 +1,9 @@
 """Loading the warehouse, and what holds when a load stops or is repeated."""
 
+import shutil
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -14,6 +16,7 @@ from gripewatch.schemas import LONG, TAG_COLUMNS, schema_of
 from gripewatch.warehouse.constraints import ConstraintViolation, check_constraints
 from gripewatch.warehouse.daily_counts import DailyCounts
 from gripewatch.warehouse.enriched import ITEM_FACTS, enrich
+from gripewatch.warehouse.retention import apply_retention
 from gripewatch.warehouse.snapshots import MAX_FOLDERS, Snapshot, Table
 from gripewatch.warehouse.tables import Warehouse
 from tests.compare import as_dicts, as_tuples, assert_same_rows
@@ -57,7 +60,69 @@ def test_the_last_sound_version_wins_and_loading_twice_changes_nothing(spark, lo
         ]
         rejected = as_tuples(Warehouse.open(spark, location).quarantine, "review_id", "reason")
         assert sorted(rejected) == [("A", "null_urgency"), ("C", "bad_created_at")]
-    assert spark.sql("SELECT count(*) FROM v_feedback_enriched WHERE root_cause = 'billing'").first()[0] == 2
+    view = f"{Warehouse.open(spark, location).namespace}.v_feedback_enriched"
+    assert spark.sql(f"SELECT count(*) FROM {view} WHERE root_cause = 'billing'").first()[0] == 2
+
+
+def test_another_session_finds_every_new_state_under_the_sql_names(spark, tmp_path, corrections):
+    analyst, location = spark.newSession(), str(tmp_path / "a ware`house")
+    Warehouse.create(spark, location, namespace="support")
+    assert analyst.table("support.v_feedback_enriched").isEmpty()
+    load_warehouse(spark, corrections, location, AS_OF)
+    assert sorted(as_tuples(analyst.table("support.feedback_tags"), "review_id", "summary")) == [
+        ("B", None),
+        ("C", "second"),
+    ]
+    load_warehouse(spark, tagged(spark, [{"review_id": "B", "raw_text": "new", "summary": "new"}]), location, AS_OF)
+    current = Warehouse.open(spark, location)
+    for name, rows in {"feedback": current.feedback, "v_feedback_enriched": current.enriched}.items():
+        assert_same_rows(as_dicts(analyst.table(f"support.{name}")), as_dicts(rows))
+
+
+def test_a_pinned_location_keeps_its_state_while_loads_go_on(spark, location, corrections):
+    pinned = Extract(spark, location).pinned()
+    load_warehouse(spark, corrections, location, AS_OF)
+    assert [Extract(spark, folder).enriched().count() for folder in (pinned, location)] == [2, 3]
+
+
+def test_the_last_48_hours_lie_in_few_files_of_a_new_warehouse(spark, many_tasks, tmp_path):
+    items = [{"created_at": AS_OF - timedelta(hours=7 * number % 2000)} for number in range(2000)]
+    Warehouse.create(spark, str(tmp_path), stored(spark, items))
+    for table in ("feedback", "feedback_tags"):
+        newest = [max(pq.read_table(file)["created_at"].to_pylist()) for file in tmp_path.glob(f"{table}/*/*.parquet")]
+        assert len(newest) == 8 and sum(time >= PERIODS.recent_start for time in newest) == 1
+
+
+def test_retention_moves_expired_items_survives_a_stop_and_frees_what_this_run_wrote(spark, tmp_path, monkeypatch):
+    border = AS_OF - timedelta(days=45)
+    ages = {"old": border - timedelta(seconds=1), "border": border, "orphan": border - timedelta(days=9)}
+    feedback, tags = stored(spark, [{"review_id": name, "created_at": time} for name, time in ages.items()])
+    places = [str(tmp_path / "warehouse"), str(tmp_path / "archive")]
+    Warehouse.create(spark, places[0], (feedback.filter("review_id <> 'orphan'"), tags))
+
+    def ids():
+        return [[row[0] for row in state_of(spark, place)] for place in places]
+
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Warehouse, "replace")
+        apply_retention(spark, *places, AS_OF)
+    assert ids()[0] == ["border", "old", "orphan"]
+    assert [apply_retention(spark, *places, AS_OF) for _ in range(2)] == [(1, []), (0, [])]
+    assert ids() == [["border", "orphan"], ["old"]]
+    assert len(list(tmp_path.glob("warehouse/feedback*/*"))) == 2
+
+    load_warehouse(spark, tagged(spark, [{"review_id": "old"}]), places[0], AS_OF)
+    apply_retention(spark, *places, AS_OF)
+    assert ids() == [["border", "old", "orphan"], []]
+
+
+def test_superseded_folders_of_another_run_are_listed_and_left_alone(spark, tmp_path):
+    current = Snapshot.latest(spark, str(tmp_path / "earlier"), NUMBERS)
+    for _ in range(2):
+        current = current.commit(replacements={"numbers": spark.range(2).selectExpr("id", "1 AS n")})
+    inherited = shutil.copytree(tmp_path / "earlier", tmp_path / "inherited")
+    obsolete = Snapshot.latest(spark, str(inherited), NUMBERS).free_superseded()
+    assert sorted(obsolete) == sorted(map(str, inherited.glob("*/00000001*"))) and len(obsolete) == 2
 
 
 def test_a_load_that_stops_before_publishing_leaves_both_tables_old(spark, location, corrections, monkeypatch):
@@ -122,6 +187,13 @@ def test_the_newest_commit_is_found_when_older_ones_have_been_cleared_away(spark
     assert Snapshot.latest(spark, str(tmp_path), NUMBERS) == current
 
 
+@pytest.mark.parametrize("hint", [b"1", b"99"])
+def test_the_newest_commit_is_found_despite_a_wrong_hint(spark, tmp_path, hint):
+    current = Snapshot.latest(spark, str(tmp_path), NUMBERS).commit().commit().commit()
+    files.publish(spark, f"{tmp_path}/_commits/_hint", hint, replace=True)
+    assert Snapshot.latest(spark, str(tmp_path), NUMBERS) == current
+
+
 def test_of_two_writers_only_the_first_gets_to_commit(spark, tmp_path):
     start = Snapshot.latest(spark, str(tmp_path), NUMBERS)
     start.commit(upserts={"numbers": spark.range(2).selectExpr("id", "1 AS n")})
