@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.analytics.periods import Periods
+from gripewatch.extract import Extract
 from gripewatch.plans.analyse import Analysis
 from gripewatch.plans.load import load_warehouse
-from gripewatch.runtime.scratch import materialize, save_table
+from gripewatch.runtime.scratch import save_table
 from gripewatch.schemas import FEEDBACK_COLUMNS
 from gripewatch.sources.feed import latest_versions, read_feed, rejected_rows, sound_rows
 from gripewatch.tagging.hand_labels import STANDARD_SUMMARIES, tag_from_labels
-from gripewatch.tagging.tagger import Tagger
+from gripewatch.tagging.tagger import Tagger, report_statuses
 
 
 def run_offline(
@@ -27,7 +28,7 @@ def run_offline(
     `output` receives the tagged rows, the four result tables and the report.
     """
     tagged = tag_from_labels(read_feed(spark, source), summaries)
-    return _load_and_publish(tagged, location, output, periods)
+    return _load_and_publish(_save_tagged(tagged, output), location, output, periods)
 
 
 def run_with_model(
@@ -40,12 +41,17 @@ def run_with_model(
     """
     feed = read_feed(spark, source)
     save_table(rejected_rows(feed), f"{output}/quarantine")
-    items = materialize(latest_versions(sound_rows(feed), *FEEDBACK_COLUMNS[1:]))
-    return _load_and_publish(tagger.tag(items, ["review_id"]), location, output, periods)
+    items = latest_versions(sound_rows(feed), *FEEDBACK_COLUMNS[1:])
+    tagged = _save_tagged(tagger.tag(items, ["review_id"]), output)
+    report_statuses(tagged)
+    return _load_and_publish(tagged, location, output, periods)
+
+
+def _save_tagged(tagged: DataFrame, output: str) -> DataFrame:
+    return save_table(tagged.withColumnRenamed("feed_seq", "load_seq"), f"{output}/tagged")
 
 
 def _load_and_publish(tagged: DataFrame, location: str, output: str, periods: Periods) -> DataFrame:
     spark = tagged.sparkSession
-    saved = save_table(tagged.withColumnRenamed("feed_seq", "load_seq"), f"{output}/tagged")
-    load_warehouse(spark, saved, location, periods.as_of)
-    return Analysis.of_warehouse(spark, location, periods).publish_all(output)
+    load_warehouse(spark, tagged, location, periods.as_of)
+    return Analysis(Extract(spark, location), periods).publish_all(output)

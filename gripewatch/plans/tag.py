@@ -12,7 +12,7 @@ from gripewatch.schemas import FEEDBACK_COLUMNS, TAG_COLUMNS
 from gripewatch.sources.csv_files import write_csv
 from gripewatch.sources.feed import CSV_NAMES, read_feed
 from gripewatch.tagging import hand_labels, savings
-from gripewatch.tagging.tagger import Tagger
+from gripewatch.tagging.tagger import Tagger, report_statuses
 from gripewatch.warehouse.tables import TAGS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ def tag_feedback(spark: SparkSession, source: str | DataFrame, output: str, tagg
     tagged = materialize(tagger.tag(read_feed(spark, source), ["feed_seq", "review_id"]))
     n_written = write_csv(tagged.withColumnsRenamed(CSV_NAMES), output, ["feed_seq"])
     logger.info("Tagged %d rows through %s into %s", n_written, tagger.model, output)
+    report_statuses(tagged)
     return TagResult(tagged, n_written)
 
 
@@ -52,9 +53,13 @@ def tag_from_labels(
 def tag_backlog(spark: SparkSession, location: str, tagger: Tagger, tagged_at: datetime) -> DataFrame:
     """Tag the warehouse's items that lack a proper tag, and upsert those tags.
 
-    Returns the whole tag table, with an `action` of `inserted`, `replaced` or `kept` on each row.
+    Returns the whole tag table, with an `action` of `inserted`, `replaced` or `kept` on each row. A stopped pass
+    is resumed by the next call, whatever its time, and a call with the time of the last finished pass repeats that.
     """
     before = Warehouse.open(spark, location)
-    new_tags = materialize(savings.tag_backlog(before.feedback, before.tags, tagger, tagged_at))
-    after = before.upsert({TAGS: new_tags})
+    last_no, last_time = before.snapshot.notes.get("backlog_pass", (0, None))
+    pass_no = last_no if last_time == tagged_at.isoformat() else last_no + 1
+    new_tags = materialize(savings.tag_backlog(before.feedback, before.tags, tagger, tagged_at, pass_no))
+    report_statuses(new_tags)
+    after = before.upsert({TAGS: new_tags}, backlog_pass=[pass_no, tagged_at.isoformat()])
     return after.tags.join(new_tags.select("review_id", "action"), "review_id", "left").fillna({"action": "kept"})

@@ -66,14 +66,14 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that several later steps read.
 
     Unlike a cache, the written copy survives lost executors, cuts the lineage and tells the optimizer its
     true size, so Spark broadcasts it in a join only when it really is small.
     """
     path = transient_path(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,18 +1,23 @@
 """Calling the model, and the log in which every attempt is saved before anything reads it.
 
-A call costs money and Spark may recompute any stage, so calls are made only while writing to the log. Every
-later step reads the written log and can be repeated freely.
+A call costs money and Spark may recompute any stage, so calls are made in one job whose tasks publish a small
+log file every so many calls. Every later step reads the written log and can be repeated freely.
 """
 
 import logging
-import math
 import time
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import count, islice
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +48,8 @@ class CallPolicy:
     """How hard the service is pressed.
 
     At most `concurrency` tasks call at once. Each pauses after every call, twice as long after each failure of
-    the same batch, and gives up on a batch after `max_attempts`. The log is committed after about
-    `calls_per_save` calls per task, which bounds the paid work that a stopped job can lose.
+    the same batch, and gives up on a batch after `max_attempts`. It saves its attempts after
+    every `calls_per_save` batches, which bounds the paid work that a lost task or a stopped job can lose.
     """
 
     concurrency: int = 8
@@ -59,7 +64,11 @@ class CallPolicy:
     @classmethod
     def unthrottled(cls, spark: SparkSession) -> "CallPolicy":
         """For clients that answer inside the task: every core calls, without pauses."""
-        return cls(concurrency=spark.sparkContext.defaultParallelism, pause_seconds=0, calls_per_save=100_000)
+        return cls(concurrency=spark.sparkContext.defaultParallelism, pause_seconds=0, calls_per_save=5_000)
+
+    def deal(self, batches: DataFrame, n_batches: int) -> DataFrame:
+        """Share about `n_batches` batches among the calling tasks, in an order that a repeated task finds again."""
+        return batches.repartition(min(self.concurrency, n_batches), "batch_no").sortWithinPartitions("batch_no")
 
 
 @dataclass(frozen=True)
@@ -84,15 +93,14 @@ class CallLog:
         call_ids = materialize(asked.join(about, "item_key", "left_semi").select("call_id").distinct())
         return attempts.join(call_ids, "call_id", "left_semi")
 
-    def send(self, requests: DataFrame, n_requests: int, client_factory: ClientFactory, policy: CallPolicy) -> None:
-        """Make the calls for about `n_requests` requests and save every attempt.
+    def send(self, requests: DataFrame, client_factory: ClientFactory, policy: CallPolicy) -> Counter[str]:
+        """Make the calls and save every attempt. Returns how many batches were `answered` and `unanswered`.
 
-        `requests` has `batch_no`, `model_name`, the JSON `request` and the `items` it was made from. A batch that
-        keeps failing is logged and left behind; only a `CredentialsError` stops the job.
+        `requests` are dealt out by the `policy` and have `batch_no`, `model_name`, the JSON `request` and the `items`
+        it was made from. A batch that keeps failing is logged and left behind; only a `CredentialsError` stops the job.
         """
-        if n_requests == 0:
-            return
         ship_package(self.spark)
+        files.make_folder(self.spark, self.path)
         outgoing = requests.select(
             "batch_no",
             "model_name",
@@ -101,35 +109,41 @@ class CallLog:
             F.col("items.raw_text").alias("texts"),
             F.col("items.item_key").alias("item_keys"),
         )
-        n_waves = math.ceil(n_requests / (policy.concurrency * policy.calls_per_save))
-        for number, wave in enumerate(_waves(outgoing, n_waves), start=1):
-            lanes = wave.repartition(min(policy.concurrency, n_requests), "batch_no")
-            lanes.mapInArrow(_Caller(client_factory, policy), CALL_LOG).write.mode("append").parquet(self.path)
-            logger.info("Saved part %d of %d of about %d calls in %s", number, n_waves, n_requests, self.path)
-
-
-def _waves(requests: DataFrame, count: int) -> Iterator[DataFrame]:
-    if count == 1:
-        yield requests
-        return
-    staged = materialize(requests.withColumn("wave", F.pmod(F.xxhash64("batch_no"), F.lit(count))), "wave")
-    for wave in range(count):
-        yield staged.filter(F.col("wave") == wave).drop("wave")
+        caller = _Caller(client_factory, policy, files.arrow_uri(self.spark, self.path), run=uuid.uuid4().hex)
+        of_tasks = outgoing.mapInArrow(caller, "answered long, unanswered long").collect()
+        outcomes = sum((Counter(task.asDict()) for task in of_tasks), Counter())
+        level = logging.WARNING if outcomes["unanswered"] else logging.INFO
+        logger.log(level, "The model answered %d of %d batches", outcomes["answered"], outcomes.total())
+        return outcomes
 
 
 @dataclass
 class _Caller:
-    """Works through one task's requests with one client."""
+    """Works through one task's requests with one client. Run again, it skips the parts that it has saved."""
 
     client_factory: ClientFactory
     policy: CallPolicy
+    log_uri: str
+    run: str
     last_microsecond: int = 0
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client, schema = self.client_factory(), to_arrow_schema(CALL_LOG)
-        for batch in batches:
-            attempts = [{**row, **attempt} for row in batch.to_pylist() for attempt in self._attempts(client, row)]
-            yield pa.RecordBatch.from_pylist(attempts, schema)
+        client, rows = self.client_factory(), (row for batch in batches for row in batch.to_pylist())
+        file_system, folder = FileSystem.from_uri(self.log_uri)
+        n_batches = n_answered = 0
+        for part_no in count():
+            if not (part := list(islice(rows, self.policy.calls_per_save))):
+                break
+            name = f"calls-{self.run}-{TaskContext.get().partitionId()}-{part_no}.parquet"
+            if not file_system.get_file_info(f"{folder}/{name}").is_file:
+                attempts = [{**row, **attempt} for row in part for attempt in self._attempts(client, row)]
+                draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+                pq.write_table(pa.Table.from_pylist(attempts, to_arrow_schema(CALL_LOG)), draft, filesystem=file_system)
+                file_system.move(draft, f"{folder}/{name}")
+            with pq.ParquetFile(f"{folder}/{name}", filesystem=file_system) as saved:
+                n_answered += pc.sum(pc.equal(saved.read(["http_status"])[0], OK_STATUS), min_count=0).as_py()
+            n_batches += len(part)
+        yield pa.record_batch({"answered": [n_answered], "unanswered": [n_batches - n_answered]})
 
     def _attempts(self, client: Client, row: dict[str, Any]) -> Iterator[dict[str, Any]]:
         ids, texts = ([value or "" for value in row[name]] for name in ("review_ids", "texts"))

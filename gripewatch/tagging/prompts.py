@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gripewatch.functions.text import on_one_line, or_empty
@@ -34,18 +34,30 @@ def instructions(taxonomy: Taxonomy) -> str:
     )
 
 
-def build_prompts(batched: DataFrame, batch: Sequence[str] = ("batch_no",), carry: Sequence[str] = ()) -> DataFrame:
-    """One row per `batch`, with its `items` in order of `pos`, their number `n_items` and the `prompt`.
+def build_prompts(batched: DataFrame) -> DataFrame:
+    """One row per `batch_no`, with its `items`, their number `n_items` and the `prompt`."""
+    return with_prompt(gather_batches(batched))
+
+
+def gather_batches(batched: DataFrame, batch: Sequence[str] = ("batch_no",), carry: Sequence[str] = ()) -> DataFrame:
+    """One row per `batch`, with `n_items` and the `items` in order of `pos`: ids, texts and the columns to `carry`."""
+    items = F.sort_array(F.collect_list(F.struct("pos", "review_id", "raw_text", *carry)))
+    return batched.groupBy(*batch).agg(items.alias("items")).withColumn("n_items", F.size("items"))
+
+
+def with_prompt(batches: DataFrame) -> DataFrame:
+    """Add the `prompt` for each batch's `items`.
 
     Each item is one line, `N. [id] text`, with the text whole. Line breaks become spaces, so no text can pose as
-    another item. Columns named in `carry` travel along inside `items`.
+    another item.
     """
-    number = (F.col("pos") + 1).cast("string")
-    line = on_one_line(F.concat(number, F.lit(". ["), or_empty("review_id"), F.lit("] "), or_empty("raw_text")))
-    items = F.sort_array(F.collect_list(F.struct("pos", "line", *carry)))
-    prompt = F.concat(F.lit(f"{PROMPT_LEAD}\n\n"), F.array_join("items.line", "\n"))
-    batches = batched.withColumn("line", line).groupBy(*batch).agg(items.alias("items"))
-    return batches.withColumns({"n_items": F.size("items"), "prompt": prompt})
+
+    def line(item: Column) -> Column:
+        number, review_id = (item["pos"] + 1).cast("string"), or_empty(item["review_id"])
+        return on_one_line(F.concat(number, F.lit(". ["), review_id, F.lit("] "), or_empty(item["raw_text"])))
+
+    lines = F.array_join(F.transform("items", line), "\n")
+    return batches.withColumn("prompt", F.concat(F.lit(f"{PROMPT_LEAD}\n\n"), lines))
 
 
 def build_requests(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gripewatch.extract import Extract
 from gripewatch.runtime.scratch import output_folder, save_table
 from gripewatch.schemas import TAG_COLUMNS
-from gripewatch.tagging import batching, hand_labels, prompts, replies, savings, validation
+from gripewatch.tagging import batching, hand_labels, prompts, replies, savings, stale, validation
 from gripewatch.tagging.calls import CallLog, CallPolicy
 from gripewatch.tagging.clients import OutageDrillClient
 from gripewatch.tagging.keywords import KeywordRules
@@ -106,3 +106,10 @@ def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
     extract = Extract(spark, folder)
     queue = savings.retry_queue(extract.model_calls(), extract.taxonomy())
     return save_table(queue, output_folder(spark, "retry-queue"))
+
+
+def stale_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored items whose text was edited after they were tagged, written as a work list for re-tagging."""
+    extract = Extract(spark, folder)
+    work_list = stale.stale_tags(extract.table("raw_feedback"), *extract.stored())
+    return save_table(work_list, output_folder(spark, "stale-tags"))

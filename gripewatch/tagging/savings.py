@@ -29,17 +29,21 @@ def resume_tagging(feed: DataFrame, earlier_calls: DataFrame, tagger: Tagger) ->
     return progress.filter(~is_open).select(*columns).unionByName(new.select(*columns))
 
 
-def tag_backlog(feedback: DataFrame, tags: DataFrame, tagger: Tagger, tagged_at: datetime) -> DataFrame:
+def tag_backlog(
+    feedback: DataFrame, tags: DataFrame, tagger: Tagger, tagged_at: datetime, pass_no: int = 1
+) -> DataFrame:
     """The stored items that have no tag or only the fallback, each with a new tag and without its text.
 
     `action` says whether the tag is to be `inserted` or is to have `replaced` a fallback. The backlog is found by
-    id alone, and only then are its texts fetched.
+    id alone, and only then are its texts fetched. Saved answers are reused only if they were given to the same
+    `pass_no`, so each pass asks afresh and its restart pays for nothing twice.
     """
     stored = tags.select("review_id", is_fallback().alias("defaulted"))
     backlog = join_tags(feedback, stored, "left").filter(F.coalesce("defaulted", F.lit(True)))
     action = F.when(F.col("defaulted"), "replaced").otherwise("inserted").alias("action")
-    items = materialize(feedback.join(materialize(backlog.select("review_id", action)), "review_id"))
-    return tagger.tag(items, ["review_id"]).withColumn("tagged_at", instant(tagged_at)).drop("raw_text")
+    items = feedback.join(materialize(backlog.select("review_id", action)), "review_id")
+    tagged = tagger.tag(items, ["review_id", F.lit(f"backlog pass {pass_no}")])
+    return tagged.withColumn("tagged_at", instant(tagged_at)).drop("raw_text")
 
 
 def tag_distinct_texts(feed: DataFrame, tagger: Tagger, answers_path: str) -> DataFrame:
@@ -53,7 +57,7 @@ def tag_distinct_texts(feed: DataFrame, tagger: Tagger, answers_path: str) -> Da
         F.min_by("review_id", "feed_seq").alias("review_id"),
         F.count("*").alias("n_copies"),
     )
-    tagged = tagger.tag(materialize(texts), identity=[]).drop("review_id")
+    tagged = tagger.tag(texts, identity=[]).drop("review_id")
     answers = save_table(tagged.withColumn("text_key", fingerprint("raw_text")), answers_path)
     shared = salted_join(
         rows.select("feed_seq", "review_id", fingerprint("raw_text").alias("text_key")),

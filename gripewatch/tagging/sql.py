@@ -132,3 +132,14 @@ FROM aligned WHERE review_id IS NOT NULL
 WINDOW same_id AS (PARTITION BY review_id)
 QUALIFY NOT bool_or(usable) OVER same_id AND row_number() OVER (same_id ORDER BY call_id DESC, pos DESC) = 1
 """
+
+STALE_TAGS = """
+SELECT review_id, feed_seq, edited_at, tagged_at, root_cause, raw_text AS old_text, new_text
+FROM (
+    SELECT review_id, feed_seq, raw_text AS new_text,
+           min(received_at) OVER (PARTITION BY review_id, raw_text) AS edited_at
+    FROM raw_feedback WHERE raw_text IS NOT NULL QUALIFY feed_seq = max(feed_seq) OVER (PARTITION BY review_id)
+)
+JOIN feedback USING (review_id) JOIN feedback_tags USING (review_id)
+WHERE new_text <> raw_text AND edited_at > coalesce(tagged_at, created_at)
+"""

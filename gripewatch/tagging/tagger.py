@@ -1,9 +1,11 @@
 """Tagging rows through a model: batch, ask, save the responses, then decode and validate them."""
 
 import hashlib
+import logging
 import math
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +24,17 @@ from gripewatch.taxonomy import STANDARD_TAXONOMY, Taxonomy
 _ITEM = ("item_key", "review_id", "raw_text")
 _OUTCOME = (*TAG_COLUMNS, "tag_status", "count_mismatch")
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Tagger:
     """A model, the way to call it and the log of the calls made so far.
 
-    The log remembers items, not batches. A later run with the same log sends only the items it has not seen,
-    even if the input has grown or the batch size has changed. Another model or taxonomy makes every item new.
-    With `resend_unusable`, items whose logged answers all failed or cannot be trusted are sent once more.
+    The log remembers items, not batches. A later run with the same log sends only the items that have no saved
+    response, even if the input has grown or the batch size has changed. Another model or taxonomy makes every item
+    new. With `resend_unusable`, items whose saved answers cannot be trusted are sent once more as well.
+    `batches` counts the `answered` and `unanswered` batches that this tagger has sent.
     """
 
     client_factory: ClientFactory
@@ -39,32 +44,34 @@ class Tagger:
     policy: CallPolicy = CallPolicy()
     model: str = prompts.MODEL
     resend_unusable: bool = False
+    batches: Counter[str] = field(default_factory=Counter, compare=False)
 
-    def tag(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    def tag(self, rows: DataFrame, identity: Sequence[Column | str]) -> DataFrame:
         """Add a validated tag, `tag_status` and `count_mismatch` to rows that have `review_id` and `raw_text`.
 
         The `identity` columns and the text together must tell the rows apart. Calls are made right away; the
         result reads the log. Every row is kept, with the fallback tag if it got no valid answer.
         """
-        keyed = rows.withColumn("item_key", self._item_key(identity))
+        keyed = materialize(rows.drop(*_OUTCOME).withColumn("item_key", self._item_key(identity)))
         # A log that earlier runs have filled is narrowed to these items before anything is decoded.
         of_interest = keyed.select("item_key") if self.log.exists() else None
         pending = keyed.join(self._settled_items(of_interest), "item_key", "left_anti")
         n_pending = pending.count()
         batched = scatter_batches(pending.select(*_ITEM), "item_key", n_pending, self.batch_size)
-        self._send(self._requests(batched, ["slice_no", "batch_no"]), math.ceil(n_pending / self.batch_size))
+        batches = prompts.gather_batches(batched, ["slice_no", "batch_no"], carry=["item_key"])
+        self._send(batches, math.ceil(n_pending / self.batch_size))
 
         # Items are rarely logged twice, so reducing them before the shuffle would only add a sort.
         answers = self._answers(of_interest).repartition("item_key")
         best = latest_per_key(answers, ["item_key"], F.struct(is_usable(), F.col("tag_status") == "ok", "call_id"))
-        return keyed.drop(*_OUTCOME).join(best.drop("call_id"), "item_key", "left").drop("item_key")
+        return keyed.join(best.drop("call_id"), "item_key", "left").drop("item_key")
 
     def classify_batches(self, feed: DataFrame) -> DataFrame:
         """Send the feed in consecutive batches and report each batch's attempts, outcome and undecoded response."""
         batched = assign_batches(feed.select("feed_seq", "review_id", "raw_text"), self.batch_size)
         keyed = batched.withColumn("item_key", self._item_key(["feed_seq", "review_id"]))
-        requests = self._requests(keyed, ["batch_no"]).withColumn("item_keys", F.col("items.item_key"))
-        requests = materialize(requests.drop("prompt"))
+        batches = prompts.gather_batches(keyed, carry=["item_key"])
+        requests = materialize(batches.withColumn("item_keys", F.col("items.item_key")))
         same_batch = ["batch_no", "item_keys"]
         pending = requests.join(self.log.read(), same_batch, "left_anti")
         self._send(pending, pending.count())
@@ -76,16 +83,17 @@ class Tagger:
             F.max("response_body").alias("response"),
         )
 
-    def _item_key(self, identity: Sequence[str]) -> Column:
+    def _item_key(self, identity: Sequence[Column | str]) -> Column:
         question = hashlib.sha256(f"{self.model}\n{prompts.instructions(self.taxonomy)}".encode()).hexdigest()
         return fingerprint(F.lit(question), *identity, or_empty("raw_text"))
 
-    def _requests(self, batched: DataFrame, batch: Sequence[str]) -> DataFrame:
-        prompted = prompts.build_prompts(batched, batch, carry=_ITEM)
-        return prompts.build_requests(prompted, self.taxonomy, self.model).withColumn("model_name", F.lit(self.model))
-
-    def _send(self, requests: DataFrame, n_requests: int) -> None:
-        self.log.send(requests, n_requests, self.client_factory, self.policy)
+    def _send(self, batches: DataFrame, n_batches: int) -> None:
+        """Requests are worded only after the shuffle, which then carries each text once."""
+        if n_batches:
+            prompted = prompts.with_prompt(self.policy.deal(batches, n_batches))
+            requests = prompts.build_requests(prompted, self.taxonomy, self.model)
+            named = requests.withColumn("model_name", F.lit(self.model))
+            self.batches.update(self.log.send(named, self.client_factory, self.policy))
 
     def _answers(self, items: DataFrame | None) -> DataFrame:
         aligned = align_tags(self.log.read(about=items), self.taxonomy)
@@ -94,4 +102,12 @@ class Tagger:
     def _settled_items(self, items: DataFrame | None) -> DataFrame:
         if self.resend_unusable:
             return self._answers(items).filter(is_usable()).select("item_key")
-        return self.log.read().select(F.explode("item_keys").alias("item_key"))
+        responses = self.log.read().filter(F.col("http_status") == OK_STATUS)
+        return responses.select(F.explode("item_keys").alias("item_key"))
+
+
+def report_statuses(tagged: DataFrame) -> dict[str, int]:
+    """Log and return the number of rows with each `tag_status`. Any status but `ok` means the fallback tag."""
+    counts = dict(sorted(tagged.groupBy("tag_status").count().collect()))
+    logger.log(logging.WARNING if "error" in counts else logging.INFO, "Rows by tag status: %s", counts)
+    return counts

@@ -12,9 +12,19 @@ from tests.awkward import awkward_tables
 from tests.rows import write_extract
 
 
+def given_extract(name: str) -> str:
+    """An extract in the folder TEST_DATA_DIR. Without that variable, the test that needs it is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session. Its zone has daylight saving, so that any dependence on the zone shows."""
+    """A local session. Its zone has daylight saving, so that any dependence on the zone shows.
+
+    As on a cluster, a task that fails is tried again.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
@@ -25,7 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -34,13 +44,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """An extract of realistic data with 12,000 stored items."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_extract("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     """An extract ten times the size of `sample`."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_extract("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -3,10 +3,11 @@
 import io
 import json
 import math
+import os
 import urllib.error
 import urllib.request
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 
 import pytest
 from pyspark.errors import PythonException
@@ -19,7 +20,7 @@ from gripewatch.tagging.clients import HttpClient, OutageDrillClient, Request, S
 from gripewatch.taxonomy import STANDARD_TAXONOMY
 from tests.awkward import TEXTS
 from tests.compare import as_tuples, run_sql
-from tests.recording import Recorder
+from tests.recording import KEYWORDS, Recorder
 from tests.rows import OTHER_TAG, TAG, calls, feed, response
 
 # A credential made up for the tests.
@@ -93,7 +94,7 @@ def test_a_stopped_run_keeps_the_calls_it_had_saved(spark, tmp_path):
     assert saved and all(recorder.sent_ids.count(review_id) == 1 for review_id in saved)
 
 
-def test_failed_batches_get_the_fallback_leak_nothing_and_can_be_resent(spark, tmp_path):
+def test_failed_batches_get_the_fallback_leak_nothing_and_are_sent_again_by_the_next_run(spark, tmp_path):
     def unreachable(request):
         raise ConnectionError(f"could not sign in with {SECRET}")
 
@@ -101,13 +102,40 @@ def test_failed_batches_get_the_fallback_leak_nothing_and_can_be_resent(spark, t
     for _ in range(2):
         defaulted = failing.tagger(spark).tag(rows, ["review_id"])
         assert as_tuples(defaulted, "root_cause", "tag_status") == [("other", "error")] * 3
-    assert len(failing.calls) == 3
+    assert len(failing.calls) == 2 * 3
 
-    resending = Recorder(tmp_path).tagger(spark, resend_unusable=True)
+    resending = Recorder(tmp_path).tagger(spark)
     assert as_tuples(resending.tag(rows, ["review_id"]), "root_cause", "tag_status") == [("billing", "ok")] * 3
     assert SECRET not in repr(resending.log.read().collect())
     health = reply_health_daily(resending.log.read(), STANDARD_TAXONOMY).groupBy().sum("n_calls", "n_failed")
-    assert as_tuples(health) == [(4, 3)]
+    assert as_tuples(health) == [(7, 6)]
+
+
+def test_a_saved_invalid_answer_is_paid_for_again_only_on_request(spark, tmp_path):
+    rows, recorder = feed(spark, [{"raw_text": "No rule matches this."}, {}]), Recorder(tmp_path)
+    for resend_unusable in (False, False, True):
+        recorder.tagger(spark, resend_unusable=resend_unusable).tag(rows, ["review_id"])
+    assert recorder.sent_ids == ["FB-00000", "FB-00000", "FB-00001"]
+
+
+def test_one_job_saves_as_it_goes_and_a_lost_worker_repeats_only_its_unsaved_calls(spark, tmp_path):
+    def dying_once():
+        client, numbers = KEYWORDS.client(), count(1)
+
+        def call(request):
+            if next(numbers) == 260 and not (tmp_path / "died").exists():
+                (tmp_path / "died").touch()
+                os._exit(1)
+            return client(request)
+
+        return call
+
+    recorder, policy = Recorder(tmp_path, dying_once), CallPolicy(concurrency=1, pause_seconds=0)
+    tagged = recorder.tagger(spark, batch_size=1, policy=policy).tag(feed(spark, [{}] * 900), ["review_id"])
+    assert as_tuples(tagged, "tag_status") == [("ok",)] * 900
+    assert len(recorder.calls) == 900 + 260 - policy.calls_per_save
+    assert len({call["task"] for call in recorder.calls}) == 2
+    assert len(list((tmp_path / "log").iterdir())) == math.ceil(900 / policy.calls_per_save)
 
 
 def test_calls_are_paced_and_come_from_few_tasks(spark, tmp_path):
