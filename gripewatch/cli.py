@@ -1,26 +1,27 @@
 """The runnable jobs as commands."""
 
 import argparse
-import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gripewatch.analytics.periods import Periods
 from gripewatch.extract import Extract
 from gripewatch.functions.times import utc_now
-from gripewatch.plans import analyse, end_to_end, load, tag
+from gripewatch.plans import analyse, by_name, end_to_end, load, tag
 from gripewatch.runtime.scratch import save_table
 from gripewatch.runtime.session import build_session
-from gripewatch.schemas import BURST_TEMPLATES, KEYWORD_RULES, TAXONOMY, TIME_ORDER
+from gripewatch.schemas import BURST_TEMPLATES, KEYWORD_RULES, RAW_FEEDBACK, TAXONOMY, TIME_ORDER
 from gripewatch.sources.csv_files import write_csv
 from gripewatch.sources.feed import CSV_NAMES
 from gripewatch.sources.landing import LandingIngest
 from gripewatch.sources.synthetic import SEED, synth_feed
+from gripewatch.streaming.end_to_end import FeedToAlerts
 from gripewatch.tagging.batching import BATCH_SIZE
 from gripewatch.tagging.calls import CallLog, CallPolicy
 from gripewatch.tagging.clients import HttpClient
@@ -28,6 +29,7 @@ from gripewatch.tagging.keywords import KeywordRules
 from gripewatch.tagging.prompts import MODEL
 from gripewatch.tagging.tagger import Tagger
 from gripewatch.taxonomy import FOCUS_CAUSE, STANDARD_TAXONOMY, Taxonomy
+from gripewatch.warehouse.retention import KEEP_DAYS, apply_retention
 from gripewatch.warehouse.tables import Warehouse
 
 _PATHS = {
@@ -38,6 +40,9 @@ _PATHS = {
     "landing": "folder in which CSV exports arrive",
     "location": "folder for the accepted table, the quarantine and the record of files read",
     "templates": "Parquet table of labelled text templates",
+    "archive": "folder of the archive, which is a warehouse of its own",
+    "feed": "folder in which Parquet files of the feed arrive",
+    "state": "folder for the job's checkpoint, quarantine, detector table and alert log",
 }
 
 
@@ -63,7 +68,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _tag(spark: SparkSession, options: argparse.Namespace) -> None:
     """Tag a feed through a model and export it as CSV."""
-    tag.tag_feedback(spark, options.input, options.output, _tagger(spark, options))
+    with _model(spark, options) as tagger:
+        tag.tag_feedback(spark, options.input, options.output, tagger)
 
 
 def _tag_offline(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,12 +79,14 @@ def _tag_offline(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _tag_backlog(spark: SparkSession, options: argparse.Namespace) -> None:
     """Tag the stored items that have no tag or only the fallback."""
-    tag.tag_backlog(spark, options.warehouse, _tagger(spark, options), options.as_of)
+    with _model(spark, options) as tagger:
+        tag.tag_backlog(spark, options.warehouse, tagger, options.as_of)
 
 
 def _create(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start a warehouse from the feedback and tag tables of an extract."""
-    Warehouse.create(spark, options.warehouse, Extract(spark, options.extract).stored())
+    """Start a warehouse, empty or from the feedback and tag tables of an extract."""
+    first_rows = Extract(spark, options.extract).stored() if options.extract else None
+    Warehouse.create(spark, options.warehouse, first_rows, options.namespace)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,7 +96,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite each warehouse table as one folder, ordered for reading."""
-    Warehouse.open(spark, options.warehouse).snapshot.compact()
+    Warehouse.open(spark, options.warehouse).compact()
+
+
+def _retain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move old items to an archive, and print the paths of superseded data, which are safe to remove."""
+    for path in apply_retention(spark, options.warehouse, options.archive, options.as_of, options.days).obsolete_paths:
+        print(path)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,7 +123,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Tag a feed through a model, load it, and publish the analyses and the report."""
     paths = (options.input, options.warehouse, options.output)
-    end_to_end.run_with_model(spark, *paths, Periods(options.as_of), _tagger(spark, options)).show(truncate=False)
+    with _model(spark, options) as tagger:
+        end_to_end.run_with_model(spark, *paths, Periods(options.as_of), tagger).show(truncate=False)
 
 
 def _run_offline(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,19 +133,45 @@ def _run_offline(spark: SparkSession, options: argparse.Namespace) -> None:
     end_to_end.run_offline(spark, *paths, Periods(options.as_of)).show(truncate=False)
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Tag and load the feed as it arrives and keep the alerts current."""
+    feed = spark.readStream.schema(RAW_FEEDBACK).option("recursiveFileLookup", True).parquet(options.feed)
+    with _model(spark, options) as tagger:
+        job = FeedToAlerts(spark, options.state, options.warehouse, tagger, lambda: Periods(options.as_of or utc_now()))
+        job.start(feed, options.every).awaitTermination()
+        job.result().show(truncate=False)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run any ready-made query on an extract and write its result as a Parquet table."""
-    timed = "periods" in inspect.signature(options.query).parameters
-    result = options.query(spark, options.extract, *([Periods(options.as_of)] if timed else []))
-    save_table(result, options.output).show()
+    """Run any ready-made query on a warehouse or an extract and write its result as a Parquet table."""
+    location = options.warehouse or options.extract
+    by_name.run_queries(spark, location, {options.query: options.output}, Periods(options.as_of))[options.query].show()
+
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one SQL statement on the warehouse's feedback, feedback_tags and v_feedback_enriched."""
+    warehouse, session = Warehouse.open(spark, options.warehouse), spark.newSession()
+    warehouse.register_views()
+    session.catalog.setCurrentDatabase(warehouse.namespace)
+    result = session.sql(options.statement)
+    (save_table(result, options.output) if options.output else result).show(truncate=False)
 
-def _find_query(name: str) -> Callable[..., DataFrame]:
+
+def _query_name(name: str) -> str:
     try:
-        package, function = name.split(".")
-        return pkgutil.resolve_name(f"gripewatch.{package}.queries:{function}")
-    except (ValueError, ImportError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+        by_name.find_query(name)
+    except LookupError as unknown:
+        raise argparse.ArgumentTypeError(str(unknown)) from None
+    return name
+
+
+@contextmanager
+def _model(spark: SparkSession, options: argparse.Namespace) -> Iterator[Tagger]:
+    """The tagger for a command. If the model answers none of its calls, the command fails when its work is done."""
+    tagger = _tagger(spark, options)
+    yield tagger
+    if tagger.batches["unanswered"] and not tagger.batches["answered"]:
+        raise SystemExit("No call to the model succeeded. The items sent have the fallback tag; run again to resend.")
 
 
 def _tagger(spark: SparkSession, options: argparse.Namespace) -> Tagger:
@@ -157,15 +198,18 @@ def _parser() -> argparse.ArgumentParser:
         "tag": (_tag, ["input", "output"], [model]),
         "tag-offline": (_tag_offline, ["input", "output"], []),
         "tag-backlog": (_tag_backlog, ["warehouse"], [clock, model]),
-        "create": (_create, ["extract", "warehouse"], []),
+        "create": (_create, ["warehouse"], []),
         "load": (_load, ["input", "warehouse"], [clock]),
         "compact": (_compact, ["warehouse"], []),
+        "retain": (_retain, ["warehouse", "archive"], [clock]),
         "export": (_export, ["warehouse", "output"], []),
         "analyse": (_analyse, ["warehouse", "output"], [clock]),
         "report": (_report, ["warehouse", "output"], [clock]),
         "run": (_run, ["input", "warehouse", "output"], [clock, model]),
         "run-offline": (_run_offline, ["input", "warehouse", "output"], [clock]),
-        "query": (_query, ["extract", "output"], [clock]),
+        "watch": (_watch, ["feed", "warehouse", "state"], [model]),
+        "query": (_query, ["output"], [clock]),
+        "sql": (_sql, ["warehouse"], []),
     }
     parser = argparse.ArgumentParser(prog="gripewatch", description="Tag, store and analyse customer feedback.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -174,11 +218,25 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for path in paths:
             command.add_argument(f"--{path}", required=True, help=_PATHS[path])
-    subparsers.choices["report"].add_argument("--focus", default=FOCUS_CAUSE, help="root cause to feature")
-    subparsers.choices["query"].add_argument("query", type=_find_query, help="such as detection.anomaly_by_product")
+    _add_own_options(subparsers.choices)
     return parser
 
 
+def _add_own_options(commands: dict[str, argparse.ArgumentParser]) -> None:
+    commands["create"].add_argument("--extract", help=_PATHS["extract"])
+    commands["create"].add_argument("--namespace", help="catalog namespace for the SQL names (derived from the folder)")
+    commands["retain"].add_argument("--days", type=int, default=KEEP_DAYS, help="days to keep (%(default)s)")
+    commands["report"].add_argument("--focus", default=FOCUS_CAUSE, help="root cause to feature")
+    commands["watch"].add_argument("--as-of", type=datetime.fromisoformat, help="fixed UTC time (follow the clock)")
+    commands["watch"].add_argument("--every", help='interval such as "1 minute" (stop when caught up)')
+    commands["query"].add_argument("query", type=_query_name, help="such as anomaly_by_product")
+    tables = commands["query"].add_mutually_exclusive_group(required=True)
+    for path in ("warehouse", "extract"):
+        tables.add_argument(f"--{path}", help=_PATHS[path])
+    commands["sql"].add_argument("statement")
+    commands["sql"].add_argument("--output", help=_PATHS["output"])
+
+
 def _clock_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--as-of", type=datetime.fromisoformat, default=utc_now(), help="UTC time of the run (now)")

@@ -1,16 +1,19 @@
 """The runnable jobs, set up to run on an extract folder. Each writes under a fresh folder and returns its outcome."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gripewatch.analytics.periods import Periods
 from gripewatch.extract import AT_EXTRACTION, Extract
-from gripewatch.plans import analyse, end_to_end, load, tag
-from gripewatch.runtime.scratch import output_folder
+from gripewatch.plans import analyse, by_name, end_to_end, load, tag
+from gripewatch.runtime.scratch import output_folder, save_table
 from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, TAG_COLUMNS
 from gripewatch.sources.csv_files import read_export
 from gripewatch.tagging.hand_labels import summaries_from_table
 from gripewatch.tagging.queries import keyword_tagger
+from gripewatch.warehouse import catalog
 from gripewatch.warehouse.queries import restore_warehouse
+from gripewatch.warehouse.retention import apply_retention
 from gripewatch.warehouse.tables import Warehouse
 
 
@@ -36,10 +39,52 @@ def tag_backlog(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTI
 
 def load_warehouse(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
     """Both warehouse tables, side by side, after loading the waiting tagged rows."""
-    extract = Extract(spark, folder)
-    location = restore_warehouse(extract, output_folder(spark, "load-warehouse"))
+    return Warehouse.open(spark, _loaded(spark, folder, output_folder(spark, "load-warehouse"), periods)).contents()
+
+
+def query_loaded_warehouse(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
+    """Alerts, pain and sample ids per product and cause, from three queries run by name on the loaded warehouse."""
+    output = output_folder(spark, "triage")
+    outputs = {name: f"{output}/{name}" for name in ("anomaly_by_product", "pain_by_product", "flagged_samples")}
+    location = _loaded(spark, folder, output, periods)
+    anomalies, pain, samples = by_name.run_queries(spark, location, outputs, periods).values()
+    pair = ["product", "root_cause"]
+    by_place = F.sort_array(F.collect_list(F.struct("place", "review_id")))["review_id"]
+    return (
+        anomalies.select(*pair, "n_last_48h", "z_score", "flag")
+        .join(pain.select(*pair, F.col("place").alias("pain_place"), "pain_score"), pair, "full")
+        .join(samples.groupBy("root_cause").agg(by_place.alias("sample_ids")), "root_cause", "left")
+        .withColumn("sample_ids", F.coalesce("sample_ids", F.array()))
+        .select(*pair, "n_last_48h", "z_score", "flag", "pain_place", "pain_score", "sample_ids")
+    )
+
+
+def warehouse_sql_access(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
+    """The counts per cause that another session gets by SQL after the warehouse is created, loaded and retagged."""
+    extract, output, analyst = Extract(spark, folder), output_folder(spark, "sql-access"), spark.newSession()
+    location = restore_warehouse(extract, output)
+    namespace = Warehouse.open(spark, location).namespace
+
+    def count(stage: str) -> None:
+        counts = catalog.census(analyst, namespace, periods)
+        save_table(counts.select(F.lit(stage).alias("stage"), "*"), f"{output}/census/{stage}")
+
+    count("created")
     load.load_warehouse(spark, extract.table("tagged_feedback"), location, periods.as_of)
-    return Warehouse.open(spark, location).contents()
+    count("loaded")
+    tag.tag_backlog(spark, location, keyword_tagger(extract, output), periods.as_of)
+    count("retagged")
+    return spark.read.parquet(f"{output}/census", recursiveFileLookup=True)
+
+
+def warehouse_retention(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
+    """Every item and tag of the loaded warehouse after those older than 45 days have been moved to an archive."""
+    output = output_folder(spark, "retention")
+    places = {"warehouse": _loaded(spark, folder, output, periods), "archive": f"{output}/archive"}
+    apply_retention(spark, *places.values(), periods.as_of)
+    kept, archived = (Warehouse.open(spark, location).contents() for location in places.values())
+    both = kept.withColumn("kept_in", F.lit("warehouse")).union(archived.withColumn("kept_in", F.lit("archive")))
+    return both.select("review_id", "kept_in", *kept.columns[1:])
 
 
 def export_feedback_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +118,11 @@ def feed_to_report_with_model(spark: SparkSession, folder: str, periods: Periods
     location, tagger = restore_warehouse(extract, output), keyword_tagger(extract, output)
     scorecard = end_to_end.run_with_model(spark, extract.table("raw_feedback"), location, output, periods, tagger)
     return scorecard.select("root_cause", "total", "high_urgency_count", "pain_score").fillna({"pain_score": 0})
+
+
+def _loaded(spark: SparkSession, folder: str, output: str, periods: Periods) -> str:
+    """The location of a new warehouse with the extract's stored rows and its waiting tagged rows."""
+    extract = Extract(spark, folder)
+    location = restore_warehouse(extract, output)
+    load.load_warehouse(spark, extract.table("tagged_feedback"), location, periods.as_of)
+    return location

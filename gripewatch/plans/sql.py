@@ -7,11 +7,12 @@ from gripewatch.analytics.sql import (
     ENRICHED,
     IN_PAIN_WINDOW,
     IS_RECENT,
+    PAIN_BY_PRODUCT,
     PAIN_SCORE,
     PAIN_WEIGHT,
     ROOT_CAUSE_MIX,
 )
-from gripewatch.detection.sql import ANOMALY_ZSCORE, ROUNDED_DETECTOR
+from gripewatch.detection.sql import ANOMALY_BY_PRODUCT, ANOMALY_ZSCORE, FLAGGED_SAMPLES, ROUNDED_DETECTOR
 from gripewatch.sources.sql import IS_LOADABLE, IS_SOUND
 from gripewatch.tagging.sql import FALLBACK_SUMMARY, KEYWORD_TAGS
 from gripewatch.warehouse.sql import LOAD_TIME, UPSERT_FEEDBACK, UPSERT_TAGS
@@ -43,6 +44,39 @@ FROM backlog JOIN keyword_tags ON asked = raw_text
 
 LOAD_WAREHOUSE = f"SELECT * FROM ({UPSERT_FEEDBACK}) FULL JOIN ({UPSERT_TAGS}) USING (review_id)"
 
+# Inside a statement that begins with these, the names of the two stored tables mean the loaded ones.
+_AFTER_THE_LOAD = f"""
+loaded_feedback AS ({UPSERT_FEEDBACK}), loaded_tags AS ({UPSERT_TAGS}),
+feedback AS (FROM loaded_feedback), feedback_tags AS (FROM loaded_tags)"""
+
+PRODUCT_TRIAGE = f"""
+WITH {_AFTER_THE_LOAD},
+samples AS (SELECT root_cause, list(review_id ORDER BY place) AS ids FROM ({FLAGGED_SAMPLES}) GROUP BY ALL)
+SELECT product, root_cause, n_last_48h, z_score, flag, place AS pain_place, pain_score, coalesce(ids, []) AS sample_ids
+FROM ({ANOMALY_BY_PRODUCT}) FULL JOIN ({PAIN_BY_PRODUCT}) USING (product, root_cause)
+LEFT JOIN samples USING (root_cause)
+"""
+
+KEPT_AND_ARCHIVED = f"""
+SELECT review_id, if(created_at < TIMESTAMP '2025-04-05 17:00:00', 'archive', 'warehouse') AS kept_in,
+       * EXCLUDE (review_id)
+FROM ({LOAD_WAREHOUSE})
+"""
+
+_CENSUS = f"""
+root_cause, count(*) AS n_tags, count(created_at) AS n_enriched, count(*) FILTER ({IS_RECENT}) AS n_last_48h,
+(SELECT count(*) FROM feedback) AS total_feedback"""
+
+CENSUS_BY_STAGE = f"""
+SELECT 'created' AS stage, {_CENSUS} FROM feedback_tags LEFT JOIN feedback USING (review_id) GROUP BY root_cause
+UNION ALL (
+    WITH {_AFTER_THE_LOAD}
+    SELECT 'loaded', {_CENSUS} FROM feedback_tags LEFT JOIN feedback USING (review_id) GROUP BY root_cause
+    UNION ALL
+    SELECT 'retagged', {_CENSUS} FROM ({TAG_BACKLOG}) LEFT JOIN feedback USING (review_id) GROUP BY root_cause
+)
+"""
+
 EXPORT_FEEDBACK_CSV = """
 SELECT record_no, review_id, date_trunc('second', created_at) AS created_at, source, product, raw_text
 FROM (SELECT *, row_number() OVER (ORDER BY created_at, review_id) AS record_no FROM feedback)
@@ -83,15 +117,16 @@ enriched AS (
 {ROUNDED_DETECTOR}
 """
 
-FEED_TO_REPORT_WITH_MODEL = f"""
+ITEMS_AFTER_TAGGING_THE_FEED = f"""
 WITH {KEYWORD_TAGS}, {ENRICHED},
-loaded AS (FROM raw_feedback WHERE {IS_SOUND} {_LAST_VERSION}),
-merged AS (
-    SELECT created_at, root_cause, urgency FROM enriched ANTI JOIN loaded USING (review_id)
-    UNION ALL
-    SELECT try_cast(created_at AS TIMESTAMP), root_cause, urgency FROM loaded JOIN keyword_tags ON asked = raw_text
-)
+loaded AS (FROM raw_feedback WHERE {IS_SOUND} {_LAST_VERSION})
+SELECT created_at, root_cause, urgency FROM enriched ANTI JOIN loaded USING (review_id)
+UNION ALL
+SELECT try_cast(created_at AS TIMESTAMP), root_cause, urgency FROM loaded JOIN keyword_tags ON asked = raw_text
+"""
+
+FEED_TO_REPORT_WITH_MODEL = f"""
 SELECT root_cause, count(*) AS total, count(*) FILTER (urgency = 'high') AS high_urgency_count,
        sum(if({IN_PAIN_WINDOW}, {PAIN_WEIGHT}, 0))::BIGINT AS pain_score
-FROM merged GROUP BY ALL
+FROM ({ITEMS_AFTER_TAGGING_THE_FEED}) GROUP BY ALL
 """

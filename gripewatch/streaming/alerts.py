@@ -1,7 +1,7 @@
 """The spike detector on a stream of tags."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gripewatch.analytics.condensed import STANDS_FOR
 from gripewatch.analytics.periods import Periods, created_from
 from gripewatch.detection.spikes import NORMAL, THRESHOLD, anomaly_zscore
-from gripewatch.functions.times import hour_number, hour_start, instant
+from gripewatch.functions.times import day_of, instant
 from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import DOUBLE, LONG, STRING, TIME, schema_of
 from gripewatch.streaming.job import StreamJob, TableSupplier
@@ -25,19 +25,45 @@ _DETECTOR = schema_of(
 )
 _ALERT_LOG = schema_of(batch_id=LONG, as_of=TIME, root_cause=STRING, previous_flag=STRING, flag=STRING, z_score=DOUBLE)
 _TABLES = {
-    "hourly": Table(schema_of(created_at=TIME, root_cause=STRING, **{STANDS_FOR: LONG}), ("created_at", "root_cause")),
+    "counts": Table(schema_of(created_at=TIME, root_cause=STRING, **{STANDS_FOR: LONG}), ("created_at", "root_cause")),
     "detector": Table(_DETECTOR, ("root_cause",)),
     "alert_log": Table(_ALERT_LOG, ("batch_id", "root_cause")),
 }
 
 
 @dataclass(frozen=True)
-class LiveAlerts(StreamJob):
-    """Matches arriving tags to the stored `feedback`, reruns the detector and logs every change of a flag.
+class AlertingJob(StreamJob):
+    """A job that keeps a table of the detector's results and logs every change of a flag."""
 
-    `periods` is asked for each micro-batch, so the windows can follow the clock; its `as_of` is taken down to
-    the full hour. All that is kept between micro-batches is hourly counts back to the start of the baseline,
-    so the stream must bring each item's tag once; `LiveDailyVolume` is the job for a stream with corrections.
+    def detector(self) -> DataFrame:
+        """The detector's results after the last micro-batch."""
+        return self._snapshot().read("detector")
+
+    def alert_log(self) -> DataFrame:
+        """One row for each time a cause's flag was raised or cleared."""
+        return self._snapshot().read("alert_log")
+
+    def _snapshot(self) -> Snapshot:
+        return Snapshot.latest(self.spark, self.location, _TABLES)
+
+    @staticmethod
+    def _publish(before: Snapshot, detector: DataFrame, periods: Periods, batch_id: int, **tables: DataFrame) -> None:
+        detector = materialize(detector)
+        changes = _flag_changes(before.read("detector"), detector)
+        before.commit(
+            replacements={"detector": detector, **tables},
+            upserts={"alert_log": changes.withColumns({"batch_id": F.lit(batch_id), "as_of": instant(periods.as_of)})},
+            batch_id=batch_id,
+        )
+
+
+@dataclass(frozen=True)
+class LiveAlerts(AlertingJob):
+    """Matches arriving tags to the stored `feedback` and reruns the detector, with the results of a batch run.
+
+    `periods` is asked for each micro-batch, so the windows can follow the clock, but not go back. All that is kept
+    between micro-batches is counts: per instant in the recent window, and per day back to the start of the baseline.
+    The stream must therefore bring each item's tag once; `FeedToAlerts` is the job for a stream with corrections.
     """
 
     feedback: TableSupplier
@@ -49,30 +75,16 @@ class LiveAlerts(StreamJob):
         if batch_id <= before.last_batch_id:
             return
         periods = self.periods()
-        periods = replace(periods, as_of=periods.as_of.replace(minute=0, second=0, microsecond=0))
         in_sight = created_from(periods.baseline_start)
         matched = self.feedback().filter(in_sight).join(batch, "review_id")
-        hour = hour_start(hour_number(F.col("created_at"))).alias("created_at")
-        arrived = matched.select(hour, "root_cause", F.lit(1).alias(STANDS_FOR))
-        counted = before.read("hourly").filter(in_sight).unionByName(arrived)
-        hourly = materialize(counted.groupBy("created_at", "root_cause").agg(F.sum(STANDS_FOR).alias(STANDS_FOR)))
-        detector = materialize(anomaly_zscore(hourly, periods, self.threshold))
-        changes = _flag_changes(before.read("detector"), detector)
-        before.commit(
-            replacements={"hourly": hourly, "detector": detector},
-            upserts={"alert_log": changes.withColumns({"batch_id": F.lit(batch_id), "as_of": instant(periods.as_of)})},
-            batch_id=batch_id,
-        )
+        arrived = matched.select("created_at", "root_cause", F.lit(1).alias(STANDS_FOR))
+        counted = before.read("counts").filter(in_sight).unionByName(arrived)
+        time = F.when(periods.is_recent(), F.col("created_at")).otherwise(day_of().cast(TIME)).alias("created_at")
+        counts = materialize(counted.groupBy(time, "root_cause").agg(F.sum(STANDS_FOR).alias(STANDS_FOR)))
+        self._publish(before, anomaly_zscore(counts, periods, self.threshold), periods, batch_id, counts=counts)
 
     def result(self) -> DataFrame:
-        return self._snapshot().read("detector")
-
-    def alert_log(self) -> DataFrame:
-        """One row for each time a cause's flag was raised or cleared."""
-        return self._snapshot().read("alert_log")
-
-    def _snapshot(self) -> Snapshot:
-        return Snapshot.latest(self.spark, self.location, _TABLES)
+        return self.detector()
 
 
 def _flag_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import STRING, TIME, schema_of
 from gripewatch.streaming.job import StreamJob
 from gripewatch.warehouse.snapshots import Snapshot, Table
@@ -28,6 +29,7 @@ class TagArrivals(StreamJob):
 
     An outer join of two streams needs a watermark, which would drop late rows. Here each id's two sides meet in
     the state of an aggregation, in either order, and an item reads as missed until a timely tag has come.
+    Of several tags for one id, the one loaded first counts.
     """
 
     deadline: timedelta = timedelta(hours=48)
@@ -36,7 +38,9 @@ class TagArrivals(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Pair the rows of `both_sides` by id."""
-        paired = stream.groupBy("review_id").agg(*(F.max(name).alias(name) for name in ("created_at", *TAG_SIDE)))
+        tag = F.when(F.col("tagged_at").isNotNull(), F.struct("tagged_at", "root_cause", "urgency"))
+        sides = stream.groupBy("review_id").agg(F.max("created_at").alias("created_at"), F.min(tag).alias("tag"))
+        paired = sides.select(*ITEM_COLUMNS, "tag.*")
         on_time = F.col("tagged_at") <= F.col("created_at") + F.lit(self.deadline)
         return paired.filter(F.col("created_at").isNotNull()).select(
             *ITEM_COLUMNS,
@@ -45,7 +49,7 @@ class TagArrivals(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        Snapshot.latest(self.spark, self.location, _TABLES).commit(upserts={"joined": batch})
+        Snapshot.latest(self.spark, self.location, _TABLES).commit(upserts={"joined": materialize(batch)})
 
     def result(self) -> DataFrame:
         return Snapshot.latest(self.spark, self.location, _TABLES).read("joined")

@@ -18,7 +18,7 @@ from gripewatch.sources.feed import rejected_rows, rejection_reason, sound_rows
 from gripewatch.streaming.job import StreamJob
 from gripewatch.tagging.tagger import Tagger
 
-_REJECTED = schema_of(feed_seq=LONG, **text_columns(*FEEDBACK_COLUMNS, "reason"))
+REJECTED_FEED = schema_of(feed_seq=LONG, **text_columns(*FEEDBACK_COLUMNS, "reason"))
 _TAGS = schema_of(feed_seq=LONG, **text_columns("review_id", *TAG_COLUMNS, "tag_status"))
 
 
@@ -54,7 +54,7 @@ class FeedIngest(StreamJob):
 
     @property
     def _quarantine(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.location}/quarantine", _REJECTED)
+        return BatchTable(self.spark, f"{self.location}/quarantine", REJECTED_FEED)
 
 
 @dataclass(frozen=True)
@@ -64,10 +64,8 @@ class FeedTagging(StreamJob):
     tagger: Tagger
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A repeated micro-batch holds the same rows, so it only needs to consult its own part of the call log.
-        log = replace(self.tagger.log, path=f"{self.tagger.log.path}/batch_id={batch_id}")
         items = batch.select("feed_seq", "review_id", "raw_text")
-        self._tags.write(replace(self.tagger, log=log).tag(items, ["feed_seq", "review_id"]), batch_id)
+        self._tags.write(tagger_of_batch(self.tagger, batch_id).tag(items, ["feed_seq", "review_id"]), batch_id)
 
     def result(self) -> DataFrame:
         return self._tags.read()
@@ -77,6 +75,11 @@ class FeedTagging(StreamJob):
         return BatchTable(self.spark, f"{self.location}/tags", _TAGS)
 
 
+def tagger_of_batch(tagger: Tagger, batch_id: int) -> Tagger:
+    """A repeated micro-batch holds the same rows, so it only needs to consult its own part of the call log."""
+    return replace(tagger, log=replace(tagger.log, path=f"{tagger.log.path}/batch_id={batch_id}"))
+
+
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Streaming de-duplication has no step before its shuffle, so a flood of one row would all reach one task."""
     for batch in batches:

@@ -11,6 +11,7 @@ from gripewatch.runtime.scratch import output_folder
 from gripewatch.runtime.session import temporary_settings
 from gripewatch.schemas import FEEDBACK_COLUMNS
 from gripewatch.streaming.alerts import LiveAlerts
+from gripewatch.streaming.end_to_end import FeedToAlerts
 from gripewatch.streaming.enrichment import ITEM_COLUMNS, TAG_SIDE, TagArrivals, both_sides
 from gripewatch.streaming.feed import FeedIngest, FeedTagging
 from gripewatch.streaming.job import replay
@@ -41,6 +42,14 @@ def stream_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return job.catch_up(replay(extract.table("tagged_feedback")))
 
 
+def stream_feed_to_alerts(spark: SparkSession, folder: str, periods: Periods = AT_EXTRACTION) -> DataFrame:
+    """Each cause's total and alert after the feed has been checked, tagged and loaded as it arrived."""
+    extract, output = Extract(spark, folder), output_folder(spark, "feed-to-alerts")
+    location, tagger = restore_warehouse(extract, output), keyword_tagger(extract, output)
+    feed = extract.table("raw_feedback").select("feed_seq", *FEEDBACK_COLUMNS)
+    return FeedToAlerts(spark, output, location, tagger, lambda: periods).catch_up(replay(feed))
+
+
 def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Items and pain per day and root cause, from a stream of tagged rows with corrections."""
     job = LiveDailyVolume(spark, output_folder(spark, "live-daily-volume"))

@@ -1,7 +1,8 @@
 """The final results of the streaming jobs as batch SQL for DuckDB. The tests hold the Spark results to these."""
 
 from gripewatch.analytics.sql import ENRICHED, PAIN_WEIGHT
-from gripewatch.plans.sql import TAG_FEEDBACK
+from gripewatch.detection.sql import ROUNDED_DETECTOR
+from gripewatch.plans.sql import ITEMS_AFTER_TAGGING_THE_FEED, TAG_FEEDBACK
 from gripewatch.sources.sql import IS_SOUND
 from gripewatch.warehouse.sql import INCOMING, UPSERT_FEEDBACK
 
@@ -50,3 +51,9 @@ TAG_ARRIVALS = """
 SELECT f.review_id, created_at, if(t.review_id IS NULL, 'missed', 'on_time') AS status, root_cause, urgency, tagged_at
 FROM feedback f LEFT JOIN feedback_tags t ON t.review_id = f.review_id AND tagged_at <= created_at + INTERVAL 48 HOUR
 """
+
+TOTALS_AND_ALERTS = f"""
+WITH merged AS ({ITEMS_AFTER_TAGGING_THE_FEED}), enriched AS (SELECT *, created_at::DATE AS day FROM merged)
+SELECT root_cause, total, n_last_48h, z_score, flag
+FROM (SELECT root_cause, count(*) AS total FROM merged GROUP BY ALL) LEFT JOIN ({ROUNDED_DETECTOR}) USING (root_cause)
+"""

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gripewatch.functions.times import hour_number, hour_start
+from gripewatch.functions.times import hour_number, hour_start, instant
 from gripewatch.operators.joins import add_to_totals
 from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import LONG, STRING, TIME, schema_of
@@ -38,7 +38,7 @@ class SlidingCounts(StreamJob):
             return
         # Items are counted per hour first, so it is hours, not items, that are copied into their windows.
         hourly = materialize(
-            batch.join(self.tags(), "review_id")
+            _with_tags(batch, self.tags())
             .groupBy(hour_number(F.col("created_at")).alias("hour"), "root_cause")
             .agg(F.count("*").alias("n"), F.count_if(F.col("urgency") == "high").alias("n_high"))
         )
@@ -69,7 +69,7 @@ class UrgentBursts(StreamJob):
         gap = F.lit(timedelta(hours=self.gap_hours))
         # Items in one slot as long as the gap always share a burst, so even a hot series has few slots.
         slots = materialize(
-            batch.join(self.tags().filter(F.col("urgency") == "high"), "review_id")
+            _with_tags(batch, self.tags().filter(F.col("urgency") == "high"))
             .groupBy(*_SERIES, F.floor(hour_number(F.col("created_at")) / self.gap_hours).alias("slot"))
             .agg(F.min("created_at"), F.max("created_at"), F.count("*"))
             .drop("slot")
@@ -107,3 +107,11 @@ class UrgentBursts(StreamJob):
             .withColumns(merged)
             .filter(~F.col("unchanged") & (F.col("opens") | F.col("stored")))
         )
+
+
+def _with_tags(items: DataFrame, tags: DataFrame) -> DataFrame:
+    """Join a micro-batch to its tags. A warehouse's `tagged_items` are read only for the times that it spans."""
+    if "created_at" in tags.columns:
+        first, last = items.agg(F.min("created_at"), F.max("created_at")).first()
+        tags = tags.filter(F.col("created_at").between(instant(first), instant(last))) if first else tags.limit(0)
+    return items.join(tags.select("review_id", "root_cause", "urgency"), "review_id")

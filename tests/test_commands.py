@@ -2,16 +2,18 @@
 
 import csv
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from gripewatch.cli import main
+from gripewatch.mining.sql import CAUSE_KEYWORDS
 from gripewatch.plans import end_to_end, tag
 from gripewatch.schemas import FEEDBACK_COLUMNS, TAG_COLUMNS
+from gripewatch.tagging.clients import OutageDrillClient
 from gripewatch.taxonomy import FALLBACK_TAG
 from gripewatch.warehouse.tables import Warehouse
-from tests.compare import as_tuples
+from tests.compare import as_dicts, as_tuples, assert_same_rows, run_sql
 from tests.recording import Recorder
 from tests.rows import AS_OF, PERIODS, feed, stored
 
@@ -24,6 +26,10 @@ def run(spark):
     return run_command
 
 
+def service_down():
+    return OutageDrillClient(fail_always_every=1)
+
+
 def records_in(folder):
     records = []
     for path in sorted(folder.glob("*.csv")):
@@ -61,6 +67,49 @@ def test_step_by_step_and_in_one_run_the_planted_burst_is_found(run, sample, tmp
         assert json.loads((tmp_path / "results" / "report.json").read_text()) == document
 
 
+def test_tagging_and_loading_a_dirty_feed_in_two_steps_equals_one_run(spark, run, sample, tmp_path):
+    raw = f"{sample}/raw_feedback.parquet"
+    run("tag-offline", input=raw, output=tmp_path / "tagged")
+    run("load", input=tmp_path / "tagged", warehouse=tmp_path / "stepwise", as_of=AS_OF)
+    run("run-offline", input=raw, warehouse=tmp_path / "at_once", output=tmp_path / "results", as_of=AS_OF)
+    stepwise, at_once = (Warehouse.open(spark, str(tmp_path / name)) for name in ("stepwise", "at_once"))
+    assert_same_rows(as_dicts(stepwise.contents()), as_dicts(at_once.contents()))
+    assert_same_rows(as_dicts(stepwise.quarantine.drop("load_seq")), as_dicts(at_once.quarantine.drop("load_seq")))
+
+
+def test_queries_and_sql_run_on_a_warehouse(spark, run, awkward, tmp_path):
+    warehouse, output = tmp_path / "warehouse", tmp_path / "result"
+    run("create", extract=awkward, warehouse=warehouse)
+    run("query", "cause_keywords", warehouse=warehouse, output=output)
+    assert_same_rows(as_dicts(spark.read.parquet(str(output))), run_sql(CAUSE_KEYWORDS, awkward))
+    run("sql", "SELECT count(*) AS n FROM v_feedback_enriched", warehouse=warehouse, output=output)
+    joined = run_sql("SELECT count(*) AS n FROM feedback JOIN feedback_tags USING (review_id)", awkward)
+    assert as_dicts(spark.read.parquet(str(output))) == joined
+
+
+def test_an_outage_fails_the_run_and_the_backlog_then_sends_each_item_once(spark, run, tmp_path):
+    feed(spark, [{}, {"raw_text": "slow"}, {"raw_text": "No rule matches this."}]).write.parquet(str(tmp_path / "feed"))
+    location, recorder = str(tmp_path / "warehouse"), Recorder(tmp_path)
+    model = {"client": "tests.test_commands:service_down", "call_log": tmp_path / "log", "pause": 0}
+    with pytest.raises(SystemExit, match="No call to the model succeeded"):
+        run("run", input=tmp_path / "feed", warehouse=location, output=tmp_path / "results", as_of=AS_OF, **model)
+    assert {cause for _, cause in causes_in(spark, location)} == {"other"}
+
+    for _ in range(2):
+        tag.tag_backlog(spark, location, recorder.tagger(spark), AS_OF)
+        assert recorder.sent_ids == ["FB-00000", "FB-00001", "FB-00002"]
+    assert [cause for _, cause in sorted(causes_in(spark, location))] == ["billing", "performance", "other"]
+    tag.tag_backlog(spark, location, recorder.tagger(spark), AS_OF + timedelta(days=1))
+    assert recorder.sent_ids[3:] == ["FB-00002"]
+
+
+def test_a_watched_feed_reaches_the_warehouse(spark, run, empty, tmp_path):
+    feed(spark, [{"review_id": "A"}, {"review_id": "A", "raw_text": "slow"}]).write.parquet(str(tmp_path / "feed/1"))
+    model = {"keyword_rules": f"{empty}/keyword_rules.parquet", "call_log": tmp_path / "log"}
+    run("watch", feed=tmp_path / "feed", warehouse=tmp_path / "warehouse", state=tmp_path / "state", **model)
+    assert causes_in(spark, tmp_path / "warehouse") == [("A", "performance")]
+
+
 def test_a_tagged_csv_keeps_every_input_column_and_its_last_row_wins_the_load(spark, run, empty, tmp_path):
     header = "raw_text,review_id,created_at,source,product,user.locale,_true_urgency"
     (tmp_path / "feed.csv").write_text(f"{header}\nrefund,A,{AS_OF},s,p,en,low\nslow,A,{AS_OF},s,p,de,\n")

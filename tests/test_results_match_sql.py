@@ -42,6 +42,9 @@ UNORDERED = {
     plans.tag_from_labels: plans_sql.TAG_FROM_LABELS,
     plans.tag_backlog: plans_sql.TAG_BACKLOG,
     plans.load_warehouse: plans_sql.LOAD_WAREHOUSE,
+    plans.query_loaded_warehouse: plans_sql.PRODUCT_TRIAGE,
+    plans.warehouse_sql_access: plans_sql.CENSUS_BY_STAGE,
+    plans.warehouse_retention: plans_sql.KEPT_AND_ARCHIVED,
     plans.export_feedback_csv: plans_sql.EXPORT_FEEDBACK_CSV,
     plans.run_analyses: plans_sql.RUN_ANALYSES,
     plans.report_snapshot: plans_sql.REPORT_SNAPSHOT,
@@ -69,6 +72,7 @@ UNORDERED = {
     tagging.summary_lookup: tagging_sql.SUMMARY_LOOKUP,
     tagging.resume_tagging: tagging_sql.RESUME_TAGGING,
     tagging.tag_distinct_texts: tagging_sql.TAG_DISTINCT_TEXTS,
+    tagging.stale_tags: tagging_sql.STALE_TAGS,
     tagging.retry_queue: tagging_sql.RETRY_QUEUE,
     analytics.mix_cube: analytics_sql.MIX_CUBE,
     analytics.recent_window: analytics_sql.RECENT_WINDOW,
@@ -106,6 +110,7 @@ UNORDERED = {
     streaming.stream_ingest_feed: streaming_sql.CLEAN_FEED,
     streaming.stream_tag_feedback: streaming_sql.FEED_TAGS,
     streaming.stream_load_warehouse: streaming_sql.STREAMED_WAREHOUSE,
+    streaming.stream_feed_to_alerts: streaming_sql.TOTALS_AND_ALERTS,
     streaming.stream_daily_volume: streaming_sql.CORRECTED_DAILY_VOLUME,
     streaming.stream_anomaly_alerts: detection_sql.ANOMALY_ZSCORE,
     streaming.stream_sliding_counts: streaming_sql.SLIDING_COUNTS,

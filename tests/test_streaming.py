@@ -1,5 +1,6 @@
 """Streaming jobs under the worst delivery: shuffled, stopped before a micro-batch is acknowledged, and resumed."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -16,6 +17,7 @@ from gripewatch.extract import TABLE_SCHEMAS, Extract
 from gripewatch.sources.sql import IS_LOADABLE, IS_SOUND
 from gripewatch.streaming import sql
 from gripewatch.streaming.alerts import LiveAlerts
+from gripewatch.streaming.end_to_end import FeedToAlerts
 from gripewatch.streaming.enrichment import TagArrivals, both_sides
 from gripewatch.streaming.feed import FeedIngest, FeedTagging
 from gripewatch.streaming.job import replay
@@ -25,7 +27,7 @@ from gripewatch.warehouse.queries import restore_warehouse
 from gripewatch.warehouse.tables import Warehouse
 from tests.compare import as_dicts, as_tuples, assert_same_rows, run_sql
 from tests.recording import Recorder
-from tests.rows import AS_OF, PERIODS, Record, series, stored, stored_records, write_parquet
+from tests.rows import AS_OF, PERIODS, Record, enriched, incoming_records, series, stored, stored_records, write_parquet
 
 
 class Inbox:
@@ -99,6 +101,30 @@ def test_warehouse_load(spark, location, awkward, assert_survives_a_stop):
     assert_same_rows(as_dicts(Warehouse.open(spark, warehouse).quarantine.select("load_seq")), unloadable)
 
 
+def test_feed_to_alerts(spark, location, awkward, tmp_path, assert_survives_a_stop):
+    recorder, warehouse = Recorder(tmp_path), restore_warehouse(Extract(spark, awkward), location)
+    job = FeedToAlerts(spark, location, warehouse, recorder.tagger(spark), lambda: PERIODS)
+    assert_survives_a_stop(job, sql.TOTALS_AND_ALERTS, "raw_feedback")
+    unsound = run_sql(f"SELECT feed_seq FROM raw_feedback WHERE NOT ({IS_SOUND})", awkward)
+    assert_same_rows(as_dicts(job.quarantine().select("feed_seq")), unsound)
+
+
+@pytest.mark.parametrize(("owner", "stage"), [(Warehouse, "upsert"), (FeedToAlerts, "_publish")])
+def test_feed_to_alerts_resumes_between_its_stages_without_paying_again(spark, tmp_path, monkeypatch, owner, stage):
+    def stop(*arguments):
+        raise OSError("stopped")
+
+    recorder, rows = Recorder(tmp_path), [{"created_at": str(item["created_at"])} for item in series([1, 3], 9)]
+    job = FeedToAlerts(spark, f"{tmp_path}/job", f"{tmp_path}/warehouse", recorder.tagger(spark), lambda: PERIODS)
+    stream = Inbox(spark, tmp_path, "raw_feedback").deliver(incoming_records(rows))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(owner, stage, stop)
+        job.catch_up(stream)
+    assert as_tuples(job.catch_up(stream)) == [("billing", 13, 9, 2.5, ANOMALY)]
+    assert as_tuples(job.alert_log(), "previous_flag", "flag") == [(NORMAL, ANOMALY)]
+    assert len(recorder.sent_ids) == 13
+
+
 def test_live_daily_volume(spark, location, assert_survives_a_stop):
     assert_survives_a_stop(LiveDailyVolume(spark, location), sql.CORRECTED_DAILY_VOLUME, "tagged_feedback")
 
@@ -122,6 +148,28 @@ def test_tag_arrivals(spark, location, assert_survives_a_stop):
     assert_survives_a_stop(TagArrivals(spark, location), sql.TAG_ARRIVALS, "feedback", "feedback_tags")
 
 
+def test_an_item_that_is_tagged_twice_gets_its_first_tag_whole(spark, location, tmp_path):
+    tags = [
+        {"review_id": "A", "root_cause": "ui_ux", "urgency": "high", "tagged_at": AS_OF + timedelta(days=3)},
+        {"review_id": "A", "root_cause": "billing", "urgency": "medium", "tagged_at": AS_OF},
+    ]
+    item_stream = Inbox(spark, tmp_path, "feedback").deliver(stored_records(tags[:1]))
+    tag_stream = Inbox(spark, tmp_path, "feedback_tags").deliver(stored_records(tags))
+    joined = TagArrivals(spark, location).catch_up(both_sides(item_stream, tag_stream))
+    assert as_tuples(joined, "status", "root_cause", "urgency") == [("on_time", "billing", "medium")]
+
+
+def test_live_alerts_cut_the_recent_window_at_the_exact_instant_as_the_clock_moves(spark, location, tmp_path):
+    near_border = [{"created_at": PERIODS.recent_start + timedelta(minutes=minutes)} for minutes in (10, 20, 40)]
+    items = series([1, 3], 0) + near_border + [{}]
+    (feedback, _), records = stored(spark, items), stored_records(items)
+    inbox = Inbox(spark, tmp_path, "feedback_tags")
+    for minutes, delivery in ((20, records[:-1]), (21, records[-1:])):
+        now = partial(replace, PERIODS, as_of=AS_OF + timedelta(minutes=minutes))
+        detector = LiveAlerts(spark, location, lambda: feedback, now).catch_up(inbox.deliver(delivery))
+        assert as_tuples(detector, "n_last_48h") == [(2,)]
+
+
 def test_the_alert_log_has_one_row_for_each_change_of_a_flag(spark, location, tmp_path):
     deliveries = [series([1, 3], 2), series([], 9), series([], 1), series([0, 0, 40], 0)]
     items = [item for delivery in deliveries for item in delivery]
@@ -135,7 +183,7 @@ def test_the_alert_log_has_one_row_for_each_change_of_a_flag(spark, location, tm
 
 def test_a_late_item_exactly_two_hours_from_both_joins_two_bursts(spark, location, tmp_path):
     items = [{"created_at": AS_OF + timedelta(hours=hours)} for hours in (0, 1, 5, 6, 3, -1)]
-    (_, tags), records = stored(spark, items), stored_records(items)
+    tags, records = enriched(spark, items), stored_records(items)
     job, inbox = UrgentBursts(spark, location, lambda: tags), Inbox(spark, tmp_path, "feedback")
     assert as_tuples(job.catch_up(inbox.deliver(records[:4])), "n") == [(2,), (2,)]
     merged = as_tuples(job.catch_up(inbox.deliver(records[4:])), "started_at", "ended_at", "n")
