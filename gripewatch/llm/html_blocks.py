@@ -43,6 +43,7 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for t
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_CONTENT = re.compile(r"(?:category|has|no|tag|with)[-_]")
+_ARTICLE_HEADER = re.compile(r"(?:article|entry|post)[-_]*header", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ENDLESS_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -63,6 +64,7 @@ class Block:
     """Text between two block-level tags. It is in `shared_depth` elements together with the block before it."""
 
     text: str
+    n_links: int
     link_density: float
     element: Element
     shared_depth: int
@@ -111,7 +113,8 @@ class _Reader:
         self._open = [_Open("", self.page.elements[0], 0, False)]
         self._depths: dict[str, list[int]] = defaultdict(list, {"": [0]})
         self._pieces: list[str] = []
-        self._linked_characters, self._in_link, self._shared_depth = 0, False, 0
+        self._n_links = self._linked_characters = self._shared_depth = 0
+        self._in_link = False
 
     def text(self, piece: str) -> None:
         if piece and not self._open[-1].hidden:
@@ -146,6 +149,7 @@ class _Reader:
             self._open.append(_Open(tag, outer.element, outer.depth, hidden))
             if tag == "a":
                 self._in_link = "href" in attributes
+                self._n_links += self._in_link
 
     def end_tag(self, tag: str) -> None:
         """Close the tag and all that is open inside it. An inline tag cannot close a block-level one."""
@@ -168,9 +172,9 @@ class _Reader:
         if words := "".join(self._pieces).split():
             text, inner = " ".join(words), self._open[-1]
             link_density = self._linked_characters / (len(text) - len(words) + 1)
-            self.page.blocks.append(Block(text, link_density, inner.element, self._shared_depth))
+            self.page.blocks.append(Block(text, self._n_links, link_density, inner.element, self._shared_depth))
             self._shared_depth = inner.depth
-        self._pieces, self._linked_characters = [], 0
+        self._pieces, self._n_links, self._linked_characters = [], 0, 0
 
 
 def _furniture(tag: str, attributes: dict[str, str]) -> frozenset[str]:
@@ -181,4 +185,5 @@ def _furniture(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     # The id of a heading, like any long id, tends to be a title written as one word.
     if len(id_words) <= 2 and tag not in HEADINGS:
         words += id_words
-    return _FURNITURE_WORDS.intersection(map(str.lower, words)) | _FURNITURE_TAGS.intersection([tag])
+    found = _FURNITURE_WORDS.intersection(map(str.lower, words)) | _FURNITURE_TAGS.intersection([tag])
+    return found - {"header"} if any(map(_ARTICLE_HEADER.match, names)) else found

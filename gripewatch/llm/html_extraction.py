@@ -9,9 +9,11 @@ a menu, an advert or the like are left out, and so is all that lies outside its
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence, Set
+from dataclasses import replace
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -71,8 +73,9 @@ def classify(block: Block, stop_words: Set[str]) -> bool | None:
         words = block.text.lower().split()
         if sum(map(stop_words.__contains__, words)) >= MIN_STOP_WORD_DENSITY * len(words):
             return True
-    # A title is often a link to its own page.
-    return False if block.link_density > MAX_LINK_DENSITY and block.element.tag != "h1" else None
+    # A title often links to its own page, and one link in a paragraph does not make it a menu.
+    may_be_linked = block.element.tag in ("h1", "p") and block.n_links <= 1
+    return False if block.link_density > MAX_LINK_DENSITY and not may_be_linked else None
 
 
 def inherit(blocks: Sequence[Block], labels: list[bool | None], at_edges: bool) -> list[bool]:
@@ -121,7 +124,7 @@ def _with_best_guess(blocks: Sequence[Block], labels: list[bool | None]) -> list
 def _outside_furniture(page: Page) -> list[bool]:
     """Whether each block lies outside all menus, adverts, comment sections and the like."""
     amounts = _Amounts(page, [True] * len(page.blocks))
-    in_article, holds_article = set(), set()
+    surroundings, holds_article = {None: frozenset()}, set()
     for element in reversed(page.elements):
         is_article = element.tag == "main" or (element.tag == "article" and amounts.titled(element))
         if is_article or element in holds_article:
@@ -129,12 +132,12 @@ def _outside_furniture(page: Page) -> list[bool]:
 
     changes = [0] * (len(page.blocks) + 1)
     for element in page.elements:
-        is_inside = element.parent in in_article
-        if is_inside or element.tag in ("article", "main"):
-            in_article.add(element)
+        around = surroundings[element.parent]
+        surroundings[element] = around | ({element.tag} & {"article", "main"})
         is_wrapper = element in holds_article or (amounts.titled(element) and amounts.share(element) > 0.5)
-        # The header inside an article holds its title.
-        if not is_wrapper and (element.furniture - {"header"} if is_inside else element.furniture):
+        # Inside an article, a header holds its title and a lesser article is a comment on it.
+        is_comment = element.tag == "article" and "article" in around and amounts.share(element) < 0.5
+        if not is_wrapper and (is_comment or (element.furniture - {"header"} if around else element.furniture)):
             changes[element.first] += 1
             changes[element.end] -= 1
     for number, block in enumerate(page.blocks):
@@ -145,15 +148,24 @@ def _outside_furniture(page: Page) -> list[bool]:
 
 
 def _find_article(page: Page, wanted: Sequence[bool]) -> Element | None:
-    """The element that the page calls its article, or else the smallest one with its title and most of its text."""
+    """The element that the page calls its article, or else the smallest one with its title and its main text.
+
+    The main text is most of the text, or the longest series of paragraphs side by side.
+    """
     amounts = _Amounts(page, wanted)
     for tag in ("article", "main"):
         declared = [element for element in page.elements if element.tag == tag]
         best = max(declared, key=lambda element: (amounts.titled(element), amounts.share(element)), default=None)
         if best and (amounts.titled(best) or amounts.share(best) > 0.25):
             return best
+    paragraphs = Counter()
+    for block in compress(page.blocks, wanted):
+        if block.element.tag == "p":
+            paragraphs[block.element.parent] += len(block.text)
+    longest = max(paragraphs, key=paragraphs.get, default=None)
     for element in reversed(page.elements):
-        if amounts.titled(element) and amounts.share(element) > 0.5 and element.end - element.first > 1:
+        has_main_text = amounts.share(element) > (0.25 if element is longest else 0.5)
+        if amounts.titled(element) and has_main_text and element.end - element.first > 1:
             return None if element.tag in ("body", "html") else element
     return None
 
@@ -179,7 +191,7 @@ def _only(blocks: Sequence[Block], wanted: Sequence[bool]) -> list[Block]:
     for block, is_wanted in zip(blocks, wanted, strict=True):
         depths.append(block.shared_depth)
         if is_wanted:
-            remaining.append(Block(block.text, block.link_density, block.element, min(depths)))
+            remaining.append(replace(block, shared_depth=min(depths)))
             depths = []
     return remaining
 

@@ -34,6 +34,15 @@ PAGES = {
         f"<div>{OTHER}</div><div><h1>Title</h1><div>{PROSE}</div><div>{PROSE}</div><div>End.</div></div>",
         f"Title {PROSE} {PROSE} End.",
     ),
+    "a short post above nameless comments": (
+        f"<div><div><div class=post-header><h1>T</h1></div><p>{PROSE}<p><a href=/x>Source</a></div>"
+        f"<div><div><p>{OTHER}</div><div><p>{OTHER}</div></div></div>",
+        f"T {PROSE} Source",
+    ),
+    "articles inside the article": (
+        f"<article><h1>T</h1><p>{PROSE}<p>{PROSE}<section><article><p>{OTHER}</article></section></article>",
+        f"T {PROSE} {PROSE}",
+    ),
     "links inside the article": (
         f'<article><p>See <a href="/x">this</a> too.<div>{LINKS}or{LINKS}</div><p>{PROSE}<h2>More</h2>{LINKS}',
         f"See this too. {PROSE}",
@@ -81,4 +90,5 @@ def test_the_query_returns_every_article_whole(spark, sample):
         article = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected[page_id] = (text, len(text))
-    assert {row.page_id: (row.text, row.n_chars) for row in queries.html_extraction(spark, sample).collect()} == expected
+    pages = queries.html_extraction(spark, sample).collect()
+    assert {page.page_id: (page.text, page.n_chars) for page in pages} == expected
