@@ -139,31 +139,37 @@ def _cells(fingerprints: DataFrame, max_distance: int, leaves_per_trie: int) ->
     too large is therefore replaced by its parts under each of so many blocks, again and again. Fingerprints are
     distinct, so a cell with few bits left to differ in is small too.
     """
-    n_blocks = max_distance + 1
-    crowded = fingerprints.withColumns({"mask": F.lit(0).cast("long"), "value": F.lit(0).cast("long")})
-    settled = []
+    n_blocks, n_fingerprints = max_distance + 1, fingerprints.count()
+    cells = fingerprints.withColumns({"mask": F.lit(0).cast("long"), "value": F.lit(0).cast("long")})
+    if n_fingerprints <= leaves_per_trie:
+        return cells
+    crowded, settled = cells.withColumn("n", F.lit(n_fingerprints)), []
     while True:
-        n_free = _BITS - F.bit_count("mask")
-        counted = crowded.groupBy("mask", "value").agg(F.count("*").alias("n"))
-        too_large = counted.filter((F.col("n") > leaves_per_trie) & (n_free >= n_blocks))
+        cells = materialize(_cut_cells(crowded, n_blocks, leaves_per_trie))
+        counted = cells.groupBy("mask", "value").agg(F.count("*").alias("n"))
+        too_large = counted.filter((F.col("n") > leaves_per_trie) & (_BITS - F.bit_count("mask") >= n_blocks))
         too_large = materialize(too_large.select(F.struct("mask", "value").alias("cell"), "n"))
         if too_large.isEmpty():
-            return reduce(DataFrame.unionByName, settled, crowded)
-        in_cells = crowded.withColumn("cell", F.struct("mask", "value"))
-        sized = salted_join(in_cells, too_large, "cell", sizes=too_large, spread_by="bits", how="left")
-        settled.append(sized.filter(F.col("n").isNull()).select(crowded.columns))
-
-        # Evenly spread bits would fill a sixteenth of a trie. A cell that was cut before is dense and takes more.
-        wanted = F.ceil(F.log2(16 * F.col("n") / leaves_per_trie)) + F.bit_count("mask")
-        width = F.least(wanted, F.floor(n_free / n_blocks)).cast("int")
-        every_bit = F.array(*(F.shiftleft(F.lit(1).cast("long"), bit) for bit in reversed(range(_BITS))))
-        free = F.filter(every_bit, lambda bit: F.col("mask").bitwiseAND(bit) == 0)
-        masks = (
-            F.aggregate(F.slice(free, block * width + 1, width), "mask", lambda mask, bit: mask.bitwiseOR(bit))
-            for block in range(n_blocks)
-        )
-        parts = sized.filter(F.col("n").isNotNull()).select("bits", F.explode(F.array(*masks)).alias("mask"))
-        crowded = materialize(parts.withColumn("value", F.col("bits").bitwiseAND(F.col("mask"))).distinct())
+            return reduce(DataFrame.unionByName, settled, cells)
+        named = cells.withColumn("cell", F.struct("mask", "value"))
+        sized = salted_join(named, too_large, "cell", sizes=too_large, spread_by="bits", how="left")
+        settled.append(sized.filter(F.col("n").isNull()).select(cells.columns))
+        crowded = sized.filter(F.col("n").isNotNull())
+
+
+def _cut_cells(crowded: DataFrame, n_blocks: int, leaves_per_trie: int) -> DataFrame:
+    """Each fingerprint of a cell of `n`, once for every block that is cut from the bits outside the cell's mask."""
+    # Evenly spread bits would fill a sixteenth of a trie. A cell that was cut before is dense and takes more.
+    wanted = F.ceil(F.log2(F.col("n") / leaves_per_trie * 16)) + F.bit_count("mask")
+    width = F.least(wanted, F.floor((_BITS - F.bit_count("mask")) / n_blocks)).cast("int")
+    every_bit = F.array(*(F.shiftleft(F.lit(1).cast("long"), bit) for bit in reversed(range(_BITS))))
+    free = F.filter(every_bit, lambda bit: F.col("mask").bitwiseAND(bit) == 0)
+    masks = (
+        F.aggregate(F.slice(free, block * width + 1, width), "mask", lambda mask, bit: mask.bitwiseOR(bit))
+        for block in range(n_blocks)
+    )
+    parts = crowded.select("bits", F.explode(F.array(*masks)).alias("mask"))
+    return parts.withColumn("value", F.col("bits").bitwiseAND(F.col("mask"))).distinct()
 
 
 def _fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:

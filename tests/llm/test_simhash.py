@@ -27,7 +27,8 @@ def clustered_fingerprints(count):
 
 def expected_classes(texts):
     prints = {doc_id: brute_force.fingerprint(text) for doc_id, text in texts.items()}
-    return {doc_id: (f"{prints[doc_id]:016x}", first) for doc_id, first in brute_force.smallest_reachable(prints).items()}
+    firsts = brute_force.smallest_reachable(prints)
+    return {doc_id: (f"{prints[doc_id]:016x}", firsts[doc_id]) for doc_id in texts}
 
 
 @given(st.text("aBÉ \t\n\x0b\x1c\xa0😀", max_size=30))
