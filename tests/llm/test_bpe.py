@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from gripewatch.llm import bpe, queries
 from tests.llm.corpus import by_id, given_tokenizer, sha256, stored_column, table
 
-PIECES = ["<|endoftext|>", "<|", "'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "aa", "1", "½", "😀", "語"]
+PIECES = ["<|endoftext|>", "<|", "'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "aa", *"\x85\xa01½😀語"]
 
 
 @pytest.fixture(scope="module")

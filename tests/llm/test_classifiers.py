@@ -29,7 +29,8 @@ def model(spark):
 def test_document_labels_teach_which_sentence_offends(spark, model):
     texts = {1: "W1 w2. W3 GRUMBY w4!\nW5 w6?", 2: "w1 w2. " * 50, 3: None, 4: "w7 w8. " * 20_000 + "grumbs"}
     scored = by_id(toxicity.score_toxicity(table(spark, texts.items()), model), "predicted", "offending_sentences")
-    assert {doc_id: (flag, [(s.sentence_no, s.sentence) for s in found]) for doc_id, (flag, found) in scored.items()} == {
+    located = {key: (flag, [(no, sentence) for no, _, sentence in found]) for key, (flag, found) in scored.items()}
+    assert located == {
         1: (1, [(1, "W3 GRUMBY w4!")]),
         2: (0, []),
         3: (0, []),
@@ -68,7 +69,7 @@ def test_resampling_keeps_good_documents_that_were_not_in_the_target(spark, larg
     target = docs.join(labels.filter((F.col("quality") == 1) & (F.col("doc_id") % 2 == 0)), "doc_id", "left_semi")
     drawn = by_id(importance.resample(docs, importance.fit_log_ratios(target, docs), 0.85), "selected", "draw")
     assert sorted(drawn.values(), key=lambda row: row[1]) == [(draw <= 8500, draw) for draw in range(1, 10_001)]
-    held_out = {doc_id: label for doc_id, label in stored_column(large_sample, "labels", "quality").items() if doc_id % 2}
+    held_out = {key: label for key, label in stored_column(large_sample, "labels", "quality").items() if key % 2}
     junk, good = (np.mean([drawn[doc_id][0] for doc_id in held_out if held_out[doc_id] == label]) for label in (0, 1))
     assert good > 0.97
     assert junk < 0.03
@@ -85,6 +86,6 @@ def test_documents_are_drawn_in_proportion_to_their_weight_however_they_are_spli
 
 def test_the_quality_query_selects_the_share_that_is_labelled_good(spark, sample):
     labels = stored_column(sample, "labels", "quality")
-    selected = {doc_id for doc_id, (kept,) in by_id(queries.quality_resampling(spark, sample), "selected").items() if kept}
+    selected = set(by_id(queries.quality_resampling(spark, sample).filter("selected")))
     assert len(selected) == round(1000 * np.mean(list(labels.values())))
     assert np.mean([(doc_id in selected) == label for doc_id, label in labels.items()]) > 0.95

@@ -42,7 +42,7 @@ OPERATORS = {
         PASSAGE,
     ),
     "toxicity": (partial(toxicity.score_toxicity, model=NO_CUES), "predicted", 0, 0),
-    "quality": (lambda docs: importance.resample(docs, importance.fit_log_ratios(docs, docs), 1), "selected", True, True),
+    "quality": (lambda docs: importance.resample(docs, importance.fit_log_ratios(docs, docs), 1), "selected", 1, 1),
 }
 
 
