@@ -66,7 +66,8 @@ def _weighed_sentences(items: DataFrame, weights: DataFrame) -> DataFrame:
         .withColumn("raw_text", strip(F.col("raw_text")))
         .withColumn("words", distinct_words("raw_text"))
     )
-    terms = sentences.withColumn("word", F.explode("words")).select(*place, F.struct("root_cause", "word").alias("term"))
+    each_word = sentences.withColumn("word", F.explode("words"))
+    terms = each_word.select(*place, F.struct("root_cause", "word").alias("term"))
     weighed = salted_join(terms, weights, "term", spread_by="review_id", how="left")
     mean = F.avg(F.coalesce("weight", F.lit(0))).cast(_WEIGHT)
     return sentences.join(weighed.groupBy(place).agg(mean.alias("weight")), place)

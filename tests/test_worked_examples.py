@@ -190,7 +190,9 @@ def test_a_tag_is_stale_only_if_the_last_text_first_came_after_it(run):
     }
     items = [{"review_id": name, "tagged_at": None if name == "untimed" else AS_OF} for name in edits]
     feed = [
-        {"review_id": name, "raw_text": text, "received_at": AS_OF + delay} for name in edits for text, delay in edits[name]
+        {"review_id": name, "raw_text": text, "received_at": AS_OF + delay}
+        for name in edits
+        for text, delay in edits[name]
     ]
     assert run(tagging.stale_tags, items, raw_feedback=incoming_records(feed)) == table(
         ("edited", 10, AS_OF + SECOND, AS_OF, "billing", "Please refund me.", "new"),
@@ -263,7 +265,9 @@ def test_agreement_uses_last_answers_and_has_no_kappa_when_chance_explains_all(r
     calls = [call("abcd", *[UI_TAG] * 4), call("abcd", TAG, TAG, UI_TAG, UI_TAG)]
     calls += [call("abcde", TAG, TAG, TAG, UI_TAG, TAG, model_name="Z"), call([None], TAG, model_name="apart")]
     assert run(quality.model_agreement, model_calls=call_records(calls)) == table(
-        ("Z", "m", "sentiment", 4, 1.0, None), ("Z", "m", "root_cause", 4, 0.75, 0.5), ("Z", "m", "urgency", 4, 1.0, None)
+        ("Z", "m", "sentiment", 4, 1.0, None),
+        ("Z", "m", "root_cause", 4, 0.75, 0.5),
+        ("Z", "m", "urgency", 4, 1.0, None),
     )
 
 
@@ -312,4 +316,6 @@ def test_keywords_count_once_per_item_need_three_and_tie_by_code_point(run):
 def test_equal_lifts_go_to_the_more_frequent_word_and_the_gap_counts_nowhere(run):
     items = at(RECENT, 3, raw_text="old new") + at(AS_OF + DAY, 2, raw_text="old few") + at(AS_OF, raw_text="old old")
     items += at(RECENT - 2 * DAY, raw_text="old") + at(RECENT - SECOND, raw_text="new few")
-    assert run(mining.emerging_terms, items) == table(("billing", 1, "old", 6, 1, 1.0), ("billing", 2, "new", 3, 0, 1.0))
+    assert run(mining.emerging_terms, items) == table(
+        ("billing", 1, "old", 6, 1, 1.0), ("billing", 2, "new", 3, 0, 1.0)
+    )
