@@ -12,7 +12,7 @@ from gripewatch.llm.exact_dedup import drop_exact_copies
 from gripewatch.llm.queries import default_tokenizer, read_table, round_trip, toxicity_model
 from gripewatch.llm.simhash import drop_near_copies
 from gripewatch.llm.toxicity import drop_toxic
-from gripewatch.runtime.scratch import materialize
+from gripewatch.runtime import scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +53,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each stage's result is written as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result_path = scratch.transient_path(spark)
+        with scratch.scope(spark):
+            docs = scratch.save_table(stage(spark, docs, sf_dir), result_path)
     return docs

@@ -44,7 +44,8 @@ def set_aside(table: DataFrame, used: Sequence[str] = _DOCUMENT_COLUMNS) -> Data
 def keyed(docs: DataFrame) -> DataFrame:
     """The documents with their further columns set aside, and the `DOC_KEY` that identifies and orders them."""
     doc_no = F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_ALL_IDS))
-    return set_aside(docs).withColumns({"doc_no": doc_no, "text_hash": F.xxhash64(whole_text())})
+    key = {"doc_no": doc_no, "text_hash": F.xxhash64(whole_text())}
+    return set_aside(docs).withColumns({"text": F.col("text").cast("string"), **key})
 
 
 def with_results(
