@@ -9,7 +9,7 @@ from gripewatch.analytics.periods import Periods
 from gripewatch.detection.explain import condense_with_samples
 from gripewatch.extract import Extract
 from gripewatch.plans import report
-from gripewatch.runtime.scratch import save_table
+from gripewatch.runtime.scratch import save_table, scope
 from gripewatch.runtime.session import run_together
 from gripewatch.schemas import LABEL_COLUMNS
 from gripewatch.taxonomy import FOCUS_CAUSE
@@ -45,9 +45,11 @@ class Analysis:
 
 def run_analyses(spark: SparkSession, location: str, periods: Periods, output: str) -> DataFrame:
     """Publish the four analyses of the warehouse at `location` under `output`, and return the scorecard."""
-    return Analysis(Extract(spark, location), periods).publish_tables(output)
+    with scope(spark):
+        return Analysis(Extract(spark, location), periods).publish_tables(output)
 
 
 def run_report(spark: SparkSession, location: str, periods: Periods, path: str, focus: str = FOCUS_CAUSE) -> DataFrame:
     """Publish the dashboard report of the warehouse at `location` as the JSON file `path`, and return it."""
-    return Analysis(Extract(spark, location), periods, focus).publish_report(path)
+    with scope(spark):
+        return Analysis(Extract(spark, location), periods, focus).publish_report(path)

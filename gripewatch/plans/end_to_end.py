@@ -8,7 +8,7 @@ from gripewatch.analytics.periods import Periods
 from gripewatch.extract import Extract
 from gripewatch.plans.analyse import Analysis
 from gripewatch.plans.load import load_warehouse
-from gripewatch.runtime.scratch import save_table
+from gripewatch.runtime.scratch import save_table, scope
 from gripewatch.schemas import FEEDBACK_COLUMNS
 from gripewatch.sources.feed import latest_versions, read_feed, rejected_rows, sound_rows
 from gripewatch.tagging.hand_labels import STANDARD_SUMMARIES, tag_from_labels
@@ -27,8 +27,9 @@ def run_offline(
 
     `output` receives the tagged rows, the four result tables and the report.
     """
-    tagged = tag_from_labels(read_feed(spark, source), summaries)
-    return _load_and_publish(_save_tagged(tagged, output), location, output, periods)
+    with scope(spark):
+        tagged = tag_from_labels(read_feed(spark, source), summaries)
+        return _load_and_publish(_save_tagged(tagged, output), location, output, periods)
 
 
 def run_with_model(
@@ -39,12 +40,13 @@ def run_with_model(
     Only the last sound version of each id is paid for. `output` receives the rejected feed rows, the tagged
     rows, the four result tables and the report.
     """
-    feed = read_feed(spark, source)
-    save_table(rejected_rows(feed), f"{output}/quarantine")
-    items = latest_versions(sound_rows(feed), *FEEDBACK_COLUMNS[1:])
-    tagged = _save_tagged(tagger.tag(items, ["review_id"]), output)
-    report_statuses(tagged)
-    return _load_and_publish(tagged, location, output, periods)
+    with scope(spark):
+        feed = read_feed(spark, source)
+        save_table(rejected_rows(feed), f"{output}/quarantine")
+        items = latest_versions(sound_rows(feed), *FEEDBACK_COLUMNS[1:])
+        tagged = _save_tagged(tagger.tag(items, ["review_id"]), output)
+        report_statuses(tagged)
+        return _load_and_publish(tagged, location, output, periods)
 
 
 def _save_tagged(tagged: DataFrame, output: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from gripewatch.functions.times import parse_time
 from gripewatch.runtime import files
-from gripewatch.runtime.scratch import materialize
+from gripewatch.runtime.scratch import materialize, scope
 from gripewatch.runtime.session import run_together, ship_package
 from gripewatch.schemas import FEEDBACK, FEEDBACK_COLUMNS, LONG, STRING, schema_of
 from gripewatch.sources.batch_table import BatchTable
@@ -42,6 +42,10 @@ class LandingIngest:
         A run counts only once it has published its progress, as its last step. One that stops before that is
         replaced by the next, which has the same batch number. `feed_seq` counts the records of all runs.
         """
+        with scope(self._spark):
+            return self._ingest(landing_folder, large_file_bytes)
+
+    def _ingest(self, landing_folder: str, large_file_bytes: int) -> int:
         batch_id, next_seq = self._read_progress()
         listed = list_files(self._spark, landing_folder)
         new_files = materialize(listed.join(self._files_read.read(before=batch_id), "file", "left_anti"))
