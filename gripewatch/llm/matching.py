@@ -7,7 +7,7 @@ is therefore one record from each task, and one in the memory of the bucket that
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gripewatch.llm.batches import runs, starts_run, text_slices
+from gripewatch.llm.batches import runs, scramble, starts_run, text_slices
 from gripewatch.llm.documents import DOC_KEY, whole_text
 from gripewatch.runtime.session import ship_package, task_count
 
@@ -26,6 +26,8 @@ BUFFER_BYTES = 24 << 20
 RECORD_HEAD = [("key", "<u8"), ("doc_no", "<i8"), ("text_hash", "<i8")]
 FINDING = np.dtype([("doc_no", "<i8"), ("text_hash", "<i8"), ("value", "<i8")])
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Matcher(ABC):
     """One search for equal passages: which records documents yield, and what equal records mean."""
@@ -83,19 +85,11 @@ def bucket_count(rows: DataFrame) -> int:
 def match(rows: DataFrame, matcher: Matcher, n_buckets: int) -> DataFrame:
     """Run a search over keyed documents. Gives `DOC_KEY` and `found`, the sorted findings, where there are any."""
     ship_package(rows.sparkSession)
-    packed = ", ".join(["bucket int", *(f"{name} binary" for name in _packed_columns(matcher))])
     # What a task settles by itself depends on the order of its rows, which must be the same if it is run again.
-    blocks = rows.sortWithinPartitions(DOC_KEY).mapInArrow(partial(_deal, matcher, n_buckets), packed)
-
-    def read_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_by_document(found) for found in _gathered(_search_bucket(matcher, batches)))
-
-    found = (
-        blocks.repartitionById(task_count(rows.sparkSession), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(read_bucket, "doc_no long, text_hash long, found array<long>")
-    )
-    return found.groupBy(DOC_KEY).agg(F.sort_array(F.flatten(F.collect_set("found"))).alias("found"))
+    in_order = rows.sortWithinPartitions(DOC_KEY)
+    records = in_order.mapInArrow(partial(_deal, matcher, n_buckets), _blocks(open=matcher.record, found=FINDING))
+    found = _per_bucket(records, partial(_search_bucket, matcher, n_buckets), _blocks(found=FINDING))
+    return _per_bucket(found, _by_document, "doc_no long, text_hash long, found array<long>")
 
 
 def new_records(dtype: np.dtype, docs: pa.RecordBatch, owners: np.ndarray, **fields: np.ndarray | int) -> np.ndarray:
@@ -138,18 +132,28 @@ def is_among(keys: np.ndarray, low_halves: np.ndarray) -> np.ndarray:
     return low_halves.take(np.searchsorted(low_halves, wanted), mode="clip") == wanted
 
 
-def _deal(matcher: Matcher, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle a task's records among themselves, and pack what is left and what was found by bucket."""
+def _per_bucket(blocks: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Stream the blocks of each bucket through `work`."""
+
+    def read_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return work(batches)
+
+    dealt = blocks.repartitionById(task_count(blocks.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(read_bucket, schema)
+
+
+def _deal(matcher: Matcher, n_buckets: int, batches: Batches) -> Batches:
+    """Settle a task's records among themselves, and pack what is left and what was found."""
     for records in _gathered(records for docs in text_slices(batches) for records in matcher.extract(docs)):
-        records, found = _settle(matcher, records)
-        record_buckets = ((records["key"] >> 32) * n_buckets >> 32).astype(np.int32)
-        finding_buckets = (found["text_hash"] ^ found["doc_no"]) % n_buckets
-        buckets = np.union1d(record_buckets[starts_run(record_buckets)], finding_buckets).astype(np.int32)
-        columns = [*_pack(records, record_buckets, buckets), *_pack(found, finding_buckets, buckets)]
-        yield pa.record_batch([buckets, *columns], ["bucket", *_packed_columns(matcher)])
+        still_open, found = _settle(matcher, records)
+        yield _pack(n_buckets, open=still_open, found=found)
 
 
-def _search_bucket(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _search_bucket(matcher: Matcher, n_buckets: int, batches: Batches) -> Batches:
+    return (_pack(n_buckets, found=found) for found in _gathered(_findings_in_bucket(matcher, batches)))
+
+
+def _findings_in_bucket(matcher: Matcher, batches: Batches) -> Iterator[np.ndarray]:
     waiting, limit = [], BUFFER_BYTES
     for batch in batches:
         yield _unpack(batch, "found", FINDING)
@@ -192,39 +196,57 @@ def _drain(arrays: list[np.ndarray]) -> np.ndarray:
     return joined
 
 
-def _by_document(found: np.ndarray) -> pa.RecordBatch:
-    found = found.take(np.lexsort([found["value"], found["text_hash"] ^ found["doc_no"]]))
-    found = found.compress(starts_run(*(found[name] for name in FINDING.names)))
+def _by_document(batches: Batches) -> Batches:
+    """One row for each document of a bucket. A document that is listed many times has its findings once."""
+    found = np.empty(0, FINDING)
+    for more in _gathered(_unpack(batch, "found", FINDING) for batch in batches):
+        found = _drain([found, more])
+        found = found.take(np.lexsort([found["value"], found["text_hash"], found["doc_no"]]))
+        found = found.compress(starts_run(*(found[name] for name in FINDING.names)))
     starts, _ = runs(found["doc_no"], found["text_hash"])
     values = pa.ListArray.from_arrays(np.append(starts, len(found)).astype(np.int32), found["value"].copy())
-    return pa.record_batch([*(found[name][starts] for name in DOC_KEY), values], [*DOC_KEY, "found"])
+    yield pa.record_batch([*(found[name][starts] for name in DOC_KEY), values], [*DOC_KEY, "found"])
 
 
-def _packed_columns(matcher: Matcher) -> list[str]:
-    return [*(f"open_{name}" for name in matcher.record.names), *(f"found_{name}" for name in FINDING.names)]
+def _blocks(**kinds: np.dtype) -> str:
+    """The schema of packed records: a binary column for each field of each kind."""
+    return ", ".join(["bucket int", *(f"{kind}_{name} binary" for kind, dtype in kinds.items() for name in dtype.names)])
 
 
-def _sent_as(dtype: np.dtype, name: str) -> np.dtype:
-    return np.dtype("<u4") if name == "key" else dtype[name]
+def _pack(n_buckets: int, **kinds: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket that gets anything. Open records go by their key, and findings by their document."""
+    bucket_of = {}
+    for kind, records in kinds.items():
+        spread = records["key"] if kind == "open" else scramble((records["text_hash"] ^ records["doc_no"]).view("u8"))
+        bucket_of[kind] = ((spread >> 32) * n_buckets >> 32).view(np.int64)
+    buckets = np.flatnonzero(np.bincount(np.concatenate(list(bucket_of.values()))))
+    columns = {"bucket": pa.array(buckets, pa.int32())}
+    for kind, records in kinds.items():
+        # With a document's records side by side, its id and hash compress to almost nothing.
+        order = np.argsort(bucket_of[kind] << 32 | records["doc_no"] & 0xFFFFFFFF)
+        borders = np.append(np.searchsorted(bucket_of[kind][order], buckets), len(records))
+        in_order = records.take(order)
+        for name in records.dtype.names:
+            columns[f"{kind}_{name}"] = _pack_field(in_order[name], _sent_as(records.dtype, name), borders)
+    return pa.record_batch(columns)
 
 
-def _pack(records: np.ndarray, bucket_of: np.ndarray, buckets: np.ndarray) -> Iterator[pa.Array]:
-    """A binary column for each field, with a row for each of `buckets`. Ordered by document, it compresses well."""
-    order = np.argsort(bucket_of.astype(np.int64) << 32 | records["doc_no"] & 0xFFFFFFFF)
-    offsets = np.append(np.searchsorted(bucket_of[order], buckets), len(records))
-    for name in records.dtype.names:
-        sent = _sent_as(records.dtype, name)
-        values = records[name].take(order, axis=0).astype(sent.base, copy=False)
-        buffers = [None, pa.py_buffer((offsets * sent.itemsize).astype(np.int32)), pa.py_buffer(values.ravel())]
-        yield pa.Array.from_buffers(pa.binary(), len(buckets), buffers)
+def _pack_field(values: np.ndarray, sent_as: np.dtype, borders: np.ndarray) -> pa.Array:
+    values = np.ascontiguousarray(values, sent_as.base)
+    buffers = [None, pa.py_buffer((borders * sent_as.itemsize).astype(np.int32)), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
 
 
 def _unpack(batch: pa.RecordBatch, kind: str, dtype: np.dtype) -> np.ndarray:
-    fields = {
-        name: np.frombuffer(b"".join(batch[f"{kind}_{name}"].to_pylist()), _sent_as(dtype, name))
-        for name in dtype.names
-    }
+    fields = {}
+    for name in dtype.names:
+        blocks = batch[f"{kind}_{name}"].to_pylist()
+        fields[name] = np.frombuffer(b"".join(blocks), _sent_as(dtype, name))
     records = np.empty(len(fields["doc_no"]), dtype)
     for name, values in fields.items():
         records[name] = values
     return records
+
+
+def _sent_as(dtype: np.dtype, name: str) -> np.dtype:
+    return np.dtype("<u4") if name == "key" else dtype[name]
