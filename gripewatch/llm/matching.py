@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -233,7 +234,11 @@ def _pack(n_buckets: int, **kinds: np.ndarray) -> pa.RecordBatch:
 
 def _pack_field(values: np.ndarray, sent_as: np.dtype, borders: np.ndarray) -> pa.Array:
     values = np.ascontiguousarray(values, sent_as.base)
-    buffers = [None, pa.py_buffer((borders * sent_as.itemsize).astype(np.int32)), pa.py_buffer(values.ravel())]
+    if sent_as.shape:
+        # The shuffle's own compression looks only for repeats, and short, unrelated texts have few.
+        compressor = zstandard.ZstdCompressor(level=1)
+        return pa.array([compressor.compress(block.tobytes()) for block in np.split(values, borders[1:-1])])
+    buffers = [None, pa.py_buffer((borders * sent_as.itemsize).astype(np.int32)), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
 
 
@@ -241,6 +246,8 @@ def _unpack(batch: pa.RecordBatch, kind: str, dtype: np.dtype) -> np.ndarray:
     fields = {}
     for name in dtype.names:
         blocks = batch[f"{kind}_{name}"].to_pylist()
+        if dtype[name].shape:
+            blocks = map(zstandard.ZstdDecompressor().decompress, blocks)
         fields[name] = np.frombuffer(b"".join(blocks), _sent_as(dtype, name))
     records = np.empty(len(fields["doc_no"]), dtype)
     for name, values in fields.items():
