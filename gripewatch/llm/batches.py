@@ -87,6 +87,12 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def has_equal_neighbour(values: np.ndarray) -> np.ndarray:
+    """Whether each value is part of a run of two or more."""
+    is_start = starts_run(values)
+    return ~(is_start & np.roll(is_start, -1))
+
+
 def run_heads(is_start: np.ndarray) -> np.ndarray:
     """For each row, the first row of its run."""
     return np.maximum.accumulate(np.where(is_start, np.arange(len(is_start)), 0))

@@ -26,6 +26,7 @@ from gripewatch.llm.batches import (
     concatenate,
     eight_bytes_at,
     expand,
+    has_equal_neighbour,
     run_heads,
     runs,
     scramble,
@@ -42,7 +43,7 @@ CROWDED_DOCUMENTS = 2_000
 MAX_CROWDED_ANCHORS = 1_000_000
 
 _POSITIONS_PER_SCAN = 1 << 16
-_SNIPPETS_PER_SORT = 1 << 12
+_SNIPPETS_PER_SORT = 1 << 13
 _CUT = "n_bytes long, n_removed long, removed_spans array<struct<start:long,end:long>>, kept_bytes binary"
 
 
@@ -180,8 +181,7 @@ class _SuffixArrays(matching.Matcher):
         still_open, found = [], []
         for snippets in _in_parts(records):
             rows = np.arange(len(snippets))
-            suffixes = Suffixes(snippets["bytes"], rows, np.zeros_like(rows), snippets["length"])
-            copied = _in_earlier_document(suffixes, snippets["key"], snippets, rows)
+            copied = _in_earlier_document(snippets, rows, np.zeros_like(rows), snippets["length"].astype(np.int64))
             copies = snippets.compress(copied)
             still_open.append(snippets.compress(~copied))
             found.append(matching.findings(copies, copies["start"], copies["start"] + copies["length"]))
@@ -189,18 +189,12 @@ class _SuffixArrays(matching.Matcher):
 
     def finish(self, records: np.ndarray) -> np.ndarray:
         order = np.argsort(records["key"])
-        _, sizes = runs(records["key"][order])
-        in_company = records.take(order[np.repeat(sizes > 1, sizes)])
+        in_company = records.take(order[has_equal_neighbour(records["key"][order])])
         return np.concatenate([super().finish(records), *map(self._partial_copies, _in_parts(in_company))])
 
     def _partial_copies(self, snippets: np.ndarray) -> np.ndarray:
         rows, columns = expand(snippets["length"] - self.min_bytes + 1)
-        # Equal suffixes have their anchor at the same distance, so only those are sorted together.
-        anchor_no = np.cumsum(starts_run(snippets["key"]))
-        group = anchor_no[rows] * self.width + snippets["anchor"][rows] - columns
-        by_group = np.argsort(group, kind="stable")
-        suffixes = Suffixes(snippets["bytes"], rows[by_group], columns[by_group], np.full(len(rows), self.min_bytes))
-        copied = np.sort(by_group[_in_earlier_document(suffixes, group[by_group], snippets, rows[by_group])])
+        copied = np.flatnonzero(_in_earlier_document(snippets, rows, columns, np.full(len(rows), self.min_bytes)))
         first, count = runs(rows[copied], copied - np.arange(len(copied)))
         copies = snippets.take(rows[copied[first]])
         start = copies["start"] + columns[copied[first]]
@@ -226,13 +220,21 @@ def _in_parts(snippets: np.ndarray) -> Iterator[np.ndarray]:
         yield part.compress(starts_run(*(part[name] for name in order)))
 
 
-def _in_earlier_document(suffixes: Suffixes, group: np.ndarray, snippets: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Which suffixes equal one of an earlier document. Inside a group they must be given earliest first."""
-    order, common = sort_suffixes(suffixes, group)
-    earliest = order[run_heads(common < suffixes.length[order])]
-    copied = np.zeros(len(order), bool)
+def _in_earlier_document(snippets: np.ndarray, rows: np.ndarray, columns: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Which of the given suffixes of `_in_parts` snippets equal, over `lengths` bytes, one of an earlier document."""
+    # Equal suffixes have the same anchor at the same distance and the same outer bytes, so only those are merged.
+    text = snippets["bytes"]
+    anchors = (np.cumsum(starts_run(snippets["key"])) * text.shape[1] + snippets["anchor"])[rows] - columns
+    group = (anchors << 8 | text[rows, columns]) << 8 | text[rows, columns + lengths - 1]
+    by_group = np.argsort(group, kind="stable")
+    by_group = by_group[has_equal_neighbour(group[by_group])]
+
+    order, common = sort_suffixes(Suffixes(text, rows[by_group], columns[by_group], lengths[by_group]), group[by_group])
+    suffix_array = by_group[order]
+    earliest = suffix_array[run_heads(common < lengths[suffix_array])]
+    copied = np.zeros(len(rows), bool)
     for name in DOC_KEY:
-        copied[order] |= snippets[name][rows[order]] != snippets[name][rows[earliest]]
+        copied[suffix_array] |= snippets[name][rows[suffix_array]] != snippets[name][rows[earliest]]
     return copied
 
 
