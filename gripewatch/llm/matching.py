@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from gripewatch.llm.batches import runs, scramble, starts_run, text_slices
 from gripewatch.llm.documents import DOC_KEY, whole_text
-from gripewatch.runtime.session import ship_package, task_count
+from gripewatch.runtime.scratch import materialize
+from gripewatch.runtime.session import ship_package, task_count, temporary_settings
 
 TEXT_BYTES_PER_BUCKET = 12 << 20
 BUFFER_BYTES = 24 << 20
@@ -93,6 +94,12 @@ def match(rows: DataFrame, matcher: Matcher, n_buckets: int) -> DataFrame:
     return _per_bucket(found, _by_document, "doc_no long, text_hash long, found array<long>")
 
 
+def find_shared(rows: DataFrame, anchors: SharedAnchors, n_buckets: int) -> DataFrame:
+    """`match` the anchors and write the result down. The shuffle files are freed at once for the search that follows."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(match(rows, anchors, n_buckets))
+
+
 def new_records(dtype: np.dtype, docs: pa.RecordBatch, owners: np.ndarray, **fields: np.ndarray | int) -> np.ndarray:
     """Records with the given fields, of the documents in the rows `owners`."""
     records = np.empty(len(owners), dtype)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from gripewatch.llm import matching
 from gripewatch.llm.batches import expand, slice_udf, starts_run, utf8
 from gripewatch.llm.documents import DOC_KEY, keyed, with_results
-from gripewatch.runtime.scratch import materialize
 
 WINDOW_WORDS = 20
 MIN_ANCHOR_WORDS = 8
@@ -54,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     rows = keyed(docs)
     texts = rows.select("doc_id", "text", *DOC_KEY)
     n_buckets = matching.bucket_count(rows)
-    shared = materialize(matching.match(texts, _Anchors(cover), n_buckets))
+    shared = matching.find_shared(texts, _Anchors(cover), n_buckets)
     repeats = matching.match(texts.join(shared, DOC_KEY), _Extensions(cover), n_buckets)
     cut = slice_udf(docs.sparkSession, _cut_all, _CUT)(F.struct("text", "found"))
     edited = rows.join(repeats, DOC_KEY, "left").withColumn("cut", cut)

@@ -36,7 +36,6 @@ from gripewatch.llm.batches import (
 )
 from gripewatch.llm.documents import DOC_KEY, keyed, with_results
 from gripewatch.llm.suffix_sort import Suffixes, sort_suffixes
-from gripewatch.runtime.scratch import materialize
 
 MIN_BYTES = 50
 CROWDED_DOCUMENTS = 2_000
@@ -65,7 +64,7 @@ def remove_repeated_bytes(
     rows = keyed(docs)
     texts = rows.select("doc_id", "text", *DOC_KEY)
     n_buckets = matching.bucket_count(rows)
-    shared = materialize(matching.match(texts, _Anchors(min_bytes), n_buckets))
+    shared = matching.find_shared(texts, _Anchors(min_bytes), n_buckets)
     sorter = _SuffixArrays(min_bytes, _crowded_anchors(shared, crowded_documents))
     repeats = matching.match(texts.join(shared, DOC_KEY), sorter, n_buckets)
     cut = slice_udf(docs.sparkSession, _cut_all, _CUT)(F.struct("text", "found"))
