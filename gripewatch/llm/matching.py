@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gripewatch.llm.batches import runs, scramble, starts_run, text_slices
+from gripewatch.llm.batches import has_equal_neighbour, runs, scramble, starts_run, text_slices
 from gripewatch.llm.documents import DOC_KEY, whole_text
 from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import ship_package, task_count, temporary_settings
@@ -95,7 +95,7 @@ def match(rows: DataFrame, matcher: Matcher, n_buckets: int) -> DataFrame:
 
 
 def find_shared(rows: DataFrame, anchors: SharedAnchors, n_buckets: int) -> DataFrame:
-    """`match` the anchors and write the result down. The shuffle files are freed at once for the search that follows."""
+    """`match` the anchors, write the result down, and free the shuffle files for the search that follows."""
     with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize(match(rows, anchors, n_buckets))
 
@@ -177,8 +177,7 @@ def _findings_in_bucket(matcher: Matcher, batches: Batches) -> Iterator[np.ndarr
 
 def _settle(matcher: Matcher, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(np.ascontiguousarray(records["key"]))
-    _, sizes = runs(records["key"][order])
-    alone = np.repeat(sizes == 1, sizes)
+    alone = ~has_equal_neighbour(records["key"][order])
     if alone.all():
         return records.take(order), np.empty(0, FINDING)
     still_open, found = matcher.settle(records.take(order[~alone]))
@@ -218,7 +217,8 @@ def _by_document(batches: Batches) -> Batches:
 
 def _blocks(**kinds: np.dtype) -> str:
     """The schema of packed records: a binary column for each field of each kind."""
-    return ", ".join(["bucket int", *(f"{kind}_{name} binary" for kind, dtype in kinds.items() for name in dtype.names)])
+    fields = (f"{kind}_{name} binary" for kind, dtype in kinds.items() for name in dtype.names)
+    return ", ".join(["bucket int", *fields])
 
 
 def _pack(n_buckets: int, **kinds: np.ndarray) -> pa.RecordBatch:

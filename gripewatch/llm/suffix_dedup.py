@@ -74,11 +74,10 @@ def remove_repeated_bytes(
 
 
 class _Snippets(NamedTuple):
-    """Runs of `count` suffixes from `start` on that have the anchor `key`, which stands at `anchor`."""
+    """Runs of `count` suffixes from `start` on that have the anchor `key`."""
 
     start: np.ndarray
     count: np.ndarray
-    anchor: np.ndarray
     key: np.ndarray
 
     def where(self, wanted: np.ndarray) -> "_Snippets":
@@ -91,20 +90,19 @@ def _scan(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> Iterator[_Sn
     choices = min_bytes - anchor_bytes + 1
     for first in range(0, len(data) - min_bytes + 1, _POSITIONS_PER_SCAN):
         piece = data[first : first + _POSITIONS_PER_SCAN + min_bytes - 1]
-        hashes = _hash_strings(piece, anchor_bytes)
-        # With its position in the low bits, the least value of a range names the leftmost lowest hash.
-        least = (hashes & ~np.uint64(0xFFFFFFFF)) | np.arange(len(hashes), dtype=np.uint64)
-        covered = 1
+        anchors, covered = _hash_strings(piece, anchor_bytes), 1
         while covered < choices:
             step = min(covered, choices - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+            anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
 
-        opens = starts_run(least)
+        opens = starts_run(anchors)
         borders = np.concatenate([offsets, offsets - min_bytes + 1]) - first
-        opens[borders[(borders >= 0) & (borders < len(least))]] = True
-        start = np.flatnonzero(opens)
-        anchor = least[start].astype(np.uint32).astype(np.int64)
-        snippets = _Snippets(first + start, np.diff(start, append=len(least)), first + anchor, scramble(hashes[anchor]))
+        opens[borders[(borders >= 0) & (borders < len(anchors))]] = True
+        run_starts = np.flatnonzero(opens)
+        # Only periodic text keeps its anchor for more suffixes than a snippet holds.
+        run, number = expand(-(-np.diff(run_starts, append=len(anchors)) // choices))
+        start = run_starts[run] + number * choices
+        snippets = _Snippets(first + start, np.diff(start, append=len(anchors)), scramble(anchors[start]))
         yield snippets.where(snippets.start + min_bytes <= offsets[_owners(offsets, snippets) + 1])
 
 
@@ -146,8 +144,7 @@ class _SuffixArrays(matching.Matcher):
 
     @cached_property
     def record(self) -> np.dtype:
-        size = np.min_scalar_type(self.width)
-        fields = [("start", "<u4"), ("length", size), ("anchor", size), ("bytes", "u1", self.width)]
+        fields = [("start", "<u4"), ("length", np.min_scalar_type(self.width)), ("bytes", "u1", (self.width,))]
         return np.dtype([*matching.RECORD_HEAD, *fields])
 
     @property
@@ -172,15 +169,13 @@ class _SuffixArrays(matching.Matcher):
                     key=snippets.key,
                     start=snippets.start - offsets[owners],
                     length=length,
-                    anchor=snippets.anchor - snippets.start,
                     bytes=stretches[snippets.start] * (np.arange(self.width) < length[:, None]),
                 )
 
     def settle(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         still_open, found = [], []
         for snippets in _in_parts(records):
-            rows = np.arange(len(snippets))
-            copied = _in_earlier_document(snippets, rows, np.zeros_like(rows), snippets["length"].astype(np.int64))
+            copied = _in_other_document(snippets, np.arange(len(snippets)), _earliest_equal_snippet(snippets))
             copies = snippets.compress(copied)
             still_open.append(snippets.compress(~copied))
             found.append(matching.findings(copies, copies["start"], copies["start"] + copies["length"]))
@@ -192,12 +187,19 @@ class _SuffixArrays(matching.Matcher):
         return np.concatenate([super().finish(records), *map(self._partial_copies, _in_parts(in_company))])
 
     def _partial_copies(self, snippets: np.ndarray) -> np.ndarray:
-        rows, columns = expand(snippets["length"] - self.min_bytes + 1)
-        copied = np.flatnonzero(_in_earlier_document(snippets, rows, columns, np.full(len(rows), self.min_bytes)))
+        """Equal snippets that are still open lie in one document. The first of them is sorted for all."""
+        first_equal = _earliest_equal_snippet(snippets)
+        rows, columns = expand((snippets["length"] - self.min_bytes + 1) * (first_equal == np.arange(len(snippets))))
+        earliest = _earliest_equal(snippets, rows, columns, np.full(len(rows), self.min_bytes))
+        copied = np.flatnonzero(_in_other_document(snippets, rows, rows[earliest]))
         first, count = runs(rows[copied], copied - np.arange(len(copied)))
-        copies = snippets.take(rows[copied[first]])
-        start = copies["start"] + columns[copied[first]]
-        return matching.findings(copies, start, start + count + self.min_bytes - 1)
+        row, column = rows[copied[first]], columns[copied[first]]
+
+        owner, number = expand(np.bincount(row, minlength=len(snippets))[first_equal])
+        run = np.searchsorted(row, first_equal[owner]) + number
+        copies = snippets.take(owner)
+        start = copies["start"] + column[run]
+        return matching.findings(copies, start, start + count[run] + self.min_bytes - 1)
 
     def _one_by_one(self, snippets: _Snippets, data: np.ndarray) -> _Snippets:
         """Each suffix as a snippet of its own, anchored by all of its `min_bytes` bytes."""
@@ -206,7 +208,7 @@ class _SuffixArrays(matching.Matcher):
         rows, number = expand(snippets.count)
         start = snippets.start[rows] + number
         hashes = _hash_strings(data[start[0] : start[-1] + self.min_bytes], self.min_bytes)
-        return _Snippets(start, np.ones_like(start), start, scramble(hashes[start - start[0]]))
+        return _Snippets(start, np.ones_like(start), scramble(hashes[start - start[0]]))
 
 
 def _in_parts(snippets: np.ndarray) -> Iterator[np.ndarray]:
@@ -219,22 +221,29 @@ def _in_parts(snippets: np.ndarray) -> Iterator[np.ndarray]:
         yield part.compress(starts_run(*(part[name] for name in order)))
 
 
-def _in_earlier_document(snippets: np.ndarray, rows: np.ndarray, columns: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Which of the given suffixes of `_in_parts` snippets equal, over `lengths` bytes, one of an earlier document."""
-    # Equal suffixes have the same anchor at the same distance and the same outer bytes, so only those are merged.
-    text = snippets["bytes"]
-    anchors = (np.cumsum(starts_run(snippets["key"])) * text.shape[1] + snippets["anchor"])[rows] - columns
-    group = (anchors << 8 | text[rows, columns]) << 8 | text[rows, columns + lengths - 1]
+def _earliest_equal_snippet(snippets: np.ndarray) -> np.ndarray:
+    rows = np.arange(len(snippets))
+    return _earliest_equal(snippets, rows, np.zeros_like(rows), snippets["length"].astype(np.int64))
+
+
+def _earliest_equal(snippets: np.ndarray, rows: np.ndarray, columns: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each of the given suffixes of `_in_parts` snippets, the first that has the same `lengths` bytes."""
+    # As usual, a radix pass makes the buckets for the mergesort: by anchor, and by first, middle and last byte.
+    text, group = snippets["bytes"], np.cumsum(starts_run(snippets["key"]))[rows]
+    for offsets in (0, lengths // 2, lengths - 1):
+        group = group << 8 | text[rows, columns + offsets]
     by_group = np.argsort(group, kind="stable")
     by_group = by_group[has_equal_neighbour(group[by_group])]
 
-    order, common = sort_suffixes(Suffixes(text, rows[by_group], columns[by_group], lengths[by_group]), group[by_group])
-    suffix_array = by_group[order]
-    earliest = suffix_array[run_heads(common < lengths[suffix_array])]
-    copied = np.zeros(len(rows), bool)
-    for name in DOC_KEY:
-        copied[suffix_array] |= snippets[name][rows[suffix_array]] != snippets[name][rows[earliest]]
-    return copied
+    used, row = np.unique(rows[by_group], return_inverse=True)
+    order, common = sort_suffixes(Suffixes(text[used], row, columns[by_group], lengths[by_group]), group[by_group])
+    suffix_array, earliest = by_group[order], np.arange(len(rows))
+    earliest[suffix_array] = suffix_array[run_heads(common < lengths[suffix_array])]
+    return earliest
+
+
+def _in_other_document(snippets: np.ndarray, rows: np.ndarray, other_rows: np.ndarray) -> np.ndarray:
+    return np.logical_or.reduce([snippets[name][rows] != snippets[name][other_rows] for name in DOC_KEY])
 
 
 def _crowded_anchors(shared: DataFrame, crowded_documents: int) -> np.ndarray:

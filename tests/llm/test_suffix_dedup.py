@@ -53,9 +53,16 @@ def test_long_texts_are_cut_exactly_where_they_differ(spark):
     assert by_id(remove_repeated_bytes(table(spark, texts.items())), *RESULTS) == expected_edits(texts, 50)
 
 
+def test_megabytes_of_one_letter_are_removed_from_the_later_document_only(spark):
+    texts = {1: "a" * 2_000_000, 2: "b" + "a" * 60, 3: "ab" * 40 + "a" * 49, 4: "c" + "ab" * 500_000}
+    found = by_id(remove_repeated_bytes(table(spark, texts.items())), "removed_spans")
+    assert found == {1: ([],), 2: ([(1, 61)],), 3: ([(79, 129)],), 4: ([(1, 1_000_001)],)}
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     docs = table(spark, [(1, "abcé"), (2, "xabcè")])
-    assert by_id(remove_repeated_bytes(docs, 4), "kept_bytes", "kept_text")[2] == (b"x\xa8", "x\N{REPLACEMENT CHARACTER}")
+    kept = by_id(remove_repeated_bytes(docs, 4), "kept_bytes", "kept_text")
+    assert kept[2] == (b"x\xa8", "x\N{REPLACEMENT CHARACTER}")
 
 
 def test_the_query_equals_brute_force(spark, sample):
