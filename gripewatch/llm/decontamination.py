@@ -9,11 +9,12 @@ Shingles are compared as text, never as hashes. Everything runs as built-in Spar
 """
 
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gripewatch.llm.documents import DOC_KEY, keyed, lower_ascii, set_aside, whole_text, with_results
+from gripewatch.llm.documents import DOC_KEY, keyed, set_aside, whole_text, with_results
 from gripewatch.operators.joins import salted_join
 from gripewatch.runtime.scratch import materialize
 
@@ -22,8 +23,8 @@ SHINGLE_WORDS = 5
 CONTAMINATED_PERCENT = 5
 MAX_BROADCAST_BYTES = 64 << 20
 
-# Runs of digits, ASCII letters and any characters outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words end at every ASCII character that is not a letter or a digit.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _BYTES_PER_BROADCAST_ROW = 32
 
 
@@ -49,7 +50,7 @@ def mark_contamination(
     found = materialize(_occurrences(rows, windows, window_words, max_broadcast_bytes))
     of_items = salted_join(found.select(*DOC_KEY, "window").distinct(), windows, "window", spread_by="doc_no")
     items = of_items.groupBy(DOC_KEY).agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-    counted = rows.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
+    counted = rows.withColumn("n_words", F.size(_words()).cast("long"))
     marked = counted.join(_coverage(found).drop("n_words").join(items, DOC_KEY), DOC_KEY, "left")
     return with_results(
         marked.withColumn("n_hit", F.coalesce("n_hit", F.lit(0))),
@@ -146,7 +147,9 @@ def _contaminated(percent: int) -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(lower_ascii(whole_text()), F.lit(_WORD), 0)
+    """The lower-cased words of `text`. One translation and a split take a third of the time of a pattern."""
+    spaced = F.translate(whole_text(), ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _sliding(words: str, size: int) -> Column:

@@ -27,7 +27,7 @@ def test_five_percent_of_the_words_contaminate_a_document(spark):
 
 @pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
 def test_items_of_every_length_equal_brute_force_with_and_without_a_broadcast(spark, many_tasks, max_broadcast_bytes):
-    texts = patchwork(2, 80, ["a", "B", "b", "é", "É", "7", "😀"], [" ", " ", ", ", "_", "\n"], longest=25)
+    texts = patchwork(2, 80, ["a", "B", "b", "é", "É", "7", "😀"], [" ", " ", ", ", "_", "\x00"], longest=25)
     draw = random.Random(2)
     lenders = [text.split(" ") for text in texts.values() if text]
     items = [(number % 30, " ".join(draw.choice(lenders)[3 : 5 + number % 19])) for number in range(40)]
