@@ -1,6 +1,5 @@
 """Byte-level BPE: turning texts into token ids and back, with the vocabulary of a `tokenizers` JSON file."""
 
-import heapq
 import json
 import re
 import sys
@@ -8,7 +7,8 @@ import unicodedata
 from array import array
 from dataclasses import dataclass
 from functools import cache
-from itertools import groupby, pairwise
+from heapq import heapify, heappop, heappush
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -34,7 +34,7 @@ _NEWER_CHARACTERS = {
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LAST_BASIC_CHARACTER = 0xFFFF
 _BEYOND_BASIC = re.compile(r"[\U00010000-\U0010ffff]")
-_MERGED_AWAY = -1
+_NO_SYMBOL = -1
 
 
 def encode(docs: DataFrame, tokenizer: "Tokenizer") -> DataFrame:
@@ -59,11 +59,12 @@ def decode(tokens: DataFrame, tokenizer: "Tokenizer") -> DataFrame:
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A byte-level BPE model. `merges` gives the rank and the result of each pair of ids, packed as one number."""
+    """A byte-level BPE model: two ids merge at `ranks[left][right]`, into `merged_ids[rank]`."""
 
     spellings: list[bytes]
     byte_ids: list[int]
-    merges: dict[int, tuple[int, int]]
+    ranks: list[dict[int, int]]
+    merged_ids: list[int]
     special_ids: dict[str, int]
 
     @classmethod
@@ -82,11 +83,16 @@ class Tokenizer:
         to_bytes = {ord(character): byte for byte, character in enumerate(alphabet)}
         spelled = {token_id: token.translate(to_bytes).encode("latin-1") for token, token_id in ids.items()}
         spelled |= {token_id: token.encode() for token, token_id in special_ids.items()}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+        # The last entry is for the border of a word, which merges with nothing.
+        ranks = [{} for _ in range(max(spelled) + 2)]
+        for rank, (left, right) in enumerate(pairs):
+            ranks[ids[left]][ids[right]] = rank
         return cls(
             spellings=[spelled.get(token_id, b"") for token_id in range(max(spelled) + 1)],
             byte_ids=[ids[character] for character in alphabet],
-            merges={ids[left] << 32 | ids[right]: (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)},
+            ranks=ranks,
+            merged_ids=[ids[left + right] for left, right in pairs],
             special_ids=special_ids,
         )
 
@@ -96,27 +102,30 @@ class Tokenizer:
         Symbols form a doubly linked list and possible merges wait in a heap. An entry whose symbols have changed
         since it was pushed is skipped when it comes up, so a word of n bytes takes O(n log n) steps.
         """
-        merges = self.merges
-        symbols = [_MERGED_AWAY, *map(self.byte_ids.__getitem__, word), _MERGED_AWAY]
-        before, after = list(range(-1, len(word) + 1)), list(range(1, len(word) + 3))
+        ranks, size = self.ranks, len(word) + 2
+        symbols = [_NO_SYMBOL, *map(self.byte_ids.__getitem__, word), _NO_SYMBOL]
+        before, after = [*range(-1, size - 1)], [*range(1, size + 1)]
+        # An entry is a rank and a place as one number, which the heap compares faster than a pair.
         queue = [
-            (merge[0], place, merge)
-            for place, (left, right) in enumerate(pairwise(symbols))
-            if (merge := merges.get(left << 32 | right))
+            rank * size + place
+            for place in range(1, size - 2)
+            if (rank := ranks[symbols[place]].get(symbols[place + 1])) is not None
         ]
-        heapq.heapify(queue)
+        heapify(queue)
         while queue:
-            _, place, merge = heapq.heappop(queue)
+            rank, place = divmod(heappop(queue), size)
             partner = after[place]
-            if merges.get(symbols[place] << 32 | symbols[partner]) is not merge:
+            if ranks[symbols[place]].get(symbols[partner]) != rank:
                 continue
-            symbols[place], symbols[partner] = merge[1], _MERGED_AWAY
-            after[place] = after[partner]
-            before[after[place]] = place
-            for left in (before[place], place):
-                if merge := merges.get(symbols[left] << 32 | symbols[after[left]]):
-                    heapq.heappush(queue, (merge[0], left, merge))
-        return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
+            merged = symbols[place] = self.merged_ids[rank]
+            symbols[partner] = _NO_SYMBOL
+            left, right = before[place], after[partner]
+            after[place], before[right] = right, place
+            if (rank := ranks[symbols[left]].get(merged)) is not None:
+                heappush(queue, rank * size + left)
+            if (rank := ranks[merged].get(symbols[right])) is not None:
+                heappush(queue, rank * size + place)
+        return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
 
 class Encoder:
@@ -191,7 +200,7 @@ def _word_pattern(last_character: int) -> re.Pattern:
         "".join(f"{chr(first)}-{chr(last)}" for first, last in ranges[kind] if last <= last_character) for kind in "LN"
     )
     return re.compile(
-        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{_SPACES}{letters}{numbers}]+"
+        rf" ?[{letters}]+|'(?:s|t|re|ve|m|ll|d)| ?[{numbers}]+| ?[^{_SPACES}{letters}{numbers}]+"
         rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
     )
 
