@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gripewatch.functions.csv_text import leaves_quote_open
-from gripewatch.operators.numbering import number_blocks
+from gripewatch.operators.numbering import number_ranges
 from gripewatch.runtime.scratch import materialize
 
 _SPLIT = ["file", "split"]
@@ -46,8 +46,8 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
 def _place_lines(lines: DataFrame) -> DataFrame:
     """Give each line its own `row_no`, the `line_no` of its record, and whether it opens and closes that record."""
-    numbered, _ = number_blocks(_chain_lines(lines), F.struct(*_SPLIT))
-    entered = numbered.join(materialize(_chain_splits(numbered)), _SPLIT)
+    chained = materialize(_chain_lines(lines))
+    entered = chained.join(materialize(_chain_splits(chained)), _SPLIT).withColumn("row_no", _row_no())
     return entered.select(
         "file",
         "row_no",
@@ -78,22 +78,27 @@ def _chain_lines(lines: DataFrame) -> DataFrame:
         _chain(lines.withColumns(effects), in_split)
         .withColumns({**starts, "ends_split": F.lead(line).over(in_split).isNull()})
         .withColumns({name: line - _last_known(F.col(name), in_split) for name in starts})
-        .sortWithinPartitions(*_SPLIT, line)
+        .withColumn("lines_so_far", F.row_number().over(in_split))
         .drop("line")
     )
 
 
-def _chain_splits(numbered: DataFrame) -> DataFrame:
-    """Whether each split is `entered_open`, the line `carried` into it, and the one its file is `unclosed_from`."""
+def _chain_splits(chained: DataFrame) -> DataFrame:
+    """Each split's `first_row` and whether it is `entered_open`.
+
+    `carried` is the first line of the record that reaches into it, and `unclosed_from` that of the record which its
+    file leaves open, if any.
+    """
+    last_lines, _ = number_ranges(chained.filter("ends_split").drop("text"), _SPLIT, "lines_so_far")
     in_file = Window.partitionBy("file").orderBy("split")
     left_open = F.when(F.col("ends_open_if_closed"), F.col("last_start"))
     return (
-        _chain(numbered.filter("ends_split"), in_file)
+        _chain(last_lines.withColumnRenamed("row_no", "first_row"), in_file)
         .withColumn("entered_open", F.lag("ends_open_if_closed").over(in_file))
-        .withColumn("last_start", _last_known(F.col("row_no") - _for_entry("lines_before"), in_file))
+        .withColumn("last_start", _last_known(_row_no() - _for_entry("lines_before"), in_file))
         .withColumn("carried", F.lag("last_start").over(in_file))
         .withColumn("unclosed_from", F.max_by(left_open, "split").over(Window.partitionBy("file")))
-        .select(*_SPLIT, "entered_open", "carried", "unclosed_from")
+        .select(*_SPLIT, "first_row", "entered_open", "carried", "unclosed_from")
     )
 
 
@@ -112,6 +117,10 @@ def _chain(effects: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
+def _row_no() -> Column:
+    return F.col("first_row") + F.col("lines_so_far") - 1
+
+
 def _last_known(value: Column, order: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(order)
 
