@@ -57,6 +57,24 @@ def decode(tokens: DataFrame, tokenizer: "Tokenizer") -> DataFrame:
     return with_results(set_aside(tokens, used), tokens, used, decoded_text=text(F.col("token_ids")))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: "Tokenizer") -> DataFrame:
+    """Add `token_ids`, the same as `packed_ids` in four little-endian bytes each, and their `decoded_text`.
+
+    The results are those of `encode` and `decode`, but a task needs only one Python process for them.
+    """
+    encoder, decoder = Encoder(tokenizer), Decoder(tokenizer)
+    names = ["token_ids", "packed_ids", "decoded_text"]
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encoder.encode_all(texts)
+        packed = [of_text.values.to_numpy().astype("<u4").tobytes() for of_text in ids]
+        return pa.StructArray.from_arrays([ids, packed, decoder.decode_all(ids)], names)
+
+    trip = slice_udf(docs.sparkSession, there_and_back, "token_ids array<int>, packed_ids binary, decoded_text string")
+    rows = set_aside(docs).withColumn("trip", trip(whole_text()))
+    return with_results(rows, docs, **{name: F.col("trip")[name] for name in names})
+
+
 @dataclass(frozen=True)
 class Tokenizer:
     """A byte-level BPE model: two ids merge at `ranks[left][right]`, into `merged_ids[rank]`."""

@@ -3,15 +3,12 @@
 The folder holds `documents`, `pages`, `benchmark` and `labels`, each as `<name>.parquet`.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gripewatch.llm import bpe, importance, toxicity
-from gripewatch.llm.batches import slice_udf
 from gripewatch.llm.decontamination import mark_contamination
 from gripewatch.llm.exact_dedup import mark_exact_copies
 from gripewatch.llm.html_extraction import extract_main_text
@@ -119,20 +116,15 @@ def default_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
 
 def round_trip(docs: DataFrame, tokenizer: bpe.Tokenizer) -> DataFrame:
     """Every document's `token_ids`, their number and digest, and the digest of the text they decode to."""
-    tokens = bpe.decode(bpe.encode(docs, tokenizer).select("doc_id", "token_ids"), tokenizer)
-    return tokens.select(
+    return bpe.encode_and_decode(docs, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        slice_udf(docs.sparkSession, _digest_ids, "string")(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
 
-def _digest_ids(lists: pa.ListArray) -> list[str]:
-    return [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
-
-
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
