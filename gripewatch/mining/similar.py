@@ -58,7 +58,9 @@ def comparable_items(enriched: DataFrame, periods: Periods, k: int) -> DataFrame
     past = enriched.filter(~periods.is_recent()).select(*item).join(products, "product", "left_semi")
     words = F.sort_array(distinct_words("raw_text")).alias("words")
     new, past = (rows.select("review_id", "product", words) for rows in (new, past))
-    distinct_past = top_per_group(past, ["product", "words"], ["review_id"], k).drop("place")
+    # The hash leads because Spark sorts much faster by a number than by an array.
+    hashed = past.withColumn("hash", F.xxhash64("product", "words"))
+    distinct_past = top_per_group(hashed, ["hash", "product", "words"], ["review_id"], k).select(past.columns)
     return new.withColumn("is_new", F.lit(True)).union(distinct_past.withColumn("is_new", F.lit(False)))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gripewatch.functions.times import instant
 from gripewatch.runtime import scratch
+from gripewatch.runtime.session import run_together
 from gripewatch.schemas import FEEDBACK_COLUMNS, TIME_ORDER
 from gripewatch.sources.csv_files import write_csv
 from gripewatch.sources.feed import read_tagged
@@ -26,8 +27,9 @@ def load_warehouse(spark: SparkSession, source: str | DataFrame, location: str,
         tagged = read_tagged(spark, source)
         versions = scratch.materialize(loadable_versions(tagged))
         before = Warehouse.create(spark, location)
-        n_known = before.feedback.join(versions.select("review_id"), "review_id", "left_semi").count()
-        total = before.n_items() + versions.count() - n_known
+        known = before.feedback.join(versions.select("review_id"), "review_id", "left_semi")
+        counts = run_together(spark, {"stored": before.n_items, "incoming": versions.count, "known": known.count})
+        total = counts["stored"] + counts["incoming"] - counts["known"]
         before.upsert(load_changes(tagged, versions, instant(loaded_at)), n_items=total)
     logger.info("The warehouse at %s now holds %d items", location, total)
     return total

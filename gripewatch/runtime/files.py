@@ -84,16 +84,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish(spark: SparkSession, path: str, content: bytes, *, replace: bool = False) -> None:
-    """Write a small file that readers see whole or not at all. An existing file is an error unless `replace`."""
+def write(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file in place. That is quicker than `publish`, but a reader may catch it unfinished."""
     file_system, target = _resolve(spark, path)
-    hadoop = _hadoop(spark)
-    draft = hadoop.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    stream = file_system.create(target, True)
     try:
         stream.write(content)
     finally:
         stream.close()
+
+
+def publish(spark: SparkSession, path: str, content: bytes, *, replace: bool = False) -> None:
+    """Write a small file that readers see whole or not at all. An existing file is an error unless `replace`."""
+    file_system, target = _resolve(spark, path)
+    hadoop = _hadoop(spark)
+    draft = hadoop.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+    write(spark, draft.toString(), content)
     modes = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     modes[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
     hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, target, modes)

@@ -38,7 +38,7 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str], columns: Sequenc
     ranges = rows.repartitionByRange(_MAX_FILES, *order) if too_wide else rows.repartitionByRange(*order)
     records, written = ranges.sortWithinPartitions(*order).select(*(columns or ["*"])), Observation()
     records.observe(written, F.count("*").alias("rows")).write.mode("overwrite").options(**DIALECT).csv(path)
-    files.publish(rows.sparkSession, f"{path}/{files.EXPORT_MARKER}", b"")
+    files.write(rows.sparkSession, f"{path}/{files.EXPORT_MARKER}", b"")
     return written.get["rows"]
 
 

@@ -158,10 +158,10 @@ class Snapshot:
 
 
 def _newest_version(spark: SparkSession, location: str) -> int:
-    """The hint saves listing all commits. It may be missing, or behind if a writer stopped just after a commit."""
+    """The hint saves listing all commits. It may be missing, half written, or behind after a writer's stop."""
     try:
         version = int(files.read_text(spark, f"{location}/_commits/_hint"))
-    except Py4JJavaError:
+    except (Py4JJavaError, ValueError):
         version = 0
     if not files.exists(spark, _manifest_path(location, version)):
         return int((files.last_name(spark, f"{location}/_commits/*.json") or "0").removesuffix(".json"))
@@ -171,7 +171,7 @@ def _newest_version(spark: SparkSession, location: str) -> int:
 
 
 def _leave_hint(spark: SparkSession, location: str, version: int) -> None:
-    files.publish(spark, f"{location}/_commits/_hint", str(version).encode(), replace=True)
+    files.write(spark, f"{location}/_commits/_hint", str(version).encode())
 
 
 def _manifest_path(location: str, version: int) -> str:

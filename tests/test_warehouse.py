@@ -187,7 +187,7 @@ def test_the_newest_commit_is_found_when_older_ones_have_been_cleared_away(spark
     assert Snapshot.latest(spark, str(tmp_path), NUMBERS) == current
 
 
-@pytest.mark.parametrize("hint", [b"1", b"99"])
+@pytest.mark.parametrize("hint", [b"1", b"99", b""])
 def test_the_newest_commit_is_found_despite_a_wrong_hint(spark, tmp_path, hint):
     current = Snapshot.latest(spark, str(tmp_path), NUMBERS).commit().commit().commit()
     files.publish(spark, f"{tmp_path}/_commits/_hint", hint, replace=True)
