@@ -22,8 +22,7 @@ def restore_warehouse(extract: Extract, output: str) -> str:
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched view of a warehouse created from the stored tables."""
     location = restore_warehouse(Extract(spark, folder), output_folder(spark, "create-warehouse"))
-    tables.Warehouse.open(spark, location).register_views()
-    return spark.table(ENRICHED_VIEW)
+    return spark.table(f"{tables.Warehouse.open(spark, location).namespace}.{ENRICHED_VIEW}")
 
 
 def enriched_feedback(spark: SparkSession, folder: str) -> DataFrame:

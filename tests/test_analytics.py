@@ -10,10 +10,9 @@ from gripewatch.analytics.condensed import condense
 from gripewatch.analytics.periods import Periods
 from gripewatch.extract import Extract
 from gripewatch.plans import report
-from gripewatch.plans.analyse import Analysis
-from gripewatch.warehouse.enriched import enrich
+from gripewatch.plans.analyse import run_report
 from tests.compare import as_tuples
-from tests.rows import AS_OF, PERIODS, enriched, series, stored
+from tests.rows import AS_OF, PERIODS, enriched, series, stored_records, write_extract
 
 
 def test_each_border_belongs_to_the_right_windows(spark):
@@ -57,12 +56,12 @@ def test_condensed_rows_give_the_same_analyses_when_two_windows_open_on_one_day(
 
 def test_the_report_is_one_json_document_that_keeps_nulls_and_is_replaced(spark, tmp_path):
     path = tmp_path / "report.json"
-    feedback, tags = stored(spark, series([2, 2], 7, root_cause="ui_ux", summary=None))
-    analysis = Analysis(feedback, enrich(feedback, tags), PERIODS)
-    analysis.publish_report(str(path))
+    records = stored_records(series([2, 2], 7, root_cause="ui_ux", summary=None))
+    folder = write_extract(tmp_path, feedback=records, feedback_tags=records)
+    run_report(spark, folder, PERIODS, str(path))
     assert json.loads(path.read_text())["sample_tickets"] == []
 
-    analysis.publish_report(str(path), focus="ui_ux")
+    run_report(spark, folder, PERIODS, str(path), focus="ui_ux")
     document = json.loads(path.read_text())
     sections = [
         "daily_total", "daily_billing", "root_cause_mix", "pain_score", "anomaly", "sample_tickets", "total_rows"
