@@ -8,7 +8,9 @@ is therefore one record from each task, and one in the memory of the bucket that
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,9 @@ from gripewatch.runtime.session import ship_package, task_count, temporary_setti
 
 TEXT_BYTES_PER_BUCKET = 12 << 20
 BUFFER_BYTES = 24 << 20
+MAX_FAN_OUT = 1 << 15
 
-# Every record starts with these fields. The high half of `key` picks the bucket and is not sent.
+# Every record starts with these fields. The high half of `key` picks the bucket and is not sent to it.
 RECORD_HEAD = [("key", "<u8"), ("doc_no", "<i8"), ("text_hash", "<i8")]
 FINDING = np.dtype([("doc_no", "<i8"), ("text_hash", "<i8"), ("value", "<i8")])
 
@@ -77,6 +80,39 @@ class SharedAnchors(Matcher):
         return findings(records, records["count"], records["key"].astype(np.uint32))
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way of records to one of `n_buckets` ranges of hashes. They are packed for `n_first` ranges at first.
+
+    The number of buckets grows with the corpus while a task's buffer does not, so rows would shrink to one record
+    each. Beyond `MAX_FAN_OUT` buckets, records therefore go to wider ranges first and are packed anew there.
+    """
+
+    n_buckets: int
+    n_first: int
+
+    @classmethod
+    def to(cls, n_buckets: int, n_tasks: int) -> "Route":
+        """The direct way, or else two steps whose first has a range for every task if it can."""
+        n_first = n_buckets if n_buckets <= MAX_FAN_OUT else min(max(isqrt(n_buckets), n_tasks), MAX_FAN_OUT)
+        return cls(n_buckets, n_first)
+
+    def pack(self, **kinds: np.ndarray) -> pa.RecordBatch:
+        """Records as the rows of the first step."""
+        return _pack(self.n_first, kinds, whole_keys=self.n_first < self.n_buckets)
+
+    def refine(self, blocks: DataFrame, **kinds: np.dtype) -> DataFrame:
+        """The rows of the first step as rows for the final buckets."""
+        if self.n_first == self.n_buckets:
+            return blocks
+        return _per_bucket(blocks, partial(self._repack, kinds), _blocks(**kinds))
+
+    def _repack(self, kinds: dict[str, np.dtype], batches: Batches) -> Batches:
+        for batch in batches:
+            records = {kind: _unpack(batch, kind, dtype, whole_keys=True) for kind, dtype in kinds.items()}
+            yield _pack(self.n_buckets, records)
+
+
 def bucket_count(rows: DataFrame) -> int:
     """Enough buckets that each one's distinct records fit in memory, and the same number for every task."""
     n_bytes = rows.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
@@ -87,10 +123,12 @@ def bucket_count(rows: DataFrame) -> int:
 def match(rows: DataFrame, matcher: Matcher, n_buckets: int) -> DataFrame:
     """Run a search over keyed documents. Gives `DOC_KEY` and `found`, the sorted findings, where there are any."""
     ship_package(rows.sparkSession)
+    route, kinds = Route.to(n_buckets, task_count(rows.sparkSession)), {"open": matcher.record, "found": FINDING}
     # What a task settles by itself depends on the order of its rows, which must be the same if it is run again.
     in_order = rows.sortWithinPartitions(DOC_KEY)
-    records = in_order.mapInArrow(partial(_deal, matcher, n_buckets), _blocks(open=matcher.record, found=FINDING))
-    found = _per_bucket(records, partial(_search_bucket, matcher, n_buckets), _blocks(found=FINDING))
+    records = route.refine(in_order.mapInArrow(partial(_deal, matcher, route), _blocks(**kinds)), **kinds)
+    found = _per_bucket(records, partial(_search_bucket, matcher, route), _blocks(found=FINDING))
+    found = route.refine(found, found=FINDING)
     return _per_bucket(found, _by_document, "doc_no long, text_hash long, found array<long>")
 
 
@@ -150,15 +188,15 @@ def _per_bucket(blocks: DataFrame, work: Callable[[Batches], Batches], schema: s
     return dealt.groupBy("bucket").applyInArrow(read_bucket, schema)
 
 
-def _deal(matcher: Matcher, n_buckets: int, batches: Batches) -> Batches:
+def _deal(matcher: Matcher, route: Route, batches: Batches) -> Batches:
     """Settle a task's records among themselves, and pack what is left and what was found."""
     for records in _gathered(records for docs in text_slices(batches) for records in matcher.extract(docs)):
         still_open, found = _settle(matcher, records)
-        yield _pack(n_buckets, open=still_open, found=found)
+        yield route.pack(open=still_open, found=found)
 
 
-def _search_bucket(matcher: Matcher, n_buckets: int, batches: Batches) -> Batches:
-    return (_pack(n_buckets, found=found) for found in _gathered(_findings_in_bucket(matcher, batches)))
+def _search_bucket(matcher: Matcher, route: Route, batches: Batches) -> Batches:
+    return (route.pack(found=found) for found in _gathered(_findings_in_bucket(matcher, batches)))
 
 
 def _findings_in_bucket(matcher: Matcher, batches: Batches) -> Iterator[np.ndarray]:
@@ -221,7 +259,7 @@ def _blocks(**kinds: np.dtype) -> str:
     return ", ".join(["bucket int", *fields])
 
 
-def _pack(n_buckets: int, **kinds: np.ndarray) -> pa.RecordBatch:
+def _pack(n_buckets: int, kinds: dict[str, np.ndarray], whole_keys: bool = False) -> pa.RecordBatch:
     """A row for each bucket that gets anything. Open records go by their key, and findings by their document."""
     bucket_of = {}
     for kind, records in kinds.items():
@@ -235,7 +273,7 @@ def _pack(n_buckets: int, **kinds: np.ndarray) -> pa.RecordBatch:
         borders = np.append(np.searchsorted(bucket_of[kind][order], buckets), len(records))
         in_order = records.take(order)
         for name in records.dtype.names:
-            columns[f"{kind}_{name}"] = _pack_field(in_order[name], _sent_as(records.dtype, name), borders)
+            columns[f"{kind}_{name}"] = _pack_field(in_order[name], _sent_as(records.dtype, name, whole_keys), borders)
     return pa.record_batch(columns)
 
 
@@ -249,18 +287,18 @@ def _pack_field(values: np.ndarray, sent_as: np.dtype, borders: np.ndarray) -> p
     return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
 
 
-def _unpack(batch: pa.RecordBatch, kind: str, dtype: np.dtype) -> np.ndarray:
+def _unpack(batch: pa.RecordBatch, kind: str, dtype: np.dtype, whole_keys: bool = False) -> np.ndarray:
     fields = {}
     for name in dtype.names:
         blocks = batch[f"{kind}_{name}"].to_pylist()
         if dtype[name].shape:
             blocks = map(zstandard.ZstdDecompressor().decompress, blocks)
-        fields[name] = np.frombuffer(b"".join(blocks), _sent_as(dtype, name))
+        fields[name] = np.frombuffer(b"".join(blocks), _sent_as(dtype, name, whole_keys))
     records = np.empty(len(fields["doc_no"]), dtype)
     for name, values in fields.items():
         records[name] = values
     return records
 
 
-def _sent_as(dtype: np.dtype, name: str) -> np.dtype:
-    return np.dtype("<u4") if name == "key" else dtype[name]
+def _sent_as(dtype: np.dtype, name: str, whole_keys: bool) -> np.dtype:
+    return np.dtype("<u4") if name == "key" and not whole_keys else dtype[name]

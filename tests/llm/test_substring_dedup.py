@@ -2,7 +2,7 @@
 
 import pytest
 
-from gripewatch.llm import queries
+from gripewatch.llm import matching, queries
 from gripewatch.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, patchwork, sha256, stored_column, table
@@ -49,6 +49,12 @@ def test_edits_equal_brute_force(spark, many_tasks, window_words):
     assert edits_of(result) == expected_edits(texts, window_words)
 
 
+def test_edits_are_the_same_when_records_reach_their_buckets_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(matching, "MAX_FAN_OUT", 3)
+    texts = patchwork(1, 150, list("abcdefgh"), [" "], longest=60)
+    assert edits_of(remove_repeated_passages(table(spark, texts.items()))) == expected_edits(texts, 20)
+
+
 def test_the_kept_text_keeps_its_spacing(spark):
     docs = table(spark, [(1, "a b c"), (2, " one\n\ntwo a  b\nc\nthree ")])
     assert by_id(remove_repeated_passages(docs, 3), "kept_text") == {1: ("a b c",), 2: (" one\n\ntwo\nthree ",)}

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gripewatch.llm import queries
+from gripewatch.llm import matching, queries
 from gripewatch.llm.suffix_dedup import CROWDED_DOCUMENTS, remove_repeated_bytes
 from gripewatch.llm.suffix_sort import Suffixes, sort_suffixes
 from tests.llm import brute_force
@@ -47,6 +47,18 @@ def test_edits_equal_brute_force(spark, many_tasks, min_bytes, crowded):
     assert by_id(result, *RESULTS) == expected_edits(texts, min_bytes)
 
 
+def test_edits_are_the_same_when_snippets_reach_their_buckets_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(matching, "MAX_FAN_OUT", 3)
+    texts = patchwork(1, 200, ["a", "b", "é", " "], [""], longest=100)
+    assert by_id(remove_repeated_bytes(table(spark, texts.items())), *RESULTS) == expected_edits(texts, 50)
+
+
+@pytest.mark.parametrize("n_tasks", [200, 8_000, 200_000])
+def test_no_task_packs_for_millions_of_buckets_on_a_hundred_terabytes(n_tasks):
+    route = matching.Route.to(10**14 // matching.TEXT_BYTES_PER_BUCKET, n_tasks)
+    assert max(route.n_first, route.n_buckets / route.n_first) <= matching.MAX_FAN_OUT
+
+
 def test_long_texts_are_cut_exactly_where_they_differ(spark):
     long = "".join(map(str, range(60_000)))
     texts = {1: long, 2: "é" + long[7:150_000] + "!" + long[150_001:], 3: long[65_500:65_550], 4: long[65_500:65_549]}
