@@ -6,7 +6,6 @@ misses one is unique and goes straight to the result. Everything runs as built-i
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,9 @@ BITS_PER_ROW = 64
 BITS_PER_HASH = 3
 MAX_BROADCAST_WORDS = 1 << 22
 
+_LANE_BITS = 63 // BITS_PER_HASH
+_LANE_STARTS = range(0, BITS_PER_HASH * _LANE_BITS, _LANE_BITS)
+
 
 def mark_exact_copies(docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
     """Add `keep_id`, `group_size`, `kept` and `text_sha256` to every document.
@@ -55,7 +57,7 @@ class RepeatFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, max_words: int = MAX_BROADCAST_WORDS) -> "RepeatFilter":
-        """Count how often each bit is set. Tasks add up their own rows first, so a hot text is no hot key.
+        """Find the bits that are set twice. Tasks fill their own words first, so a hot text is no hot key.
 
         A filter with more than `max_words` non-zero words is folded onto that many. It then suspects more
         unique rows, but still misses no repeated one.
@@ -63,9 +65,8 @@ class RepeatFilter:
         n_words = max(1, rows.count() * BITS_PER_ROW // 64)
         if n_words > max_words:
             n_words += -n_words % max_words
-        cells = rows.select(_word(n_words).alias("word"), F.explode(F.array_distinct(F.array(*_bits()))).alias("bit"))
-        set_twice = cells.groupBy("word", "bit").count().filter(F.col("count") > 1)
-        words = materialize(set_twice.groupBy("word").agg(F.bit_or(_mask(F.col("bit"))).alias("bits")))
+        masks = rows.select(_word(n_words).alias("word"), _mask().alias("mask"))
+        words = materialize(masks.groupBy("word").agg(_set_twice("mask").alias("bits")).filter(F.col("bits") != 0))
         if words.count() <= max_words:
             return cls(words, n_words)
         folded = words.groupBy((F.col("word") % max_words).alias("word")).agg(F.bit_or("bits").alias("bits"))
@@ -73,9 +74,8 @@ class RepeatFilter:
 
     def probe(self, rows: DataFrame) -> DataFrame:
         """Add `maybe_repeated`, without a shuffle."""
-        wanted = reduce(lambda bits, more: bits.bitwiseOR(more), map(_mask, _bits()))
         looked_up = rows.withColumn("word", _word(self.n_words)).join(F.broadcast(self.words), "word", "left")
-        all_set = F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)
+        all_set = F.col("bits").bitwiseAND(_mask()).eqNullSafe(_mask())
         return looked_up.withColumn("maybe_repeated", all_set).drop("word", "bits")
 
 
@@ -90,16 +90,27 @@ def _choose_keepers(suspects: DataFrame) -> DataFrame:
     )
 
 
-def _word(n_words: int) -> Column:
-    return _digits(1, 15) % n_words
+def _set_twice(mask: str) -> Column:
+    """Of the masks of a group, at least the bits that two or more have.
 
+    Every mask has one bit in each lane, and parity shows the bits that are set an even number of times. If counting
+    those twice accounts for all masks, they are the lane's answer. Otherwise any of its bits may be set more often.
+    """
+    lanes = []
+    for first in _LANE_STARTS:
+        at_all = F.bit_or(mask).bitwiseAND((2**_LANE_BITS - 1) << first)
+        evenly = at_all.bitwiseAND(F.bitwise_not(F.bit_xor(mask)))
+        lanes.append(F.when(F.count("*") == F.bit_count(at_all) + F.bit_count(evenly), evenly).otherwise(at_all))
+    return sum(lanes)
 
-def _bits() -> list[Column]:
-    return [(_digits(16 + 2 * number, 2) % 64).cast("int") for number in range(BITS_PER_HASH)]
+
+def _word(n_words: int) -> Column:
+    return _digits(1, 15) % n_words
 
 
-def _mask(bit: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+def _mask() -> Column:
+    bits = (first + _digits(16 + 4 * lane, 4) % _LANE_BITS for lane, first in enumerate(_LANE_STARTS))
+    return sum(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int")) for bit in bits)
 
 
 def _digits(start: int, count: int) -> Column:

@@ -45,5 +45,12 @@ def test_the_filter_suspects_every_repeated_row_and_few_others(spark):
     assert len(suspects - repeated) < 100
 
 
+def test_the_filter_misses_no_group_of_an_odd_or_even_size(spark):
+    copies = spark.range(3000).select("id", F.explode(F.sequence(F.lit(0), F.col("id") % 6)))
+    rows = copies.withColumn("digest", F.sha2(F.col("id").cast("string"), 256))
+    passed = RepeatFilter.of(rows).probe(rows).filter(~F.col("maybe_repeated"))
+    assert {row.id % 6 for row in passed.collect()} == {0}
+
+
 def test_the_query_equals_brute_force(spark, sample):
     assert by_id(queries.exact_dedup(spark, sample), *RESULTS) == expected_marks(stored_column(sample))
