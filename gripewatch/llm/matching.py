@@ -265,7 +265,9 @@ def _pack(n_buckets: int, kinds: dict[str, np.ndarray], whole_keys: bool = False
     for kind, records in kinds.items():
         spread = records["key"] if kind == "open" else scramble((records["text_hash"] ^ records["doc_no"]).view("u8"))
         bucket_of[kind] = ((spread >> 32) * n_buckets >> 32).view(np.int64)
-    buckets = np.flatnonzero(np.bincount(np.concatenate(list(bucket_of.values()))))
+    used = np.concatenate(list(bucket_of.values()))
+    lowest = used.min(initial=n_buckets)
+    buckets = lowest + np.flatnonzero(np.bincount(used - lowest))
     columns = {"bucket": pa.array(buckets, pa.int32())}
     for kind, records in kinds.items():
         # With a document's records side by side, its id and hash compress to almost nothing.
