@@ -2,7 +2,7 @@
 
 The join walks down pairs of trie nodes together, adds up the bits in which their paths differ, and drops a pair
 as soon as that exceeds the allowed distance. A set of fingerprints too large for one trie is first cut into
-overlapping cells so that any two linked fingerprints share a cell, and every cell gets its own trie.
+overlapping cells so that any two linked fingerprints share a cell, and every cell goes whole into one trie.
 """
 
 from collections.abc import Iterator
@@ -84,8 +84,8 @@ def link_fingerprints(
     """Edges `a`, `b` that connect the distinct fingerprints `bits` just as all their links would."""
     ship_package(fingerprints.sparkSession)
 
-    def span(cell: pa.Table) -> pa.Table:
-        leaves = np.unique(cell["bits"].to_numpy().view(np.uint64))
+    def span(trie: pa.Table) -> pa.Table:
+        leaves = np.unique(trie["bits"].to_numpy().view(np.uint64))
         root = np.arange(len(leaves))
         for links in close_pairs(leaves, max_distance):
             root = join_trees(root, links)
@@ -93,8 +93,19 @@ def link_fingerprints(
         joined = np.flatnonzero(root != np.arange(len(leaves)))
         return pa.table({"a": leaves[root[joined]], "b": leaves[joined]})
 
+    tries = deal_to_tries(fingerprints, max_distance, leaves_per_trie)
+    return tries.groupBy("trie").applyInArrow(span, "a long, b long").distinct()
+
+
+def deal_to_tries(fingerprints: DataFrame, max_distance: int, leaves_per_trie: int) -> DataFrame:
+    """The distinct fingerprints `bits`, each with every `trie` that it is a leaf of. Linked ones share a trie.
+
+    A trie costs a walk over all 64 levels however few leaves it has, and deep cuts leave very many tiny cells.
+    Cells are therefore pooled by hash, into tries that are a quarter full on average.
+    """
     cells = _cells(fingerprints.select("bits"), max_distance, leaves_per_trie)
-    return cells.groupBy("mask", "value").applyInArrow(span, "a long, b long").distinct()
+    n_tries = 4 * cells.count() // leaves_per_trie + 1
+    return cells.select("bits", F.pmod(F.xxhash64("mask", "value"), F.lit(n_tries)).alias("trie"))
 
 
 def close_pairs(leaves: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:

@@ -9,7 +9,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gripewatch.llm import queries
-from gripewatch.llm.simhash import close_pairs, drop_near_copies, link_fingerprints, mark_near_copies, simhash
+from gripewatch.llm.simhash import (
+    close_pairs,
+    deal_to_tries,
+    drop_near_copies,
+    link_fingerprints,
+    mark_near_copies,
+    simhash,
+)
 from gripewatch.operators.components import join_trees
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, stored_column, table
@@ -55,6 +62,14 @@ def test_cutting_dense_clumps_into_small_tries_loses_no_link(spark):
     assert dict(enumerate(roots.tolist())) == brute_force.smallest_reachable(dict(enumerate(leaves)))
 
 
+def test_the_tiny_cells_of_a_second_cut_share_tries_of_bounded_size(spark):
+    alike_in_their_first_bits = spark.range(20_000).selectExpr("shiftrightunsigned(xxhash64(id), 10) AS bits")
+    tries = deal_to_tries(alike_in_their_first_bits, max_distance=2, leaves_per_trie=1000)
+    sizes = [size for _, size in tries.groupBy("trie").count().collect()]
+    assert np.mean(sizes) > 200
+    assert max(sizes) <= 1000
+
+
 def test_classes_follow_chains_of_edits_and_one_row_of_each_stays(spark, many_tasks):
     draw = random.Random(7)
     words, texts = [f"w{number}" for number in range(400)], {900: None, 901: " \n", 902: "One", 903: "one\t"}
