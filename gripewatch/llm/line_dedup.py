@@ -20,7 +20,7 @@ from gripewatch.operators.numbering import number_rows
 from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import task_count
 
-MIN_LINES = 2
+MIN_LINES = 1
 
 _PLACE = [*DOC_KEY, "pos"]
 

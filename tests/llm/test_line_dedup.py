@@ -40,9 +40,21 @@ def expected_maximal_runs(texts, min_lines):
     return maximal
 
 
-def test_the_later_copy_of_a_run_goes_and_single_repeated_lines_stay(spark):
+def test_the_query_reports_and_removes_repeats_of_a_single_line(spark, tmp_path):
+    texts = {1: "a\nfooter\nb", 2: "c\nfooter\nd", 3: "alone", 4: "alone", 5: "echo\ne\necho"}
+    table(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(queries.line_dedup(spark, str(tmp_path)), "kept_sha256", "removed_runs", "repeated_runs") == {
+        1: (sha256("a\nfooter\nb"), [], [(1, 2)]),
+        2: (sha256("c\nd"), [(1, 2)], [(1, 2)]),
+        3: (sha256("alone"), [], [(0, 1)]),
+        4: (sha256(""), [(0, 1)], [(0, 1)]),
+        5: (sha256("echo\ne"), [(2, 3)], [(0, 1), (2, 3)]),
+    }
+
+
+def test_with_a_minimum_of_two_lines_a_later_run_goes_and_single_repeated_lines_stay(spark):
     docs = table(spark, [(1, "menu\nhome\nfirst\nbye"), (2, "second\nmenu\n\nhome\nthird\nbye"), (3, "a\nb\na\nb\na")])
-    assert by_id(remove_repeated_lines(docs), "kept_text", "removed_runs", "repeated_runs") == {
+    assert by_id(remove_repeated_lines(docs, min_lines=2), "kept_text", "removed_runs", "repeated_runs") == {
         1: ("menu\nhome\nfirst\nbye", [], [(0, 2)]),
         2: ("second\nthird\nbye", [(1, 4)], [(1, 4)]),
         3: ("a\nb", [(2, 5)], [(0, 3), (2, 5)]),
@@ -60,7 +72,7 @@ def test_edits_and_maximal_runs_equal_brute_force(spark, many_tasks, min_lines,
 
 
 def test_the_query_equals_brute_force(spark, sample):
-    edits = expected_edits(stored_column(sample), 2)
+    edits = expected_edits(stored_column(sample), 1)
     found = by_id(queries.line_dedup(spark, sample), "n_lines", "n_removed", "removed_runs", "kept_sha256")
     assert found == {doc_id: (*edit[:3], sha256(edit[3])) for doc_id, edit in edits.items()}
     assert any(n_removed for _, n_removed, *_ in found.values())
