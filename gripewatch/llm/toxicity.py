@@ -16,10 +16,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gripewatch.llm.batches import runs, slice_udf, starts_run, text_slices
+from gripewatch.llm.batches import runs, slice_udf, text_slices
 from gripewatch.llm.documents import set_aside, whole_text, with_results
 from gripewatch.llm.tokens import Tokens
 from gripewatch.operators.small_tables import broadcast_if_small
@@ -31,15 +31,14 @@ MAX_TRAINING_DOCS = 30_000
 MAX_CUES = 2_048
 STEM_BYTES = range(3, 9)
 
-_MAX_CANDIDATES = 100_000
 _MIN_TOXIC_DOCS = 2
 _MIN_LIFT = 3
 _DOUBTFUL_EVIDENCE = 6.0
 _USUAL_ODDS = -7.0
 _STEPS = 300
 _LEARNING_RATE = 0.2
-_COUNT_PARTS = 64
 _SCREEN_BITS = 20
+_COUNTS = ("clean_uses", "toxic_uses", "clean_docs", "toxic_docs")
 _SCORED = "score double, offending_sentences array<struct<sentence_no:int,score:double,sentence:string>>"
 
 
@@ -56,16 +55,21 @@ class ToxicityModel:
     leak: float
 
 
-def train(docs: DataFrame, labels: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -> ToxicityModel:
+def train(
+    docs: DataFrame, labels: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS, max_cues: int = MAX_CUES
+) -> ToxicityModel:
     """Fit a model to the documents that `labels` marks as `toxic`, 1, or not, 0.
 
     Of more than `max_training_docs` labelled ids, a fixed pseudo-random sample of that size is used. Labels with a
     null id or value are ignored. An id counts once: as toxic if any of its labels says so, and with the last of its
     texts in text order. Without examples of both kinds there are no cues, and every score is 0.
+
+    Every word and stem of the sample is weighed. A cue is in at least two toxic documents and at least three times as
+    common in toxic documents as in clean ones. The model has the `max_cues` cues with the most evidence.
     """
     ship_package(docs.sparkSession)
     sample = materialize(_training_sample(docs, labels, max_training_docs))
-    cues, evidence = _choose_cues(sample)
+    cues, evidence = _choose_cues(sample, max_cues)
     if not len(cues):
         return ToxicityModel(cues, evidence, _USUAL_ODDS, -np.inf)
     bags = sample.mapInArrow(partial(_bags, cues), "toxic boolean, sentences array<array<int>>")
@@ -131,58 +135,44 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_training_docs: int)
     return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id")
 
 
-def _choose_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _choose_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted cues, and for each the log-likelihood ratio that it goes with toxic documents."""
-    in_toxic = sample.filter("toxic").mapInArrow(_document_counts, "cue long, n long")
-    frequent = in_toxic.groupBy("cue").agg(F.sum("n").alias("n")).filter(F.col("n") >= _MIN_TOXIC_DOCS)
-    candidates = frequent.orderBy(F.desc("n"), "cue").limit(_MAX_CANDIDATES).toArrow()["cue"]
-    cues = np.sort(candidates.to_numpy().view(np.uint64))
-
-    of_tasks = sample.mapInArrow(partial(_cue_counts, cues), "part int, counts array<long>")
-    summed = of_tasks.groupBy("part").applyInArrow(_add_counts, of_tasks.schema).toArrow().sort_by("part")
-    if not len(summed):
-        return cues, np.zeros(len(cues))
-    counts = summed["counts"].combine_chunks().flatten().to_numpy().reshape(2, 2, -1).astype(float)
-    rates = counts[..., :-1] / counts[..., -1:].clip(min=1)
-    (clean, toxic), (all_clean, all_toxic) = counts[0, :, :-1], counts[0, :, -1]
+    of_slices = sample.mapInArrow(_feature_counts, ", ".join(f"{name} long" for name in ("cue", *_COUNTS)))
+    summed = of_slices.groupBy("cue").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    is_total = F.col("cue").isNull()
+    counts = materialize(summed.filter(is_total | (F.col("toxic_docs") >= _MIN_TOXIC_DOCS)))
+    total = counts.filter(is_total).first() or dict.fromkeys(_COUNTS, 0)
+
+    rate = {name: F.col(name) / max(total[name], 1) for name in _COUNTS}
+    by_uses, by_docs = (rate[f"toxic_{unit}"] >= _MIN_LIFT * rate[f"clean_{unit}"] for unit in ("uses", "docs"))
+    toxic, clean = F.col("toxic_uses"), F.col("clean_uses")
+    all_toxic, all_clean = (F.lit(float(total[name])) for name in ("toxic_uses", "clean_uses"))
     evidence = _entropy(all_toxic, all_clean) - _entropy(toxic, clean) - _entropy(all_toxic - toxic, all_clean - clean)
-    telling = np.flatnonzero((rates[:, 1] >= _MIN_LIFT * rates[:, 0]).all(axis=0) & (evidence > 1))
-    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:MAX_CUES]])
-    return cues[best], evidence[best]
+    lifted = counts.filter(~is_total & by_uses & by_docs).select("cue", evidence.alias("evidence"))
+    best = lifted.filter(F.col("evidence") > 1).orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
+    cues = best["cue"].to_numpy().view(np.uint64)
+    order = np.argsort(cues)
+    return cues[order], best["evidence"].to_numpy()[order]
 
 
-def _entropy(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+def _entropy(toxic: Column, clean: Column) -> Column:
     """The information, in nats, in the labels of so many occurrences."""
-    return sum(count * np.log(np.maximum(toxic + clean, 1) / np.maximum(count, 1)) for count in (toxic, clean))
+    both = F.greatest(toxic + clean, F.lit(1))
+    return sum(count * F.log(both / F.greatest(count, F.lit(1))) for count in (toxic, clean))
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each slice every word and stem occurs."""
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each slice's occurrences and documents, clean and toxic, for every word and stem and, as a null `cue`, in all."""
     for docs in text_slices(batches):
+        label = docs["toxic"].cast(pa.int64()).to_numpy()
         owners, hashes = map(np.concatenate, zip(*_features(docs["text"]), strict=True))
-        once = np.unique(hashes + owners.astype(np.uint64), return_index=True)[1]
-        cues, counts = np.unique(hashes[once], return_counts=True)
-        yield pa.record_batch([cues.view(np.int64), counts], ["cue", "n"])
-
-
-def _cue_counts(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts of occurrences and of documents, clean and toxic, for each cue and lastly in all."""
-    counts = np.zeros((2, 2, len(cues) + 1), np.int64)
-    for docs in text_slices(batches):
-        label, features = docs["toxic"].cast(pa.int64()).to_numpy(), _features(docs["text"])
-        owner, cue = _find_cues(cues, features)
-        once = starts_run(owner, cue)
-        np.add.at(counts[0], (label[owner], cue), 1)
-        np.add.at(counts[1], (label[owner[once]], cue[once]), 1)
-        counts[0, :, -1] += sum(np.bincount(label[owners], minlength=2) for owners, _ in features)
-        counts[1, :, -1] += np.bincount(label, minlength=2)
-    if counts.any():
-        parts = np.array_split(counts.ravel(), _COUNT_PARTS)
-        yield pa.record_batch([np.arange(len(parts), dtype=np.int32), pa.array(parts)], ["part", "counts"])
-
-
-def _add_counts(parts: pa.Table) -> pa.Table:
-    return pa.table({"part": parts["part"][:1], "counts": [parts["counts"].to_numpy().sum()]})
+        cues, cue = np.unique(hashes, return_inverse=True)
+        once = np.unique(owners * len(cues) + cue, return_index=True)[1]
+        cell = label[owners] * len(cues) + cue
+        uses, holders = (np.bincount(cells, minlength=2 * len(cues)).reshape(2, -1) for cells in (cell, cell[once]))
+        yield pa.record_batch([cues.view(np.int64), *uses, *holders], ["cue", *_COUNTS])
+        totals = np.append(uses.sum(axis=1), np.bincount(label, minlength=2))
+        yield pa.record_batch([pa.nulls(1, pa.int64()), *totals[:, None]], ["cue", *_COUNTS])
 
 
 def _bags(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

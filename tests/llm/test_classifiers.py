@@ -52,6 +52,27 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
     assert by_id(toxicity.score_toxicity(docs, untaught), "score", "predicted") == {1: (0, 0)}
 
 
+def test_a_rare_insult_is_learnt_however_many_ordinary_words_are_more_frequent(spark):
+    # The insults are made up, as are the ordinary words, which with their stems are over 100,000 features.
+    draw = random.Random(8)
+    ordinary = " ".join(draw.randbytes(5).hex() for _ in range(22_000))
+    texts = ["zib"] * 7 + [f"{ordinary}. Gru"] * 8 + [ordinary] * 24
+    labels = spark.createDataFrame([(n, int(n < 15)) for n in range(len(texts))], "doc_id long, toxic int")
+    taught = toxicity.train(table(spark, enumerate(texts)), labels)
+    scored = toxicity.score_toxicity(table(spark, [(1, "You zib."), (2, "You gru."), (3, ordinary)]), taught)
+    assert by_id(scored, "predicted") == {1: (1,), 2: (1,), 3: (0,)}
+
+
+def test_a_smaller_model_keeps_the_cues_with_the_most_evidence(spark):
+    # Both insults are made up. "gru" is in more toxic documents, but only "zib" is in no clean one.
+    texts = ["zib"] * 10 + ["gru"] * 24 + ["ok"] * 100
+    labels = spark.createDataFrame([(n, int(n < 22)) for n in range(len(texts))], "doc_id long, toxic int")
+    small = toxicity.train(table(spark, enumerate(texts)), labels, max_cues=1)
+    scored = toxicity.score_toxicity(table(spark, [(1, "zib"), (2, "gru")]), small)
+    assert len(small.cues) == 1
+    assert by_id(scored, "predicted") == {1: (1,), 2: (0,)}
+
+
 def test_toxicity_is_found_in_held_out_documents(spark, large_sample):
     labels = stored_column(large_sample, "labels", "toxic")
     scored = by_id(queries.toxicity_scores(spark, large_sample), "held_out", "score", "predicted")
