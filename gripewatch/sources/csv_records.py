@@ -18,6 +18,7 @@ from gripewatch.runtime.scratch import materialize
 from gripewatch.sources.csv_splits import assemble_records, located_lines
 
 LARGE_FILE_BYTES = 64 << 20
+_FILES_PER_TASK = 2_000
 
 # The endings by which Spark takes a file for compressed.
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
@@ -41,21 +42,23 @@ def read_records(path: str, files: DataFrame, large_file_bytes: int = LARGE_FILE
     """
     spark = files.sparkSession
     needs = files.agg(
+        F.count("*"),
         F.sum("size"),
         F.sum(F.octet_length("file")),
         F.min("modified"),
         F.count_if(_is_large(F.col("file"), F.col("size"), large_file_bytes)),
     )
-    n_bytes, path_bytes, oldest, n_large = (value or 0 for value in needs.first())
+    n_files, n_bytes, path_bytes, oldest, n_large = (value or 0 for value in needs.first())
     wanted = broadcast_if_light(files.select("file"), path_bytes)
     # Filters on a file's size and age keep Spark from opening the others.
     is_large = _is_large(F.col("_metadata.file_name"), F.col("_metadata.file_size"), large_file_bytes)
     may_be_wanted = _modified() >= oldest
 
     # Spark would give a task only a few dozen tiny files, and each task then writes a tiny file of its own.
-    tasks = max(n_bytes // LARGE_FILE_BYTES, spark.sparkContext.defaultParallelism)
+    tasks = max(n_bytes // LARGE_FILE_BYTES, n_files // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
     texts = spark.read.text(path, wholetext=True).filter(may_be_wanted & ~is_large).select(_file(), "value")
-    records = _records_of_texts(texts.coalesce(tasks).join(wanted, "file", "left_semi"))
+    # Spark would move a semi join below the coalesce, and a task would set it up anew for every few dozen files.
+    records = _records_of_texts(texts.coalesce(tasks).join(wanted, "file"))
     if n_large:
         lines = located_lines(spark.read.text(path, lineSep="\n").filter(may_be_wanted & is_large))
         records = records.unionByName(_records_of_lines(lines.join(wanted, "file", "left_semi")))

@@ -12,8 +12,10 @@ from gripewatch.detection.spikes import flagged_causes
 from gripewatch.operators.small_tables import small_table
 from gripewatch.plans.load import export_feedback
 from gripewatch.plans.tag import tag_from_labels
+from gripewatch.runtime.scratch import materialize
 from gripewatch.runtime.session import run_together, temporary_settings
 from gripewatch.schemas import BURST_TEMPLATES, FEEDBACK_COLUMNS
+from gripewatch.sources import csv_records as record_reader
 from gripewatch.sources import queries, synthetic
 from gripewatch.sources.feed import read_feed
 from gripewatch.sources.landing import LandingIngest
@@ -43,6 +45,21 @@ def test_ingest_agrees_with_pythons_csv_reader(spark, extract):
     assert_same_rows(as_dicts(queries.ingest_feed_files(spark, extract)), sound_records(extract))
 
 
+def test_a_task_looks_up_its_wanted_files_once_however_many_it_reads(spark, tmp_path, monkeypatch, capsys):
+    def explain_and_materialize(rows):
+        rows.explain()
+        return materialize(rows)
+
+    for number in range(3):
+        (tmp_path / f"{number}.csv").write_text(f"n\n{number}\n")
+    wanted = materialize(record_reader.list_files(spark, str(tmp_path)).filter("file_name <> '1.csv'"))
+    monkeypatch.setattr(record_reader, "materialize", explain_and_materialize)
+    records = record_reader.read_records(str(tmp_path), wanted).rows
+    assert sorted(as_tuples(records, "row_no", "record")) == [(0, "n"), (1, "0"), (2, "n"), (3, "2")]
+    per_task, per_group_of_files = capsys.readouterr().out.split("Coalesce")
+    assert "Join" in per_task and "Join" not in per_group_of_files
+
+
 def test_large_files_give_the_same_records_wherever_they_are_split(spark, awkward, tmp_path):
     landing, ingest, expected = tmp_path / "landing", LandingIngest(spark, str(tmp_path / "tables")), []
     landing.mkdir()
