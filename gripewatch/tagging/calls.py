@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import count, islice
+from itertools import groupby, islice
 from typing import Any
 
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, StructType
 from gripewatch.operators.small_tables import empty_table
 from gripewatch.runtime import files
 from gripewatch.runtime.scratch import materialize
-from gripewatch.runtime.session import ship_package
+from gripewatch.runtime.session import ship_package, temporary_settings
 from gripewatch.schemas import BINARY, INT, LONG, MODEL_CALLS, STRING, schema_of
 from gripewatch.tagging.clients import Client, ClientFactory, CredentialsError, Request, ServiceError
 
@@ -40,6 +40,10 @@ CALL_LOG = StructType([*MODEL_CALLS, *_BOOKKEEPING])
 # A call id is the microsecond of the call followed by this many bits of the calling task's number.
 _TASK_BITS = 10
 
+# A request takes kilobytes, so a task receives only a few at a time and turns fewer still into Python objects.
+_SMALL_DELIVERIES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
+_ROWS_AT_ONCE = 100
+
 logger = logging.getLogger(__name__)
 
 
@@ -110,7 +114,8 @@ class CallLog:
             F.col("items.item_key").alias("item_keys"),
         )
         caller = _Caller(client_factory, policy, files.arrow_uri(self.spark, self.path), run=uuid.uuid4().hex)
-        of_tasks = outgoing.mapInArrow(caller, "answered long, unanswered long").collect()
+        with temporary_settings(outgoing.sparkSession, _SMALL_DELIVERIES):
+            of_tasks = outgoing.mapInArrow(caller, "answered long, unanswered long").collect()
         outcomes = sum((Counter(task.asDict()) for task in of_tasks), Counter())
         level = logging.WARNING if outcomes["unanswered"] else logging.INFO
         logger.log(level, "The model answered %d of %d batches", outcomes["answered"], outcomes.total())
@@ -128,21 +133,20 @@ class _Caller:
     last_microsecond: int = 0
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client, rows = self.client_factory(), (row for batch in batches for row in batch.to_pylist())
+        client, rows = self.client_factory(), enumerate(_unpack(batches))
         file_system, folder = FileSystem.from_uri(self.log_uri)
         n_batches = n_answered = 0
-        for part_no in count():
-            if not (part := list(islice(rows, self.policy.calls_per_save))):
-                break
+        for part_no, part in groupby(rows, lambda numbered: numbered[0] // self.policy.calls_per_save):
             name = f"calls-{self.run}-{TaskContext.get().partitionId()}-{part_no}.parquet"
             if not file_system.get_file_info(f"{folder}/{name}").is_file:
-                attempts = [{**row, **attempt} for row in part for attempt in self._attempts(client, row)]
+                attempts = _pack({**row, **attempt} for _, row in part for attempt in self._attempts(client, row))
                 draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-                pq.write_table(pa.Table.from_pylist(attempts, to_arrow_schema(CALL_LOG)), draft, filesystem=file_system)
+                pq.write_table(attempts, draft, filesystem=file_system)
                 file_system.move(draft, f"{folder}/{name}")
             with pq.ParquetFile(f"{folder}/{name}", filesystem=file_system) as saved:
-                n_answered += pc.sum(pc.equal(saved.read(["http_status"])[0], OK_STATUS), min_count=0).as_py()
-            n_batches += len(part)
+                outcomes = saved.read(["attempt", "http_status"], use_threads=False)
+            n_batches += pc.sum(pc.equal(outcomes["attempt"], 1)).as_py()
+            n_answered += pc.sum(pc.equal(outcomes["http_status"], OK_STATUS), min_count=0).as_py()
         yield pa.record_batch({"answered": [n_answered], "unanswered": [n_batches - n_answered]})
 
     def _attempts(self, client: Client, row: dict[str, Any]) -> Iterator[dict[str, Any]]:
@@ -164,6 +168,20 @@ class _Caller:
         return self.last_microsecond << _TASK_BITS | TaskContext.get().partitionId() % (1 << _TASK_BITS)
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+
+def _pack(attempts: Iterator[dict[str, Any]]) -> pa.Table:
+    """Attempts wait for their save as columns of the log, without the requests and texts that they came from."""
+    schema, packed = to_arrow_schema(CALL_LOG), []
+    while some := list(islice(attempts, _ROWS_AT_ONCE)):
+        packed.append(pa.RecordBatch.from_pylist(some, schema))
+    return pa.Table.from_batches(packed, schema)
+
+
 def _call(client: Client, request: Request) -> dict[str, Any]:
     """Only the kind of a failure is kept, because its message may quote credentials."""
     try:

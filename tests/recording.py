@@ -2,6 +2,7 @@
 
 import json
 import time
+import tracemalloc
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
@@ -55,3 +56,28 @@ class Recorder:
         """A tagger that calls through this recorder without pauses and keeps its log in the same folder."""
         policy = CallPolicy(concurrency=2, pause_seconds=0)
         return Tagger(self, CallLog(spark, str(self.folder / "log")), **{"policy": policy, **settings})
+
+
+@dataclass(frozen=True)
+class MemoryGauge:
+    """A client factory that notes how many bytes Python has taken in a task by the time of its first call."""
+
+    folder: Path
+
+    def __call__(self) -> Client:
+        client = KEYWORDS.client()
+        tracemalloc.start()
+
+        def measure(request: Request) -> str:
+            if tracemalloc.is_tracing():
+                _, peak = tracemalloc.get_traced_memory()
+                tracemalloc.stop()
+                (self.folder / f"peak-{TaskContext.get().taskAttemptId()}").write_text(str(peak))
+            return client(request)
+
+        return measure
+
+    @property
+    def peak(self) -> int:
+        """The most that any task took."""
+        return max(int(file.read_text()) for file in self.folder.glob("peak-*"))

@@ -26,7 +26,7 @@ from gripewatch.streaming.windows import SlidingCounts, UrgentBursts
 from gripewatch.warehouse.queries import restore_warehouse
 from gripewatch.warehouse.tables import Warehouse
 from tests.compare import as_dicts, as_tuples, assert_same_rows, run_sql
-from tests.recording import Recorder
+from tests.recording import MemoryGauge, Recorder
 from tests.rows import AS_OF, PERIODS, Record, enriched, incoming_records, series, stored, stored_records, write_parquet
 
 
@@ -101,6 +101,15 @@ def test_warehouse_load(spark, location, awkward, assert_survives_a_stop):
     assert_same_rows(as_dicts(Warehouse.open(spark, warehouse).quarantine.select("load_seq")), unloadable)
 
 
+def test_a_calling_task_of_the_always_on_run_holds_few_texts_at_a_time(spark, location, tmp_path):
+    gauge, text = MemoryGauge(tmp_path), "Please refund me. " * 300
+    tagger = Recorder(tmp_path).tagger(spark)
+    job = FeedToAlerts(spark, location, f"{location}/warehouse", replace(tagger, client_factory=gauge), lambda: PERIODS)
+    totals = job.catch_up(Inbox(spark, tmp_path, "raw_feedback").deliver(incoming_records([{"raw_text": text}] * 8000)))
+    assert as_tuples(totals, "root_cause", "total") == [("billing", 8000)]
+    assert gauge.peak < 8000 * len(text) / 4
+
+
 def test_feed_to_alerts(spark, location, awkward, tmp_path, assert_survives_a_stop):
     recorder, warehouse = Recorder(tmp_path), restore_warehouse(Extract(spark, awkward), location)
     job = FeedToAlerts(spark, location, warehouse, recorder.tagger(spark), lambda: PERIODS)
