@@ -94,6 +94,17 @@ def test_feed_tagging(spark, location, tmp_path, assert_survives_a_stop):
     assert len(recorder.sent_ids) == job.result().count()
 
 
+def test_a_tagging_task_needs_no_more_memory_for_a_larger_micro_batch(spark, location, tmp_path):
+    gauge, inbox, peaks = MemoryGauge(tmp_path), Inbox(spark, tmp_path, "raw_feedback"), []
+    job = FeedTagging(spark, location, replace(Recorder(tmp_path).tagger(spark), client_factory=gauge))
+    records = incoming_records([{"raw_text": "Please refund me. " * 300}] * 8000)
+    for arrivals in (records[:1000], records[1000:]):
+        tags = job.catch_up(inbox.deliver(arrivals))
+        peaks.append(gauge.peak)
+    assert as_tuples(tags, "tag_status") == [("ok",)] * len(records)
+    assert peaks[1] < 2 * peaks[0]
+
+
 def test_warehouse_load(spark, location, awkward, assert_survives_a_stop):
     warehouse = restore_warehouse(Extract(spark, awkward), location)
     assert_survives_a_stop(WarehouseLoad(spark, location, warehouse), sql.STREAMED_WAREHOUSE, "tagged_feedback")
