@@ -1,10 +1,14 @@
 """Joins for applying a few changes to a large keyed table, and for keys that hold many rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gripewatch.operators.small_tables import BROADCAST_ROWS
+from gripewatch.runtime.scratch import materialize
+
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
 ROWS_PER_SALT = 10_000
@@ -15,6 +19,23 @@ def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataF
     return current.join(incoming.select(*key), list(key), "left_anti").unionByName(incoming)
 
 
+def sift(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], n_words: int = BROADCAST_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those whose key is surely not in `others` and those whose key may be.
+
+    Only a Bloom filter of at most `n_words` words is broadcast, in which each key sets three bits of one word.
+    The more keys share a word, the more rows land in the second part needlessly; the first part is always right.
+    """
+    word = F.pmod(F.xxhash64(*key), F.lit(n_words))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(F.hash(*key), by)) for by in (0, 6, 12))
+    mask = reduce(Column.bitwiseOR, bits)
+    words = materialize(others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_be_there = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.filter(~may_be_there).select(*rows.columns), probed.filter(may_be_there).select(*rows.columns)
+
+
 def look_up(incoming: DataFrame, stored: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Give each incoming row the stored row with its key as the struct `name`, null if there is none.
 

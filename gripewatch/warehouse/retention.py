@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gripewatch.analytics.periods import created_from
 from gripewatch.runtime import files, scratch
+from gripewatch.runtime.session import temporary_settings
 from gripewatch.warehouse.tables import FEEDBACK, TAGS, Warehouse
 
 KEEP_DAYS = 45
@@ -38,9 +40,11 @@ def apply_retention(
     warehouse, archive = Warehouse.open(spark, location), Warehouse.create(spark, archive_location)
     is_expired = ~created_from(as_of - timedelta(days=keep_days))
     if n_expired := warehouse.feedback.filter(is_expired).count():
-        archive = archive.upsert(_both_tables(warehouse, lambda rows: rows.filter(is_expired)))
         stays = ~is_expired | F.col("created_at").isNull()
-        warehouse = warehouse.replace(_both_tables(warehouse, lambda rows: rows.filter(stays)))
+        with scratch.scope(spark), _one_file_per_task(spark):
+            tables = {name: warehouse.snapshot.read_parts(name) for name in (FEEDBACK, TAGS)}
+            archive = archive.upsert({name: rows.filter(is_expired) for name, rows in tables.items()})
+            warehouse = warehouse.replace({name: rows.filter(stays) for name, rows in tables.items()})
     with scratch.scope(spark):
         back = scratch.materialize(archive.feedback.join(warehouse.feedback, "review_id", "semi").select("review_id"))
         if not back.isEmpty():
@@ -49,5 +53,11 @@ def apply_retention(
     return Retention(n_expired, warehouse.snapshot.free_superseded() + archive.snapshot.free_superseded())
 
 
+def _one_file_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """A task that copied several files into one would mix their ranges of time."""
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return temporary_settings(spark, {"spark.sql.files.openCostInBytes": whole_task})
+
+
 def _both_tables(warehouse: Warehouse, narrow: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
     return {name: narrow(warehouse.snapshot.read(name)) for name in (FEEDBACK, TAGS)}

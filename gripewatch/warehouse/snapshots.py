@@ -15,11 +15,11 @@ from functools import partial, reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gripewatch.operators.joins import upsert
+from gripewatch.operators.joins import sift, upsert
 from gripewatch.operators.ranking import latest_per_key
 from gripewatch.operators.small_tables import empty_table
 from gripewatch.runtime import files
@@ -37,7 +37,7 @@ _written_by_this_run: dict[str, files.OwnPaths] = defaultdict(files.OwnPaths)
 class Table:
     """A keyed table. `check` sees new rows and raises to refuse them.
 
-    The files of a folder hold consecutive ranges of `cluster_by`, so a filter on it skips most of them.
+    Each file of a folder holds one range of `cluster_by`, so a filter on it skips most of them.
     """
 
     schema: StructType
@@ -46,6 +46,18 @@ class Table:
     check: Callable[[DataFrame], None] | None = None
 
 
+@dataclass(frozen=True)
+class Parts:
+    """Rows to commit: those that come `in_order` from clustered files and are just copied, and the `loose` rest."""
+
+    in_order: DataFrame
+    loose: DataFrame
+
+    def filter(self, condition: Column) -> "Parts":
+        """The rows of both parts that meet a condition."""
+        return Parts(self.in_order.filter(condition), self.loose.filter(condition))
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One published state of the tables under `location`. It stays readable while later commits are made.
@@ -77,11 +89,20 @@ class Snapshot:
         """The rows of one table."""
         return self._read(name, self.folders.get(name, []))
 
+    def read_parts(self, name: str) -> Parts:
+        """The rows of one table for writing them anew. Only those that later folders may have touched are loose."""
+        table, folders = self.tables[name], self.folders.get(name, [])
+        oldest, later = self._read(name, folders[:1]), self._read(name, folders[1:])
+        if len(folders) < 2:
+            return Parts(oldest, later)
+        untouched, doubtful = sift(oldest, later, table.key)
+        return Parts(untouched, upsert(doubtful, later, table.key))
+
     def commit(
         self,
         *,
-        upserts: Mapping[str, DataFrame] | None = None,
-        replacements: Mapping[str, DataFrame] | None = None,
+        upserts: Mapping[str, DataFrame | Parts] | None = None,
+        replacements: Mapping[str, DataFrame | Parts] | None = None,
         batch_id: int | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> "Snapshot":
@@ -127,7 +148,7 @@ class Snapshot:
         left = (f"{parent}/{name}" for parent in parents for name in files.names(self.spark, f"{parent}/{_NUMBERED}"))
         return list(filter(is_superseded, left))
 
-    def _extend(self, name: str, folders: Sequence[str], rows: DataFrame) -> list[str]:
+    def _extend(self, name: str, folders: Sequence[str], rows: DataFrame | Parts) -> list[str]:
         extended = [*folders, self._write(name, rows)]
         if check := self.tables[name].check:
             check(self._read(name, extended[-1:]))
@@ -137,11 +158,14 @@ class Snapshot:
         n_kept = 1 if sum(sizes[1:]) < REWRITE_SHARE * sizes[0] else 0
         return [*extended[:n_kept], self._write(name, self._read(name, extended[n_kept:]))]
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame | Parts) -> str:
         table, folder = self.tables[name], f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in table.schema))
+        loose = rows.loose if isinstance(rows, Parts) else rows
+        typed = loose.select(*(F.col(column.name).cast(column.dataType) for column in table.schema))
         # The key splits the range of a time that very many rows share.
         ordered = typed.orderBy(*dict.fromkeys((*table.cluster_by, *table.key))) if table.cluster_by else typed
+        if isinstance(rows, Parts):
+            ordered = rows.in_order.unionByName(ordered)
         ordered.write.parquet(f"{self.location}/{folder}")
         _written_by_this_run[self.location].note_made(f"{self.location}/{folder}")
         return folder

@@ -17,7 +17,7 @@ from gripewatch.schemas import BINARY, LONG, STRING, schema_of, text_columns
 from gripewatch.warehouse import catalog
 from gripewatch.warehouse.constraints import enforce_feedback_rules, enforce_tag_rules
 from gripewatch.warehouse.enriched import FEEDBACK, ITEM_FACTS, TAGS, join_tags
-from gripewatch.warehouse.snapshots import Snapshot, Table
+from gripewatch.warehouse.snapshots import Parts, Snapshot, Table
 
 QUARANTINE = "quarantine"
 STREAM_PROGRESS = "stream_progress"
@@ -106,12 +106,12 @@ class Warehouse:
         """The number of stored items: as noted by the last load, or else counted."""
         return self.snapshot.notes.get("n_items") or self.feedback.count()
 
-    def upsert(self, changes: Mapping[str, DataFrame], **notes: Any) -> "Warehouse":
+    def upsert(self, changes: Mapping[str, DataFrame | Parts], **notes: Any) -> "Warehouse":
         """Publish new rows for some of the tables in one step, and return the new state."""
         outdated = {"n_items": None} if FEEDBACK in changes else {}
         return self._announced(self.snapshot.commit(upserts=changes, notes=outdated | notes))
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> "Warehouse":
+    def replace(self, tables: Mapping[str, DataFrame | Parts]) -> "Warehouse":
         """Publish new contents for some of the tables in one step, and return the new state."""
         return self._announced(self.snapshot.commit(replacements=tables, notes={"n_items": None}))
 

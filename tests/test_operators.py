@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gripewatch.operators.components import connected_components
-from gripewatch.operators.joins import add_to_totals, salted_join
+from gripewatch.operators.joins import add_to_totals, salted_join, sift
 from gripewatch.operators.numbering import number_rows
 from gripewatch.operators.runs import number_runs
 from gripewatch.operators.small_tables import collect_small, small_table
@@ -82,3 +82,13 @@ def test_totals_are_added_only_where_touched(spark):
 def test_a_table_too_large_to_collect_is_an_error(spark):
     with pytest.raises(ValueError, match="at most 3 rows of numbers"):
         collect_small(spark.range(4), "numbers", limit=3)
+
+
+@pytest.mark.parametrize(("n_words", "most_doubtful"), [(1, 2002), (1000, 110)])
+def test_sifting_keeps_every_row_and_misses_no_shared_key(spark, n_words, most_doubtful):
+    records = [{"key": key, "n": n} for n, key in enumerate([*map(str, range(2000)), "0", None])]
+    rows, others = (small_table(spark, some, KEYED) for some in (records, records[:100]))
+    untouched, doubtful = map(as_tuples, sift(rows, others, ["key"], n_words))
+    assert Counter(untouched + doubtful) == Counter(as_tuples(rows))
+    assert not {key for key, _ in untouched} & set(map(str, range(100)))
+    assert len(doubtful) <= most_doubtful

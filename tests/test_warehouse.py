@@ -6,6 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from gripewatch.detection.spikes import anomaly_zscore
 from gripewatch.extract import Extract
@@ -20,6 +21,7 @@ from gripewatch.warehouse.retention import apply_retention
 from gripewatch.warehouse.snapshots import MAX_FOLDERS, Snapshot, Table
 from gripewatch.warehouse.tables import Warehouse
 from tests.compare import as_dicts, as_tuples, assert_same_rows
+from tests.metrics import plan_metric
 from tests.rows import AS_OF, PERIODS, enriched, stored, tagged
 
 EARLIER = AS_OF - timedelta(days=3)
@@ -93,6 +95,32 @@ def test_the_last_48_hours_lie_in_few_files_of_a_new_warehouse(spark, many_tasks
         assert len(newest) == 8 and sum(time >= PERIODS.recent_start for time in newest) == 1
 
 
+def test_retention_shuffles_only_loaded_rows_and_keeps_files_in_time_order(spark, many_tasks, tmp_path, monkeypatch):
+    items = [{"created_at": AS_OF - timedelta(hours=number)} for number in range(2000)]
+    moved = {"FB-00000": AS_OF - timedelta(days=60), "FB-01999": AS_OF}
+    places, write, shuffled = [str(tmp_path / "warehouse"), str(tmp_path / "archive")], DataFrameWriter.parquet, []
+    Warehouse.create(spark, places[0], stored(spark, items))
+    corrections = [{"review_id": name, "created_at": str(time)} for name, time in moved.items()]
+    load_warehouse(spark, tagged(spark, corrections), places[0], AS_OF)
+    before = as_dicts(Warehouse.open(spark, places[0]).contents())
+
+    def measure_and_write(writer, path):
+        if path.startswith(tuple(places)):
+            shuffled.append(plan_metric(writer._df, "shuffleRecordsWritten"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    apply_retention(spark, *places, AS_OF)
+    assert len(shuffled) == 4 and 0 < max(shuffled) <= 5 * len(moved)
+
+    for place, stays in zip(places, (True, False)):
+        expected = [row for row in before if (row["created_at"] >= AS_OF - timedelta(days=45)) == stays]
+        assert_same_rows(as_dicts(Warehouse.open(spark, place).contents()), expected)
+    for file in tmp_path.glob("*/feedback*/*/*.parquet"):
+        times = pq.read_table(file)["created_at"].to_pylist()
+        assert times == sorted(times) and len(times) < len(items) / 4
+
+
 def test_retention_moves_expired_items_survives_a_stop_and_frees_what_this_run_wrote(spark, tmp_path, monkeypatch):
     border = AS_OF - timedelta(days=45)
     ages = {"old": border - timedelta(seconds=1), "border": border, "orphan": border - timedelta(days=9)}
