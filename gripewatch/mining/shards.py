@@ -18,6 +18,9 @@ from gripewatch.runtime.session import ship_package, task_count
 ORDERINGS = 3
 _HASHES_PER_KEY = 8
 _NUMBERS_PER_STEP = 1 << 17
+# A word that one row in so many holds is counted faster from a flag per row than from the list of its holders.
+_ROWS_PER_HOLDER = 256
+_FLAG_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -72,18 +75,68 @@ class WordIndex:
         self._n_holders = np.bincount(indexed, minlength=len(words.dictionary))
         self._holders_end = self._n_holders.cumsum()
 
-    def similarities(self, first_row: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The shard's rows from `first_row` on, some at a time, with their Jaccard similarity to each indexed row.
+    def similarities(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The shard's rows, some at a time, with their Jaccard similarity to each indexed row.
 
         It is 0 where either has no words. Only pairs that share a word are counted.
         """
-        rows = np.arange(first_row, len(self._sizes))
+        rows = np.arange(len(self._sizes))
         matches_before = np.append(0, self._n_holders[self._codes].cumsum())[self._starts[rows]]
         steps = (matches_before + rows * self._n_indexed) // _NUMBERS_PER_STEP
         for some in np.split(rows, np.flatnonzero(np.diff(steps)) + 1):
             shared = self._shared_words(some)
             yield some, shared / (np.maximum(self._sizes[some, None], 1) + self._sizes[: self._n_indexed] - shared)
 
+    def best_matches(self, k: int) -> Iterator[tuple[int, int, float]]:
+        """Each row after the indexed ones with each of its `k` most similar indexed rows and their Jaccard similarity.
+
+        A match shares a word, and ties go to the first row. Among sets of one size, the most similar are those that
+        share the most words. So a pair costs only a small count, and similarities are worked out once per size.
+        """
+        by_size = self._sizes[: self._n_indexed].argsort(kind="stable")
+        sizes, starts = np.unique(self._sizes[by_size], return_index=True)
+        runs = list(zip(sizes.tolist(), starts.tolist(), [*starts[1:].tolist(), self._n_indexed]))
+        for row, n_words, shared in self._overlaps(by_size):
+            most = np.maximum.reduceat(shared, starts)
+            tops = most / (max(n_words, 1) + sizes - most)
+            least = np.sort(tops).item(-k) if len(tops) >= k else 0
+            matches = []
+            for run in (tops >= least if least else tops).nonzero()[0].tolist():
+                size, start, end = runs[run]
+                counts = shared[start:end]
+                for _ in range(k):
+                    place = counts.argmax()
+                    score = counts.item(place) / (n_words + size - counts.item(place))
+                    if not score or score < least:
+                        break
+                    matches.append((-score, by_size.item(start + place)))
+                    counts[place] = 0
+            yield from ((row, match, -score) for score, match in sorted(matches)[:k])
+
+    def _overlaps(self, order: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each row after the indexed ones, its size, and how many words it shares with the indexed rows in `order`."""
+        places, ends = order.argsort()[self._holders], self._holders_end
+        starts = ends - self._n_holders
+        flags = {code: np.zeros(self._n_indexed, np.uint8) for code in self._common_words()}
+        for code, holds in flags.items():
+            holds[places[starts[code] : ends[code]]] = 1
+        for row in range(self._n_indexed, len(self._sizes)):
+            codes = self._codes[self._starts[row] : self._starts[row + 1]].tolist()
+            shared = np.zeros(self._n_indexed, np.min_scalar_type(len(codes)))
+            for code in codes:
+                if code in flags:
+                    shared += flags[code]
+                elif self._n_holders[code]:
+                    shared[places[starts[code] : ends[code]]] += 1
+            yield row, len(codes), shared
+
+    def _common_words(self) -> list[int]:
+        """The words that are worth a flag per indexed row, as far as `_FLAG_BYTES` allows."""
+        uses = np.bincount(self._codes[self._starts[self._n_indexed] :], minlength=len(self._n_holders))
+        common = np.flatnonzero((uses > 1) & (self._n_holders * _ROWS_PER_HOLDER >= self._n_indexed))
+        by_gain = common[np.argsort(-uses[common] * self._n_holders[common])]
+        return by_gain[: _FLAG_BYTES // self._n_indexed].tolist()
+
     def _shared_words(self, rows: np.ndarray) -> np.ndarray:
         codes = self._codes[self._starts[rows[0]] : self._starts[rows[-1] + 1]]
         counts = self._n_holders[codes]

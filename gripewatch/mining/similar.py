@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +16,10 @@ from gripewatch.operators.ranking import top_per_group
 from gripewatch.runtime.scratch import materialize
 from gripewatch.schemas import DOUBLE, STRING, schema_of
 
-ROWS_PER_SHARD = 20_000
+ROWS_PER_SHARD = 50_000
 
 _MATCHES = schema_of(review_id=STRING, similar_id=STRING, similarity=DOUBLE)
+_MATCH = np.dtype([("new", np.int64), ("past", np.int64), ("similarity", np.float64)])
 _PAST_ROWS_PER_NEW_ROW = 4
 
 
@@ -51,14 +53,15 @@ def comparable_items(enriched: DataFrame, periods: Periods, k: int) -> DataFrame
     """The new urgent items and the past items that could be among their `k` matches, each with its `words`.
 
     That leaves out the past of products without such an item, and all but the `k` lowest ids of equal word sets.
+    The words are sorted and joined by spaces, since one text is much lighter to shuffle and compare than an array.
     """
     item = ("review_id", "product", "raw_text")
     new = materialize(periods.recent_window(enriched).filter(F.col("urgency") == "high").select(*item))
     products = materialize(new.select("product").distinct())
     past = enriched.filter(~periods.is_recent()).select(*item).join(products, "product", "left_semi")
-    words = F.sort_array(distinct_words("raw_text")).alias("words")
+    words = F.array_join(F.sort_array(distinct_words("raw_text")), " ").alias("words")
     new, past = (rows.select("review_id", "product", words) for rows in (new, past))
-    # The hash leads because Spark sorts much faster by a number than by an array.
+    # The hash leads because Spark sorts much faster by a number than by a text.
     hashed = past.withColumn("hash", F.xxhash64("product", "words"))
     distinct_past = top_per_group(hashed, ["hash", "product", "words"], ["review_id"], k).select(past.columns)
     return new.withColumn("is_new", F.lit(True)).union(distinct_past.withColumn("is_new", F.lit(False)))
@@ -71,15 +74,10 @@ def _one_or_all(count: Column, all_if: Column) -> Column:
 
 def _best_in_shard(k: int, shard: pa.Table) -> list:
     """Each new item's `k` best matches among the shard's earlier ones; of equal matches, those with the lowest ids."""
+    shard = shard.filter(pc.not_equal(shard["words"], ""))
     shard = shard.sort_by([("is_new", "ascending"), ("review_id", "ascending")])
     n_past = shard["is_new"].combine_chunks().false_count
     if n_past in (0, shard.num_rows):
         return [[], [], []]
-    found = []
-    for rows, similarities in WordIndex(shard["words"], n_past).similarities(first_row=n_past):
-        for _ in range(k):
-            best = (np.arange(len(rows)), similarities.argmax(axis=1))
-            found.append((rows, best[1], similarities[best]))
-            similarities[best] = 0
-    new, past, scores = map(np.concatenate, zip(*found, strict=True))
-    return [shard["review_id"].take(new[scores > 0]), shard["review_id"].take(past[scores > 0]), scores[scores > 0]]
+    found = np.fromiter(WordIndex(pc.split_pattern(shard["words"], " "), n_past).best_matches(k), _MATCH)
+    return [shard["review_id"].take(found["new"]), shard["review_id"].take(found["past"]), found["similarity"]]

@@ -6,10 +6,11 @@ from itertools import product
 from random import Random
 from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 
 from gripewatch.detection.sql import ANOMALY_ZSCORE
-from gripewatch.mining import clusters, digest, queries, similar
+from gripewatch.mining import clusters, digest, queries, shards, similar
 from gripewatch.taxonomy import STANDARD_TAXONOMY
 from gripewatch.warehouse.sql import ENRICHED_FEEDBACK
 from tests.brute_force import wording_clusters
@@ -109,6 +110,20 @@ def test_faint_matches_are_found_among_120000_items_of_one_product(spark, tmp_pa
     )
 
 
+@pytest.mark.parametrize("flag_bytes", [0, 2_000, 1 << 20])
+@pytest.mark.parametrize(("n_past", "k"), [(2, 3), (400, 1), (400, 3), (400, 20)])
+def test_best_matches_are_exact_however_many_words_have_flags(monkeypatch, flag_bytes, n_past, k):
+    monkeypatch.setattr(shards, "_FLAG_BYTES", flag_bytes)
+    draw, long_text = Random(3), [f"w{number}" for number in range(600)]
+    sets = [draw.sample(VOCABULARY[:22], draw.randint(0, 9)) for _ in range(500)]
+    sets[::50] = [long_text[:size] for size in (600, 254, 255, 256, 257, 300, 512, 1, 255, 513)]
+    expected = []
+    for row in range(n_past, len(sets)):
+        ranked = sorted((-jaccard(set(sets[row]), set(sets[other])), other) for other in range(n_past))
+        expected += [(row, other, -score) for score, other in ranked[:k] if score]
+    assert list(shards.WordIndex(pa.chunked_array([sets]), n_past).best_matches(k)) == expected
+
+
 def test_the_past_of_products_without_new_urgent_items_is_not_compared(spark):
     past = [{"product": name, "created_at": AS_OF - timedelta(days=9)} for name in ("Ledger", "Calm") for _ in range(5)]
     items = similar.comparable_items(enriched(spark, [*past, {}, {"product": "Calm", "urgency": "low"}]), PERIODS, k=3)
