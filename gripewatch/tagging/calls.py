@@ -5,6 +5,7 @@ log file every so many calls. Every later step reads the written log and can be
 """
 
 import logging
+import shutil
 import time
 import uuid
 from collections import Counter
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import groupby, islice
+from tempfile import SpooledTemporaryFile
 from typing import Any
 
 import pyarrow as pa
@@ -44,6 +46,9 @@ _TASK_BITS = 10
 _SMALL_DELIVERIES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
 _ROWS_AT_ONCE = 100
 
+# Attempts that wait for their save move to the task's own disk beyond this size.
+_UNSAVED_BYTES_IN_MEMORY = 1 << 20
+
 logger = logging.getLogger(__name__)
 
 
@@ -139,9 +144,9 @@ class _Caller:
         for part_no, part in groupby(rows, lambda numbered: numbered[0] // self.policy.calls_per_save):
             name = f"calls-{self.run}-{TaskContext.get().partitionId()}-{part_no}.parquet"
             if not file_system.get_file_info(f"{folder}/{name}").is_file:
-                attempts = _pack({**row, **attempt} for _, row in part for attempt in self._attempts(client, row))
+                attempts = ({**row, **attempt} for _, row in part for attempt in self._attempts(client, row))
                 draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-                pq.write_table(attempts, draft, filesystem=file_system)
+                _write(attempts, file_system, draft)
                 file_system.move(draft, f"{folder}/{name}")
             with pq.ParquetFile(f"{folder}/{name}", filesystem=file_system) as saved:
                 outcomes = saved.read(["attempt", "http_status"], use_threads=False)
@@ -174,12 +179,19 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
             yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
-def _pack(attempts: Iterator[dict[str, Any]]) -> pa.Table:
-    """Attempts wait for their save as columns of the log, without the requests and texts that they came from."""
-    schema, packed = to_arrow_schema(CALL_LOG), []
-    while some := list(islice(attempts, _ROWS_AT_ONCE)):
-        packed.append(pa.RecordBatch.from_pylist(some, schema))
-    return pa.Table.from_batches(packed, schema)
+def _write(attempts: Iterator[dict[str, Any]], file_system: FileSystem, path: str) -> None:
+    """Write one file of the log, encoding a few attempts at a time as they are made.
+
+    They gather in a temporary file, so no upload stays open during the calls and a task lost meanwhile leaves nothing.
+    """
+    schema = to_arrow_schema(CALL_LOG)
+    with SpooledTemporaryFile(_UNSAVED_BYTES_IN_MEMORY) as unsaved:
+        with pq.ParquetWriter(unsaved, schema) as writer:
+            while some := list(islice(attempts, _ROWS_AT_ONCE)):
+                writer.write_batch(pa.RecordBatch.from_pylist(some, schema))
+        unsaved.seek(0)
+        with file_system.open_output_stream(path) as file:
+            shutil.copyfileobj(unsaved, file)
 
 
 def _call(client: Client, request: Request) -> dict[str, Any]:

@@ -1,11 +1,13 @@
 """Streaming jobs under the worst delivery: shuffled, stopped before a micro-batch is acknowledged, and resumed."""
 
+import tracemalloc
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,10 +25,11 @@ from gripewatch.streaming.feed import FeedIngest, FeedTagging
 from gripewatch.streaming.job import replay
 from gripewatch.streaming.loads import LiveDailyVolume, WarehouseLoad
 from gripewatch.streaming.windows import SlidingCounts, UrgentBursts
+from gripewatch.tagging.calls import CallPolicy
 from gripewatch.warehouse.queries import restore_warehouse
 from gripewatch.warehouse.tables import Warehouse
 from tests.compare import as_dicts, as_tuples, assert_same_rows, run_sql
-from tests.recording import MemoryGauge, Recorder
+from tests.recording import KEYWORDS, MemoryGauge, Recorder
 from tests.rows import AS_OF, PERIODS, Record, enriched, incoming_records, series, stored, stored_records, write_parquet
 
 
@@ -105,6 +108,30 @@ def test_a_tagging_task_needs_no_more_memory_for_a_larger_micro_batch(spark, loc
     assert peaks[1] < 2 * peaks[0]
 
 
+def test_a_tagging_task_does_not_hold_the_responses_that_wait_for_their_save(spark, location, tmp_path):
+    n_calls, padding, gauge = 2000, 20_000, tmp_path / "held"
+
+    def wordy_model():
+        client, at_start = KEYWORDS.client(), pa.total_allocated_bytes()
+        tracemalloc.start()
+        to_go = iter(reversed(range(n_calls)))
+
+        def respond(request):
+            if next(to_go) == 0:
+                gauge.write_text(str(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - at_start))
+                tracemalloc.stop()
+            return client(request) + " " * padding
+
+        return respond
+
+    one_save = CallPolicy(concurrency=1, pause_seconds=0, calls_per_save=n_calls)
+    tagger = Recorder(tmp_path, wordy_model).tagger(spark, batch_size=1, policy=one_save)
+    arrivals = Inbox(spark, tmp_path, "raw_feedback").deliver(incoming_records([{}] * n_calls))
+    assert as_tuples(FeedTagging(spark, location, tagger).catch_up(arrivals), "tag_status") == [("ok",)] * n_calls
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("log/*/*")] == [n_calls]
+    assert int(gauge.read_text()) < n_calls * padding / 4
+
+
 def test_warehouse_load(spark, location, awkward, assert_survives_a_stop):
     warehouse = restore_warehouse(Extract(spark, awkward), location)
     assert_survives_a_stop(WarehouseLoad(spark, location, warehouse), sql.STREAMED_WAREHOUSE, "tagged_feedback")
